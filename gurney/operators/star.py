@@ -115,7 +115,8 @@ def merge_installations(stored: DataFrame, staged: DataFrame, after: int) -> Dat
         }
     )
     inserted = new.withColumn("action", F.lit("inserted"))
-    return known.drop("staged").unionByName(inserted, allowMissingColumns=True)
+    merged = known.unionByName(inserted, allowMissingColumns=True)
+    return merged.select(*stored.columns, *MERGE_COLUMNS)
 
 
 def installation_ids(installations: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def explore(export: Store, store: Store) -> DataFrame:
     Also publishes the occupancy peaks and the tables behind the box plots and the histogram. All
     statistics come from one pass over the facts.
     """
-    star = import_star(export)
+    # CSV spells null and empty text alike. These columns are never null, so it was empty text.
+    required = ("region_name", "installation_name", "metric")
+    star = Star(*(table.fillna("", name) for table, name in zip(import_star(export), required)))
 
     def describe() -> DataFrame:
         counts = materialize(_section_counts(star))
