@@ -24,7 +24,12 @@ STREAMS = {
     "staging": (ingest.deduplicate_staging, "raw_installation"),
     "latest-values": (ingest.track_latest_values, "raw_region"),
     "volume": (monitors.track_region_volume, "fact_ed_daily", "dim_installation"),
-    "occupancy": (monitors.track_weekly_occupancy, "fact_ed_daily", "dim_installation", "dim_region"),
+    "occupancy": (
+        monitors.track_weekly_occupancy,
+        "fact_ed_daily",
+        "dim_installation",
+        "dim_region",
+    ),
     "alerts": (monitors.alert_on_overload, "fact_ed_daily", "dim_installation"),
     "silence": (monitors.watch_silent_facilities, "fact_ed_daily", "dim_installation"),
 }
@@ -133,6 +138,11 @@ def _locate(spark: SparkSession, folder: str, table: str) -> None:
     print(*Store(spark, folder).locations(table), sep="\n")
 
 
+def _superseded(spark: SparkSession, folder: str) -> None:
+    """Print the folders that the current version no longer uses."""
+    print(*Store(spark, folder).superseded_folders(), sep="\n")
+
+
 COMMANDS = {
     "decode": _decode,
     "extract": _extract,
@@ -151,6 +161,7 @@ COMMANDS = {
     "stream": _stream,
     "query": _query,
     "locate": _locate,
+    "superseded": _superseded,
 }
 _CHOICES = {"job": STREAMS, "name": QUERIES}
 
@@ -159,12 +170,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gurney", description="Emergency-department capacity jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, function in COMMANDS.items():
-        arguments = commands.add_parser(command, help=function.__doc__, description=function.__doc__)
+        arguments = commands.add_parser(
+            command, help=function.__doc__, description=function.__doc__
+        )
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             name, default = parameter.name, parameter.default
             if name in _CHOICES:
-                arguments.add_argument(name, choices=_CHOICES[name], metavar=name, help="%(choices)s")
+                arguments.add_argument(
+                    name, choices=_CHOICES[name], metavar=name, help="%(choices)s"
+                )
             elif default is parameter.empty:
                 arguments.add_argument(name)
             elif default is False:

@@ -9,7 +9,8 @@ count, and then one block of nine cells per metric, of which the first seven are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gurney.functions.text import INTEGER, SPACE, as_column, real_date, trimmed
+from gurney.functions.columns import as_column
+from gurney.functions.text import SPACE, integer, real_date, trimmed
 from gurney.schemas import METRICS
 
 LABEL_ROW = 3
@@ -147,7 +148,11 @@ def cell_field(cell_no: Column) -> Column:
     return F.when(cell_no == STRETCHERS_CELL, "civ").otherwise(metric)
 
 
+def is_missing_cell(cell: Column) -> Column:
+    """Whether a cell says that there is no figure."""
+    return cell.isNull() | trimmed(cell).isin("", NOT_AVAILABLE)
+
+
 def is_bad_cell(cell: Column) -> Column:
-    """Whether a cell is neither missing nor a whole number."""
-    readable = rf"\A{SPACE}*+(?:{INTEGER}|{NOT_AVAILABLE})?{SPACE}*+\z"
-    return cell.isNotNull() & ~cell.rlike(readable)
+    """Whether a cell is neither a whole number nor missing."""
+    return integer(cell).isNull() & ~is_missing_cell(cell)

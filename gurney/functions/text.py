@@ -3,17 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import as_column
+
 # Unicode white space. Spark's trim leaves newlines and the no-break spaces of French typography.
 SPACE = r"\p{IsWhite_Space}"
 # Nine digits always fit a 32-bit integer.
-INTEGER = "[+-]?[0-9]{1,9}"
+_INTEGER = "[+-]?[0-9]{1,9}"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-[0-3][0-9]\z"
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def trimmed(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
@@ -22,9 +20,14 @@ def trimmed(text: Column | str) -> Column:
 def integer(text: Column | str) -> Column:
     """The number, if the trimmed text is an optional sign and one to nine digits."""
     text = as_column(text)
-    bare = text.rlike(rf"\A{INTEGER}\z")
-    padded = text.rlike(rf"\A{SPACE}*+{INTEGER}{SPACE}*+\z")
-    return F.when(bare, text).when(padded, F.regexp_extract(text, INTEGER, 0)).cast("int")
+    # Nearly all numbers are spelled as Spark would spell them, which is far cheaper to test.
+    quick = F.when(
+        (F.octet_length(text) <= 9) & text.between("0", "999999999"), text.try_cast("int")
+    )
+    padded = text.rlike(rf"\A{SPACE}*+{_INTEGER}{SPACE}*+\z")
+    return F.when(quick.cast("string") == text, text.cast("int")).when(
+        padded, F.regexp_extract(text, _INTEGER, 0).cast("int")
+    )
 
 
 def real_date(text: Column | str) -> Column:

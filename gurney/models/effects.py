@@ -6,12 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import array_literal
 from gurney.operators.figures import reported_figures
 from gurney.schemas import OCCUPANCY
 from gurney.session import materialize
 
 
-def facility_day_effects(facts: DataFrame, metric: str = OCCUPANCY, tolerance: float = 1e-3):
+def facility_day_effects(
+    facts: DataFrame, metric: str = OCCUPANCY, tolerance: float = 1e-3
+) -> DataFrame:
     """Fit value = facility effect + date effect by least squares; date effects average zero.
 
     A facility's effect is its mean less the mean effect of its dates. Putting that in leaves one
@@ -43,10 +46,12 @@ def facility_day_effects(facts: DataFrame, metric: str = OCCUPANCY, tolerance: f
         return vector
 
     def effect_on(day: Column, effects: np.ndarray) -> Column:
-        return F.get(F.from_json(F.lit(str(effects.tolist())), "array<double>"), day - first)
+        return F.get(array_literal(effects, "double"), day - first)
 
     def mean_effect(effects: np.ndarray) -> Column:
-        total = F.aggregate("seen.day", F.lit(0.0), lambda so_far, day: so_far + effect_on(day, effects))
+        total = F.aggregate(
+            "seen.day", F.lit(0.0), lambda so_far, day: so_far + effect_on(day, effects)
+        )
         return total / F.size("seen.day")
 
     def explained(effects: np.ndarray) -> np.ndarray:
@@ -81,7 +86,7 @@ def _conjugate_gradients(
     scale: np.ndarray,
     tolerance: float,
 ) -> np.ndarray:
-    """Solve ``multiply(x) = target`` until every residual over its ``scale`` is within tolerance."""
+    """Solve ``multiply(x) = target`` until no residual exceeds ``tolerance * scale``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     for _ in range(10 * len(target)):

@@ -22,7 +22,7 @@ NEIGHBOURHOODS = ((1, 1), (2, 4), (5, 21))
 
 
 def _with_norm(series: DataFrame, is_training: Column) -> DataFrame:
-    """Add ``signal``, the training counts with slips clipped, and the weekday's ``norm`` of them."""
+    """Add ``signal``, the training counts with slips clipped, and their weekday ``norm``."""
     facility = calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weekday = Window.partitionBy("installation_id", F.weekday("date"))
     known = F.when(is_training, F.col("value"))

@@ -68,7 +68,9 @@ def long_stay_fits(facts: DataFrame, installations: DataFrame) -> DataFrame:
         .groupBy("installation_id")
         .agg(*_sums("poy"))
     )
-    exact = [F.sum(F.col(name).cast("decimal(38,0)")).alias(name) for name in facilities.columns[1:]]
+    exact = [
+        F.sum(F.col(name).cast("decimal(38,0)")).alias(name) for name in facilities.columns[1:]
+    ]
     placed = installations.where(F.col("region_code").isNotNull())
     sums = facilities.join(placed, "installation_id").groupBy("region_code").agg(*exact)
     moments = sums.select(

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from gurney.functions.dates import week_start, weekday_name
 from gurney.functions.statistics import pearson, pooled_mean, sum_and_count
 from gurney.functions.text import is_total_name
-from gurney.operators.figures import compact, figures_by_day, reported_figures
+from gurney.operators.figures import (
+    current_of,
+    figures_by_day,
+    metric_columns,
+    reported_figures,
+    unlisted_figures,
+)
 from gurney.operators.joins import attach, join_null_safe, with_region_name
 from gurney.operators.ordering import running_totals, top_per_group
 from gurney.operators.quantiles import quantile, value_counts, with_ranks
@@ -25,12 +31,17 @@ from gurney.sources.tables import Star
 
 def facility_days(star: Star) -> DataFrame:
     """One wide row per facility and day, with names, capacity and all five metrics."""
-    values = [F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in METRICS]
+    is_listed = F.col("metric").isin(*METRICS)
+    is_facility = F.col("is_region_total") == FACILITY
+    has_any = F.greatest(
+        F.bool_or(~is_listed), *(current_of(name, is_facility) for name in METRICS)
+    )
     days = (
-        compact(star.facts)
-        .where(F.col("is_region_total") == FACILITY)
+        star.facts.where(is_listed)
+        .union(unlisted_figures(star.facts))
         .groupBy("installation_id", "date")
-        .agg(*values)
+        .agg(*metric_columns(METRICS), has_any.alias("has_any"))
+        .where("has_any")
         .join(star.installations, "installation_id", "left")
     )
     return with_region_name(days, star.regions, "left").select(
@@ -129,7 +140,7 @@ def _a_week_earlier(column: str, of: str) -> Column:
     return F.when(follows, F.lag(column).over(weeks))
 
 
-def weekly_long_stay_ranking(facts: DataFrame, installations: DataFrame, k: int = 10):
+def weekly_long_stay_ranking(facts: DataFrame, installations: DataFrame, k: int = 10) -> DataFrame:
     """Each week's ``k`` worst facilities for 24-hour stays, and their record on that list."""
     means = (
         reported_figures(facts, STAYS_24H)

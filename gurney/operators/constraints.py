@@ -34,7 +34,9 @@ def installation_violations(installations: DataFrame) -> DataFrame:
         unique_name=F.count("installation_name") - F.count_distinct("installation_name"),
         not_null_installation_name=_nulls("installation_name"),
     )
-    return _repeated_ids("dim_installation", installations, "installation_id").union(names)
+    return names.union(
+        _repeats("dim_installation", "primary_key", installations, "installation_id")
+    )
 
 
 def fact_violations(facts: DataFrame, installations: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def fact_violations(facts: DataFrame, installations: DataFrame) -> DataFrame:
         **{f"not_null_{column}": F.sum(f"not_null_{column}") for column in GRAIN},
         foreign_key=F.sum(F.when(F.col("known").isNull(), F.col("n_facts"))),
     )
-    return _repeated_ids("fact_ed_daily", facts, "fact_id").union(columns)
+    return columns.union(_repeats("fact_ed_daily", "primary_key", facts, "fact_id"))
 
 
 def declared_violations(star: Star) -> DataFrame:
@@ -64,11 +66,12 @@ def declared_violations(star: Star) -> DataFrame:
 def audit(star: Star) -> DataFrame:
     """The declared rules, plus two that loads tolerate: known regions and one fact per grain."""
     unplaced = with_region_name(star.installations, star.regions, "left_anti")
-    versions = star.facts.dropna(subset=list(GRAIN)).groupBy(*GRAIN).count()
+    complete = star.facts.dropna(subset=list(GRAIN))
+    grain = ("unix_date(date)", "installation_id", "metric")
     return (
         declared_violations(star)
         .union(_measure("dim_installation", unplaced, foreign_key=F.count("region_code")))
-        .union(_measure("fact_ed_daily", versions, unique_grain=F.sum(F.col("count") - 1)))
+        .union(_repeats("fact_ed_daily", "unique_grain", complete, *grain))
     )
 
 
@@ -118,11 +121,14 @@ def _measure(table_name: str, rows: DataFrame, **rules: Column) -> DataFrame:
     return measured.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
 
 
-def _repeated_ids(table_name: str, rows: DataFrame, column: str) -> DataFrame:
-    """Rows minus distinct ids. Ids come in runs, so they are shuffled as 64-bit bitmaps."""
-    bitmaps = rows.groupBy(F.shiftright(column, 6)).agg(
+def _repeats(table_name: str, rule: str, rows: DataFrame, number: str, *others: str) -> DataFrame:
+    """Rows minus distinct non-null values of the SQL expression ``number``, within ``others``.
+
+    Ids and days come in runs, so they are shuffled as 64-bit bitmaps instead of one by one.
+    """
+    bitmaps = rows.groupBy(F.expr(f"shiftright({number}, 6)"), *others).agg(
         F.count("*").alias("n_rows"),
-        F.bit_or(F.expr(f"shiftleft(1L, int({column} & 63))")).alias("seen"),
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("seen"),
     )
     repeats = F.col("n_rows") - F.coalesce(F.bit_count("seen"), F.lit(0))
-    return _measure(table_name, bitmaps, primary_key=F.sum(repeats))
+    return _measure(table_name, bitmaps, **{rule: F.sum(repeats)})

@@ -7,6 +7,7 @@ was at fault. Deliveries are therefore split and checked against RFC 4180 with e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import computed_once
 from gurney.operators.ordering import top_per_group
 from gurney.schemas import RAW_INSTALLATION, RAW_REGION
 
@@ -14,9 +15,6 @@ from gurney.schemas import RAW_INSTALLATION, RAW_REGION
 COLUMNS = {"installation": RAW_INSTALLATION.names, "region": RAW_REGION.names}
 DELIVERY = ("file_id", "file_path", "landed_at")
 
-_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery that counts for each path. No file content is shuffled to find it."""
@@ -29,44 +27,37 @@ def judge_files(files: DataFrame) -> DataFrame:
     file_name = F.substring_index("file_path", "/", -1)
     kind = F.coalesce(*(F.when(file_name.startswith(f"by_{kind}_"), kind) for kind in COLUMNS))
     headers = {kind: ",".join(columns) for kind, columns in COLUMNS.items()}
-    has_header = {
-        kind: F.col("content").rlike(rf"\A\x{{FEFF}}?{header}(?:\r?\n|\z)")
-        for kind, header in headers.items()
-    }
-    reason = F.when(F.col("kind").isNull(), "unknown_kind").when(~_by_kind(has_header), "bad_header")
-    return files.withColumn("kind", kind).withColumns(
-        {"header": _by_kind(headers), "reason": reason}
+    first_line = F.regexp_replace(F.substring_index(_unix_content(), "\n", 1), r"\A\x{FEFF}", "")
+    unknown = F.when(F.col("kind").isNull(), "unknown_kind")
+    return (
+        files.withColumn("kind", kind)
+        .withColumn("header", _by_kind(headers))
+        .withColumn("reason", unknown.when(first_line != F.col("header"), "bad_header"))
     )
 
 
 def split_lines(judged: DataFrame) -> DataFrame:
-    """One row per data line of the accepted files, with its ``fields``, still quoted."""
+    """One row per data line of the accepted files, with its ``fields``; null if badly quoted."""
+    texts = F.split(_unix_content(), "\n")
     lines = judged.where(F.col("reason").isNull()).select(
-        "file_id",
-        "kind",
-        "header",
-        F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"),
+        "file_id", "kind", "header", F.posexplode(texts).alias("index", "line")
     )
     line = F.col("line")
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
+    fields = F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ","))
     return lines.where((F.col("index") > 0) & (line != "") & (line != F.col("header"))).select(
         "file_id",
         "kind",
         (F.col("index") + 1).alias("line_no"),
         "line",
-        # As a generator's output the split is done once, not again by each filter on it.
-        F.explode(F.array(fields)).alias("fields"),
+        computed_once(fields).alias("fields"),
     )
 
 
 def staging_rows(judged: DataFrame, kind: str) -> DataFrame:
     """The accepted lines of one kind as text columns, with the ``file_id`` they came from."""
     lines = split_lines(judged.where(F.col("kind") == kind)).where(_line_fault().isNull())
-    columns = [_unquoted(F.get("fields", at)).alias(name) for at, name in enumerate(COLUMNS[kind])]
-    return lines.select(*columns, "file_id")
+    columns = [f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(COLUMNS[kind])]
+    return lines.selectExpr(*columns, "file_id")
 
 
 def refusals(judged: DataFrame) -> DataFrame:
@@ -76,6 +67,10 @@ def refusals(judged: DataFrame) -> DataFrame:
     return both.where(F.col("reason").isNotNull())
 
 
+def _unix_content() -> Column:
+    return F.replace("content", F.lit("\r\n"), F.lit("\n"))
+
+
 def _by_kind(values: dict[str, Column | str | int]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in values.items()))
 
@@ -86,6 +81,21 @@ def _line_fault() -> Column:
     return broken.when(F.size("fields") != width, "wrong_field_count")
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+def _quoted_fields(line: Column) -> Column:
+    """Split a line at its quotes, which makes the parts alternately outside and inside a field.
+
+    An outside part is either empty, which is a doubled quote, or begins and ends with a comma.
+    Its commas become newlines, which no field can contain, and the line is split at those.
+    """
+    parts = F.split(F.concat(F.lit(","), line, F.lit(",")), '"')
+
+    def resolved(part: Column, at: Column) -> Column:
+        separates = part.startswith(",") & part.endswith(",")
+        outside = F.when(part == "", '"').when(separates, F.replace(part, F.lit(","), F.lit("\n")))
+        return F.when(at % 2 == 0, outside).otherwise(part)
+
+    def fields(text: Column) -> Column:
+        # An unclosed quote swallows the final comma.
+        return F.when(text.endswith("\n"), F.split(text.substr(F.lit(2), F.length(text) - 2), "\n"))
+
+    return F.aggregate(F.transform(parts, resolved), F.lit(""), lambda a, b: F.concat(a, b), fields)

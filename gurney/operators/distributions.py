@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gurney.operators.figures import metric_slice
-from gurney.operators.joins import attach, join_null_safe, with_region_name
+from gurney.operators.joins import attach, join_null_safe, with_region_code, with_region_name
 from gurney.operators.ordering import rank_few
 from gurney.operators.quantiles import (
     box_summary,
@@ -62,19 +62,19 @@ def rows_at_global_max(facts: DataFrame) -> DataFrame:
     return highest_facts(facts).withColumn("is_occupancy", F.col("metric") == OCCUPANCY)
 
 
-def peaks(facts: DataFrame, installations: DataFrame, metric: str = OCCUPANCY, n: int = 1):
+def peaks(
+    facts: DataFrame, installations: DataFrame, metric: str = OCCUPANCY, n: int = 1
+) -> DataFrame:
     """A metric's highest facts, totals included, with the installations that reported them."""
     highest = highest_facts(metric_slice(facts, metric, level=None), n)
-    attributes = installations.drop("is_region_total")
-    return attach(highest, attributes, "installation_id", "left").select(
-        *facts.drop("metric").columns, "installation_name", "region_code", "stretchers"
-    )
+    return with_installation(highest.drop("metric"), installations)
 
 
-def with_region_code(counts: DataFrame, installations: DataFrame) -> DataFrame:
-    """Add ``region_code``, null if unknown, to rows that are already reduced per installation."""
-    codes = installations.select("installation_id", "region_code")
-    return counts.join(codes, "installation_id", "left")
+def with_installation(facts: DataFrame, installations: DataFrame) -> DataFrame:
+    """Add the name, region and stretchers of each fact's installation, or nulls."""
+    attributes = ("installation_name", "region_code", "stretchers")
+    lookup = installations.select("installation_id", *attributes)
+    return attach(facts, lookup, "installation_id", "left").select(*facts.columns, *attributes)
 
 
 def region_value_counts(star: Star, metric: str) -> DataFrame:

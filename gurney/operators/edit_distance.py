@@ -29,7 +29,9 @@ def within_edits(
     Both inputs have the columns ``block`` and ``text``.
     """
     surpluses = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
-    sides = probes.select("block", "text", F.lit(True).alias("is_probe"), surpluses.alias("surplus"))
+    sides = probes.select(
+        "block", "text", F.lit(True).alias("is_probe"), surpluses.alias("surplus")
+    )
     pieces = sides.union(entries.select("block", "text", F.lit(False), F.lit(0))).withColumns(
         {"bucket": F.xxhash64("block"), "rest": F.col("text")}
     )
@@ -77,7 +79,9 @@ def _cut(pieces: DataFrame, max_edits: int) -> DataFrame:
         .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
         .withColumns(
             {
-                "bucket": F.xxhash64("bucket", length, segment, rest.substr(start + 1, end - start)),
+                "bucket": F.xxhash64(
+                    "bucket", length, segment, rest.substr(start + 1, end - start)
+                ),
                 "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
             }
         )

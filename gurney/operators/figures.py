@@ -9,10 +9,10 @@ windows by installation are bounded by the calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gurney.schemas import FACILITY, GRAIN
+from gurney.schemas import FACILITY, GRAIN, METRICS
 
 
 def metric_slice(facts: DataFrame, metric: str, level: int | None = FACILITY) -> DataFrame:
@@ -44,20 +44,34 @@ def reported_figures(facts: DataFrame, metric: str, level: int = FACILITY) -> Da
     return current_figures(facts, metric, level).where(F.col("value").isNotNull()).drop("fact_id")
 
 
-def figures_by_day(facts: DataFrame, metrics: Sequence[str], level: int | None = FACILITY):
+def current_of(metric: str, column: Column) -> Column:
+    """Aggregates the facts of one installation and date to a column of a metric's current one."""
+    return F.max_by(column, F.when(F.col("metric") == metric, F.col("fact_id")))
+
+
+def metric_columns(metrics: Sequence[str], level: int | None = FACILITY) -> list[Column]:
+    """Aggregates them to each metric's current value, which reads null if of another level."""
+    value = F.col("value")
+    if level is not None:
+        value = F.when(F.col("is_region_total") == level, value)
+    return [current_of(metric, value).alias(metric) for metric in metrics]
+
+
+def figures_by_day(
+    facts: DataFrame, metrics: Sequence[str], level: int | None = FACILITY
+) -> DataFrame:
     """One row per installation and date with a column for each metric's current figure.
 
-    Choosing and pivoting share one shuffle. A figure of another level reads null.
+    Choosing and pivoting share one shuffle, of a row per day rather than a row per figure.
     """
-    columns = []
-    for metric in metrics:
-        value = F.col("value")
-        if level is not None:
-            value = F.when(F.col("is_region_total") == level, value)
-        recency = F.when(F.col("metric") == metric, F.col("fact_id"))
-        columns.append(F.max_by(value, recency).alias(metric))
     chosen = facts.where(F.col("metric").isin(*metrics))
-    return chosen.groupBy("installation_id", "date").agg(*columns)
+    return chosen.groupBy("installation_id", "date").agg(*metric_columns(metrics, level))
+
+
+def unlisted_figures(facts: DataFrame) -> DataFrame:
+    """The current facility facts of any metrics beyond the usual five."""
+    current = compact(facts.where(~F.col("metric").isin(*METRICS)))
+    return current.where(F.col("is_region_total") == FACILITY).select(*facts.columns)
 
 
 def compact(facts: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gurney.session import shuffle_partitions
+from gurney.session import materialize, shuffle_partitions
 
 # The share of rows examined to find hot keys. It steers the partitioning, never the result.
 HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into pieces this many times smaller than a task's even share of all rows.
+PIECES_PER_TASK = 8
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -16,18 +18,18 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. A larger one
     has to be shuffled, which would send all rows of a hot key to one task. Those rows are salted
-    over every task instead, and only their few lookup rows are replicated.
+    into pieces instead, and the key's lookup row is repeated for each piece.
     """
     if _fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    ways = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key, ways))
+    hot = F.broadcast(_hot_keys(rows, key))
+    pieces = F.coalesce("_pieces", F.lit(1))
     # The partition number spreads even identical rows, and a retried task salts as before.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(salts))
-    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    salted = rows.join(hot, key, "left").select(*rows.columns, salt.alias("_salt"))
+    salts = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = lookup.join(hot, key, "left").select(*lookup.columns, salts.alias("_salt"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def with_region_name(rows: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
@@ -35,7 +37,15 @@ def with_region_name(rows: DataFrame, regions: DataFrame, how: str = "inner") ->
     return rows.join(F.broadcast(regions), "region_code", how)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
+def with_region_code(reduced: DataFrame, installations: DataFrame) -> DataFrame:
+    """Add ``region_code``, null if unknown, to rows of which no installation has many."""
+    codes = installations.select("installation_id", "region_code")
+    return reduced.join(codes, "installation_id", "left")
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -43,13 +53,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
+    """Spark's own test for broadcasting, which PySpark does not expose."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, ways: int) -> list[int]:
-    """Hashes of the keys that hold over 1/ways of the rows, so fewer than ``ways`` of them."""
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(F.xxhash64(key).alias("hash")).count()
-    hot = counts.where(F.col("count") * ways > counts.agg(F.sum("count")).scalar())
-    return [row["hash"] for row in hot.collect()]
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that need more than one piece, with their number of ``_pieces``.
+
+    Shares add up to one, so there are fewer than ``PIECES_PER_TASK`` such keys per task.
+    """
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    piece_size = F.ceil(counts.agg(F.sum("count")).scalar() / all_pieces)
+    pieces = counts.select(key, F.ceil(F.col("count") / piece_size).alias("_pieces"))
+    return materialize(pieces.where(F.col("_pieces") > 1))

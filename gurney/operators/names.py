@@ -35,7 +35,9 @@ def _spellings(table: DataFrame, name: str) -> DataFrame:
     return table.select(padded_code("region_code").alias("region_code"), F.col(name).alias("name"))
 
 
-def match_unknown_names(raw_installation: DataFrame, installations: DataFrame, max_edits: int = 2):
+def match_unknown_names(
+    raw_installation: DataFrame, installations: DataFrame, max_edits: int = 2
+) -> DataFrame:
     """For each staged name that the dimension lacks, the closest known name in its region.
 
     Ties go to the lowest id. A name with no match within ``max_edits`` gets nulls.
@@ -72,7 +74,9 @@ def match_unknown_names(raw_installation: DataFrame, installations: DataFrame, m
     )
 
 
-def cluster_names(raw_installation: DataFrame, installations: DataFrame, max_edits: int = 1):
+def cluster_names(
+    raw_installation: DataFrame, installations: DataFrame, max_edits: int = 1
+) -> DataFrame:
     """Group the spellings that a chain of steps of ``max_edits`` connects, under the smallest."""
     spellings = _spellings(installations, "installation_name").union(
         _spellings(raw_installation, "installation")
@@ -84,7 +88,8 @@ def cluster_names(raw_installation: DataFrame, installations: DataFrame, max_edi
     )
     forms = names.select("node.*")
     close = within_edits(forms, forms, max_edits).where(F.col("probe") < F.col("entry"))
-    roots = component_roots(close.select(_form("block", "probe"), _form("block", "entry")).toDF("a", "b"))
+    links = close.select(*(_form("block", end).alias(end) for end in ("probe", "entry")))
+    roots = component_roots(links)
     members = materialize(
         attach(names, roots, "node", "left").select(
             "region_code", "name", F.coalesce("root", "node").alias("root")

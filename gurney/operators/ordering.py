@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import array_literal
 from gurney.session import materialize
 
 Order = Sequence[Column | str]
@@ -58,11 +59,12 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _totals_before_range(ranges: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
     """Each amount's sum over all earlier ranges. Fetches one row per shuffle partition."""
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    by_range = {row["_range"]: row for row in ranges.groupBy("_range").agg(*sums).collect()}
+    sums = ranges.groupBy("_range").agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+    by_range = {row["_range"]: row for row in sums.collect()}
     earlier = [by_range.get(number) for number in range(max(by_range, default=0))]
-    offsets = {
-        name: list(accumulate((row[name] if row else 0 for row in earlier), initial=0))
-        for name in amounts
-    }
-    return {name: F.get(F.lit(offsets[name]), F.col("_range")) for name in amounts}
+
+    def before(name: str) -> Column:
+        offsets = accumulate((row[name] if row else 0 for row in earlier), initial=0)
+        return F.get(array_literal(offsets, dict(sums.dtypes)[name]), F.col("_range"))
+
+    return {name: before(name) for name in amounts}

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions.text import integer, is_total_name, padded_code
-from gurney.operators.distributions import with_region_code
 from gurney.operators.figures import figures_by_day
-from gurney.operators.joins import attach, join_null_safe
+from gurney.operators.joins import attach
 from gurney.operators.ordering import top_per_group
 from gurney.schemas import OCCUPANCY, PATIENTS, STAYS_24H, STAYS_48H
+from gurney.session import materialize
 
 _REGION_FIGURE = ("extraction_date", "region_code", "date", "metric")
 
@@ -70,7 +70,9 @@ def reconcile_region_pages(raw_region: DataFrame, raw_installation: DataFrame) -
     )
 
 
-def occupancy_mismatches(facts: DataFrame, installations: DataFrame, tolerance: int = 1):
+def occupancy_mismatches(
+    facts: DataFrame, installations: DataFrame, tolerance: int = 1
+) -> DataFrame:
     """Facility days whose published rate is over ``tolerance`` points off patients/stretchers."""
     capacities = installations.where(F.col("stretchers") > 0)
     patients, published, stretchers = F.col(PATIENTS), F.col(OCCUPANCY), F.col("stretchers")
@@ -106,17 +108,34 @@ def impossible_stays(facts: DataFrame) -> DataFrame:
 
 
 def audit_sample(facts: DataFrame, installations: DataFrame, per_stratum: int = 20) -> DataFrame:
-    """A sample from every region and metric that anyone can redraw: the lowest SHA-256 of the id."""
-    stratum = ["region_code", "metric"]
-    attributes = installations.select("installation_id", "installation_name", "region_code")
-    placed = attach(facts.drop("is_region_total"), attributes, "installation_id", "left")
-    hashed = placed.withColumn("digest", F.sha2(F.col("fact_id").cast("string"), 256))
-    drawn = top_per_group(hashed, stratum, ["digest", "fact_id"], per_stratum)
-    sizes = (
-        with_region_code(facts.groupBy("installation_id", "metric").count(), installations)
-        .groupBy(*stratum)
-        .agg(F.sum("count").alias("stratum_size"))
+    """A sample from every region and metric that anyone can redraw: the ids with the least SHA-256.
+
+    The lowest 1/64 of all digests fills nearly every stratum, so only they are joined and sorted.
+    The strata that they leave short, which are small, are drawn again from all their facts.
+    """
+    stratum = F.struct("region_code", "metric").alias("stratum")
+    source = F.struct("installation_id", "metric").alias("source")
+    sources = materialize(
+        facts.groupBy("installation_id", "metric")
+        .count()
+        .join(installations, "installation_id", "left")
+        .select(source, stratum, "installation_name", "count")
+    )
+    digest = F.sha2(F.col("fact_id").cast("string"), 256)
+    candidates = facts.select(source, "fact_id", "date", "value")
+
+    def first(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("digest", digest)
+        return top_per_group(hashed, ["stratum"], ["digest", "fact_id"], per_stratum)
+
+    low_digests = materialize(candidates.where(digest < "04"))
+    lowest = materialize(first(attach(low_digests, sources, "source")))
+    filled = lowest.where(F.col("position") == per_stratum)
+    short = materialize(sources.join(filled, "stratum", "left_anti"))
+    drawn = lowest.join(filled, "stratum", "left_semi").unionByName(
+        first(attach(candidates, short, "source"))
     )
-    return join_null_safe(drawn, sizes, stratum).select(
-        "fact_id", *stratum, "position", "stratum_size", "installation_name", "date", "value"
+    sizes = sources.groupBy("stratum").agg(F.sum("count").alias("stratum_size"))
+    return drawn.join(sizes, "stratum").select(
+        "fact_id", "stratum.*", "position", "stratum_size", "installation_name", "date", "value"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions import layout
+from gurney.functions.columns import computed_once
 from gurney.functions.text import integer, is_total_name
 from gurney.operators.joins import attach
 from gurney.schemas import METRICS, RAW_INSTALLATION, RAW_REGION
@@ -109,7 +110,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def with_data_lines(described: DataFrame) -> DataFrame:
-    """Add the page's data ``lines``, null if it is unusable, and the indexes of their read cells."""
+    """Add the page's data ``lines``, null if it is unusable, and which cells are read."""
     lines = F.filter(layout.body_rows("grid"), lambda row: layout.row_kind(row) == "data")
     return described.withColumns(
         {
@@ -122,9 +123,8 @@ def with_data_lines(described: DataFrame) -> DataFrame:
 def data_lines(pages: DataFrame) -> DataFrame:
     """One row per data line of a usable page, with ``row_no``, ``name`` and text ``cells``."""
     lined = with_data_lines(describe_pages(distinct_pages(pages)))
-    # An inner explode would make Spark parse each grid twice, once just to test for lines.
-    lines = lined.select(*PAGE_KEY, "cell_numbers", F.inline_outer("lines"))
-    return lines.where(F.col("row_no").isNotNull())
+    lines = lined.withColumn("lines", computed_once(F.col("lines")))
+    return lines.select(*PAGE_KEY, "cell_numbers", F.inline("lines"))
 
 
 def read_cells(pages: DataFrame) -> DataFrame:
@@ -152,24 +152,29 @@ def parse_pages(content: DataFrame) -> DataFrame:
     Unreadable cells give null and set ``has_bad_cell``.
     """
 
-    def typed(line: Column) -> Column:
-        numbers = F.transform("cell_numbers", lambda at: integer(F.get(line["cells"], at)))
-        return F.struct(
-            line["row_no"].alias("row_no"), line["name"].alias("name"), numbers.alias("numbers")
-        )
+    def numbers(line: Column) -> Column:
+        return F.transform("cell_numbers", lambda at: integer(F.get(line["cells"], at)))
 
     def is_bad(line: Column) -> Column:
-        return F.exists("cell_numbers", lambda at: layout.is_bad_cell(F.get(line["cells"], at)))
+        def unreadable(at: Column, number: Column) -> Column:
+            return number.isNull() & ~layout.is_missing_cell(F.get(line["cells"], at))
 
-    return with_data_lines(describe_pages(content)).select(
-        *PAGE_KEY,
-        "extraction_date",
-        "year",
-        "region_code",
-        "region_name",
-        "day_labels",
-        F.transform("lines", typed).alias("lines"),
-        F.exists("lines", is_bad).alias("has_bad_cell"),
+        return F.array_contains(F.zip_with("cell_numbers", line["numbers"], unreadable), True)
+
+    numbered = F.transform("lines", lambda line: line.withField("numbers", numbers(line)))
+    return (
+        with_data_lines(describe_pages(content))
+        .withColumn("lines", computed_once(numbered))
+        .select(
+            *PAGE_KEY,
+            "extraction_date",
+            "year",
+            "region_code",
+            "region_name",
+            "day_labels",
+            F.exists("lines", is_bad).alias("has_bad_cell"),
+            F.transform("lines", lambda line: line.dropFields("cells")).alias("lines"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ the calendar, however many facts the facility has.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import computed_once
 from gurney.functions.statistics import pearson
 from gurney.operators.figures import current_figures, figures_by_day, reported_figures
 from gurney.operators.ordering import top_per_group
@@ -24,7 +25,9 @@ def calendar() -> WindowSpec:
     return Window.partitionBy("installation_id").orderBy("day")
 
 
-def rolling_means(facts: DataFrame, metric: str = OCCUPANCY, spans: tuple[int, ...] = (7, 28)):
+def rolling_means(
+    facts: DataFrame, metric: str = OCCUPANCY, spans: tuple[int, ...] = (7, 28)
+) -> DataFrame:
     """The count and mean of the values in each span of days that ends on a reported day."""
     columns = []
     for span in spans:
@@ -100,14 +103,16 @@ def interpolate_gaps(facts: DataFrame, metric: str = PATIENTS) -> DataFrame:
     )
 
 
-def spikes(facts: DataFrame, metric: str = OCCUPANCY, days: int = 28, min_history: int = 14):
+def spikes(
+    facts: DataFrame, metric: str = OCCUPANCY, days: int = 28, min_history: int = 14
+) -> DataFrame:
     """Days outside the box-plot fences of the facility's own previous ``days``."""
     history = F.collect_list("value").over(calendar().rangeBetween(-days, -1))
     return (
         with_day(reported_figures(facts, metric))
         .withColumn("history", history)
         .where(F.size("history") >= min_history)
-        .withColumn("history", F.sort_array("history"))
+        .withColumn("history", computed_once(F.sort_array("history")))
         .select(
             "installation_id",
             "date",

@@ -20,12 +20,19 @@ _CONVERSIONS = {
 _NUMBER_BOUND = 10**9
 
 
-def typed(raw: DataFrame) -> DataFrame:
-    """Give the columns of either staging table their types. What cannot be read becomes null."""
+def typed(raw: DataFrame, checked: Sequence[str] = ()) -> DataFrame:
+    """Give the columns of either staging table their types. What cannot be read becomes null.
+
+    Date columns in ``checked`` are known to hold real dates and are not examined again.
+    """
     present = raw.columns
-    return raw.withColumns(
-        {name: convert(name) for name, convert in _CONVERSIONS.items() if name in present}
-    )
+    converted = {name: convert(name) for name, convert in _CONVERSIONS.items() if name in present}
+    return raw.withColumns(converted | {name: F.col(name).try_cast("date") for name in checked})
+
+
+def dated_rows(raw: DataFrame) -> DataFrame:
+    """The typed rows whose ``date`` is real."""
+    return typed(raw.where(real_date("date").isNotNull()), checked=["date"])
 
 
 def dating_fault() -> Column:
@@ -39,7 +46,7 @@ def dating_fault() -> Column:
 
 def usable_rows(raw: DataFrame) -> DataFrame:
     """The typed rows that have two real dates and were observed no later than their report."""
-    return typed(raw.where(dating_fault().isNull()))
+    return typed(raw.where(dating_fault().isNull()), checked=["date", "extraction_date"])
 
 
 def unusable_rows(raw: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from gurney.operators import staging
 from gurney.operators.figures import metric_slice
 from gurney.operators.joins import attach, with_region_name
 from gurney.operators.ordering import number_rows, top_per_group
-from gurney.schemas import DIM_INSTALLATION, FACILITY, FACT_ED_DAILY
+from gurney.schemas import DIM_INSTALLATION, FACILITY, FACT_ED_DAILY, GRAIN
 from gurney.session import materialize
 from gurney.sources.tables import Star
 
 # What merge_installations adds to the dimension's own columns.
 MERGE_COLUMNS = ("old_installation_id", "action")
+_READABLE = ("fact_id", "installation_name", "region_name", "date", "metric", "value")
 
 
 def mentions(raw_installation: DataFrame) -> DataFrame:
@@ -143,6 +144,33 @@ def build_facts(rows: DataFrame, installations: DataFrame, after: int = 0) -> Da
     )
 
 
+def merge_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """One fact per grain and its ``action``: the staged fact, or else the latest stored one.
+
+    A stored fact that the staged one merely repeats keeps its id. One aggregation over both tables
+    does the work of a compaction and an outer join.
+    """
+    figure = ("value", "is_region_total")
+
+    def latest(recency: Column) -> Column:
+        values = F.struct(*(F.max_by(name, recency).alias(name) for name in figure))
+        return F.struct(F.max(recency).alias("fact_id"), values.alias("figure"))
+
+    both = stored.withColumnRenamed("fact_id", "old_id").unionByName(
+        staged.withColumnRenamed("fact_id", "new_id"), allowMissingColumns=True
+    )
+    sides = both.groupBy(*GRAIN).agg(
+        latest(F.col("old_id")).alias("old"), latest(F.col("new_id")).alias("new")
+    )
+    is_stored, is_staged = F.col("old.fact_id").isNotNull(), F.col("new.fact_id").isNotNull()
+    stands = ~is_staged | (is_stored & F.col("old.figure").eqNullSafe(F.col("new.figure")))
+    action = F.when(~is_staged, "kept").when(is_stored, "replaced").otherwise("inserted")
+    chosen = F.when(stands, F.col("old")).otherwise(F.col("new"))
+    return sides.select(*GRAIN, chosen.alias("fact"), action.alias("action")).select(
+        "fact.fact_id", *GRAIN, "fact.figure.*", "action"
+    )
+
+
 def clustered(facts: DataFrame) -> DataFrame:
     """Order each file's facts so that Parquet statistics skip other metrics and dates."""
     # Metric names share their first bytes, which defeats Spark's prefix sort; their hashes don't.
@@ -174,9 +202,8 @@ def readable_facts(star: Star) -> DataFrame:
     """The facts whose installation and region are known, with both names."""
     facts = star.facts.drop("is_region_total")
     names = star.installations.select("installation_id", "installation_name", "region_code")
-    return with_region_name(attach(facts, names, "installation_id"), star.regions).select(
-        "fact_id", "installation_name", "region_name", "date", "metric", "value"
-    )
+    named = attach(facts, names, "installation_id")
+    return with_region_name(named, star.regions).select(*_READABLE)
 
 
 def preview(star: Star, n: int = 20) -> DataFrame:
@@ -188,7 +215,8 @@ def preview(star: Star, n: int = 20) -> DataFrame:
     firsts = star.facts.groupBy("installation_id").agg(F.min("fact_id").alias("first_fact"))
     placed = with_region_name(star.installations, star.regions, "left_semi")
     earliest = placed.join(firsts, "installation_id").orderBy("first_fact").limit(n)
-    return readable_facts(star._replace(installations=earliest)).orderBy("fact_id").limit(n)
+    first = star.facts.join(F.broadcast(earliest), "installation_id").orderBy("fact_id").limit(n)
+    return with_region_name(first, star.regions).select(*_READABLE)
 
 
 def enrich(star: Star, metric: str, level: int | None = FACILITY) -> DataFrame:

@@ -8,11 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gurney.operators.distributions import with_region_code
-from gurney.operators.figures import compact
-from gurney.operators.joins import join_null_safe
+from gurney.operators.figures import figures_by_day, unlisted_figures
+from gurney.operators.joins import join_null_safe, with_region_code
 from gurney.operators.quantiles import FENCE, count_where, outlier_side, summarize, value_counts
-from gurney.schemas import FACILITY
+from gurney.schemas import METRICS
 from gurney.session import materialize
 
 # A group with up to this many different values is trimmed within one task.
@@ -21,9 +20,8 @@ MAX_VALUES_IN_TASK = 1_000_000
 
 def region_baselines(facts: DataFrame, installations: DataFrame) -> DataFrame:
     """The normal range of each region's current facility figures, per metric."""
-    figures = compact(facts).where(
-        (F.col("is_region_total") == FACILITY) & F.col("value").isNotNull()
-    )
+    listed = figures_by_day(facts, METRICS).unpivot("installation_id", METRICS, "metric", "value")
+    figures = listed.union(unlisted_figures(facts).select(*listed.columns)).dropna(subset="value")
     by = ["region_code", "metric"]
     return trim_outliers(value_counts(with_region_code(figures, installations), by), by)
 
@@ -44,10 +42,10 @@ def trim_outliers(
         marked = _trim_in_tasks(join_null_safe(counts, wide, by, "left_anti"), by).unionByName(
             _trim_in_jobs(join_null_safe(counts, wide, by, "left_semi"), by)
         )
-    is_kept = F.col("removed_in").isNull()
+    is_kept = F.col("removed_in") == 0
     kept = F.when(is_kept, F.col("value"))
     return marked.groupBy(*by).agg(
-        F.coalesce(F.max("removed_in"), F.lit(0)).alias("rounds"),
+        F.max("removed_in").alias("rounds"),
         count_where(~is_kept).alias("n_removed"),
         count_where(is_kept).alias("n_kept"),
         F.min(kept).alias("kept_min"),
@@ -57,26 +55,27 @@ def trim_outliers(
 
 
 def _unmarked(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("removed_in", F.lit(None).cast("int"))
+    return counts.withColumn("removed_in", F.lit(0))
 
 
 def _trim_in_tasks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the pass that each value was ``removed_in``, working on one group at a time."""
 
     def trim(group: pd.DataFrame) -> pd.DataFrame:
-        kept = group.sort_values("value")
+        group = group.sort_values("value")
+        values, weights = group["value"].to_numpy(), group["n"].to_numpy()
+        removed_in = np.zeros(len(group), np.int32)
         for number in count(1):
-            values, at_most = kept["value"].to_numpy(), kept["n"].to_numpy().cumsum()
+            at_most = np.where(removed_in == 0, weights, 0).cumsum()
             positions = (at_most[-1] - 1) * np.array([0.25, 0.75])
             lower = values[at_most.searchsorted(np.floor(positions), "right")]
             upper = values[at_most.searchsorted(np.ceil(positions), "right")]
             q1, q3 = lower + positions % 1 * (upper - lower)
-            outlying = (values < q1 - FENCE * (q3 - q1)) | (values > q3 + FENCE * (q3 - q1))
-            if not outlying.any():
+            outside = (values < q1 - FENCE * (q3 - q1)) | (values > q3 + FENCE * (q3 - q1))
+            removed_in[outside & (removed_in == 0)] = number
+            if number not in removed_in:
                 break
-            group.loc[kept.index[outlying], "removed_in"] = number
-            kept = kept[~outlying]
-        return group
+        return group.assign(removed_in=removed_in)
 
     unmarked = _unmarked(counts)
     return unmarked.groupBy(*by).applyInPandas(trim, unmarked.schema)
@@ -86,8 +85,9 @@ def _trim_in_jobs(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the pass that each value was ``removed_in``, without gathering any group."""
     marked = _unmarked(counts)
     for number in count(1):
-        fences = summarize(marked.where(F.col("removed_in").isNull()), by).select(*by, "q1", "q3")
-        removed_in = F.coalesce("removed_in", F.when(outlier_side().isNotNull(), number))
+        fences = summarize(marked.where(F.col("removed_in") == 0), by).select(*by, "q1", "q3")
+        goes_now = (F.col("removed_in") == 0) & outlier_side().isNotNull()
+        removed_in = F.when(goes_now, number).otherwise(F.col("removed_in"))
         judged = join_null_safe(marked, fences, by).withColumn("removed_in", removed_in)
         marked = materialize(judged.drop("q1", "q3"))
         if marked.where(F.col("removed_in") == number).isEmpty():

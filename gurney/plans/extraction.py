@@ -72,7 +72,9 @@ def archive_staging(raw: DataFrame, table: str, store: Store) -> None:
     store.publish()
 
 
-def run(spark: SparkSession, pages_path: str, folder: str = DEFAULT_FOLDER, rollover: bool = False):
+def run(
+    spark: SparkSession, pages_path: str, folder: str = DEFAULT_FOLDER, rollover: bool = False
+) -> DataFrame:
     """Extract the decoded pages at ``pages_path`` into ``folder`` and return the account."""
     pages = read_files(spark, pages_path, "report_pages")
     return extract(pages, Store(spark, folder), rollover=rollover).account

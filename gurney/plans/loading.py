@@ -55,7 +55,7 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
         lambda: store.replace("dim_installation", star.assign_installation_ids(named, after=0)),
     )
 
-    rows = staging.typed(dated)
+    rows = staging.dated_rows(raw)
     facts = star.build_facts(rows if keep_repeats else staging.newest_figures(rows), installations)
     facts = store.replace("fact_ed_daily", star.clustered(facts))
 
@@ -104,7 +104,7 @@ def append_facts(raw: DataFrame, store: Store) -> DataFrame:
         return stored.limit(0)
 
     is_dated = real_date("date").isNotNull()
-    facts = star.build_facts(staging.typed(raw.where(is_dated)), installations, after=last_id)
+    facts = star.build_facts(staging.dated_rows(raw), installations, after=last_id)
     is_unknown = F.col("installation_id").isNull()
     reason = F.when(~is_dated, "no_real_date").when(is_unknown, "unknown_installation")
     set_aside = (

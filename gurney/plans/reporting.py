@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.operators import capacity, distributions, reports, sketches, staging
-from gurney.operators.joins import with_region_name
+from gurney.operators.figures import metric_slice
+from gurney.operators.joins import with_region_code, with_region_name
 from gurney.operators.ordering import rank_few
 from gurney.operators.quantiles import box_summary, pool_counts, value_counts
-from gurney.schemas import FACILITY, PATIENTS
+from gurney.schemas import FACILITY, OCCUPANCY, PATIENTS
 from gurney.session import concurrently, materialize
 from gurney.sources.star_csv import import_star
 from gurney.sources.store import Store
@@ -27,25 +28,22 @@ def explore(export: Store, store: Store) -> DataFrame:
     # CSV spells null and empty text alike. These columns are never null, so it was empty text.
     required = ("region_name", "installation_name", "metric")
     star = Star(*(table.fillna("", name) for table, name in zip(import_star(export), required)))
-
-    def describe() -> DataFrame:
-        counts = materialize(_section_counts(star))
-        facility_counts = counts.where(F.col("section") == "facility")
-        summary, _ = concurrently(
-            store.spark,
-            lambda: store.replace("summary", box_summary(counts, _SECTION)),
-            lambda: store.replace("histogram", distributions.histogram(facility_counts)),
-        )
-        return summary
-
-    peaks = distributions.peaks(star.facts, star.installations)
-    summary, _ = concurrently(store.spark, describe, partial(store.replace, "peak_occupancy", peaks))
+    counts = materialize(_section_counts(star))
+    section, subject = F.col("section"), F.col("subject")
+    rates = counts.where((section == "metric") & (subject == OCCUPANCY))
+    at_peak = metric_slice(star.facts, OCCUPANCY, level=None).where(
+        F.col("value") == rates.agg(F.max("value")).scalar()
+    )
+    tables = {
+        "summary": box_summary(counts, _SECTION),
+        "histogram": distributions.histogram(counts.where(section == "facility")),
+        "peak_occupancy": distributions.with_installation(at_peak, star.installations),
+    }
+    summary, *_ = concurrently(store.spark, *(partial(store.replace, *t) for t in tables.items()))
 
     box = distributions.BOX_COLUMNS
-    overall = summary.where(F.col("section") == "facility").select(*box)
-    regions = summary.where(F.col("section") == "region").select(
-        F.col("subject").alias("region_name"), *box
-    )
+    overall = summary.where(section == "facility").select(*box)
+    regions = summary.where(section == "region").select(subject.alias("region_name"), *box)
     regions = rank_few(regions, [F.asc_nulls_last("median"), F.asc_nulls_last("region_name")])
     concurrently(
         store.spark,
@@ -57,11 +55,11 @@ def explore(export: Store, store: Store) -> DataFrame:
 
 
 def _section_counts(star: Star) -> DataFrame:
-    """Value counts of ``all`` facts, each ``metric``, and ``facility`` patients, also by ``region``."""
+    """Value counts for each section of the summary and each subject in it."""
     is_charted = (F.col("metric") == PATIENTS) & (F.col("is_region_total") == FACILITY)
     facts = star.facts.withColumn("installation_id", F.when(is_charted, F.col("installation_id")))
     counts = value_counts(facts, ["metric", "installation_id"])
-    placed = distributions.with_region_code(counts, star.installations)
+    placed = with_region_code(counts, star.installations)
 
     def section(name: str, subject: Column, applies: Column) -> Column:
         return F.struct(F.when(applies, name).alias("section"), subject.alias("subject"))
@@ -87,7 +85,9 @@ def publish_capacity_history(raw_installation: DataFrame, store: Store) -> DataF
     return publish(store, "capacity_history", staging.capacity_periods(raw_installation))
 
 
-def publish_overload_sketches(facts: DataFrame, installations: DataFrame, store: Store):
+def publish_overload_sketches(
+    facts: DataFrame, installations: DataFrame, store: Store
+) -> DataFrame:
     """Publish ``overload_sketches``, which answer distinct counts without the facts."""
     return publish(store, "overload_sketches", sketches.overload_sketches(facts, installations))
 

@@ -46,7 +46,8 @@ SELECT date_trunc('month', date)::DATE AS month,
        CASE grouping(region_code, installation_id)
            WHEN 0 THEN 'facility' WHEN 1 THEN 'region' ELSE 'all' END AS level,
        region_code, installation_id, count(*) AS facility_days, sum(value) AS patient_days,
-       sum(stretchers)::BIGINT AS stretcher_days, 100 * sum(value) / sum(stretchers) AS occupancy_pct,
+       sum(stretchers)::BIGINT AS stretcher_days,
+       100 * sum(value) / sum(stretchers) AS occupancy_pct,
        count(*) FILTER (value > stretchers) AS overloaded_days
 FROM days GROUP BY month, ROLLUP (region_code, installation_id)
 """
@@ -95,7 +96,8 @@ def weekly_long_stay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_LONG_STAY_RANKING_SQL = f"""
 WITH {CURRENT_FACTS}, means AS (
-    SELECT date_trunc('week', date)::DATE AS week_start, installation_name, round(avg(value)) AS mean
+    SELECT date_trunc('week', date)::DATE AS week_start, installation_name,
+           round(avg(value)) AS mean
     FROM {reported("patients_24h_plus")} JOIN dim_installation USING (installation_id) GROUP BY ALL
 ), lists AS (
     SELECT week_start, (row_number() OVER (
@@ -105,7 +107,8 @@ WITH {CURRENT_FACTS}, means AS (
 )
 SELECT l.*, max(e.position) FILTER (e.week_start = l.week_start - 7) AS previous_position,
        count(*)::INTEGER AS weeks_listed
-FROM lists l JOIN lists e ON e.installation_name = l.installation_name AND e.week_start <= l.week_start
+FROM lists l
+JOIN lists e ON e.installation_name = l.installation_name AND e.week_start <= l.week_start
 GROUP BY ALL
 """
 
@@ -173,7 +176,8 @@ WITH {CURRENT_FACTS}, rates AS (
     GROUP BY ALL
 )
 SELECT unnest(['facilities', 'stretchers']) AS factor, count(*) AS n_regions,
-       nullif(unnest([corr(occupancy, facilities), corr(occupancy, stretchers)]), 'NaN') AS pearson_r,
+       nullif(unnest([corr(occupancy, facilities), corr(occupancy, stretchers)]), 'NaN')
+           AS pearson_r,
        nullif(unnest([regr_slope(occupancy, facilities), regr_slope(occupancy, stretchers)]), 'NaN')
            AS slope
 FROM regions

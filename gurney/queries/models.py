@@ -70,7 +70,7 @@ def patient_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of all unreported stretcher counts, and of counts held back to judge them by."""
+    """Estimates of all unreported stretcher counts, and of counts held back to test them on."""
     held_out = F.col("fact_id") % HOLD_OUT_EVERY == 0
     return patients.estimate_unreported(read_facts(spark, data_dir), held_out)
 

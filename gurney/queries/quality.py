@@ -21,7 +21,8 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONSTRAINT_AUDIT_SQL = """
 SELECT 'dim_region' AS table_name, unnest(['primary_key', 'not_null_region_name']) AS rule,
-       unnest([count(*) - count(DISTINCT region_code), count(*) - count(region_name)]) AS n_violations
+       unnest([count(*) - count(DISTINCT region_code), count(*) - count(region_name)])
+           AS n_violations
 FROM dim_region
 UNION ALL
 SELECT 'dim_installation',
@@ -161,7 +162,8 @@ def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPOT_CHECK_SAMPLE_SQL = """
 SELECT fact_id, region_code, metric,
-       (row_number() OVER (stratum ORDER BY sha256(fact_id::VARCHAR), fact_id))::INTEGER AS position,
+       (row_number() OVER (stratum ORDER BY sha256(fact_id::VARCHAR), fact_id))::INTEGER
+           AS position,
        count(*) OVER stratum AS stratum_size, installation_name, date, value
 FROM fact_ed_daily LEFT JOIN dim_installation USING (installation_id)
 WINDOW stratum AS (PARTITION BY region_code, metric) QUALIFY position <= 20

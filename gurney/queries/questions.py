@@ -13,7 +13,8 @@ def top_long_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_LONG_STAY_SQL = """
-SELECT (row_number() OVER (ORDER BY round(avg(value)) DESC, installation_name))::INTEGER AS position,
+SELECT (row_number() OVER (ORDER BY round(avg(value)) DESC, installation_name))::INTEGER
+           AS position,
        installation_name, round(avg(value)) AS avg_patients_24h_plus
 FROM fact_ed_daily JOIN dim_installation USING (installation_id)
 WHERE metric = 'patients_24h_plus' AND is_region_total = 0
@@ -78,7 +79,8 @@ def zero_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZERO_CAPACITY_CHECK_SQL = """
-SELECT installation_name, stretchers FROM fact_ed_daily JOIN dim_installation USING (installation_id)
+SELECT installation_name, stretchers
+FROM fact_ed_daily JOIN dim_installation USING (installation_id)
 WHERE metric = 'patients_sur_civiere' AND is_region_total = 0 AND value > 0 AND stretchers = 0
 """
 
@@ -99,7 +101,7 @@ WITH answers(question, label, figure) AS (
     UNION ALL SELECT 'zero_capacity', * FROM ({ZERO_CAPACITY_CHECK_SQL})
 )
 SELECT question, row_number() OVER (
-           PARTITION BY question ORDER BY if(question = 'volume', 0, figure) DESC, label) AS position,
-       label, figure
+           PARTITION BY question ORDER BY if(question = 'volume', 0, figure) DESC, label
+       ) AS position, label, figure
 FROM answers
 """

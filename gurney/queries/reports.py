@@ -83,7 +83,8 @@ WITH {REPORT_LAYOUT}, figures AS (
     WHERE page_no > 1 AND metric = 'patients_24h_plus' AND NOT is_region_total
       AND date IS NOT NULL AND extraction_date IS NOT NULL
       AND report_id NOT IN (SELECT report_id FROM bad_cells)
-    QUALIFY row_number() OVER (PARTITION BY name, date ORDER BY extraction_date DESC, value DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY name, date ORDER BY extraction_date DESC, value DESC) = 1
 )
 SELECT (row_number() OVER (ORDER BY round(avg(value)) DESC, name))::INTEGER AS position,
        name AS installation_name, round(avg(value)) AS avg_patients_24h_plus, count(value) AS n_days
@@ -183,7 +184,8 @@ def observation_date(spark: SparkSession, data_dir: str) -> DataFrame:
 OBSERVATION_DATE_SQL = f"""
 WITH {REPORT_LAYOUT}, days AS (
     SELECT *, '-' || label[4:] || '-' || label[:2] AS month_and_day,
-           report_year::INTEGER - if(label[4:5]::INTEGER > month(extraction_date), 1, 0) AS true_year
+           report_year::INTEGER - if(label[4:5]::INTEGER > month(extraction_date), 1, 0)
+               AS true_year
     FROM (SELECT report_id, page_no, unnest(labels) AS label FROM sheets)
     JOIN stamps USING (report_id)
 )

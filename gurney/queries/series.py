@@ -30,7 +30,8 @@ def overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERLOAD_EPISODES_SQL = f"""
 WITH {CURRENT_FACTS}, overloaded AS (
-    SELECT *, date - (row_number() OVER (PARTITION BY installation_id ORDER BY date))::INTEGER AS run
+    SELECT *,
+           date - (row_number() OVER (PARTITION BY installation_id ORDER BY date))::INTEGER AS run
     FROM {reported("taux_occupation")} WHERE value > 100
 )
 SELECT installation_id, min(date) AS start_date, max(date) AS end_date, count(*)::INTEGER AS n_days,
@@ -46,14 +47,16 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CALENDAR = """
 calendar AS (
-    SELECT installation_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    SELECT installation_id,
+           unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM counts GROUP BY installation_id
 )"""
 REPORTING_GAPS_SQL = f"""
 WITH {CURRENT_FACTS},
 counts AS (SELECT * FROM facility_facts WHERE metric = 'patients_sur_civiere'), {_CALENDAR},
 missing AS (
-    SELECT *, date - (row_number() OVER (PARTITION BY installation_id ORDER BY date))::INTEGER AS run
+    SELECT *,
+           date - (row_number() OVER (PARTITION BY installation_id ORDER BY date))::INTEGER AS run
     FROM calendar LEFT JOIN counts USING (installation_id, date) WHERE value IS NULL
 )
 SELECT installation_id, min(date) AS gap_start, max(date) AS gap_end, count(*)::INTEGER AS n_days,
@@ -127,7 +130,8 @@ WITH {CURRENT_FACTS}, rates AS {reported("taux_occupation")}, splits AS (
     FROM rates s JOIN rates r USING (installation_id) GROUP BY ALL
 )
 SELECT DISTINCT ON (installation_id) installation_id, shift_date,
-       n1::INTEGER AS n_before, s1 / n1 AS mean_before, n2::INTEGER AS n_after, s2 / n2 AS mean_after
+       n1::INTEGER AS n_before, s1 / n1 AS mean_before,
+       n2::INTEGER AS n_after, s2 / n2 AS mean_after
 FROM splits WHERE n1 >= 14 AND n2 >= 14
 ORDER BY (s1 * s1 * n2 + s2 * s2 * n1) * 1_000_000_000_000 // (n1 * n2) DESC, shift_date
 """

@@ -90,7 +90,8 @@ WITH both_tables AS (
            {sql.real_date("date")} AS old_date
     FROM both_tables b
 )
-SELECT *, if(strftime(old_date, '%m-%d') = '02-29', NULL, old_date - INTERVAL 1 YEAR)::DATE AS new_date
+SELECT *, if(strftime(old_date, '%m-%d') = '02-29', NULL, old_date - INTERVAL 1 YEAR)::DATE
+              AS new_date
 FROM dated WHERE year(old_date) = year(extraction_date) AND month(old_date) > month(extraction_date)
 """
 
@@ -128,7 +129,8 @@ WITH {STAGED}, capacities AS (
     FROM staged WHERE extraction_date IS NOT NULL GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY installation ORDER BY extraction_date)
-        - row_number() OVER (PARTITION BY installation, stretchers ORDER BY extraction_date) AS island
+        - row_number() OVER (PARTITION BY installation, stretchers ORDER BY extraction_date)
+        AS island
     FROM capacities
 )
 SELECT installation, min(extraction_date) AS valid_from,

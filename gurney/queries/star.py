@@ -78,7 +78,8 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into a copy of the star, and return its facts with what happened to each."""
     store = working_copy(spark, data_dir, *STAR_TABLES)
     facts = refresh(_raw(spark, data_dir), store)
-    return facts.join(store.read("dim_installation").drop("is_region_total"), "installation_id").select(
+    names = store.read("dim_installation").select("installation_id", "installation_name")
+    return facts.join(names, "installation_id").select(
         "installation_name",
         "date",
         "metric",
@@ -140,7 +141,8 @@ WITH {STAGED}, newest AS (
 )
 SELECT installation_name,
        coalesce(d.installation_id,
-                (SELECT coalesce(max(installation_id), 0) FROM dim_installation) + row_number() OVER (
+                (SELECT coalesce(max(installation_id), 0) FROM dim_installation)
+                + row_number() OVER (
                     PARTITION BY d.installation_id ORDER BY n.region_code, installation_name)
        ) AS installation_id,
        d.installation_id AS old_installation_id,
@@ -163,7 +165,7 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that appending staging would add, before they get their ids."""
-    dated = staging.typed(_raw(spark, data_dir)).where(F.col("date").isNotNull())
+    dated = staging.dated_rows(_raw(spark, data_dir))
     installations = read_table(spark, data_dir, "dim_installation")
     return star.build_facts(dated, installations).drop("fact_id")
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's size are left to ``spark-submit``."""
@@ -48,10 +52,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/gurney-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new place in the shared folder. It lasts until the application or its scope ends."""
+    if scope := _scratch_scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    return files.new_temporary_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, as long-lived jobs must."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,5 +84,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

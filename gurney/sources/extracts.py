@@ -26,7 +26,9 @@ def as_text(rows: DataFrame, table: str) -> DataFrame:
         "extraction_date": date_label(F.col("extraction_date")),
     }
     names = SCHEMAS[table].names
-    return rows.select(*(special.get(name, F.col(name).cast("string")).alias(name) for name in names))
+    return rows.select(
+        *(special.get(name, F.col(name).cast("string")).alias(name) for name in names)
+    )
 
 
 def write_extracts(store: Store, table: str, text: DataFrame, dates: Collection[str] = ()) -> None:

@@ -1,12 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -34,13 +36,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that must not exist yet, to be removed when the application ends."""
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``, to be removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/gurney-{uuid.uuid4().hex}"
     system, path = _locate(spark, folder)
-    if system.exists(path):
-        raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make such a folder for the length of a block, and remove it afterwards."""
+    folder = new_temporary_folder(spark, parent)
+    system, path = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

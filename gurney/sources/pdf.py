@@ -38,7 +38,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("report_id"), "content")
 
 
-def decode_archive(files: DataFrame, store: Store, decode: Decoder = decode_with_pdfplumber) -> None:
+def decode_archive(
+    files: DataFrame, store: Store, decode: Decoder = decode_with_pdfplumber
+) -> None:
     """Append the pages of files not seen before to ``report_pages``.
 
     A file that cannot be decoded gives no pages at all and is listed in ``unreadable_reports``,

@@ -9,6 +9,7 @@ A folder that merely holds ``<table>.parquet`` is a store too, one without versi
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from typing import Any, NamedTuple
@@ -54,7 +55,7 @@ class Store:
     a time; a job that was overtaken by another fails when it publishes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
         self.reload()
@@ -157,6 +158,26 @@ class Store:
         files.create_text(self.spark, self._version_file(self.version + 1), state)
         self.version, self.marks = self.version + 1, marks
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier versions and stopped jobs left and this version does not use.
+
+        Whoever runs the store can expire them once no reader or copy of an older version remains.
+        """
+        used = {
+            "/".join(location.split("/")[:2])
+            for table in self._tables.values()
+            for locations in table.parts.values()
+            for location in locations
+        }
+        return [
+            f"{self.folder}/{name}/{entry}"
+            for name in self._tables
+            for entry in sorted(files.list_names(self.spark, f"{self.folder}/{name}"))
+            if (written := re.fullmatch(r"v([0-9]+)-[0-9a-f]{8}", entry))
+            and int(written[1]) <= self.version
+            and f"{name}/{entry}" not in used
+        ]
+
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:08d}.json"
 

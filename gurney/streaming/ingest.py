@@ -12,6 +12,8 @@ from gurney.session import concurrently, materialize
 from gurney.sources.store import Store
 from gurney.streaming.runner import run_stream, upsert_by_week
 
+# A batch with more report dates than this is compared with the whole staging table.
+_MAX_FILTER_DATES = 1000
 _FACILITY_ROW = (
     *reports.PAGE_KEY,
     "row_no",
@@ -71,9 +73,10 @@ def deduplicate_staging(raw: DataFrame, store: Store, every: str | None = None)
     def apply(batch: DataFrame) -> None:
         new = batch.distinct()
         if store.has("raw_installation"):
-            new = materialize(new)
-            dates = [date for (date,) in new.select("extraction_date").distinct().collect()]
-            seen = store.read("raw_installation").where(F.col("extraction_date").isin(dates))
+            new, seen = materialize(new), store.read("raw_installation")
+            dates = new.select("extraction_date").distinct().take(_MAX_FILTER_DATES + 1)
+            if len(dates) <= _MAX_FILTER_DATES:
+                seen = seen.where(F.col("extraction_date").isin([date for (date,) in dates]))
             new = join_null_safe(new, seen, new.columns, "left_anti")
         store.append("raw_installation", new.sortWithinPartitions("extraction_date"))
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from gurney.functions.dates import week_start
 from gurney.functions.statistics import pooled_mean, sum_and_count
 from gurney.functions.text import is_total_name
-from gurney.operators.distributions import with_region_code
 from gurney.operators.figures import compact, metric_slice
-from gurney.operators.joins import with_region_name
+from gurney.operators.joins import with_region_code, with_region_name
 from gurney.schemas import (
     FACILITY,
     FACT_ED_DAILY,
@@ -159,7 +158,9 @@ def watch_silent_facilities(
         silent = (
             facilities.join(heard, "installation_id", "left")
             .withColumn("as_of", heard.agg(F.max("last_date")).scalar())
-            .where(F.col("as_of").isNotNull() & (days_silent.isNull() | (days_silent >= silent_days)))
+            .where(
+                F.col("as_of").isNotNull() & (days_silent.isNull() | (days_silent >= silent_days))
+            )
             .select("installation_id", "installation_name", "as_of", "last_value_date")
         )
         store.replace("silent_facilities", silent.withColumn("days_silent", days_silent))

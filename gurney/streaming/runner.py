@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from gurney.functions.dates import week_start
-from gurney.session import materialize
+from gurney.session import materialize, scratch_scope
 from gurney.sources.store import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -39,7 +39,8 @@ def run_stream(
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch)
+        with scratch_scope(store.spark):
+            apply(batch)
         store.mark(**{mark: number})
         store.publish()
 

@@ -35,7 +35,7 @@ NAMES = (
     " Total en retrait",
 )
 CODES = ("01", "01", "01", "1", "02", "07", "7", "09", "x", "")
-NUMBERS = (None, "", " 7 ", " 12\n", "+3", "-4", "007", "999999999", "-999999999", "N/D")
+NUMBERS = (None, "", " 7 ", "\u00a012\n", "+3", "-4", "007", "999999999", "-999999999", "N/D")
 JUNK = ("12.5", "1 234", "85%", "n/d", "1234567890", "٣", "-", "1e3", "12\n3")
 DATES = ("2025-02-29", "2025-6-02", " 2025-06-02", "2025-06-02\n", "2025-00-09", "unknown-date", "")
 
@@ -65,7 +65,9 @@ def _number(random: Random) -> str | None:
 def _dates(random: Random) -> tuple[str, str]:
     usual = str(day(random.randrange(0, 30, 3))), str(day(random.randrange(14, 43, 7)))
     late = ("2026-12-30", "2026-01-05"), ("2024-02-29", "2024-01-08"), ("2026-01-09", "2026-01-05")
-    return tuple(_mostly(random, text, *DATES, share=0.08) for text in _mostly(random, usual, *late))
+    return tuple(
+        _mostly(random, text, *DATES, share=0.08) for text in _mostly(random, usual, *late)
+    )
 
 
 def _ids() -> list[int]:
@@ -124,7 +126,9 @@ def _raw_region(random: Random) -> list[tuple]:
     for _ in range(1000):
         date, reported = _dates(random)
         metric = random.choice(METRICS[::4])
-        rows.append((random.choice(regions), _number(random), date, metric, _number(random), reported))
+        rows.append(
+            (random.choice(regions), _number(random), date, metric, _number(random), reported)
+        )
     return rows + random.sample(rows, 100)
 
 
@@ -142,9 +146,11 @@ def _files(random: Random, raw_installation: list, raw_region: list) -> list[tup
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=end, delimiter=_mostly(random, ",", ";"))
         writer.writerows([header, *random.sample(rows, 20), header, [], rows[0][1:], rows[0] * 2])
-        content = _mostly(random, "", "﻿", "﻿", "\n") + text.getvalue() + end.join(broken)
+        content = _mostly(random, "", "\ufeff", "\ufeff", "\n") + text.getvalue() + end.join(broken)
         content = content[: _mostly(random, None, 0, 30, len(",".join(header)), 300, share=0.3)]
-        path = _mostly(random, f"n/by_{kind}_{random.randrange(20)}.csv", f"by_{kind}_/a", "by_region_")
+        path = _mostly(
+            random, f"n/by_{kind}_{random.randrange(20)}.csv", f"by_{kind}_/a", "by_region_"
+        )
         landed_at = datetime(2026, 1, random.randint(1, 2), tzinfo=timezone.utc)
         files.append((BIG + file_id, path, landed_at, content))
     return files
@@ -154,15 +160,22 @@ def _pages(random: Random) -> list[tuple]:
     stamps = (
         "Mise à jour : 9 février 2026",
         "Mise à jour : 9 février 2026",
-        "Mise à jour:16\nFÉVRIER 2026 à 9 h",
-        "Mise à jour : 5 Janvier 2026\nMise à jour : 6 mars 2026",
+        "Mise à jour:16\nFÉVRIER\u202f2026 à 9 h",
+        "Mise à jour\u00a0: 5 Janvier 2026\nMise à jour : 6 mars 2026",
         "Mise à jour : 1er mars 2026\nMise à jour : 04 AOÛT 2024",
         "Mise à jour : 30 février 2026",
         "Mise à jour : 9 brumaire 2025",
         "MISE À JOUR : 9 février 2026",
         None,
     )
-    headings = ("Région (07)\n Monts \nsuite", "(123) (02)Vallée", "(02) ", "(02)\n", "Légende", None)
+    headings = (
+        "Région (07)\n Monts \nsuite",
+        "(123) (02)Vallée",
+        "(02) ",
+        "(02)\n",
+        "Légende",
+        None,
+    )
     labels = (
         LABELS[:6],
         (),
@@ -174,7 +187,9 @@ def _pages(random: Random) -> list[tuple]:
     def data_line() -> list:
         cells = {at: _mostly(random, str(random.randrange(9)), *NUMBERS) for at in range(1, 45)}
         cells[random.randrange(1, 47)] = _mostly(random, "1", *JUNK, share=0.04)
-        return line(random.choice((*NAMES, "Sources-Vives", "MSSS")), cells, random.choice((45, 47)))
+        return line(
+            random.choice((*NAMES, "Sources-Vives", "MSSS")), cells, random.choice((45, 47))
+        )
 
     pages = []
     for report in range(40):
@@ -182,7 +197,9 @@ def _pages(random: Random) -> list[tuple]:
             lines = [_mostly(random, data_line(), *others, share=0.3) for _ in range(4)]
             heading = _mostly(random, "(01) Rive-Est", *headings, share=0.4)
             table = grid(heading, *lines, labels=_mostly(random, LABELS, *labels, share=0.4))
-            tables = _mostly(random, [table, [["x"]]], None, [], [None], [[]], [[None]], [table[:3]])
+            tables = _mostly(
+                random, [table, [["x"]]], None, [], [None], [[]], [[None]], [table[:3]]
+            )
             pages.append((f"r{report}", page_no, random.choice(stamps), tables))
     pages += random.sample(pages, 30)
     random.shuffle(pages)

@@ -44,7 +44,9 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not left.equals(right):
             at = next(at for at, (a, b) in enumerate(zip(left, right)) if a != b)
-            raise AssertionError(f"{found.slice(at, 1).to_pylist()} is not {expected.slice(at, 1).to_pylist()}")
+            raise AssertionError(
+                f"{found.slice(at, 1).to_pylist()} is not {expected.slice(at, 1).to_pylist()}"
+            )
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -11,7 +11,12 @@ from tests.comparing import rows_of
 
 
 def star_with(spark, *parts) -> Star:
-    installations = [(1, "b", "01", 10), (2, "a", "02", 3), (3, "Total", "01", 10), (4, "Z", "01", 10)]
+    installations = [
+        (1, "b", "01", 10),
+        (2, "a", "02", 3),
+        (3, "Total", "01", 10),
+        (4, "Z", "01", 10),
+    ]
     return Star(
         table(spark, "dim_region", [("01", "Est"), ("02", "Ouest")]),
         table(spark, "dim_installation", installations),
@@ -47,11 +52,16 @@ def test_volumes_come_in_date_order_and_a_day_without_values_is_null(spark):
 
 def test_means_on_a_half_go_to_the_even_decimal(spark):
     facts = facts_of(spark, series(1, "a", [0, 0, 0, 1]), series(1, "b", [0] * 19 + [3]))
-    assert rows_of(distributions.metric_summary(facts), "metric", "mean") == [("a", 0.2), ("b", 0.2)]
+    assert rows_of(distributions.metric_summary(facts), "metric", "mean") == [
+        ("a", 0.2),
+        ("b", 0.2),
+    ]
 
 
 def test_peaks_keep_ties_and_need_not_be_the_global_maximum(spark):
-    star = star_with(spark, series(1, OCCUPANCY, [150, 150, 90, 90, 5, None]), series(1, VISITS, [400]))
+    star = star_with(
+        spark, series(1, OCCUPANCY, [150, 150, 90, 90, 5, None]), series(1, VISITS, [400])
+    )
     assert rows_of(distributions.rows_at_global_max(star.facts), "is_occupancy") == [(False,)]
     for n, expected in ((1, 2), (3, 4), (9, 5)):
         assert distributions.peaks(star.facts, star.installations, n=n).count() == expected
@@ -70,7 +80,9 @@ def test_a_missing_value_can_send_a_region_to_the_end(spark, skip_nulls, first):
 
 
 def test_a_value_on_an_edge_belongs_to_the_lower_bin(spark):
-    bins = rows_of(distributions.value_histogram(facts_of(spark, series(1, PATIENTS, [0, 1, 2, 58]))))
+    bins = rows_of(
+        distributions.value_histogram(facts_of(spark, series(1, PATIENTS, [0, 1, 2, 58])))
+    )
     assert len(bins) == 30
     assert [row for row in bins if row[3]] == [(0, -1, 1, 2), (1, 1, 3, 1), (29, 57, 59, 1)]
 
@@ -82,11 +94,16 @@ def test_equal_values_make_one_narrow_bin(spark):
 
 def test_a_rate_exactly_one_point_off_passes(spark):
     star = star_with(spark, series(1, PATIENTS, [7, 7, 7]), series(1, OCCUPANCY, [69, 71, 72]))
-    assert rows_of(quality.occupancy_mismatches(star.facts, star.installations), "date") == [(day(2),)]
+    mismatches = quality.occupancy_mismatches(star.facts, star.installations)
+    assert rows_of(mismatches, "date") == [(day(2),)]
 
 
 def test_equal_means_share_a_rank(spark):
-    rates = [series(1, OCCUPANCY, [90, 110]), series(4, OCCUPANCY, [100]), series(3, OCCUPANCY, [7])]
+    rates = [
+        series(1, OCCUPANCY, [90, 110]),
+        series(4, OCCUPANCY, [100]),
+        series(3, OCCUPANCY, [7]),
+    ]
     star = star_with(spark, *rates)
     cards = capacity.scorecard(star.facts, star.installations)
     found = rows_of(cards, "installation_id", "overload_share", "region_median", "region_rank")
@@ -94,7 +111,9 @@ def test_equal_means_share_a_rank(spark):
 
 
 def test_a_withdrawn_figure_ends_an_episode(spark):
-    facts = facts_of(spark, series(1, OCCUPANCY, [120, 120, 130, 101, 100]), series(1, OCCUPANCY, {2: None}))
+    facts = facts_of(
+        spark, series(1, OCCUPANCY, [120, 120, 130, 101, 100]), series(1, OCCUPANCY, {2: None})
+    )
     assert rows_of(over_time.overload_episodes(facts)) == [
         (1, day(0), day(1), 2, 120, day(0)),
         (1, day(3), day(3), 1, 101, day(3)),

@@ -13,7 +13,9 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, ca
         main([str(argument) for argument in arguments])
         return capsys.readouterr().out
 
-    pages, extracts, star, results = (tmp_path / name for name in ("pages", "extracts", "star", "out"))
+    pages, extracts, star, results = (
+        tmp_path / name for name in ("pages", "extracts", "star", "out")
+    )
     report = [first_page("a"), facility_page("a", 2, line("Clinique du Lac"), line("Total (01)"))]
     write_file(pages / "week.parquet", "report_pages", report)
 

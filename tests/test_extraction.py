@@ -59,8 +59,16 @@ def test_december_days_of_a_january_report_roll_over_on_request(spark):
 
 
 def test_the_audit_counts_each_row_under_its_first_fault(spark):
-    rows = [line("Clinique"), line(None), None, line("SOURCE : x", width=3), line("Court", width=44)]
-    pages = table(spark, "report_pages", [facility_page("a", 2, *rows, heading="(07)\n Monts ")] * 2)
+    rows = [
+        line("Clinique"),
+        line(None),
+        None,
+        line("SOURCE : x", width=3),
+        line("Court", width=44),
+    ]
+    pages = table(
+        spark, "report_pages", [facility_page("a", 2, *rows, heading="(07)\n Monts ")] * 2
+    )
     assert rows_of(reports.audit_pages(pages)) == [
         ("a", 2, 2, "facility_page", "07", "Monts", ",".join(LABELS), 2, 1, 1, 1)
     ]
@@ -72,7 +80,10 @@ def test_every_report_is_accounted_for(spark, store):
         first_page("undated", "9 brumaire 2025"),
         first_page("bad", "9 février 2026", line("Rive-Est")),
         facility_page("bad", 3, line("Clinique", {2: "12.5"})),
-        *(facility_page(name, 2, line(name)) for name in ("ok", "ok", "undated", "bad", "headless")),
+        *(
+            facility_page(name, 2, line(name))
+            for name in ("ok", "ok", "undated", "bad", "headless")
+        ),
     ]
     account = extraction.extract(table(spark, "report_pages", pages), store).account
     assert rows_of(account) == [
@@ -81,7 +92,10 @@ def test_every_report_is_accounted_for(spark, store):
         ("ok", date(2026, 2, 9), "ok", 1, 35),
         ("undated", None, "undated", 0, 35),
     ]
-    assert rows_of(store.read("rejected_reports")) == [("bad", "bad_cell"), ("headless", "no_first_page")]
+    assert rows_of(store.read("rejected_reports")) == [
+        ("bad", "bad_cell"),
+        ("headless", "no_first_page"),
+    ]
     undated = store.read("raw_installation", ["unknown-date"])
     assert rows_of(undated, "installation", "extraction_date") == [("undated", "unknown-date")] * 35
 

@@ -43,20 +43,27 @@ def test_the_forecast_beats_each_facilitys_mean_without_seeing_its_week(spark, s
     result = models.patient_forecast(spark, sample_dir)
     found = frame(result)
 
-    assert keys(found) == [(i, date) for i in history.index[history["count"] >= 28] for date in week]
+    assert keys(found) == [
+        (i, date) for i in history.index[history["count"] >= 28] for date in week
+    ]
     np.testing.assert_array_equal(found.actual, found.merge(counts, "left", KEY).value)
     assert (found.predicted >= 0).all()
     baseline = (found.actual - found.installation_id.map(history["mean"])).abs().mean()
     assert (found.actual - found.predicted).abs().mean() < 0.95 * baseline
 
     other_week = tampered(read_facts(spark, sample_dir), F.col("date") >= week[0].date())
-    assert rows_of(patients.forecast_week(other_week), *KEY, "predicted") == rows_of(result, *KEY, "predicted")
+    again = patients.forecast_week(other_week)
+    assert rows_of(again, *KEY, "predicted") == rows_of(result, *KEY, "predicted")
 
 
 def test_a_week_that_has_not_begun_follows_the_weekday_pattern(spark):
-    facts = facts_of(spark, series(1, PATIENTS, [20, 20, 20, 20, 20, 8, 8] * 30), series(2, PATIENTS, [-1] * 30))
+    facts = facts_of(
+        spark, series(1, PATIENTS, [20, 20, 20, 20, 20, 8, 8] * 30), series(2, PATIENTS, [-1] * 30)
+    )
     week = rows_of(patients.forecast_week(facts, F.lit(day(216))))
-    assert [row[:3] for row in week] == [(i, day(210 + at), None) for i in (1, 2) for at in range(7)]
+    assert [row[:3] for row in week] == [
+        (i, day(210 + at), None) for i in (1, 2) for at in range(7)
+    ]
     assert [row[3] for row in week] == pytest.approx([20] * 5 + [8] * 2 + [0] * 7, rel=0.15)
 
 
@@ -74,7 +81,9 @@ def test_estimates_beat_each_facilitys_mean_without_seeing_held_out_counts(spark
     assert (found.actual - found.estimate).abs().mean() <= 0.95 * baseline
 
     held_out = F.col("fact_id") % 11 == 0
-    again = patients.estimate_unreported(tampered(read_facts(spark, sample_dir), held_out), held_out)
+    again = patients.estimate_unreported(
+        tampered(read_facts(spark, sample_dir), held_out), held_out
+    )
     assert rows_of(again, *KEY, "estimate") == rows_of(result, *KEY, "estimate")
 
 
@@ -102,8 +111,13 @@ def test_the_overload_risk_beats_the_base_rate_without_looking_ahead(spark, samp
 @pytest.fixture
 def barely_overlapping_dir(tmp_path):
     """A chain of facilities that share one day each, and one that shares none."""
-    chain = [series(i, OCCUPANCY, {2 * i + at: (i * 37 + at * 53) % 190 for at in range(3)}) for i in range(8)]
-    return write_tables(tmp_path, fact_ed_daily=numbered(*chain, series(99, OCCUPANCY, {400: 5, 401: 9})))
+    chain = [
+        series(i, OCCUPANCY, {2 * i + at: (i * 37 + at * 53) % 190 for at in range(3)})
+        for i in range(8)
+    ]
+    return write_tables(
+        tmp_path, fact_ed_daily=numbered(*chain, series(99, OCCUPANCY, {400: 5, 401: 9}))
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "barely_overlapping_dir"])
@@ -156,7 +170,9 @@ def assert_good_peers(found: pd.DataFrame, points: pd.DataFrame) -> None:
 def test_peers_are_nearest_by_standardised_means(spark, data_root, scale):
     folder = str(data_root / scale)
     means = current(folder).pivot_table("value", "installation_id", "metric").dropna()
-    assert_good_peers(frame(models.peer_facilities(spark, folder)), (means - means.mean()) / means.std(ddof=0))
+    assert_good_peers(
+        frame(models.peer_facilities(spark, folder)), (means - means.mean()) / means.std(ddof=0)
+    )
 
 
 def test_peers_are_found_among_many_blocks_and_a_crowd_of_twins(spark):
@@ -167,26 +183,41 @@ def test_peers_are_found_among_many_blocks_and_a_crowd_of_twins(spark):
 
 
 @pytest.mark.parametrize(("n", "expected"), [(1, []), (2, [(0, 1, 1, 2.0), (1, 1, 0, 2.0)])])
-def test_few_facilities_have_all_others_as_peers_and_constant_metrics_count_nothing(spark, n, expected):
-    parts = [series(i, metric, [i if metric == PATIENTS else 7]) for i in range(n) for metric in METRICS]
+def test_few_facilities_have_all_others_as_peers_and_constant_metrics_count_nothing(
+    spark, n, expected
+):
+    parts = [
+        series(i, metric, [i if metric == PATIENTS else 7]) for i in range(n) for metric in METRICS
+    ]
     assert rows_of(peers.nearest_peers(peers.metric_profiles(facts_of(spark, *parts)))) == expected
 
 
 def test_a_perfect_trend_has_no_error_and_gaps_keep_their_length(spark):
-    facts = facts_of(spark, series(1, OCCUPANCY, {0: 50, 1: 353, 10: 3080}), series(2, OCCUPANCY, [9] * 3))
-    assert rows_of(regression.facility_trends(facts)) == [(1, 3, 2121, 0, day(10), 3080), (2, 3, 0, 0, day(2), 9)]
+    facts = facts_of(
+        spark, series(1, OCCUPANCY, {0: 50, 1: 353, 10: 3080}), series(2, OCCUPANCY, [9] * 3)
+    )
+    assert rows_of(regression.facility_trends(facts)) == [
+        (1, 3, 2121, 0, day(10), 3080),
+        (2, 3, 0, 0, day(2), 9),
+    ]
 
 
 def test_a_plane_is_fitted_only_where_the_observations_determine_it(spark):
     counts = [3, 7, 11, 12]
-    regions = {1: ([40, 10, 70, 20], [47, 25, 93, 45]), 2: ([31, 71, 111, 121], [1, 5, 2, 8]), 3: ([4, 1, 7, 2], [6] * 4)}
+    regions = {
+        1: ([40, 10, 70, 20], [47, 25, 93, 45]),
+        2: ([31, 71, 111, 121], [1, 5, 2, 8]),
+        3: ([4, 1, 7, 2], [6] * 4),
+    }
     parts = [
         series(i, metric, values)
         for i, (rates, stays) in regions.items()
         for metric, values in ((PATIENTS, counts), (OCCUPANCY, rates), (STAYS_24H, stays))
     ]
     installations = table(spark, "dim_installation", [(i, f"n{i}", f"0{i}", 1) for i in regions])
-    exact, collinear, constant = rows_of(regression.long_stay_fits(facts_of(spark, *parts), installations))
+    exact, collinear, constant = rows_of(
+        regression.long_stay_fits(facts_of(spark, *parts), installations)
+    )
     assert exact[1:] == pytest.approx((4, 1, 2, 1, 1))
     assert collinear == ("02", 4, None, None, None, None)
     assert constant == ("03", 4, 6, 0, 0, None)

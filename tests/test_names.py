@@ -40,7 +40,9 @@ def known_and_staged(folder):
 
 
 @pytest.mark.parametrize(("max_edits", "max_bucket_pairs"), [(1, 4096), (2, 4096), (1, 3), (2, 20)])
-def test_the_join_finds_all_close_pairs_however_often_buckets_are_cut(spark, max_edits, max_bucket_pairs):
+def test_the_join_finds_all_close_pairs_however_often_buckets_are_cut(
+    spark, max_edits, max_bucket_pairs
+):
     random = Random(max_edits)
 
     def texts():
@@ -73,7 +75,9 @@ def test_unknown_names_get_their_closest_match(request, spark, data):
     expected = []
     for name, code in sorted(staged):
         if all(name != other for _, other, _ in known):
-            rivals = [(edits(fold(name), fold(n)), i, n) for i, n, region in known if region == code]
+            rivals = [
+                (edits(fold(name), fold(n)), i, n) for i, n, region in known if region == code
+            ]
             distance, *match = min((rival for rival in rivals if rival[0] <= 2), default=[None] * 3)
             expected.append((name, code, *match, distance))
     assert rows_of(quality.name_variant_matches(spark, folder)) == expected

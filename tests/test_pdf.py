@@ -16,7 +16,11 @@ def test_new_files_become_pages_and_unreadable_ones_are_set_aside(spark, store,
         unreadable = rows_of(store.read("unreadable_reports"), "report_id")
         return [path.rpartition("/")[2] for (path,) in unreadable]
 
-    pages = [first_page("a")[2:], facility_page("a", 2, line("Clinique", {2: None}))[2:], (None, [])]
+    pages = [
+        first_page("a")[2:],
+        facility_page("a", 2, line("Clinique", {2: None}))[2:],
+        (None, []),
+    ]
     week = tmp_path / "archive" / "week"
     week.mkdir(parents=True)
     contents = {"a.pdf": json.dumps(pages), "cut.PDF": "[[", "blank.pdf": "[]", "notes.txt": "x"}

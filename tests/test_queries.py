@@ -34,7 +34,9 @@ def results(request):
     started = {}
     for item in selected:
         name, setting = item.callspec.params["name"], item.callspec.params["setting"]
-        started[name, setting] = pool.submit(run, name, *map(request.getfixturevalue, SETTINGS[setting]))
+        started[name, setting] = pool.submit(
+            run, name, *map(request.getfixturevalue, SETTINGS[setting])
+        )
     yield started
     pool.shutdown(cancel_futures=True)
 

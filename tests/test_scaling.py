@@ -80,7 +80,9 @@ def test_trimming_gives_the_same_in_one_task_or_in_many(spark, max_values_in_tas
                 break
             kept, passes = inside, passes + 1
         n_removed = len(values[name]) - len(kept)
-        assert found == pytest.approx([passes, n_removed, len(kept), min(kept), kept.mean(), max(kept)])
+        assert found == pytest.approx(
+            [passes, n_removed, len(kept), min(kept), kept.mean(), max(kept)]
+        )
 
 
 def test_the_long_stay_question_filters_in_the_scan_and_sorts_nothing(spark, sample_dir, capsys):

@@ -24,7 +24,7 @@ def delivery(file_id, *lines, path="n/by_region_1.csv", hour=0, header=HEADER):
 def test_broken_files_and_lines_are_refused_with_a_reason(spark, store):
     lines = ['"a, ""b""",01, x ,"",,z', "", HEADER, 'a"b,1,2,3,4,5', "1,2", '"cut']
     files = [
-        delivery(1, *lines, header="﻿" + HEADER),
+        delivery(1, *lines, header="\ufeff" + HEADER),
         delivery(2, "1;2;3;4;5;6", path="n/by_region_2.csv", header=HEADER.replace(",", ";")),
         delivery(3, "1,2,3,4,5,6", path="by_region_3/notes.csv"),
     ]
@@ -63,7 +63,9 @@ def test_saved_extract_files_are_read_as_text(spark, tmp_path):
 
 def test_the_newest_row_wins_then_the_greatest_numbers(spark):
     extremes = (None, -999_999_999, 0, 999_999_999)
-    ascending = list(product((date(1, 1, 1), day(0), day(1), date(9999, 12, 31)), extremes, extremes))
+    ascending = list(
+        product((date(1, 1, 1), day(0), day(1), date(9999, 12, 31)), extremes, extremes)
+    )
     rows = [(key, *row) for key in range(len(ascending)) for row in ascending[: key + 1]]
     for ordered in (rows, rows[::-1]):
         typed = table(spark, "key int, extraction_date date, a int, b int", ordered)

@@ -55,7 +55,9 @@ def test_a_restarted_load_gives_one_complete_star(week, store):
     assert regions == [("01", ""), ("02", "Vallée")]
     assert installations == [(1, "A", "01", 12), (2, "B", "01", 10), (3, "Total (02)", "02", 10)]
     assert len(facts) == 4
-    assert rows_of(store.read("quarantined_staging"), "installation", "reason") == [("C", "no_real_date")]
+    assert rows_of(store.read("quarantined_staging"), "installation", "reason") == [
+        ("C", "no_real_date")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -135,7 +137,9 @@ def test_a_batch_is_appended_once_wherever_the_job_stops(spark, star_dir, week):
 
 def test_migration_leaves_a_flag_that_was_set_by_hand(spark, store):
     rows = [("Cumul régional", 1), ("TOTAL", 0), ("Sous-total", 0)]
-    store.replace("dim_installation", table(spark, "installation_name string, is_region_total int", rows))
+    store.replace(
+        "dim_installation", table(spark, "installation_name string, is_region_total int", rows)
+    )
     assert maintenance.migrate_total_flag(store) == maintenance.migrate_total_flag(store) == 2
 
 
@@ -151,7 +155,12 @@ def test_compaction_is_all_or_nothing_and_final(spark, star_dir):
 
 
 def test_the_audit_counts_every_kind_of_violation(spark):
-    installations = [(-1, "A", "01", 1), (-1, "A", "09", 1), (63, None, None, 1), (None, None, "01", 1)]
+    installations = [
+        (-1, "A", "01", 1),
+        (-1, "A", "09", 1),
+        (63, None, None, 1),
+        (None, None, "01", 1),
+    ]
     facts = [
         (1, -1, day(0), PATIENTS, 1, 0),
         (1, -1, day(0), PATIENTS, 1, 0),

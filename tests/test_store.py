@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gurney.session import materialize, shared_folder
+from gurney.session import concurrently, materialize, scratch_scope, shared_folder
+from gurney.sources import files
 from gurney.sources.store import Store
 from gurney.sources.tables import working_copy
 from tests.building import write_tables
@@ -53,14 +54,33 @@ def test_a_working_copy_leaves_the_original_alone(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*.*")] == ["dim_region.parquet"]
 
 
+def test_only_folders_that_no_current_or_coming_version_uses_are_superseded(spark, store):
+    store.replace("t", spark.range(1))
+    store.publish()
+    first = store.locations("t")
+    store.replace("t", spark.range(2))
+    store.publish()
+    Store(spark, store.folder).replace("t", spark.range(3))
+    assert store.superseded_folders() == first
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(outside))
+        assert inside.count() == 3
+    assert not any(files.exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(FileNotFoundError, match="dim_region"):
         store.read("dim_region")
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+    written = materialize(spark.range(3)).inputFiles()
+    assert written and all(shared_folder(spark).removeprefix("file:") in file for file in written)
 
 
 def test_a_cluster_must_name_its_shared_folder():

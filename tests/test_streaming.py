@@ -43,7 +43,9 @@ def landing(tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_order_batches_and_stops_do_not_change_the_outcome(spark, awkward_dir, landing, store, name):
+def test_order_batches_and_stops_do_not_change_the_outcome(
+    spark, awkward_dir, landing, store, name
+):
     job, source, *dimensions = STREAMS[name]
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
     pieces = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
@@ -98,7 +100,8 @@ def test_a_revision_rewrites_only_its_own_week(spark, landing, store):
         return store.locations("current_patients", [str(day(0))])
 
     first_week = deliver("a", (1, 1, day(0), PATIENTS, 4, 0), (5, 1, day(7), PATIENTS, 6, 0))
-    assert deliver("b", (9, 1, day(7), PATIENTS, 8, 0), (2, 1, day(7), PATIENTS, 99, 0)) == first_week
+    newer, older = (9, 1, day(7), PATIENTS, 8, 0), (2, 1, day(7), PATIENTS, 99, 0)
+    assert deliver("b", newer, older) == first_week
     assert deliver("c", (10, 1, day(0), OCCUPANCY, 50, 0)) == first_week
     totals = rows_of(store.read("region_daily_volume"), "date", "total_patients")
     assert totals == [(day(0), 4), (day(7), 8)]

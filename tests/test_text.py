@@ -24,7 +24,14 @@ def test_an_integer_is_a_sign_and_up_to_nine_ascii_digits(spark):
 
 
 def test_a_real_date_is_spelled_in_full_and_exists(spark):
-    others = ("2025-02-29", "2025-00-08", "2025-6-02", "2025-06-02\n", "2025-06-02T00", "0000-01-01")
+    others = (
+        "2025-02-29",
+        "2025-00-08",
+        "2025-6-02",
+        "2025-06-02\n",
+        "2025-06-02T00",
+        "0000-01-01",
+    )
     assert_maps(spark, text.real_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(others))
 
 
