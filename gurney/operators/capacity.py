@@ -13,7 +13,7 @@ from gurney.operators.figures import (
     reported_figures,
     unlisted_figures,
 )
-from gurney.operators.joins import attach, join_null_safe, with_region_name
+from gurney.operators.joins import attach, with_region_name
 from gurney.operators.ordering import running_totals, top_per_group
 from gurney.operators.quantiles import quantile, value_counts, with_ranks
 from gurney.schemas import (
@@ -206,15 +206,14 @@ def scorecard(facts: DataFrame, installations: DataFrame) -> DataFrame:
     names = installations.select("installation_id", "installation_name", "region_code")
     cards = materialize(names.join(measures, "installation_id"))
 
-    valued = cards.withColumn("value", F.col("mean_occupancy"))
-    ranked = with_ranks(value_counts(valued, ["region_code"]), ["region_code"], band_width=1)
-    medians = ranked.groupBy("region_code").agg(quantile(0.5).alias("region_median"))
-    standing = F.struct("region_code", "value").alias("standing")
-    standings = join_null_safe(ranked, medians, ["region_code"]).select(
-        standing, "region_median", (F.col("size") - F.col("at_most") + 1).alias("region_rank")
-    )
-    placed = attach(valued.select(*cards.columns, standing), materialize(standings), "standing")
-    return placed.drop("standing")
+    # Keys inside a struct match even when null, as the facilities without a region must.
+    keyed = cards.withColumns({"region": F.struct("region_code"), "value": F.col("mean_occupancy")})
+    ranked = materialize(with_ranks(value_counts(keyed, ["region"]), ["region"], band_width=1))
+    medians = ranked.groupBy("region").agg(quantile(0.5).alias("region_median"))
+    tie = F.struct("region", "value").alias("tie")
+    ranks = ranked.select(tie, (F.col("size") - F.col("at_most") + 1).alias("region_rank"))
+    compared = attach(attach(keyed.select("*", tie), medians, "region"), ranks, "tie")
+    return compared.select(*cards.columns, "region_median", "region_rank")
 
 
 def size_versus_occupancy(facts: DataFrame, installations: DataFrame) -> DataFrame:

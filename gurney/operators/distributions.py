@@ -67,7 +67,7 @@ def peaks(
 ) -> DataFrame:
     """A metric's highest facts, totals included, with the installations that reported them."""
     highest = highest_facts(metric_slice(facts, metric, level=None), n)
-    return with_installation(highest.drop("metric"), installations)
+    return with_installation(materialize(highest.drop("metric")), installations)
 
 
 def with_installation(facts: DataFrame, installations: DataFrame) -> DataFrame:

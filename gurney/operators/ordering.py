@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gurney.functions.columns import array_literal
-from gurney.session import materialize
+from gurney.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -50,6 +50,18 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
     return ranges.withColumns(totals).drop("_range", "_row")
 
 
+def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, with the ``copy`` numbered from 1.
+
+    A row's copies are shared out among tasks in chunks, because one row may stand for billions.
+    """
+    first = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(chunk)))
+    chunks = rows.where(F.col(times) > 0).withColumn("_first", first)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    copies = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), F.col(times)))
+    return spread.withColumn("copy", F.explode(copies)).drop("_first")
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the rows into even ranges. The cuts are sampled, so they are stored to stay put."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -11,8 +11,8 @@ from gurney.functions.dates import weekday_name
 from gurney.functions.statistics import pooled_mean, sum_and_count
 from gurney.functions.text import is_total_name
 from gurney.operators.figures import metric_slice
-from gurney.operators.joins import attach, with_region_name
-from gurney.operators.ordering import number_rows, rank_few, top
+from gurney.operators.joins import with_region_name
+from gurney.operators.ordering import rank_few, repeat_rows, running_totals, top
 from gurney.schemas import OCCUPANCY, PATIENTS, REGION_TOTAL, STAYS_24H
 from gurney.sources.tables import Star
 
@@ -82,12 +82,22 @@ def largest_facilities(installations: DataFrame, k: int = 1) -> DataFrame:
     return top(facilities.select("installation_name", "stretchers"), order, k)
 
 
+def zero_capacity_counts(facts: DataFrame, installations: DataFrame) -> DataFrame:
+    """Facilities without stretchers, and the ``n_facts`` that put patients on stretchers there."""
+    return (
+        metric_slice(facts, PATIENTS)
+        .where(F.col("value") > 0)
+        .groupBy("installation_id")
+        .agg(F.count("*").alias("n_facts"))
+        .join(installations.where(F.col("stretchers") == 0), "installation_id")
+        .select("installation_name", "stretchers", "n_facts")
+    )
+
+
 def zero_capacity_facts(facts: DataFrame, installations: DataFrame) -> DataFrame:
-    """Facts that put patients on stretchers at a facility that has none."""
-    occupied = metric_slice(facts, PATIENTS).where(F.col("value") > 0)
-    without = installations.where(F.col("stretchers") == 0)
-    offending = attach(occupied.select("fact_id", "installation_id"), without, "installation_id")
-    return offending.select("fact_id", "installation_name", "stretchers")
+    """Those facilities, once for each such fact."""
+    repeated = repeat_rows(zero_capacity_counts(facts, installations), "n_facts")
+    return repeated.select("installation_name", "stretchers")
 
 
 def answer_all(star: Star) -> DataFrame:
@@ -105,8 +115,10 @@ def answer_all(star: Star) -> DataFrame:
     volume = rank_few(daily_volume(star.facts), ["date"])
     sizes = installations_per_region(star.installations, star.regions)
     largest = largest_facilities(star.installations)
-    offending = zero_capacity_facts(star.facts, star.installations)
-    offending = number_rows(offending, ["installation_name", "fact_id"], "position")
+    counts = zero_capacity_counts(star.facts, star.installations)
+    counts = running_totals(counts, ["installation_name"], {"last": F.col("n_facts")})
+    position = F.col("last") - F.col("n_facts") + F.col("copy")
+    offending = repeat_rows(counts, "n_facts").withColumn("position", position)
     return (
         answer("long_stay", long_stay, "installation_name", "avg_patients_24h_plus")
         .union(answer("occupancy", region_occupancy(star), "region_name", "avg_occupation_pct"))

@@ -20,10 +20,11 @@ MAX_VALUES_IN_TASK = 1_000_000
 
 def region_baselines(facts: DataFrame, installations: DataFrame) -> DataFrame:
     """The normal range of each region's current facility figures, per metric."""
-    listed = figures_by_day(facts, METRICS).unpivot("installation_id", METRICS, "metric", "value")
-    figures = listed.union(unlisted_figures(facts).select(*listed.columns)).dropna(subset="value")
+    days = with_region_code(figures_by_day(facts, METRICS), installations)
+    listed = days.unpivot("region_code", METRICS, "metric", "value")
+    unlisted = with_region_code(unlisted_figures(facts), installations).select(*listed.columns)
     by = ["region_code", "metric"]
-    return trim_outliers(value_counts(with_region_code(figures, installations), by), by)
+    return trim_outliers(value_counts(listed.union(unlisted).dropna(subset="value"), by), by)
 
 
 def trim_outliers(

@@ -74,8 +74,7 @@ WHERE NOT {sql.is_total("installation_name")} ORDER BY stretchers DESC, installa
 
 def zero_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities without stretchers, once for each fact that puts patients on stretchers there."""
-    offending = questions.zero_capacity_facts(*read_facts_and_installations(spark, data_dir))
-    return offending.drop("fact_id")
+    return questions.zero_capacity_facts(*read_facts_and_installations(spark, data_dir))
 
 
 ZERO_CAPACITY_CHECK_SQL = """

@@ -50,6 +50,13 @@ def test_numbers_and_running_totals_cross_partitions(cluster_like):
     assert rows_of(totals, "at", "total") == list(enumerate(sums, start=1))
 
 
+def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
+    rows = table(spark, "name string, n bigint", [("none", 0), ("one", 1), ("many", 95)])
+    repeated = ordering.repeat_rows(rows, "n", chunk=10)
+    assert rows_of(repeated, "name", "copy") == [("many", n) for n in range(1, 96)] + [("one", 1)]
+    assert repeated.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def heavy_tailed_groups(spark):
     random = np.random.default_rng(1)
     groups = {None: 400, "wide": 1500, "pair": 2, "lone": 1}
