@@ -2,16 +2,19 @@
 
 import argparse
 import inspect
+import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gurney.operators.constraints import IntegrityError
 from gurney.operators.questions import answer_all
 from gurney.plans import end_to_end, extraction, loading, maintenance, refresh, reporting, staging
 from gurney.queries.catalog import QUERIES
 from gurney.session import build_session
 from gurney.sources import pdf, star_csv
-from gurney.sources.extracts import read_staging
+from gurney.sources.extracts import read_facility_staging
 from gurney.sources.store import Store
 from gurney.sources.tables import read_files, read_star, stream_files
 from gurney.streaming import ingest, monitors
@@ -41,7 +44,7 @@ def _show(rows: DataFrame) -> None:
 
 def _decode(spark: SparkSession, archive: str, output: str) -> None:
     """Decode a folder of report PDFs into pages. Needs pdfplumber."""
-    pdf.decode_archive(pdf.read_archive(spark, archive), Store(spark, output))
+    ingest.decode_reports(pdf.stream_archive(spark, archive), Store(spark, output))
 
 
 def _extract(
@@ -61,25 +64,27 @@ def _repair_years(spark: SparkSession, staged: str) -> None:
     _show(staging.repair_year_rollover(Store(spark, staged)).groupBy("source").count())
 
 
-def _load(spark: SparkSession, staged: str, star: str) -> None:
+def _load(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
     """Create the star from staging or extracts."""
-    loading.load_star(read_staging(spark, staged), Store(spark, star))
+    loading.load_star(read_facility_staging(spark, staged, ignore_flag_case), Store(spark, star))
 
 
-def _refresh(spark: SparkSession, staged: str, star: str) -> None:
+def _refresh(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
     """Merge staging or extracts into the star, letting revisions win."""
-    _show(refresh.run(spark, staged, star).groupBy("action").count())
+    _show(refresh.run(spark, staged, star, ignore_flag_case).groupBy("action").count())
 
 
 def _upsert(spark: SparkSession, staged: str, star: str) -> None:
     """Bring only the installation dimension up to date."""
-    merged = loading.upsert_installations(read_staging(spark, staged), Store(spark, star))
+    merged = loading.upsert_installations(read_facility_staging(spark, staged), Store(spark, star))
     _show(merged.groupBy("action").count())
 
 
-def _append(spark: SparkSession, staged: str, star: str) -> None:
+def _append(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
     """Append staging to the facts without rewriting them."""
-    appended = loading.append_facts(read_staging(spark, staged), Store(spark, star))
+    appended = loading.append_facts(
+        read_facility_staging(spark, staged, ignore_flag_case), Store(spark, star)
+    )
     print(f"Appended {appended.count()} facts.")
 
 
@@ -193,4 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    COMMANDS[arguments.pop("command")](build_session(), **arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("gurney").setLevel(logging.INFO)
+    try:
+        COMMANDS[arguments.pop("command")](build_session(), **arguments)
+    except (FileNotFoundError, IntegrityError) as error:
+        sys.exit(f"gurney: {error}")

@@ -38,11 +38,11 @@ def within_edits(
     settled = []
     while True:
         pieces = materialize(_cut(pieces, max_edits).distinct())
-        crowded = materialize(_crowded_buckets(pieces, max_edits, max_bucket_pairs))
-        if crowded.isEmpty():
+        oversized = materialize(_oversized_buckets(pieces, max_edits, max_bucket_pairs))
+        if oversized.isEmpty():
             settled.append(pieces)
             break
-        marked = attach(pieces, crowded, "bucket", "left")
+        marked = attach(pieces, oversized, "bucket", "left")
         settled.append(marked.where(F.col("crowded").isNull()).drop("crowded"))
         pieces = marked.where("crowded").drop("crowded")
 
@@ -89,9 +89,13 @@ def _cut(pieces: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_buckets(pieces: DataFrame, max_edits: int, max_pairs: int) -> DataFrame:
-    """Buckets with too many pairs, unless so little text is left that the pairs are matches."""
+def _oversized_buckets(pieces: DataFrame, max_edits: int, max_pairs: int) -> DataFrame:
+    """The buckets too big to join: ``crowded`` if they hold pairs, and not if only one side.
+
+    A bucket with so little text left that it cannot be cut holds few rows, nearly all matches.
+    """
     pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
     divisible = F.max(F.length("rest") - F.col("surplus")) > max_edits
-    buckets = pieces.groupBy("bucket").agg(((pairs > max_pairs) & divisible).alias("crowded"))
-    return buckets.where("crowded")
+    too_big = (F.greatest(pairs, F.count("*")) > max_pairs) & divisible
+    buckets = pieces.groupBy("bucket").agg(F.when(too_big, pairs > 0).alias("crowded"))
+    return buckets.where(F.col("crowded").isNotNull())

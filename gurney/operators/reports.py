@@ -37,25 +37,15 @@ def report_dates(pages: DataFrame) -> DataFrame:
     return describe_pages(stamps).select("report_id", "extraction_date", "year")
 
 
-def page_content(pages: DataFrame) -> DataFrame:
-    """Reduce pages to what is read of them: page 1's ``stamp`` and every page's ``grid``."""
-    return pages.select(
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, reduced to what is read of it: its ``grid``, and on page 1 the ``stamp``."""
+    content = pages.select(
         *PAGE_KEY,
         F.when(is_first_page(), layout.stamp("page_text")).alias("stamp"),
         F.get("tables", 0).alias("grid"),
     )
-
-
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """The content of each page once, with the number of ``copies`` that were delivered."""
-    return (
-        page_content(pages)
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.first("stamp").alias("stamp"),
-            F.first("grid").alias("grid"),
-        )
+    return content.groupBy(*PAGE_KEY).agg(
+        F.count("*").alias("copies"), F.first("stamp").alias("stamp"), F.first("grid").alias("grid")
     )
 
 
@@ -146,7 +136,7 @@ def bad_cells(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(content: DataFrame) -> DataFrame:
-    """Turn page content into numbers, still one row per page. Works on streams too.
+    """Turn distinct pages into numbers, still one row per page.
 
     Each of the ``lines`` is ``(row_no, name, numbers)``: the stretchers, then each metric's days.
     Unreadable cells give null and set ``has_bad_cell``.

@@ -171,11 +171,15 @@ def merge_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def clustered(facts: DataFrame) -> DataFrame:
-    """Order each file's facts so that Parquet statistics skip other metrics and dates."""
+def file_order() -> Column:
+    """The order of facts in a file that lets Parquet statistics skip other metrics and dates."""
     # Metric names share their first bytes, which defeats Spark's prefix sort; their hashes don't.
-    cluster = F.shiftleft(F.hash("metric").cast("bigint"), 24) + F.unix_date("date")
-    return facts.sortWithinPartitions(cluster)
+    return F.shiftleft(F.hash("metric").cast("bigint"), 24) + F.unix_date("date")
+
+
+def clustered(facts: DataFrame) -> DataFrame:
+    """The facts in ``file_order`` within each partition."""
+    return facts.sortWithinPartitions(file_order())
 
 
 def add_default_column(table: DataFrame, name: str, default: Column) -> DataFrame:

@@ -66,7 +66,7 @@ def extract(
 def archive_staging(raw: DataFrame, table: str, store: Store) -> None:
     """Publish rows that are already long as the extracts of their report dates."""
     by_date = raw.repartitionByRange(
-        shuffle_partitions(store.spark), "extraction_date", F.hash(*raw.columns)
+        shuffle_partitions(store.spark), "extraction_date", F.spark_partition_id()
     )
     extracts.write_extracts(store, table, by_date)
     store.publish()

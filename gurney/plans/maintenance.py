@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gurney.operators import figures, star
-from gurney.schemas import FACT_ED_DAILY, REGION_TOTAL
+from gurney.plans.months import rewrite_months
+from gurney.schemas import REGION_TOTAL
 from gurney.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,8 +25,7 @@ def migrate_total_flag(store: Store) -> int:
 
 def compact_facts(store: Store) -> DataFrame:
     """Keep only the current fact of each grain. Returns them with what each one stood for."""
-    history = ["n_versions", "conflicting"]
-    current = figures.compact(store.read("fact_ed_daily")).select(*FACT_ED_DAILY.names, *history)
-    compacted = store.replace("fact_ed_daily", star.clustered(current), hide=history)
+    sole_version = {"n_versions": F.lit(1), "conflicting": F.lit(False)}
+    compacted = rewrite_months(store, figures.compact, sole_version)
     store.publish()
     return compacted

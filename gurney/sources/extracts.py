@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gurney.functions.text import flag_text, real_date
 from gurney.schemas import SCHEMAS
+from gurney.sources import files
 from gurney.sources.store import READ_OPTIONS, Store
 
 UNDATED = "unknown-date"
@@ -45,9 +46,23 @@ def read_staging_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.load(path, "csv", SCHEMAS[table], **options)
 
 
-def read_staging(spark: SparkSession, folder: str, table: str = "raw_installation") -> DataFrame:
+def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A staging table from a store, or else from the extract files that lie in the folder."""
     store = Store(spark, folder)
     if store.has(table):
         return store.read(table)
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {store.folder}.")
     return read_staging_csv(spark, f"{folder}/{FILE_PATTERNS[table]}", table)
+
+
+def read_facility_staging(
+    spark: SparkSession, folder: str, ignore_flag_case: bool = False
+) -> DataFrame:
+    """Facility staging, in which loads take only the exact flag ``True`` for a total line.
+
+    Spreadsheets re-save that as ``TRUE``; ``ignore_flag_case`` restores the spelling.
+    """
+    raw = read_staging(spark, folder, "raw_installation")
+    is_total = F.col("is_region_total").rlike(r"(?i)\Atrue\z")
+    return raw.withColumn("is_region_total", flag_text(is_total)) if ignore_flag_case else raw

@@ -1,4 +1,4 @@
-"""Decoding an archive of report PDFs into the table of pages, with one file per call in a task.
+"""Decoding an archive of report PDFs into pages.
 
 Finding text and tables in a PDF is left to the optional ``pdfplumber`` package, which must then be
 installed on the executors. Any function of the same shape can stand in for it.
@@ -11,13 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gurney.schemas import REPORT_PAGES
-from gurney.session import materialize
-from gurney.sources.store import Store
-
 # From a file's bytes to each page's text and tables; a table is rows of nullable cells.
 Decoder = Callable[[bytes], list[tuple[str | None, list[list[list[str | None]]]]]]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED = (
     "report_id string, page_no int, page_text string, tables array<array<array<string>>>, "
     "error string"
@@ -31,20 +28,17 @@ def decode_with_pdfplumber(content: bytes) -> list[tuple]:
         return [(page.extract_text(), page.extract_tables()) for page in document.pages]
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """``(report_id, content)`` of every PDF in or below a folder. The id is the file's path."""
+def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``(report_id, content)`` of the PDFs in or below a folder. The id is the path."""
     options = {"pathGlobFilter": "*.{pdf,PDF}", "recursiveFileLookup": True}
-    files = spark.read.load(folder, "binaryFile", **options)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
     return files.select(F.col("path").alias("report_id"), "content")
 
 
-def decode_archive(
-    files: DataFrame, store: Store, decode: Decoder = decode_with_pdfplumber
-) -> None:
-    """Append the pages of files not seen before to ``report_pages``.
+def decode_files(files: DataFrame, decode: Decoder = decode_with_pdfplumber) -> DataFrame:
+    """One row per page, or for a file that cannot be decoded a single row with the ``error``.
 
-    A file that cannot be decoded gives no pages at all and is listed in ``unreadable_reports``,
-    to be tried again by the next run. A missing decoder is no fault of a file, and stops the job.
+    A missing decoder is no fault of the file, and fails the job instead.
     """
 
     def decode_file(report_id: str, content: bytes) -> list[tuple]:
@@ -62,10 +56,4 @@ def decode_archive(
             for report_id, content in zip(batch["report_id"], batch["content"]):
                 yield pd.DataFrame(decode_file(report_id, content), dtype=object)
 
-    if store.has("report_pages"):
-        files = files.join(store.read("report_pages"), "report_id", "left_anti")
-    decoded = materialize(files.mapInPandas(decode_batches, _DECODED))
-    is_readable = F.col("error").isNull()
-    store.append("report_pages", decoded.where(is_readable).select(*REPORT_PAGES.names))
-    store.replace("unreadable_reports", decoded.where(~is_readable).select("report_id", "error"))
-    store.publish()
+    return files.mapInPandas(decode_batches, _DECODED)

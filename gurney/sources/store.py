@@ -9,9 +9,10 @@ A folder that merely holds ``<table>.parquet`` is a store too, one without versi
 """
 
 import json
+import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from gurney.schemas import SCHEMAS
 from gurney.sources import files
 
+log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 READ_OPTIONS = {
     "parquet": {},
@@ -38,7 +41,8 @@ WRITE_OPTIONS = {
         "maxRecordsPerFile": 1_000_000,
     },
 }
-_WHOLE = ""
+# The part that holds the rows which were written without naming one.
+UNPARTITIONED = ""
 
 
 class _Table(NamedTuple):
@@ -75,6 +79,10 @@ class Store:
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
+    def parts(self, name: str) -> list[str]:
+        """The names of the parts of a table, which can be read and replaced one by one."""
+        return list(self._table(name).parts)
+
     def locations(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or only the named parts of it."""
         return [
@@ -84,10 +92,12 @@ class Store:
             for location in locations
         ]
 
-    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the named parts of it, with its declared schema."""
+    def read(
+        self, name: str, parts: Collection[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """Read a table, or only the named parts of it, by default with its declared schema."""
         table = self._table(name)
-        schema = StructType.fromJson(table.schema)
+        schema = schema or StructType.fromJson(table.schema)
         locations = self.locations(name, parts)
         if not locations:
             return empty_table(self.spark, schema)
@@ -102,17 +112,18 @@ class Store:
         """
         location = self._write(name, rows, format)
         schema = rows.drop(*hide).schema.jsonValue()
-        self._tables[name] = _Table(format, schema, {_WHOLE: [location]})
-        path = f"{self.folder}/{location}"
-        return self.spark.read.load(path, format, rows.schema, **READ_OPTIONS[format])
+        self._tables[name] = _Table(format, schema, {UNPARTITIONED: [location]})
+        return self.read(name, schema=rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a Parquet table and return just those rows, as read back."""
         earlier = self._find(name)
         added = self.replace(name, rows)
         if earlier:
-            locations = earlier.parts[_WHOLE] + self._tables[name].parts[_WHOLE]
-            self._tables[name] = earlier._replace(parts={_WHOLE: locations})
+            locations = earlier.parts.get(
+                UNPARTITIONED, []
+            ) + self._table(name).parts[UNPARTITIONED]
+            self._tables[name] = earlier._replace(parts=earlier.parts | {UNPARTITIONED: locations})
         return added
 
     def replace_parts(
@@ -122,21 +133,24 @@ class Store:
         part: Column,
         replaced: Collection[str] = (),
         format: str = "parquet",
+        order: Sequence[Column] = (),
+        hide: Collection[str] = (),
     ) -> list[str]:
         """Replace the parts of a table that ``rows`` fall in, and return their names.
 
-        ``part`` names each row's part, such as its week. Other parts are left alone, except that
-        those in ``replaced`` are emptied.
+        ``part`` names each row's part, such as its week, and ``order`` sorts each file. Other parts
+        are left alone, except that those in ``replaced`` are emptied.
         """
-        location = self._write(name, rows.withColumn("part", part), format, partitionBy="part")
+        parted = rows.withColumn("part", part).sortWithinPartitions("part", *order)
+        location = self._write(name, parted, format, partitionBy="part")
         written = {
             entry.removeprefix("part="): [f"{location}/{entry}"]
             for entry in files.list_names(self.spark, f"{self.folder}/{location}")
             if entry.startswith("part=")
         }
-        earlier = self._tables[name].parts if name in self._tables else {}
+        earlier = self._table(name).parts if self.has(name) else {}
         kept = {label: folders for label, folders in earlier.items() if label not in replaced}
-        self._tables[name] = _Table(format, rows.schema.jsonValue(), kept | written)
+        self._tables[name] = _Table(format, rows.drop(*hide).schema.jsonValue(), kept | written)
         return list(written)
 
     def copy_from(self, source: "Store", *names: str) -> None:
@@ -157,6 +171,7 @@ class Store:
         state = json.dumps({"tables": tables, "marks": marks}, sort_keys=True)
         files.create_text(self.spark, self._version_file(self.version + 1), state)
         self.version, self.marks = self.version + 1, marks
+        log.info("Published version %d of %s.", self.version, self.folder)
 
     def superseded_folders(self) -> list[str]:
         """The folders that earlier versions and stopped jobs left and this version does not use.
@@ -185,7 +200,9 @@ class Store:
         if name in self._tables:
             return self._tables[name]
         if name in SCHEMAS and files.exists(self.spark, f"{self.folder}/{name}.parquet"):
-            return _Table("parquet", SCHEMAS[name].jsonValue(), {_WHOLE: [f"{name}.parquet"]})
+            return _Table(
+                "parquet", SCHEMAS[name].jsonValue(), {UNPARTITIONED: [f"{name}.parquet"]}
+            )
         return None
 
     def _table(self, name: str) -> _Table:

@@ -1,5 +1,6 @@
 """Opening the project's tables: as they stand, as a stream, or as a private copy to change."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,9 @@ def stream_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the files of ``<folder>/<name>.parquet``."""
-    return stream_files(spark, f"{folder}/{name}.parquet", name)
+    """Stream the files that make up a table in a store."""
+    locations = Store(spark, folder).locations(name)
+    return reduce(DataFrame.union, (stream_files(spark, location, name) for location in locations))
 
 
 def scratch_store(spark: SparkSession) -> Store:

@@ -9,6 +9,7 @@ from gurney.functions.text import padded_code
 from gurney.operators import reports, staging
 from gurney.operators.joins import attach, join_null_safe
 from gurney.session import concurrently, materialize
+from gurney.sources import pdf
 from gurney.sources.store import Store
 from gurney.streaming.runner import run_stream, upsert_by_week
 
@@ -28,23 +29,44 @@ _FACILITY_ROW = (
 )
 
 
+def decode_reports(
+    files: DataFrame,
+    store: Store,
+    decode: pdf.Decoder = pdf.decode_with_pdfplumber,
+    every: str | None = None,
+) -> None:
+    """Append the pages of arriving PDFs to ``report_pages``, or list them as unreadable."""
+
+    def apply(batch: DataFrame) -> None:
+        decoded = materialize(pdf.decode_files(batch, decode))
+        is_readable = F.col("error").isNull()
+        store.append("report_pages", decoded.where(is_readable).drop("error"))
+        store.append("unreadable_reports", decoded.where(~is_readable).select("report_id", "error"))
+
+    run_stream("report_pages", files, store, apply, every=every)
+
+
 def ingest_reports(pages: DataFrame, store: Store, every: str | None = None) -> None:
     """Append the long rows of arriving pages to ``facility_rows``, once their report is dated.
 
     A report's first page may come last. Pages wait for it in the table ``waiting_pages``, not in a
-    stream-to-stream join, which without a watermark would keep every page for good. Spark's state
-    holds only the keys of the pages seen.
+    stream-to-stream join, which without a watermark would keep every page for good. All that stays
+    of a finished page is its key in ``seen_pages``, with the report's dates on page 1.
     """
+    key, dating = list(reports.PAGE_KEY), ["extraction_date", "year"]
 
     def apply(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        first_pages = batch.where(reports.is_first_page())
-        store.append("first_pages", first_pages.select("report_id", "extraction_date", "year"))
-        later = batch.where(~reports.is_first_page() & (F.array_size("lines") > 0))
-        later = later.drop("extraction_date", "year")
+        new = reports.distinct_pages(batch)
+        if store.has("seen_pages"):
+            new = new.join(store.read("seen_pages"), key, "left_anti")
+        new = materialize(reports.parse_pages(new))
+        store.append("seen_pages", new.select(*key, *dating))
+
+        later = new.where(~reports.is_first_page() & (F.array_size("lines") > 0)).drop(*dating)
         if store.has("waiting_pages"):
             later = later.unionByName(store.read("waiting_pages"))
-        matched = attach(later, store.read("first_pages"), "report_id", "left")
+        first_pages = store.read("seen_pages").where(reports.is_first_page()).drop("page_no")
+        matched = attach(later, first_pages, "report_id", "left")
         rows = (
             reports.unpivot(matched.where(F.col("extraction_date").isNotNull()))
             .where(F.col("date").isNotNull())
@@ -57,8 +79,7 @@ def ingest_reports(pages: DataFrame, store: Store, every: str | None = None) ->
             partial(store.replace, "waiting_pages", waiting),
         )
 
-    unseen = reports.page_content(pages).dropDuplicates(list(reports.PAGE_KEY))
-    run_stream("facility_rows", reports.parse_pages(unseen), store, apply, every=every)
+    run_stream("facility_rows", pages, store, apply, every=every)
 
 
 def deduplicate_staging(raw: DataFrame, store: Store, every: str | None = None) -> None:

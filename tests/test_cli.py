@@ -26,6 +26,12 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, ca
     assert "Clinique du Lac" in run("questions", star)
     run("query", "top_long_stay", star, "--output", results)
     assert rows_of(Store(spark, str(results)).read("top_long_stay")) == [(1, "Clinique du Lac", 14)]
+    assert "as_of" in run("query", "stream_silent_facilities", star)
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="gurney: There is no table dim_region"):
+        main(["questions", str(tmp_path)])
 
 
 def test_extracts_go_to_their_usual_folder_by_default():

@@ -5,14 +5,15 @@ import json
 import pytest
 
 from gurney.sources import pdf
+from gurney.streaming.ingest import decode_reports
 from tests.building import facility_page, first_page, line
 from tests.comparing import rows_of
 
 
 def test_new_files_become_pages_and_unreadable_ones_are_set_aside(spark, store, tmp_path):
     def decode_archive():
-        files = pdf.read_archive(spark, str(tmp_path / "archive"))
-        pdf.decode_archive(files, store, json.loads)
+        files = pdf.stream_archive(spark, str(tmp_path / "archive"))
+        decode_reports(files, store, json.loads)
         unreadable = rows_of(store.read("unreadable_reports"), "report_id")
         return [path.rpartition("/")[2] for (path,) in unreadable]
 
@@ -31,8 +32,8 @@ def test_new_files_become_pages_and_unreadable_ones_are_set_aside(spark, store,
     found = rows_of(store.read("report_pages"), "page_no", "page_text", "tables")
     assert found == [(number, *page) for number, page in enumerate(pages, start=1)]
 
-    (week / "cut.PDF").write_text(json.dumps(pages[:1]))
-    assert decode_archive() == ["blank.pdf"]
+    (week / "b.pdf").write_text(json.dumps(pages[:1]))
+    assert decode_archive() == ["blank.pdf", "cut.PDF"]
     assert store.read("report_pages").count() == 4
 
 
@@ -42,4 +43,4 @@ def test_a_missing_decoder_is_not_blamed_on_the_files(spark, store, tmp_path):
 
     (tmp_path / "a.pdf").write_text("x")
     with pytest.raises(Exception, match="no decoder here"):
-        pdf.decode_archive(pdf.read_archive(spark, str(tmp_path)), store, absent)
+        decode_reports(pdf.stream_archive(spark, str(tmp_path)), store, absent)

@@ -8,7 +8,7 @@ import pytest
 from gurney.operators import staging
 from gurney.plans.staging import load_deliveries, repair_year_rollover
 from gurney.schemas import RAW_REGION
-from gurney.sources.extracts import read_staging
+from gurney.sources.extracts import read_facility_staging, read_staging
 from gurney.sources.store import Store
 from tests.building import day, staged, table, write_tables
 from tests.comparing import rows_of
@@ -61,6 +61,14 @@ def test_saved_extract_files_are_read_as_text(spark, tmp_path):
         read_staging(spark, str(tmp_path), "raw_region").collect()
 
 
+@pytest.mark.parametrize(("ignore_flag_case", "n_totals"), [(False, 1), (True, 2)])
+def test_re_saved_flags_mark_totals_only_on_request(spark, tmp_path, ignore_flag_case, n_totals):
+    rows = [staged(is_region_total=flag) for flag in ("True", "TRUE", "FALSE")]
+    folder = write_tables(tmp_path, raw_installation=rows)
+    typed = staging.typed(read_facility_staging(spark, folder, ignore_flag_case))
+    assert typed.where("is_region_total = 1").count() == n_totals
+
+
 def test_the_newest_row_wins_then_the_greatest_numbers(spark):
     extremes = (None, -999_999_999, 0, 999_999_999)
     ascending = list(

@@ -105,6 +105,26 @@ def test_a_refresh_survives_a_stop_and_a_repeat(spark, star_dir, week):
         assert published(store) == published(undisturbed)
 
 
+def test_a_refresh_rewrites_only_the_months_with_something_new(spark, tmp_path, week):
+    """June is staged, July has an orphan, August is appended to, and September is left alone."""
+    facts = numbered(series(3, PATIENTS, {1: 1, 70: 2, 100: 3}), series(9, PATIENTS, {40: 4}))
+    tables = {"dim_region": [], "dim_installation": [(3, "A", "01", 10)], "fact_ed_daily": facts}
+    store = Store(spark, write_tables(tmp_path, **tables))
+    maintenance.compact_facts(store)
+    september = store.locations("fact_ed_daily", ["2025-09-01"])
+    august = table(spark, "raw_installation", [staged("A", date=str(day(70)), value="8")])
+    loading.append_facts(august, store)
+
+    refreshed = refresh(week, store).where("installation_id < 10")
+    assert rows_of(refreshed, "date", "value", "action") == [
+        (day(1), 20.0, "replaced"),
+        (day(70), 8.0, "kept"),
+        (day(100), 3.0, "kept"),
+    ]
+    assert sorted(store.parts("fact_ed_daily")) == ["2025-06-01", "2025-08-01", "2025-09-01"]
+    assert store.locations("fact_ed_daily", ["2025-09-01"]) == september
+
+
 def test_an_upsert_never_renumbers_and_keeps_the_total_flag(spark, star_dir, week):
     store = Store(spark, star_dir)
     assert maintenance.migrate_total_flag(store) == 1
