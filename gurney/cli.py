@@ -181,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             name, default = parameter.name, parameter.default
+            option = "--" + name.replace("_", "-")
             if name in _CHOICES:
                 arguments.add_argument(
                     name, choices=_CHOICES[name], metavar=name, help="%(choices)s"
@@ -188,9 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
             elif default is parameter.empty:
                 arguments.add_argument(name)
             elif default is False:
-                arguments.add_argument(f"--{name}", action="store_true")
+                arguments.add_argument(option, action="store_true")
             elif parameter.kind is parameter.KEYWORD_ONLY:
-                arguments.add_argument(f"--{name}", default=default)
+                arguments.add_argument(option, default=default)
             else:
                 arguments.add_argument(name, nargs="?", default=default, help=f"default: {default}")
     return parser

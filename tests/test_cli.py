@@ -21,7 +21,7 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, ca
 
     assert "ok" in run("extract", pages, extracts)
     assert run("locate", extracts, "raw_installation").strip().endswith("2026-02-09")
-    run("load", extracts, star)
+    run("load", extracts, star, "--ignore-flag-case")
     assert run("migrate", star) == "Flagged 1 total lines.\n"
     assert "Clinique du Lac" in run("questions", star)
     run("query", "top_long_stay", star, "--output", results)
