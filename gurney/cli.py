@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from gurney.session import build_session
 from gurney.sources import pdf, star_csv
 from gurney.sources.extracts import read_facility_staging
 from gurney.sources.store import Store
-from gurney.sources.tables import read_files, read_star, stream_files
+from gurney.sources.tables import read_files, read_star, read_tables, stream_files
 from gurney.streaming import ingest, monitors
 
 SHOWN_ROWS = 500
@@ -47,11 +48,9 @@ def _decode(spark: SparkSession, archive: str, output: str) -> None:
     ingest.decode_reports(pdf.stream_archive(spark, archive), Store(spark, output))
 
 
-def _extract(
-    spark: SparkSession, pages: str, output: str = extraction.DEFAULT_FOLDER, rollover: bool = False
-) -> None:
+def _extract(spark: SparkSession, pages: str, extracts: str, rollover: bool) -> None:
     """Turn decoded pages into dated CSV extracts."""
-    _show(extraction.run(spark, pages, output, rollover).groupBy("status").count())
+    _show(extraction.run(spark, pages, extracts, rollover).groupBy("status").count())
 
 
 def _stage(spark: SparkSession, deliveries: str, output: str) -> None:
@@ -64,28 +63,31 @@ def _repair_years(spark: SparkSession, staged: str) -> None:
     _show(staging.repair_year_rollover(Store(spark, staged)).groupBy("source").count())
 
 
-def _load(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
+def _load(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool) -> None:
     """Create the star from staging or extracts."""
-    loading.load_star(read_facility_staging(spark, staged, ignore_flag_case), Store(spark, star))
+    raw = read_facility_staging(spark, staged, ignore_flag_case=ignore_flag_case)
+    loading.load_star(raw, Store(spark, star))
 
 
-def _refresh(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
+def _refresh(
+    spark: SparkSession, staged: str, star: str, since: date | None, ignore_flag_case: bool
+) -> None:
     """Merge staging or extracts into the star, letting revisions win."""
-    _show(refresh.run(spark, staged, star, ignore_flag_case).groupBy("action").count())
+    _show(refresh.run(spark, staged, star, since, ignore_flag_case).groupBy("action").count())
 
 
-def _upsert(spark: SparkSession, staged: str, star: str) -> None:
+def _upsert(spark: SparkSession, staged: str, star: str, since: date | None) -> None:
     """Bring only the installation dimension up to date."""
-    merged = loading.upsert_installations(read_facility_staging(spark, staged), Store(spark, star))
-    _show(merged.groupBy("action").count())
+    raw = read_facility_staging(spark, staged, since)
+    _show(loading.upsert_installations(raw, Store(spark, star)).groupBy("action").count())
 
 
-def _append(spark: SparkSession, staged: str, star: str, ignore_flag_case: bool = False) -> None:
+def _append(
+    spark: SparkSession, staged: str, star: str, since: date | None, ignore_flag_case: bool
+) -> None:
     """Append staging to the facts without rewriting them."""
-    appended = loading.append_facts(
-        read_facility_staging(spark, staged, ignore_flag_case), Store(spark, star)
-    )
-    print(f"Appended {appended.count()} facts.")
+    raw = read_facility_staging(spark, staged, since, ignore_flag_case)
+    print(f"Appended {loading.append_facts(raw, Store(spark, star)).count()} facts.")
 
 
 def _compact(spark: SparkSession, star: str) -> None:
@@ -108,6 +110,11 @@ def _export(spark: SparkSession, star: str, output: str) -> None:
     star_csv.export_star(read_star(spark, star), Store(spark, output))
 
 
+def _import(spark: SparkSession, export: str, star: str) -> None:
+    """Create the star from its three tables as CSV."""
+    loading.write_star(star_csv.import_star(Store(spark, export)), Store(spark, star))
+
+
 def _explore(spark: SparkSession, export: str, output: str) -> None:
     """Run the exploratory analysis on a CSV export."""
     summary = reporting.explore(Store(spark, export), Store(spark, output))
@@ -121,19 +128,24 @@ def _rank(spark: SparkSession, pages: str, output: str) -> None:
 
 
 def _stream(
-    spark: SparkSession, job: str, landing: str, output: str, *, star: str = "", every: str = ""
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    output: str,
+    dimensions: str | None,
+    every: str | None,
 ) -> None:
     """Apply the Parquet files that have arrived in a landing folder to a streaming job."""
-    run, table, *dimensions = STREAMS[job]
-    static = map(Store(spark, star or output).read, dimensions)
-    run(stream_files(spark, landing, table), *static, Store(spark, output), every=every or None)
+    run, table, *needed = STREAMS[job]
+    static = read_tables(spark, dimensions or output, *needed)
+    run(stream_files(spark, landing, table), *static, Store(spark, output), every=every)
 
 
-def _query(spark: SparkSession, name: str, data: str, *, output: str = "") -> None:
-    """Run a query by name, and show its result or publish it in a folder."""
-    result = QUERIES[name](spark, data)
-    if output:
-        reporting.publish(Store(spark, output), name, result)
+def _query(spark: SparkSession, name: str, folder: str, save_in: str | None) -> None:
+    """Run a query by name, and show its result or publish it."""
+    result = QUERIES[name](spark, folder)
+    if save_in:
+        reporting.publish(Store(spark, save_in), name, result)
     else:
         _show(result)
 
@@ -161,6 +173,7 @@ COMMANDS = {
     "migrate": _migrate,
     "questions": _questions,
     "export": _export,
+    "import": _import,
     "explore": _explore,
     "rank": _rank,
     "stream": _stream,
@@ -168,32 +181,50 @@ COMMANDS = {
     "locate": _locate,
     "superseded": _superseded,
 }
-_CHOICES = {"job": STREAMS, "name": QUERIES}
+# What the commands' parameters mean.
+POSITIONALS = {
+    "archive": {"help": "folder of report PDFs"},
+    "pages": {"help": "decoded pages: a store or Parquet files"},
+    "deliveries": {"help": "delivered files: a store or Parquet files"},
+    "extracts": {
+        "nargs": "?",
+        "default": extraction.DEFAULT_FOLDER,
+        "help": "default: %(default)s",
+    },
+    "staged": {"help": "store of staging tables or extracts, or a folder of extract files"},
+    "star": {"help": "store of the star"},
+    "export": {"help": "exported star, or a folder of <table>.csv"},
+    "landing": {"help": "folder in which Parquet files arrive"},
+    "output": {"help": "store to publish in"},
+    "folder": {"help": "store, or a folder of <table>.parquet"},
+    "table": {"help": "name of a table"},
+    "job": {"choices": STREAMS},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of %(choices)s"},
+}
+OPTIONS = {
+    "rollover": {
+        "action": "store_true",
+        "help": "date December days of January reports a year back",
+    },
+    "since": {"type": date.fromisoformat, "help": "use only reports of this date or later"},
+    "ignore_flag_case": {"action": "store_true", "help": "take TRUE for a total line, like True"},
+    "dimensions": {"help": "store of the star's dimensions; default: the output"},
+    "every": {"help": "keep running, at an interval such as '5 minutes'"},
+    "save_in": {"help": "store to publish the result in"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gurney", description="Emergency-department capacity jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for command, function in COMMANDS.items():
-        arguments = commands.add_parser(
-            command, help=function.__doc__, description=function.__doc__
-        )
-        _, *parameters = inspect.signature(function).parameters.values()
+    for name, function in COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        _, *parameters = inspect.signature(function).parameters
         for parameter in parameters:
-            name, default = parameter.name, parameter.default
-            option = "--" + name.replace("_", "-")
-            if name in _CHOICES:
-                arguments.add_argument(
-                    name, choices=_CHOICES[name], metavar=name, help="%(choices)s"
-                )
-            elif default is parameter.empty:
-                arguments.add_argument(name)
-            elif default is False:
-                arguments.add_argument(option, action="store_true")
-            elif parameter.kind is parameter.KEYWORD_ONLY:
-                arguments.add_argument(option, default=default)
+            if parameter in OPTIONS:
+                command.add_argument("--" + parameter.replace("_", "-"), **OPTIONS[parameter])
             else:
-                arguments.add_argument(name, nargs="?", default=default, help=f"default: {default}")
+                command.add_argument(parameter, **POSITIONALS[parameter])
     return parser
 
 

@@ -14,6 +14,12 @@ def pooled_mean() -> Column:
     return F.try_divide(F.sum("total"), F.sum("n_values"))
 
 
+def varies(column: str) -> Column:
+    """Whether a column has two different values. Its variance can be noise around zero."""
+    return F.min(column) < F.max(column)
+
+
 def pearson(x: str, y: str) -> Column:
     """The correlation of two columns without nulls; null if either is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), correlation)

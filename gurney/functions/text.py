@@ -21,13 +21,10 @@ def integer(text: Column | str) -> Column:
     """The number, if the trimmed text is an optional sign and one to nine digits."""
     text = as_column(text)
     # Nearly all numbers are spelled as Spark would spell them, which is far cheaper to test.
-    quick = F.when(
-        (F.octet_length(text) <= 9) & text.between("0", "999999999"), text.try_cast("int")
-    )
-    padded = text.rlike(rf"\A{SPACE}*+{_INTEGER}{SPACE}*+\z")
-    return F.when(quick.cast("string") == text, text.cast("int")).when(
-        padded, F.regexp_extract(text, _INTEGER, 0).cast("int")
-    )
+    likely = (F.octet_length(text) <= 9) & text.between("0", "999999999")
+    is_plain = likely & (text.try_cast("int").cast("string") == text)
+    is_padded = text.rlike(rf"\A{SPACE}*+{_INTEGER}{SPACE}*+\z")
+    return F.when(is_plain, text).when(is_padded, F.regexp_extract(text, _INTEGER, 0)).cast("int")
 
 
 def real_date(text: Column | str) -> Column:

@@ -22,6 +22,7 @@ def facility_day_effects(
     ``tolerance``. Each step is one pass over a table with a row per facility, and fetches one
     number per date. Facilities that overlap little take more steps, not more memory.
     """
+    # Lists gain nothing from being built before the shuffle, so the rows are shuffled first.
     facilities = materialize(
         reported_figures(facts, metric)
         .repartition("installation_id")

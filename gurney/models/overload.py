@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gurney.models.regression import fit_linear
-from gurney.operators.figures import reported_figures
+from gurney.operators.figures import latest_date, reported_figures
 from gurney.operators.series import calendar, with_day
 from gurney.schemas import FULL_OCCUPANCY, OCCUPANCY
 from gurney.session import materialize
@@ -15,26 +15,41 @@ SCORE_BANDS = 20
 BAND_PRIOR = 50
 
 
-def overload_risk(facts: DataFrame, test_days: int = 28) -> DataFrame:
-    """Predict each of the last ``test_days`` from the days before it, beside what happened.
+def backtest_risk(facts: DataFrame, test_days: int = 28) -> DataFrame:
+    """Predict each of the last ``test_days`` from the days before it, beside what happened."""
+    first_date = F.date_sub(latest_date(facts), test_days - 1)
+    return _predict_from(reported_figures(facts, OCCUPANCY), first_date)
+
+
+def next_day_risk(facts: DataFrame) -> DataFrame:
+    """Predict the day after the latest date, for the facilities that gave a rate on it."""
+    tomorrow = F.date_add(latest_date(facts), 1)
+    rates = reported_figures(facts, OCCUPANCY)
+    next_days = rates.select("installation_id", F.date_add("date", 1).alias("date"))
+    unknown = next_days.where(F.col("date") == tomorrow)
+    days = rates.unionByName(unknown, allowMissingColumns=True)
+    return _predict_from(days, tomorrow).drop("overloaded")
+
+
+def _predict_from(rates: DataFrame, first_date: Column) -> DataFrame:
+    """The ``probability`` of overload on each day from ``first_date`` that follows a known rate.
 
     A linear score of the facility's recent load is fitted to all earlier days. Each band of
     scores is then corrected by how far it was off on those days, which makes it a probability.
     """
     features = _features()
-    days = with_day(reported_figures(facts, OCCUPANCY)).withColumns(
+    days = with_day(rates).withColumns(
         {
             "outcome": (F.col("value") > FULL_OCCUPANCY).cast("double"),
             # Near 0 well below capacity and near 1 well above, so that keying slips do no harm.
             "strain": (1 + F.tanh((F.col("value") - FULL_OCCUPANCY) / 50)) / 2,
         }
     )
-    last_date = facts.agg(F.max("date")).scalar()
     examples = materialize(
         days.withColumns({**features, "previous_day": F.lag("day").over(calendar())})
         .where(F.col("previous_day") == F.col("day") - 1)
         .select("installation_id", "date", "outcome", *features)
-        .withColumn("is_test", F.datediff(last_date, "date") < test_days)
+        .withColumn("is_test", F.col("date") >= first_date)
     )
 
     is_test, outcome = F.col("is_test"), F.col("outcome")

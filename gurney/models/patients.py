@@ -41,19 +41,14 @@ def _with_norm(series: DataFrame, is_training: Column) -> DataFrame:
 
 
 def forecast_week(
-    facts: DataFrame,
-    last_date: Column | None = None,
-    min_history: int = 28,
-    half_life_days: int = 14,
+    facts: DataFrame, first_date: Column, min_history: int = 28, half_life_days: int = 14
 ) -> DataFrame:
-    """Forecast the seven days up to ``last_date`` from earlier facts, beside any ``actual``.
+    """Forecast the seven days from ``first_date`` from earlier facts, beside any ``actual``.
 
-    By default that is the latest week in the table, which makes the forecast a test. The norm is
-    scaled by the ratio of counts to norms, in which a day's weight halves every ``half_life_days``.
+    The norm is scaled by the ratio of past counts to their norms, in which a day's weight halves
+    every ``half_life_days``. Facilities with under ``min_history`` past counts are left out.
     """
-    if last_date is None:
-        last_date = facts.agg(F.max("date")).scalar()
-    series = reported_figures(facts, PATIENTS).withColumn("first_date", F.date_sub(last_date, 6))
+    series = reported_figures(facts, PATIENTS).withColumn("first_date", first_date)
     offset = F.col("offset")
     normed = _with_norm(series.withColumn("offset", F.datediff("date", "first_date")), offset < 0)
 

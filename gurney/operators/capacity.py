@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gurney.functions.dates import week_start, weekday_name
-from gurney.functions.statistics import pearson, pooled_mean, sum_and_count
+from gurney.functions.statistics import pearson, pooled_mean, sum_and_count, varies
 from gurney.functions.text import is_total_name
 from gurney.operators.figures import (
     current_of,
@@ -238,7 +238,7 @@ def size_versus_occupancy(facts: DataFrame, installations: DataFrame) -> DataFra
             F.lit(factor).alias("factor"),
             F.count("*").alias("n_regions"),
             pearson(factor, "occupancy").alias("pearson_r"),
-            F.regr_slope("occupancy", factor).alias("slope"),
+            F.when(varies(factor), F.regr_slope("occupancy", factor)).alias("slope"),
         )
         for factor in ("facilities", "stretchers")
     ]

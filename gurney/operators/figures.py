@@ -21,6 +21,11 @@ def metric_slice(facts: DataFrame, metric: str, level: int | None = FACILITY) ->
     return chosen if level is None else chosen.where(F.col("is_region_total") == level)
 
 
+def latest_date(facts: DataFrame) -> Column:
+    """The greatest date of any fact, which stands in for today."""
+    return facts.agg(F.max("date")).scalar()
+
+
 def current_figures(facts: DataFrame, metric: str, level: int = FACILITY) -> DataFrame:
     """``(installation_id, date, fact_id, value)`` of one metric's current figures, nulls included.
 

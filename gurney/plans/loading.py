@@ -22,14 +22,16 @@ def fingerprint(rows: DataFrame) -> tuple[int, str]:
     return size, f"{size}:{checksum}"
 
 
-def write_star(tables: Star, store: Store) -> None:
-    """Publish a star as it is, with the facts laid out for reading by metric and date."""
+def write_star(tables: Star, store: Store, check: bool = True) -> None:
+    """Publish an existing star, with the facts laid out for reading by metric and date."""
     concurrently(
         store.spark,
         lambda: store.replace("dim_region", tables.regions),
         lambda: store.replace("dim_installation", tables.installations),
         lambda: store.replace("fact_ed_daily", star.clustered(tables.facts)),
     )
+    if check:
+        constraints.require_none(constraints.declared_violations(star_of(store)))
     store.publish()
 
 

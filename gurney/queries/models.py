@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.models import effects, overload, patients, peers, profiles, regression
+from gurney.operators.figures import latest_date
 from gurney.queries.sql import CURRENT_FACTS, reported
 from gurney.sources.tables import read_facts, read_facts_and_installations
 
@@ -66,7 +67,14 @@ def facility_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's stretcher patients in the latest week, forecast from the weeks before."""
-    return patients.forecast_week(read_facts(spark, data_dir))
+    facts = read_facts(spark, data_dir)
+    return patients.forecast_week(facts, F.date_sub(latest_date(facts), 6))
+
+
+def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast put to use: for the week after the latest date, from all facts."""
+    facts = read_facts(spark, data_dir)
+    return patients.forecast_week(facts, F.date_add(latest_date(facts), 1)).drop("actual")
 
 
 def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +85,12 @@ def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overload_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the latest four weeks, each facility's chance of overload as seen the day before."""
-    return overload.overload_risk(read_facts(spark, data_dir))
+    return overload.backtest_risk(read_facts(spark, data_dir))
+
+
+def next_day_overload_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model put to use: for the day after the latest date, learnt from all facts."""
+    return overload.next_day_risk(read_facts(spark, data_dir))
 
 
 def weekday_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

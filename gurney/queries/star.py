@@ -282,9 +282,9 @@ FROM current_facts c JOIN fact_ed_daily f USING (installation_id, date, metric)
 
 
 def star_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star with its facts laid out by metric and date, and return it as read back."""
+    """Store the star, faults and all, with facts in metric and date order, and read it back."""
     store = scratch_store(spark)
-    loading.write_star(read_star(spark, data_dir), store)
+    loading.write_star(read_star(spark, data_dir), store, check=False)
     return _stacked(star_of(store))
 
 

@@ -1,6 +1,7 @@
 """The dated CSV extracts through which reports reach staging."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from gurney.functions.text import flag_text, real_date
 from gurney.schemas import SCHEMAS
 from gurney.sources import files
-from gurney.sources.store import READ_OPTIONS, Store
+from gurney.sources.store import UNPARTITIONED, Store
+from gurney.sources.tables import read_csv
 
 UNDATED = "unknown-date"
 # How extracts that were saved as single files are named.
 FILE_PATTERNS = {"raw_region": "*by_region_*.csv", "raw_installation": "*by_installation_*.csv"}
 
 
-def date_label(date: Column) -> Column:
+def date_label(report_date: Column) -> Column:
     """A report's date as extracts spell it."""
-    return F.coalesce(date.cast("string"), F.lit(UNDATED))
+    return F.coalesce(report_date.cast("string"), F.lit(UNDATED))
 
 
 def as_text(rows: DataFrame, table: str) -> DataFrame:
@@ -41,28 +43,36 @@ def write_extracts(store: Store, table: str, text: DataFrame, dates: Collection[
 
 
 def read_staging_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files as a text staging table. A wrong header or a broken line is an error."""
-    options = {**READ_OPTIONS["csv"], "enforceSchema": False}
-    return spark.read.load(path, "csv", SCHEMAS[table], **options)
+    """Read extract files as a text staging table."""
+    return read_csv(spark, path, SCHEMAS[table])
 
 
-def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A staging table from a store, or else from the extract files that lie in the folder."""
+def read_staging(
+    spark: SparkSession, folder: str, table: str, since: date | None = None
+) -> DataFrame:
+    """A staging table from a store, or else from the extract files that lie in the folder.
+
+    ``since`` keeps the reports dated that day or later. A store's older extracts are not opened.
+    """
     store = Store(spark, folder)
     if store.has(table):
-        return store.read(table)
-    if not files.exists(spark, folder):
+        first = since.isoformat() if since else ""
+        parts = [part for part in store.parts(table) if part == UNPARTITIONED or part >= first]
+        raw = store.read(table, parts)
+    elif files.exists(spark, folder):
+        raw = read_staging_csv(spark, f"{folder}/{FILE_PATTERNS[table]}", table)
+    else:
         raise FileNotFoundError(f"There is no folder {store.folder}.")
-    return read_staging_csv(spark, f"{folder}/{FILE_PATTERNS[table]}", table)
+    return raw.where(real_date("extraction_date") >= since) if since else raw
 
 
 def read_facility_staging(
-    spark: SparkSession, folder: str, ignore_flag_case: bool = False
+    spark: SparkSession, folder: str, since: date | None = None, ignore_flag_case: bool = False
 ) -> DataFrame:
     """Facility staging, in which loads take only the exact flag ``True`` for a total line.
 
     Spreadsheets re-save that as ``TRUE``; ``ignore_flag_case`` restores the spelling.
     """
-    raw = read_staging(spark, folder, "raw_installation")
+    raw = read_staging(spark, folder, "raw_installation", since)
     is_total = F.col("is_region_total").rlike(r"(?i)\Atrue\z")
     return raw.withColumn("is_region_total", flag_text(is_total)) if ignore_flag_case else raw

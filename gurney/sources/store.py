@@ -120,9 +120,8 @@ class Store:
         earlier = self._find(name)
         added = self.replace(name, rows)
         if earlier:
-            locations = earlier.parts.get(
-                UNPARTITIONED, []
-            ) + self._table(name).parts[UNPARTITIONED]
+            (location,) = self._tables[name].parts[UNPARTITIONED]
+            locations = [*earlier.parts.get(UNPARTITIONED, []), location]
             self._tables[name] = earlier._replace(parts=earlier.parts | {UNPARTITIONED: locations})
         return added
 
@@ -199,10 +198,9 @@ class Store:
     def _find(self, name: str) -> _Table | None:
         if name in self._tables:
             return self._tables[name]
-        if name in SCHEMAS and files.exists(self.spark, f"{self.folder}/{name}.parquet"):
-            return _Table(
-                "parquet", SCHEMAS[name].jsonValue(), {UNPARTITIONED: [f"{name}.parquet"]}
-            )
+        plain = f"{name}.parquet"
+        if name in SCHEMAS and files.exists(self.spark, f"{self.folder}/{plain}"):
+            return _Table("parquet", SCHEMAS[name].jsonValue(), {UNPARTITIONED: [plain]})
         return None
 
     def _table(self, name: str) -> _Table:

@@ -4,11 +4,12 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gurney.schemas import SCHEMAS
 from gurney.session import scratch_folder
 from gurney.sources import files
-from gurney.sources.store import Store
+from gurney.sources.store import READ_OPTIONS, Store
 
 STAR_TABLES = ("dim_region", "dim_installation", "fact_ed_daily")
 
@@ -57,6 +58,11 @@ def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return store.read(name) if store.has(name) else spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files that come from elsewhere. A wrong header or a broken line is an error."""
+    return spark.read.load(path, "csv", schema, **READ_OPTIONS["csv"], enforceSchema=False)
+
+
 def stream_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive at ``landing``, with the schema of table ``name``."""
     if files.is_file(spark, landing):

@@ -4,7 +4,8 @@ import pytest
 
 from gurney.cli import build_parser, main
 from gurney.sources.store import Store
-from tests.building import facility_page, first_page, line, write_file
+from gurney.sources.tables import read_star
+from tests.building import day, facility_page, first_page, line, write_file
 from tests.comparing import rows_of
 
 
@@ -24,18 +25,40 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, ca
     run("load", extracts, star, "--ignore-flag-case")
     assert run("migrate", star) == "Flagged 1 total lines.\n"
     assert "Clinique du Lac" in run("questions", star)
-    run("query", "top_long_stay", star, "--output", results)
+    run("query", "top_long_stay", star, "--save-in", results)
     assert rows_of(Store(spark, str(results)).read("top_long_stay")) == [(1, "Clinique du Lac", 14)]
     assert "as_of" in run("query", "stream_silent_facilities", star)
 
 
+def test_a_star_kept_as_three_csv_files_can_be_imported(spark, tmp_path):
+    contents = {
+        "dim_region": "region_code,region_name\r\n1,Rive-Est\r\n",
+        "dim_installation": (
+            "installation_id,installation_name,region_code,stretchers,is_region_total\r\n"
+            '1,"Hôpital, aile B",1,0,0\r\n2,00412,1,,0\r\n'
+        ),
+        "fact_ed_daily": (
+            "fact_id,installation_id,date,metric,value,is_region_total\r\n"
+            "1,2,2025-06-02,taux_occupation,,0\r\n"
+        ),
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    main(["import", str(tmp_path), str(tmp_path / "star")])
+    assert list(map(rows_of, read_star(spark, str(tmp_path / "star")))) == [
+        [("01", "Rive-Est")],
+        [(1, "Hôpital, aile B", "01", 0, 0), (2, "00412", "01", None, 0)],
+        [(1, 2, day(0), "taux_occupation", None, 0)],
+    ]
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="gurney: There is no table dim_region"):
         main(["questions", str(tmp_path)])
 
 
 def test_extracts_go_to_their_usual_folder_by_default():
-    assert build_parser().parse_args(["extract", "pages"]).output == "weekly_extracts"
+    assert build_parser().parse_args(["extract", "pages"]).extracts == "weekly_extracts"
 
 
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):

@@ -8,6 +8,7 @@ from gurney.operators import reports
 from gurney.plans import extraction
 from gurney.plans.end_to_end import rank_long_stays
 from gurney.schemas import METRICS
+from gurney.sources.extracts import read_facility_staging
 from gurney.sources.store import Store
 from tests.building import (
     LABELS,
@@ -130,6 +131,8 @@ def test_a_rerun_replaces_its_own_dates_only_and_all_at_once(spark, tmp_path):
     assert published() == {"a": 35, "b": 35, "c": 35}
     run("third", *reissue)
     assert published() == {"a": 35, "new b": 35}
+    recent = read_facility_staging(spark, str(tmp_path / "extracts"), since=date(2026, 5, 8))
+    assert recent.count() == 35 and len(recent.inputFiles()) == 1
 
 
 def test_the_whole_flow_resumes_after_its_last_finished_stage(spark, store):

@@ -52,19 +52,16 @@ def test_the_forecast_beats_each_facilitys_mean_without_seeing_its_week(spark, s
     assert (found.actual - found.predicted).abs().mean() < 0.95 * baseline
 
     other_week = tampered(read_facts(spark, sample_dir), F.col("date") >= week[0].date())
-    again = patients.forecast_week(other_week)
+    again = patients.forecast_week(other_week, F.lit(week[0].date()))
     assert rows_of(again, *KEY, "predicted") == rows_of(result, *KEY, "predicted")
 
 
-def test_a_week_that_has_not_begun_follows_the_weekday_pattern(spark):
-    facts = facts_of(
-        spark, series(1, PATIENTS, [20, 20, 20, 20, 20, 8, 8] * 30), series(2, PATIENTS, [-1] * 30)
-    )
-    week = rows_of(patients.forecast_week(facts, F.lit(day(216))))
-    assert [row[:3] for row in week] == [
-        (i, day(210 + at), None) for i in (1, 2) for at in range(7)
-    ]
-    assert [row[3] for row in week] == pytest.approx([20] * 5 + [8] * 2 + [0] * 7, rel=0.15)
+def test_next_week_follows_the_weekday_pattern_and_is_never_negative(spark, tmp_path):
+    busy_weekdays = series(1, PATIENTS, [20, 20, 20, 20, 20, 8, 8] * 30)
+    facts = numbered(busy_weekdays, series(2, PATIENTS, [-1] * 30))
+    week = rows_of(models.next_week_forecast(spark, write_tables(tmp_path, fact_ed_daily=facts)))
+    assert [row[:2] for row in week] == [(i, day(210 + at)) for i in (1, 2) for at in range(7)]
+    assert [row[2] for row in week] == pytest.approx([20] * 5 + [8] * 2 + [0] * 7, rel=0.15)
 
 
 def test_estimates_beat_each_facilitys_mean_without_seeing_held_out_counts(spark, sample_dir):
@@ -103,11 +100,20 @@ def test_the_overload_risk_beats_the_base_rate_without_looking_ahead(spark, samp
     assert ((found.overloaded - found.probability) ** 2).mean() <= 0.85 * baseline
 
     today = (first_test_date + pd.Timedelta(days=9)).date()
-    again = overload.overload_risk(tampered(read_facts(spark, sample_dir), F.col("date") >= today))
+    again = overload.backtest_risk(tampered(read_facts(spark, sample_dir), F.col("date") >= today))
     until_today = [rows_of(r.where(r.date <= today), *KEY, "probability") for r in (result, again)]
     assert until_today[0] == until_today[1]
 
 
+def test_the_next_days_risk_is_what_a_backtest_of_that_day_finds_later(spark, sample_dir):
+    facts = read_facts(spark, sample_dir)
+    backtest = frame(overload.backtest_risk(facts, test_days=1))
+    live = frame(overload.next_day_risk(facts.where(F.col("date") < backtest.date[0].date())))
+    assert len(backtest) > 50 and set(live.date) == set(backtest.date)
+    compared = backtest.merge(live, "left", KEY)
+    np.testing.assert_allclose(compared.probability_x, compared.probability_y)
+
+
 @pytest.fixture
 def barely_overlapping_dir(tmp_path):
     """A chain of facilities that share one day each, and one that shares none."""

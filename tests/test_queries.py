@@ -15,6 +15,7 @@ SETTINGS = {
     "awkward_unbroadcast": ("cluster_like", "awkward_dir"),
     "empty": ("spark", "empty_dir"),
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # Queries whose ids are arbitrary, and the SQL for their other columns.
 WITHOUT_IDS = {
     "star_initial_load": star.LOADED_FACTS_WITHOUT_IDS_SQL,
@@ -27,10 +28,11 @@ def results(request):
     """Start all selected cases at once. On tables this small, a query mostly waits for Spark."""
 
     def run(name, session, folder):
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
     started = {}
     for item in selected:
         name, setting = item.callspec.params["name"], item.callspec.params["setting"]
@@ -44,7 +46,9 @@ def results(request):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("setting", SETTINGS)
 def test_query_gives_the_result_of_its_sql(request, results, name, setting):
-    found = results.pop((name, setting)).result()
+    found, plan = results.pop((name, setting)).result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
     database = duckdb_over(request.getfixturevalue(SETTINGS[setting][1]))
     if name in WITHOUT_IDS:
         expected = database.sql(WITHOUT_IDS[name]).to_arrow_table()

@@ -1,11 +1,13 @@
 """Loading deliveries and working with staged reports. The broken files are made up."""
 
+import csv
+import re
 from datetime import date, datetime, timezone
 from itertools import product
 
 import pytest
 
-from gurney.operators import staging
+from gurney.operators import deliveries, staging
 from gurney.plans.staging import load_deliveries, repair_year_rollover
 from gurney.schemas import RAW_REGION
 from gurney.sources.extracts import read_facility_staging, read_staging
@@ -39,6 +41,17 @@ def test_broken_files_and_lines_are_refused_with_a_reason(spark, store):
     ]
 
 
+def test_every_short_line_is_split_as_rfc_4180_says(spark):
+    lines = ["".join(chars) for n in range(1, 9) for chars in product('é,"', repeat=n)]
+    well_quoted = re.compile('(("([^"]|"")*"|[^",]*),)+')
+    expected = {
+        line: next(csv.reader([line])) if well_quoted.fullmatch(f"{line},") else None
+        for line in lines
+    }
+    judged = deliveries.judge_files(table(spark, "extract_files", [delivery(1, *lines)]))
+    assert dict(deliveries.split_lines(judged).select("line", "fields").collect()) == expected
+
+
 def test_only_a_newer_delivery_changes_staging(spark, store):
     def load(*files):
         load_deliveries(table(spark, "extract_files", files), store)
@@ -65,7 +78,7 @@ def test_saved_extract_files_are_read_as_text(spark, tmp_path):
 def test_re_saved_flags_mark_totals_only_on_request(spark, tmp_path, ignore_flag_case, n_totals):
     rows = [staged(is_region_total=flag) for flag in ("True", "TRUE", "FALSE")]
     folder = write_tables(tmp_path, raw_installation=rows)
-    typed = staging.typed(read_facility_staging(spark, folder, ignore_flag_case))
+    typed = staging.typed(read_facility_staging(spark, folder, ignore_flag_case=ignore_flag_case))
     assert typed.where("is_region_total = 1").count() == n_totals
 
 
