@@ -11,16 +11,18 @@ from gurney.session import materialize, shuffle_partitions
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces this many times smaller than a task's even share of all rows.
 PIECES_PER_TASK = 8
+# A region dimension up to this size is broadcast whatever the session's threshold.
+MAX_REGION_BYTES = 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` that has one row per key, as an inner or left join.
+    """Join many ``rows`` to a ``lookup`` that has one row per key, by any inner or left join.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. A larger one
     has to be shuffled, which would send all rows of a hot key to one task. Those rows are salted
     into pieces instead, and the key's lookup row is repeated for each piece.
     """
-    if _fits_broadcast(lookup):
+    if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(lookup, key, how)
     hot = F.broadcast(_hot_keys(rows, key))
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -33,8 +35,10 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
 
 
 def with_region_name(rows: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``region_name`` by code. Codes are unique and have two digits: 100 rows at most."""
-    return rows.join(F.broadcast(regions), "region_code", how)
+    """Add ``region_name`` by code. Two-digit codes allow 100 regions, however the data grows."""
+    if _estimated_bytes(regions) <= MAX_REGION_BYTES:
+        return rows.join(F.broadcast(regions), "region_code", how)
+    return attach(rows, regions, "region_code", how)
 
 
 def with_region_code(reduced: DataFrame, installations: DataFrame) -> DataFrame:
@@ -52,10 +56,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Spark's own test for broadcasting, which PySpark does not expose."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size on which Spark decides whether to broadcast. PySpark does not expose it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from gurney.operators import deliveries, staging
 from gurney.operators.constraints import require_equal
 from gurney.operators.joins import attach
 from gurney.session import concurrently
+from gurney.sources.extracts import write_extracts
 from gurney.sources.store import Store
 
 STAGING_TABLES = ("raw_installation", "raw_region")
@@ -45,8 +46,12 @@ def repair_year_rollover(store: Store) -> DataFrame:
 
     def repair(table: str) -> DataFrame:
         staged = store.read(table)
-        repaired = store.replace(table, staging.repair_year_rollover(staged))
-        require_equal(f"repaired {table}", repaired.count(), staged.count())
+        repaired = staging.repair_year_rollover(staged)
+        if store.format(table) == "csv":
+            write_extracts(store, table, repaired)
+        else:
+            store.replace(table, repaired)
+        require_equal(f"repaired {table}", store.read(table).count(), staged.count())
         late = staging.year_rollover_rows(staged, name=table.removeprefix("raw_"))
         return late.select(F.lit(table).alias("source"), "*")
 

@@ -79,6 +79,9 @@ class Store:
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
+    def format(self, name: str) -> str:
+        return self._table(name).format
+
     def parts(self, name: str) -> list[str]:
         """The names of the parts of a table, which can be read and replaced one by one."""
         return list(self._table(name).parts)
@@ -117,7 +120,7 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a Parquet table and return just those rows, as read back."""
-        earlier = self._find(name)
+        earlier = self._find_to_extend(name, "parquet")
         added = self.replace(name, rows)
         if earlier:
             (location,) = self._tables[name].parts[UNPARTITIONED]
@@ -140,6 +143,7 @@ class Store:
         ``part`` names each row's part, such as its week, and ``order`` sorts each file. Other parts
         are left alone, except that those in ``replaced`` are emptied.
         """
+        earlier = self._find_to_extend(name, format)
         parted = rows.withColumn("part", part).sortWithinPartitions("part", *order)
         location = self._write(name, parted, format, partitionBy="part")
         written = {
@@ -147,8 +151,8 @@ class Store:
             for entry in files.list_names(self.spark, f"{self.folder}/{location}")
             if entry.startswith("part=")
         }
-        earlier = self._table(name).parts if self.has(name) else {}
-        kept = {label: folders for label, folders in earlier.items() if label not in replaced}
+        parts = earlier.parts if earlier else {}
+        kept = {label: folders for label, folders in parts.items() if label not in replaced}
         self._tables[name] = _Table(format, rows.drop(*hide).schema.jsonValue(), kept | written)
         return list(written)
 
@@ -203,6 +207,12 @@ class Store:
             return _Table("parquet", SCHEMAS[name].jsonValue(), {UNPARTITIONED: [plain]})
         return None
 
+    def _find_to_extend(self, name: str, format: str) -> _Table | None:
+        table = self._find(name)
+        if table and table.format != format:
+            raise ValueError(f"{name} in {self.folder} is {table.format} and cannot take {format}.")
+        return table
+
     def _table(self, name: str) -> _Table:
         table = self._find(name)
         if table is None:

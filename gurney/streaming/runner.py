@@ -35,13 +35,17 @@ def run_stream(
     mark = f"last_batch_of_{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number <= store.marks.get(mark, -1):
+        checkpoint = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last = store.marks.get(mark, {"checkpoint": checkpoint, "number": -1})
+        if last["checkpoint"] != checkpoint:
+            raise RuntimeError(f"The checkpoint of {name} is gone; going on would double rows.")
+        if number <= last["number"]:
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
             apply(batch)
-        store.mark(**{mark: number})
+        store.mark(**{mark: {"checkpoint": checkpoint, "number": number}})
         store.publish()
 
     store.reload()

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from gurney.operators import reports
 from gurney.plans import extraction
 from gurney.plans.end_to_end import rank_long_stays
+from gurney.plans.staging import repair_year_rollover
 from gurney.schemas import METRICS
 from gurney.sources.extracts import read_facility_staging
 from gurney.sources.store import Store
@@ -135,6 +136,18 @@ def test_a_rerun_replaces_its_own_dates_only_and_all_at_once(spark, tmp_path):
     assert recent.count() == 35 and len(recent.inputFiles()) == 1
 
 
+def test_repaired_extracts_stay_extracts(spark, store):
+    def extract(name, stamp):
+        page = first_page(name, stamp, line("Rive-Est"), labels=["31/12"])
+        extraction.extract(table(spark, "report_pages", [page]), store)
+
+    extract("january", "3 janvier 2025")
+    repair_year_rollover(store)
+    extract("december", "31 décembre 2023")
+    dates = rows_of(store.read("raw_region"), "date")
+    assert dates == [("2023-12-31",)] * 5 + [("2024-12-31",)] * 5
+
+
 def test_the_whole_flow_resumes_after_its_last_finished_stage(spark, store):
     pages = [
         first_page("old", "9 février 2026"),

@@ -1,12 +1,18 @@
 """The building blocks that keep hot groups out of single tasks, against plain computations."""
 
+from itertools import groupby
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gurney.operators import ordering, quantiles, trimming
 from gurney.operators.joins import attach
+from gurney.plans.maintenance import compact_facts
 from gurney.queries import questions
+from gurney.sources.tables import working_copy
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -92,6 +98,14 @@ def test_trimming_gives_the_same_in_one_task_or_in_many(spark, max_values_in_tas
         )
 
 
+def test_stored_facts_are_grouped_by_metric_so_that_scans_can_skip_the_others(spark, sample_dir):
+    store = working_copy(spark, sample_dir, "fact_ed_daily")
+    compact_facts(store)
+    for file in store.read("fact_ed_daily").inputFiles():
+        metrics = pq.ParquetFile(urlparse(file).path).read(["metric"])["metric"].to_pylist()
+        assert len(list(groupby(metrics))) == len(set(metrics))
+
+
 def test_the_long_stay_question_filters_in_the_scan_and_sorts_nothing(spark, sample_dir, capsys):
     plan = plan_of(questions.top_long_stay(spark, sample_dir), capsys)
     assert "EqualTo(metric,patients_24h_plus)" in plan and "EqualTo(is_region_total,0)" in plan

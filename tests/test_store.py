@@ -73,6 +73,12 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_table_never_mixes_formats(spark, store):
+    store.replace("t", spark.range(1), "csv")
+    with pytest.raises(ValueError, match="cannot take parquet"):
+        store.append("t", spark.range(1))
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(FileNotFoundError, match="dim_region"):
         store.read("dim_region")

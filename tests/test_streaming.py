@@ -1,5 +1,7 @@
 """Streams fed in shuffled, overlapping pieces and stopped on either side of a publish."""
 
+from shutil import copytree, ignore_patterns
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from tests.building import (
     line,
     numbered,
     series,
+    staged,
     stopping_at_publish,
     table,
     write_file,
@@ -69,6 +72,17 @@ def test_order_batches_and_stops_do_not_change_the_outcome(
     assert_matches_sql(store.read(kept).drop("total"), statement, awkward_dir)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, landing, store, tmp_path):
+    def run(target):
+        ingest.deduplicate_staging(stream_files(spark, str(landing), "raw_installation"), target)
+
+    write_file(landing / "a", "raw_installation", [staged()])
+    run(store)
+    copy = copytree(tmp_path / "store", tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(Exception, match="would double rows"):
+        run(Store(spark, copy))
+
+
 def test_pages_wait_for_their_first_page_and_no_longer(spark, landing, store):
     def deliver(name, *pages):
         write_file(landing / name, "report_pages", pages)
