@@ -155,6 +155,11 @@ def _locate(spark: SparkSession, folder: str, table: str) -> None:
     print(*Store(spark, folder).locations(table), sep="\n")
 
 
+def _consolidate(spark: SparkSession, folder: str, table: str) -> None:
+    """Merge the small files that a stream has appended to a table."""
+    maintenance.consolidate(Store(spark, folder), table)
+
+
 def _superseded(spark: SparkSession, folder: str) -> None:
     """Print the folders that the current version no longer uses."""
     print(*Store(spark, folder).superseded_folders(), sep="\n")
@@ -179,6 +184,7 @@ COMMANDS = {
     "stream": _stream,
     "query": _query,
     "locate": _locate,
+    "consolidate": _consolidate,
     "superseded": _superseded,
 }
 # What the commands' parameters mean.

@@ -7,6 +7,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def weekday_name(date: Column | str) -> Column:
+    """The full English name of the date's weekday."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(date))
 
 

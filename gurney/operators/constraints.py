@@ -19,6 +19,7 @@ class IntegrityError(Exception):
 
 
 def region_violations(regions: DataFrame) -> DataFrame:
+    """Repeated or missing codes, and missing names."""
     return _measure(
         "dim_region",
         regions,
@@ -28,6 +29,7 @@ def region_violations(regions: DataFrame) -> DataFrame:
 
 
 def installation_violations(installations: DataFrame) -> DataFrame:
+    """Repeated or missing ids and names."""
     names = _measure(
         "dim_installation",
         installations,
@@ -40,6 +42,7 @@ def installation_violations(installations: DataFrame) -> DataFrame:
 
 
 def fact_violations(facts: DataFrame, installations: DataFrame) -> DataFrame:
+    """Repeated or missing ids, nulls in the grain, and facts of unknown installations."""
     per_installation = facts.groupBy("installation_id").agg(
         F.count("installation_id").alias("n_facts"),
         *(_nulls(column).alias(f"not_null_{column}") for column in GRAIN),

@@ -73,18 +73,13 @@ def _cut(pieces: DataFrame, max_edits: int) -> DataFrame:
     length = F.length(rest) - surplus
     start = F.floor(segment * length / (max_edits + 1)).cast("int") + shift
     end = F.floor((segment + 1) * length / (max_edits + 1)).cast("int") + shift
+    shared = rest.substr(start + 1, end - start)
     return (
         pieces.select("*", F.inline(F.array(*cuts)))
         .where((F.col("is_probe") | (shift == 0)) & (F.abs(surplus - shift) <= max_edits - segment))
         .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
-        .withColumns(
-            {
-                "bucket": F.xxhash64(
-                    "bucket", length, segment, rest.substr(start + 1, end - start)
-                ),
-                "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
-            }
-        )
+        .withColumn("bucket", F.xxhash64("bucket", length, segment, shared))
+        .withColumn("rest", F.concat(F.left(rest, start), F.substr(rest, end + 1)))
         .drop("segment", "shift")
     )
 

@@ -199,6 +199,7 @@ def with_total_flag(installations: DataFrame) -> DataFrame:
 
 
 def lookup_installation(installations: DataFrame, installation_id: int) -> DataFrame:
+    """The installation's row with its total flag, or no row."""
     return with_total_flag(installations.where(F.col("installation_id") == installation_id))
 
 

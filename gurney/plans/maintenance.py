@@ -1,4 +1,4 @@
-"""Jobs that change the stored star without new data. Running one twice changes nothing more."""
+"""Jobs that change stored tables without new data. Running one twice changes nothing more."""
 
 import logging
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gurney.operators import figures, star
 from gurney.plans.months import rewrite_months
 from gurney.schemas import REGION_TOTAL
-from gurney.sources.store import Store
+from gurney.sources.store import UNPARTITIONED, Store
 
 log = logging.getLogger(__name__)
 
@@ -29,3 +29,11 @@ def compact_facts(store: Store) -> DataFrame:
     compacted = rewrite_months(store, figures.compact, sole_version)
     store.publish()
     return compacted
+
+
+def consolidate(store: Store, table: str) -> None:
+    """Rewrite the many small folders of a table that is appended to as one. No row changes."""
+    if store.parts(table) != [UNPARTITIONED]:
+        raise ValueError(f"{table} is stored in parts, which are rewritten as they change.")
+    store.replace(table, store.read(table).hint("rebalance"), store.format(table))
+    store.publish()

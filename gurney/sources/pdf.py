@@ -22,6 +22,7 @@ _DECODED = (
 
 
 def decode_with_pdfplumber(content: bytes) -> list[tuple]:
+    """Each page's text and tables."""
     import pdfplumber
 
     with pdfplumber.open(io.BytesIO(content)) as document:

@@ -80,6 +80,7 @@ class Store:
         return self._find(name) is not None
 
     def format(self, name: str) -> str:
+        """Whether a table is stored as ``parquet`` or ``csv``."""
         return self._table(name).format
 
     def parts(self, name: str) -> list[str]:

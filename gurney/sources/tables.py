@@ -31,10 +31,12 @@ def star_of(store: Store) -> Star:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
+    """The current star in a folder."""
     return star_of(Store(spark, folder))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a folder, with its declared schema."""
     return Store(spark, folder).read(name)
 
 

@@ -209,6 +209,17 @@ def test_the_audit_counts_every_kind_of_violation(spark):
     ]
 
 
+def test_publishing_the_dashboard_again_replaces_it(spark, star_dir, store):
+    for _ in range(2):
+        reporting.publish_dashboard(read_star(spark, star_dir), store)
+    dashboard = Store(spark, store.folder).read("facility_days")
+    assert rows_of(dashboard, "installation_id", "region_name", PATIENTS, "overloaded") == [
+        (3, "Rive-Est", 2.0, None),
+        (3, "Rive-Est", 7.0, None),
+        (9, None, None, True),
+    ]
+
+
 def test_the_exploration_publishes_the_numbers_behind_each_chart(spark, star_dir, store, tmp_path):
     export = Store(spark, str(tmp_path / "export"))
     for _ in range(2):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gurney.cli import STREAMS
+from gurney.plans.maintenance import consolidate
 from gurney.queries import streams
 from gurney.schemas import OCCUPANCY, PATIENTS
 from gurney.sources.store import Store
@@ -83,6 +84,19 @@ def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, landing, store,
         run(Store(spark, copy))
 
 
+def test_a_stream_goes_on_after_its_table_is_consolidated(spark, landing, store):
+    def deliver(*names):
+        write_file(landing / "-".join(names), "raw_installation", map(staged, names))
+        ingest.deduplicate_staging(stream_files(spark, str(landing), "raw_installation"), store)
+
+    deliver("A")
+    deliver("A", "B")
+    consolidate(store, "raw_installation")
+    assert len(store.read("raw_installation").inputFiles()) == 1
+    deliver("B", "C")
+    assert rows_of(store.read("raw_installation"), "installation") == [("A",), ("B",), ("C",)]
+
+
 def test_pages_wait_for_their_first_page_and_no_longer(spark, landing, store):
     def deliver(name, *pages):
         write_file(landing / name, "report_pages", pages)
