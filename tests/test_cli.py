@@ -1,22 +1,40 @@
 """A week's routine from the command line."""
 
+from datetime import date, datetime
+
 import pytest
 
 from gurney.cli import build_parser, main
+from gurney.schemas import OCCUPANCY, RAW_INSTALLATION
 from gurney.sources.store import Store
 from gurney.sources.tables import read_star
-from tests.building import day, facility_page, first_page, line, write_file
+from tests.building import (
+    day,
+    facility_page,
+    first_page,
+    line,
+    numbered,
+    series,
+    staged,
+    write_file,
+    write_tables,
+)
 from tests.comparing import rows_of
 
 
-def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, capsys):
-    def run(*arguments) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command and returns what it printed."""
+
+    def command(*arguments) -> str:
         main([str(argument) for argument in arguments])
         return capsys.readouterr().out
 
-    pages, extracts, star, results = (
-        tmp_path / name for name in ("pages", "extracts", "star", "out")
-    )
+    return command
+
+
+def test_reports_go_through_extracts_and_the_star_to_answers(spark, run, tmp_path):
+    pages, extracts, star, results = map(tmp_path.joinpath, ("pages", "extracts", "star", "out"))
     report = [first_page("a"), facility_page("a", 2, line("Clinique du Lac"), line("Total (01)"))]
     write_file(pages / "week.parquet", "report_pages", report)
 
@@ -30,6 +48,37 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, tmp_path, ca
     assert "as_of" in run("query", "stream_silent_facilities", star)
 
 
+def test_deliveries_are_staged_and_keep_a_star_current(spark, run, tmp_path):
+    def deliver(file_id: int, *rows: tuple) -> None:
+        content = "\n".join(map(",".join, [RAW_INSTALLATION.names, *rows]))
+        file = (file_id, f"by_installation_{file_id}.csv", datetime(2026, 1, 1), content)
+        write_file(deliveries / f"{file_id}.parquet", "extract_files", [file])
+        run("stage", deliveries, staging)
+
+    deliveries, staging, star = map(tmp_path.joinpath, ("deliveries", "staging", "star"))
+    write_tables(star, dim_region=[], dim_installation=[], fact_ed_daily=[])
+
+    deliver(1, *[staged("A", date="2025-12-30", extraction_date="2025-01-06")] * 2)
+    assert "raw_installation" in run("repair-years", staging)
+    assert "inserted" in run("upsert", staging, star)
+    assert run("append", staging, star) == "Appended 2 facts.\n"
+    run("compact", star)
+
+    deliver(2, staged("B"))
+    run("consolidate", staging, "raw_installation")
+    assert "replaced" not in run("refresh", staging, star, "--since", "2025-06-01")
+    facts = rows_of(read_star(spark, str(star)).facts, "installation_id", "date")
+    assert facts == [(1, date(2024, 12, 30)), (2, day(0))]
+
+
+def test_a_stream_takes_its_dimensions_from_another_folder(spark, run, tmp_path):
+    landing, alerts = tmp_path / "landing", tmp_path / "alerts"
+    star = write_tables(tmp_path / "star", dim_installation=[(1, "A", "01", 10)])
+    write_file(landing / "a.parquet", "fact_ed_daily", numbered(series(1, OCCUPANCY, [120] * 3)))
+    run("stream", "alerts", landing, alerts, "--dimensions", star)
+    assert rows_of(Store(spark, str(alerts)).read("overload_alerts")) == [(1, day(2), "A", "01")]
+
+
 def test_a_star_kept_as_three_csv_files_can_be_imported(spark, tmp_path):
     contents = {
         "dim_region": "region_code,region_name\r\n1,Rive-Est\r\n",

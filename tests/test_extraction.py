@@ -1,4 +1,4 @@
-"""From report pages to extracts, and on to the ranking."""
+"""From report pages to extracts, and on to the ranking. The faulty pages are made up."""
 
 from datetime import date
 from pathlib import Path
