@@ -9,10 +9,10 @@ symbol's output vector, plus a bias.
 import numpy as np
 
 CONTEXT = 2
-NOISE_SAMPLES = 32
-LEARNING_RATE = 0.1
+NOISE_SAMPLES = 64
+LEARNING_RATE = 0.02
 # Adagrad's starting sum of squared gradients, which keeps rarely seen symbols from jumping.
-INITIAL_SQUARES = 1.0
+INITIAL_SQUARES = 0.1
 CONTEXTS_AT_ONCE = 512
 
 
