@@ -1,6 +1,7 @@
 """The command line. Each command is a function below, and its parameters are the arguments."""
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
@@ -11,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gurney.operators.constraints import IntegrityError
 from gurney.operators.questions import answer_all
-from gurney.plans import end_to_end, extraction, loading, maintenance, refresh, reporting, staging
+from gurney.plans import (
+    end_to_end,
+    extraction,
+    handover,
+    history,
+    loading,
+    maintenance,
+    merging,
+    refresh,
+    reporting,
+    staging,
+)
 from gurney.queries.catalog import QUERIES
 from gurney.session import build_session
 from gurney.sources import pdf, star_csv
 from gurney.sources.extracts import read_facility_staging
 from gurney.sources.store import Store
-from gurney.sources.tables import read_files, read_star, read_tables, stream_files
+from gurney.sources.tables import STAR_TABLES, read_files, read_star, read_tables, stream_files
 from gurney.streaming import ingest, monitors
 
-SHOWN_ROWS = 500
-
 # Each streaming job, the table whose files it reads, and the dimensions it needs.
 STREAMS = {
     "reports": (ingest.ingest_reports, "report_pages"),
@@ -40,7 +50,25 @@ STREAMS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print all rows as tab-separated text, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
+def _deliver(result: DataFrame, name: str, save_in: str | None) -> None:
+    if save_in:
+        store = Store(result.sparkSession, save_in)
+        reporting.publish(store, name, result)
+        _show_locations(store, name)
+    else:
+        _show(result)
+
+
+def _show_locations(store: Store, *tables: str) -> None:
+    for table in tables:
+        for location in store.locations(table):
+            print(f"{table}\t{location}")
 
 
 def _decode(spark: SparkSession, archive: str, output: str) -> None:
@@ -49,8 +77,9 @@ def _decode(spark: SparkSession, archive: str, output: str) -> None:
 
 
 def _extract(spark: SparkSession, pages: str, extracts: str, rollover: bool) -> None:
-    """Turn decoded pages into dated CSV extracts."""
+    """Turn decoded pages into dated CSV extracts, and say where the current ones are."""
     _show(extraction.run(spark, pages, extracts, rollover).groupBy("status").count())
+    _show_locations(Store(spark, extracts), *extraction.EXTRACTS)
 
 
 def _stage(spark: SparkSession, deliveries: str, output: str) -> None:
@@ -76,6 +105,11 @@ def _refresh(
     _show(refresh.run(spark, staged, star, since, ignore_flag_case).groupBy("action").count())
 
 
+def _catch_up(spark: SparkSession, batches: str, star: str) -> None:
+    """Refresh the star from each weekly batch that it has not had yet, earliest first."""
+    refresh.refresh_in_batches(read_files(spark, batches, "staging_batches"), Store(spark, star))
+
+
 def _upsert(spark: SparkSession, staged: str, star: str, since: date | None) -> None:
     """Bring only the installation dimension up to date."""
     raw = read_facility_staging(spark, staged, since)
@@ -100,14 +134,36 @@ def _migrate(spark: SparkSession, star: str) -> None:
     print(f"Flagged {maintenance.migrate_total_flag(Store(spark, star))} total lines.")
 
 
-def _questions(spark: SparkSession, star: str) -> None:
-    """Answer the standing capacity questions."""
-    _show(answer_all(read_star(spark, star)).orderBy("question", "position"))
+def _merge_names(spark: SparkSession, star: str) -> None:
+    """Fold each cluster of respelled installations into one id."""
+    merging.merge_respelled(Store(spark, star))
+
+
+def _questions(spark: SparkSession, star: str, save_in: str | None) -> None:
+    """Answer the standing capacity questions, and print the answers or publish them."""
+    _deliver(answer_all(read_star(spark, star)).orderBy("question", "position"), "answers", save_in)
+
+
+def _index(spark: SparkSession, star: str, output: str) -> None:
+    """Store the facts for lookup by installation."""
+    history.index_facts(read_star(spark, star), Store(spark, output))
+
+
+def _history(spark: SparkSession, index: str, installation_id: int, save_in: str | None) -> None:
+    """Fetch every loaded figure of one installation."""
+    _deliver(history.look_up(Store(spark, index), installation_id), "history", save_in)
 
 
 def _export(spark: SparkSession, star: str, output: str) -> None:
-    """Export the star as CSV."""
-    star_csv.export_star(read_star(spark, star), Store(spark, output))
+    """Export the star as CSV, and say where the current files are."""
+    store = Store(spark, output)
+    star_csv.export_star(read_star(spark, star), store)
+    _show_locations(store, *STAR_TABLES)
+
+
+def _hand_over(spark: SparkSession, staged: str, star: str, target: str) -> None:
+    """Publish the extracts and the star as CSV under fixed names, and print their manifest."""
+    _show(handover.run(spark, staged, star, target).orderBy("file_name"))
 
 
 def _import(spark: SparkSession, export: str, star: str) -> None:
@@ -143,11 +199,7 @@ def _stream(
 
 def _query(spark: SparkSession, name: str, folder: str, save_in: str | None) -> None:
     """Run a query by name, and show its result or publish it."""
-    result = QUERIES[name](spark, folder)
-    if save_in:
-        reporting.publish(Store(spark, save_in), name, result)
-    else:
-        _show(result)
+    _deliver(QUERIES[name](spark, folder), name, save_in)
 
 
 def _locate(spark: SparkSession, folder: str, table: str) -> None:
@@ -172,12 +224,17 @@ COMMANDS = {
     "repair-years": _repair_years,
     "load": _load,
     "refresh": _refresh,
+    "catch-up": _catch_up,
     "upsert": _upsert,
     "append": _append,
     "compact": _compact,
     "migrate": _migrate,
+    "merge-names": _merge_names,
     "questions": _questions,
+    "index": _index,
+    "history": _history,
     "export": _export,
+    "hand-over": _hand_over,
     "import": _import,
     "explore": _explore,
     "rank": _rank,
@@ -198,6 +255,10 @@ POSITIONALS = {
         "help": "default: %(default)s",
     },
     "staged": {"help": "store of staging tables or extracts, or a folder of extract files"},
+    "batches": {"help": "staging with a loaded_on date: a store or Parquet files"},
+    "index": {"help": "store that the index command wrote"},
+    "installation_id": {"type": int},
+    "target": {"help": "folder to hold the CSV files"},
     "star": {"help": "store of the star"},
     "export": {"help": "exported star, or a folder of <table>.csv"},
     "landing": {"help": "folder in which Parquet files arrive"},
@@ -216,7 +277,7 @@ OPTIONS = {
     "ignore_flag_case": {"action": "store_true", "help": "take TRUE for a total line, like True"},
     "dimensions": {"help": "store of the star's dimensions; default: the output"},
     "every": {"help": "keep running, at an interval such as '5 minutes'"},
-    "save_in": {"help": "store to publish the result in"},
+    "save_in": {"help": "store to publish the result in, which suits a large one"},
 }
 
 

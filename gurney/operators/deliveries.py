@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions.columns import computed_once
+from gurney.functions.dates import week_start
+from gurney.functions.text import real_date
 from gurney.operators.ordering import top_per_group
 from gurney.schemas import RAW_INSTALLATION, RAW_REGION
+from gurney.session import materialize
 
 # The columns of each kind of extract. A file's name starts with by_<kind>_.
 COLUMNS = {"installation": RAW_INSTALLATION.names, "region": RAW_REGION.names}
 DELIVERY = ("file_id", "file_path", "landed_at")
+REFUSED = "refused"
+
+_PATH = r"\A([^/]+)/by_(installation|region)_([^/]+)\.csv\z"
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -37,34 +43,79 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def split_lines(judged: DataFrame) -> DataFrame:
-    """One row per data line of the accepted files, with its ``fields``; null if badly quoted."""
-    texts = F.split(_unix_content(), "\n")
-    lines = judged.where(F.col("reason").isNull()).select(
-        "file_id", "kind", "header", F.posexplode(texts).alias("index", "line")
-    )
+    """One row per data line with its ``fields``, null if badly quoted, and one per refused file."""
+    texts = F.when(F.col("reason").isNull(), F.split(_unix_content(), "\n"))
+    file = ("file_id", "kind", "reason")
+    lines = judged.select(*file, "header", F.posexplode_outer(texts).alias("index", "line"))
     line = F.col("line")
     fields = F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ","))
-    return lines.where((F.col("index") > 0) & (line != "") & (line != F.col("header"))).select(
+    is_data = (F.col("index") > 0) & (line != "") & (line != F.col("header"))
+    return lines.where(is_data | line.isNull()).select(
+        *file, (F.col("index") + 1).alias("line_no"), "line", computed_once(fields).alias("fields")
+    )
+
+
+def parse_files(judged: DataFrame) -> DataFrame:
+    """One row for each data line and each refused file, with its ``outcome``: a kind, or refused.
+
+    Accepted lines have their kind's text columns. The others have their ``line`` and ``reason``.
+    """
+    lines = split_lines(judged).withColumn("reason", F.coalesce("reason", _line_fault()))
+    is_refused = F.col("reason").isNotNull()
+
+    def field(name: str) -> Column:
+        at = _by_kind({kind: names.index(name) for kind, names in COLUMNS.items() if name in names})
+        return F.when(~is_refused, F.nullif(F.get("fields", at), F.lit(""))).alias(name)
+
+    return lines.select(
         "file_id",
-        "kind",
-        (F.col("index") + 1).alias("line_no"),
-        "line",
-        computed_once(fields).alias("fields"),
+        *map(field, dict.fromkeys(name for names in COLUMNS.values() for name in names)),
+        *(F.when(is_refused, F.col(name)).alias(name) for name in ("line_no", "line", "reason")),
+        F.when(is_refused, REFUSED).otherwise(F.col("kind")).alias("outcome"),
     )
 
 
-def staging_rows(judged: DataFrame, kind: str) -> DataFrame:
-    """The accepted lines of one kind as text columns, with the ``file_id`` they came from."""
-    lines = split_lines(judged.where(F.col("kind") == kind)).where(_line_fault().isNull())
-    columns = [f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(COLUMNS[kind])]
-    return lines.selectExpr(*columns, "file_id")
+def rows_with_outcome(parsed: DataFrame, outcome: str) -> DataFrame:
+    """One kind's staging rows, or the refusals, with the ``file_id`` that each came from."""
+    rows = parsed.where(F.col("outcome") == outcome)
+    if outcome == REFUSED:
+        return rows.select("file_id", "line_no", "line", "reason")
+    return rows.select(*COLUMNS[outcome], "file_id")
 
 
-def refusals(judged: DataFrame) -> DataFrame:
-    """``(file_id, line_no, line, reason)`` of refused lines, and without a line of whole files."""
-    lines = split_lines(judged).select("file_id", "line_no", "line", _line_fault().alias("reason"))
-    both = lines.unionByName(judged.select("file_id", "reason"), allowMissingColumns=True)
-    return both.where(F.col("reason").isNotNull())
+def weekly_audit(files: DataFrame) -> DataFrame:
+    """Whether each network's extracts of each week are complete, incomplete or missing.
+
+    A week is complete if both files of one of its dates hold data in their latest delivery.
+    ``delay_days`` is the longest that any of its files took to be first delivered, in UTC days.
+    """
+    has_data = _unix_content().rlike(r"[^\n]\n++[^\n]")
+    day_landed = F.floor(F.unix_seconds("landed_at") / 86_400)
+    date = real_date(F.regexp_extract("file_path", _PATH, 3))
+    paths = materialize(
+        files.where(F.col("file_path").rlike(_PATH))
+        .select(*DELIVERY, has_data.alias("filled"))
+        .groupBy("file_path")
+        .agg(
+            F.regexp_extract("file_path", _PATH, 1).alias("network"),
+            date.alias("date"),
+            F.max(F.struct("landed_at", "file_id", "filled"))["filled"].alias("filled"),
+            F.count("*").alias("n_deliveries"),
+            (F.min(day_landed) - F.unix_date(date)).cast("int").alias("delay_days"),
+        )
+    )
+    totals = F.sum("n_deliveries").alias("n_deliveries"), F.max("delay_days").alias("delay_days")
+    is_pair = F.count_if("filled") == len(COLUMNS)
+    dates = paths.groupBy("network", "date").agg(is_pair.alias("is_pair"), *totals)
+    status = F.when(F.bool_or("is_pair"), "complete").otherwise("incomplete").alias("status")
+    weeks = dates.groupBy("network", week_start("date").alias("week_start")).agg(status, *totals)
+
+    span = map(week_start, (F.min("date"), F.max("date")))
+    mondays = paths.agg(F.sequence(*span, F.expr("INTERVAL 7 DAYS"))).scalar()
+    networks = paths.select("network").distinct().withColumn("mondays", mondays)
+    expected = networks.select("network", F.explode("mondays").alias("week_start"))
+    audited = expected.join(weeks, ["network", "week_start"], "left")
+    return audited.fillna({"status": "missing", "n_deliveries": 0})
 
 
 def _unix_content() -> Column:

@@ -85,8 +85,7 @@ def compact(facts: DataFrame) -> DataFrame:
     conflicting = (n_values > 0) & ((n_values < n_versions) | (F.min("value") < F.max("value")))
     return facts.groupBy(*GRAIN).agg(
         F.max("fact_id").alias("fact_id"),
-        F.max_by("value", "fact_id").alias("value"),
-        F.max_by("is_region_total", "fact_id").alias("is_region_total"),
+        *(F.max_by(name, "fact_id").alias(name) for name in facts.drop("fact_id", *GRAIN).columns),
         n_versions.alias("n_versions"),
         conflicting.alias("conflicting"),
     )

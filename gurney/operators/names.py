@@ -81,21 +81,32 @@ def cluster_names(
     spellings = _spellings(installations, "installation_name").union(
         _spellings(raw_installation, "installation")
     )
-    names = materialize(
-        spellings.where(F.col("region_code").isNotNull())
-        .distinct()
-        .withColumn("node", _form("region_code", folded("name")))
-    )
-    forms = names.select("node.*")
-    close = within_edits(forms, forms, max_edits).where(F.col("probe") < F.col("entry"))
-    links = close.select(*(_form("block", end).alias(end) for end in ("probe", "entry")))
-    roots = component_roots(links)
-    members = materialize(
-        attach(names, roots, "node", "left").select(
-            "region_code", "name", F.coalesce("root", "node").alias("root")
-        )
-    )
+    members = _with_cluster_roots(spellings.distinct(), "name", max_edits)
     clusters = members.groupBy("root").agg(
         F.min("name").alias("canonical_name"), F.count("*").alias("cluster_size")
     )
     return attach(members, clusters, "root").drop("root")
+
+
+def respelled_installations(installations: DataFrame, max_edits: int = 1) -> DataFrame:
+    """The installations in clusters of two or more, each with the id and name of the lowest."""
+    named = installations.select("installation_id", "installation_name", "region_code")
+    members = _with_cluster_roots(named, "installation_name", max_edits)
+    clusters = members.groupBy("root").agg(
+        F.min("installation_id").alias("survivor_id"),
+        F.min_by("installation_name", "installation_id").alias("survivor_name"),
+        F.count("*").alias("size"),
+    )
+    several = clusters.where(F.col("size") > 1)
+    return attach(members, several, "root").drop("root", "region_code", "size")
+
+
+def _with_cluster_roots(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
+    """The rows that have a region, each with a ``root`` that its cluster of spellings shares."""
+    placed = rows.where(F.col("region_code").isNotNull())
+    names = materialize(placed.withColumn("node", _form("region_code", folded(name))))
+    forms = names.select("node.*")
+    close = within_edits(forms, forms, max_edits).where(F.col("probe") < F.col("entry"))
+    links = close.select(*(_form("block", end).alias(end) for end in ("probe", "entry")))
+    rooted = attach(names, component_roots(links), "node", "left")
+    return materialize(rooted.select(*rows.columns, F.coalesce("root", "node").alias("root")))

@@ -27,7 +27,9 @@ def newest_regions(mentioned: DataFrame) -> DataFrame:
     """One row per region code, named as in the newest report. A missing name is empty text."""
     named = mentioned.fillna({"region_name": ""})
     order = [F.desc("extraction_date"), "region_name"]
-    return top_per_group(named, ["region_code"], order, 1).select("region_code", "region_name")
+    return top_per_group(named, ["region_code"], order, 1).select(
+        "region_code", "region_name", F.col("extraction_date").alias("report_date")
+    )
 
 
 def newest_installations(mentioned: DataFrame) -> DataFrame:
@@ -37,6 +39,7 @@ def newest_installations(mentioned: DataFrame) -> DataFrame:
         F.col("installation").alias("installation_name"),
         "region_code",
         F.col("civ").alias("stretchers"),
+        F.col("extraction_date").alias("report_date"),
     )
 
 
@@ -80,7 +83,7 @@ def highest(table: DataFrame, column: str) -> int:
 def assign_installation_ids(new: DataFrame, after: int) -> DataFrame:
     """Number installations by region and name, so that a restart hands out the same ids."""
     numbered = number_rows(new, ["region_code", "installation_name"], "installation_id", after)
-    return numbered.select(*DIM_INSTALLATION.names)
+    return numbered.select(*DIM_INSTALLATION.names, "report_date")
 
 
 def new_installations(stored: DataFrame, staged: DataFrame, after: int) -> DataFrame:
@@ -88,15 +91,24 @@ def new_installations(stored: DataFrame, staged: DataFrame, after: int) -> DataF
     return assign_installation_ids(staged.join(stored, "installation_name", "left_anti"), after)
 
 
+def _rank(*criteria: str) -> Column:
+    """A value that compares by each criterion in turn, with null as the least."""
+    return F.struct(*(F.col(name).alias(f"_{at}") for at, name in enumerate(criteria)))
+
+
 def merge_regions(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Add new regions and rename known ones. A missing name never displaces a known one."""
-    both = stored.join(staged.withColumnRenamed("region_name", "staged"), "region_code", "full")
-    name = F.coalesce(F.nullif("staged", F.lit("")), "region_name", "staged")
-    return both.select("region_code", name.alias("region_name"))
+    """Add new regions and rename known ones. Neither an older nor a missing name displaces one."""
+    offers = staged.select("region_code", F.struct("region_name", "report_date").alias("staged"))
+    newer = _rank("staged.report_date", "region_name") > _rank("report_date", "staged.region_name")
+    has_name, offers_name = F.col("region_name") != "", F.col("staged.region_name") != ""
+    wins = F.col("region_name").isNull() | (offers_name & (newer | ~has_name))
+    current = F.when(wins, F.col("staged")).otherwise(F.struct("region_name", "report_date"))
+    merged = stored.join(offers, "region_code", "full").withColumn("current", current)
+    return merged.select("region_code", "current.*")
 
 
 def merge_installations(stored: DataFrame, staged: DataFrame, after: int) -> DataFrame:
-    """Overwrite the attributes of known names and give new names ids above ``after``.
+    """Give known names the attributes of their newest report, and new names ids above ``after``.
 
     Adds each row's ``old_installation_id`` and ``action``. If the stored dimension has the total
     flag, its rows keep theirs and new rows get one.
@@ -104,15 +116,18 @@ def merge_installations(stored: DataFrame, staged: DataFrame, after: int) -> Dat
     new = new_installations(stored, staged, after)
     if "is_region_total" in stored.columns:
         new = with_total_flag(new)
-    attributes = F.struct("region_code", "stretchers")
-    updates = staged.select("installation_name", attributes.alias("staged"))
-    current = F.coalesce("staged", attributes)
-    known = stored.join(updates, "installation_name", "left").withColumns(
+    names = ("region_code", "stretchers", "report_date")
+    offers = staged.select("installation_name", F.struct(*names).alias("staged"))
+    # Between reports of one date the smaller code wins, so the codes change sides.
+    offered = _rank("staged.report_date", "region_code", "staged.stretchers")
+    held = _rank("report_date", "staged.region_code", "stretchers")
+    wins = F.col("staged").isNotNull() & (offered > held)
+    differs = _rank("region_code", "stretchers") != _rank("staged.region_code", "staged.stretchers")
+    known = stored.join(offers, "installation_name", "left").withColumns(
         {
-            "region_code": current["region_code"],
-            "stretchers": current["stretchers"],
+            **{name: F.when(wins, F.col("staged")[name]).otherwise(F.col(name)) for name in names},
             "old_installation_id": F.col("installation_id"),
-            "action": F.when(current.eqNullSafe(attributes), "unchanged").otherwise("updated"),
+            "action": F.when(wins & differs, "updated").otherwise("unchanged"),
         }
     )
     inserted = new.withColumn("action", F.lit("inserted"))
@@ -131,7 +146,8 @@ def build_facts(rows: DataFrame, installations: DataFrame, after: int = 0) -> Da
     Ids are unique and above ``after`` but have gaps, which spares a sort. They depend on the
     partitioning, so write the result before using it twice.
     """
-    figures = rows.select("installation", "date", "metric", "value", "is_region_total")
+    report_date = F.col("extraction_date").alias("report_date")
+    figures = rows.select("installation", "date", "metric", "value", "is_region_total", report_date)
     return (
         attach(figures, installation_ids(installations), "installation")
         .withColumns(
@@ -140,46 +156,54 @@ def build_facts(rows: DataFrame, installations: DataFrame, after: int = 0) -> Da
                 "value": F.col("value").cast("double"),
             }
         )
-        .select(*FACT_ED_DAILY.names)
+        .select(*FACT_ED_DAILY.names, "report_date")
     )
 
 
-def merge_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_facts(stored: DataFrame, staged: DataFrame, count_late: bool = False) -> DataFrame:
     """One fact per grain and its ``action``: the staged fact, or else the latest stored one.
 
-    A stored fact that the staged one merely repeats keeps its id. One aggregation over both tables
-    does the work of a compaction and an outer join.
+    The newer ``report_date`` wins, then the greater value and flag. A stored fact that the staged
+    one merely repeats keeps its id. One aggregation over both tables does the work of a compaction
+    and an outer join.
     """
-    figure = ("value", "is_region_total")
+    figure = ("report_date", "value", "is_region_total")
 
-    def latest(recency: Column) -> Column:
-        values = F.struct(*(F.max_by(name, recency).alias(name) for name in figure))
-        return F.struct(F.max(recency).alias("fact_id"), values.alias("figure"))
+    def latest(recency: str) -> Column:
+        return F.struct(*(F.max_by(name, recency).alias(name) for name in figure))
 
     both = stored.withColumnRenamed("fact_id", "old_id").unionByName(
         staged.withColumnRenamed("fact_id", "new_id"), allowMissingColumns=True
     )
     sides = both.groupBy(*GRAIN).agg(
-        latest(F.col("old_id")).alias("old"), latest(F.col("new_id")).alias("new")
+        *(F.max(name).alias(name) for name in ("old_id", "new_id", "n_late")),
+        latest("old_id").alias("old"),
+        latest("new_id").alias("new"),
     )
-    is_stored, is_staged = F.col("old.fact_id").isNotNull(), F.col("new.fact_id").isNotNull()
-    stands = ~is_staged | (is_stored & F.col("old.figure").eqNullSafe(F.col("new.figure")))
-    action = F.when(~is_staged, "kept").when(is_stored, "replaced").otherwise("inserted")
-    chosen = F.when(stands, F.col("old")).otherwise(F.col("new"))
-    return sides.select(*GRAIN, chosen.alias("fact"), action.alias("action")).select(
-        "fact.fact_id", *GRAIN, "fact.figure.*", "action"
+    old, new = F.col("old"), F.col("new")
+    is_stored, is_staged = F.col("old_id").isNotNull(), F.col("new_id").isNotNull()
+    wins = is_staged & (new >= old)
+    repeats = is_stored & (old.dropFields("report_date") == new.dropFields("report_date"))
+    is_late = F.lit(count_late) & (new["report_date"] < old["report_date"])
+    return sides.select(
+        F.when(wins & ~repeats, F.col("new_id")).otherwise(F.col("old_id")).alias("fact_id"),
+        *GRAIN,
+        *(F.when(wins, new[name]).otherwise(old[name]).alias(name) for name in figure),
+        (F.coalesce("n_late", F.lit(0)) + F.when(is_late, 1).otherwise(0)).alias("n_late"),
+        F.when(~wins, "kept").when(is_stored, "replaced").otherwise("inserted").alias("action"),
     )
 
 
-def file_order() -> Column:
-    """The order of facts in a file that lets Parquet statistics skip other metrics and dates."""
-    # Metric names share their first bytes, which defeats Spark's prefix sort; their hashes don't.
-    return F.shiftleft(F.hash("metric").cast("bigint"), 24) + F.unix_date("date")
+def file_order() -> list[Column]:
+    """The order in a file that lets Parquet statistics skip other metrics and installations."""
+    # Spark sorts fastest by one number. Metric names share their first bytes; their hashes don't.
+    metric = F.shiftleft(F.hash("metric").cast("bigint"), 48)
+    return [metric.bitwiseXOR(F.col("installation_id")), F.col("date")]
 
 
 def clustered(facts: DataFrame) -> DataFrame:
     """The facts in ``file_order`` within each partition."""
-    return facts.sortWithinPartitions(file_order())
+    return facts.sortWithinPartitions(*file_order())
 
 
 def add_default_column(table: DataFrame, name: str, default: Column) -> DataFrame:

@@ -1,20 +1,22 @@
 """The weekly extraction: decoded reports in, dated CSV extracts out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.operators import reports
 from gurney.session import concurrently, materialize, shuffle_partitions
 from gurney.sources import extracts
-from gurney.sources.store import Store
+from gurney.sources.store import Store, parts_of
 from gurney.sources.tables import read_files
 
 DEFAULT_FOLDER = "weekly_extracts"
 EXTRACTS = {"raw_region": reports.region_rows, "raw_installation": reports.facility_rows}
+# The part of the account for reports that cannot be filed under any date, known or not.
+_HEADLESS = "no-first-page"
 
 
 class Extraction(NamedTuple):
@@ -33,16 +35,20 @@ def extract(
 ) -> Extraction:
     """Publish the extracts of the reports whose status is in ``accept``.
 
-    The extracts of those reports' dates are replaced and other dates stay. The table ``reports``
-    accounts for every report of the run, and ``rejected_reports`` lists the ones set aside.
+    The table ``reports`` accounts for every report, and ``rejected_reports`` lists the ones set
+    aside. A run replaces the dates of all its reports, rejected ones too, in both these tables and
+    in the extracts, so the three always agree. Other dates stay. A report without a first page has
+    no date to replace; it stays listed until it is run again.
     """
     parsed = materialize(reports.parse_pages(reports.distinct_pages(pages)))
-    account = store.replace("reports", reports.judge_reports(parsed))
-    is_accepted = F.col("status").isin(*accept)
-    accepted = account.where(is_accepted)
-    dated = reports.with_report_dates(parsed, accepted)
-    labels = accepted.select(extracts.date_label(F.col("extraction_date"))).distinct()
-    dates = [label for (label,) in labels.collect()]
+    account = materialize(reports.judge_reports(parsed))
+    is_accepted, is_headless = F.col("status").isin(*accept), F.col("status") == "no_first_page"
+    dated = reports.with_report_dates(parsed, account.where(is_accepted))
+    dates = parts_of(account.where(~is_headless), _filed_under("status"))
+    listed = account
+    if store.has("reports"):
+        headless = store.read("reports", [_HEADLESS])
+        listed = account.union(headless.join(account, "report_id", "anti"))
 
     # Ranges keep a date's pages in few files, yet split a date on which most networks report.
     by_date = dated.repartitionByRange(
@@ -53,22 +59,27 @@ def extract(
         rows = EXTRACTS[table](by_date, rollover)
         extracts.write_extracts(store, table, extracts.as_text(rows, table), dates)
 
-    rejected = account.where(~is_accepted).select("report_id", F.col("status").alias("reason"))
+    rejected = listed.where(~is_accepted).select(
+        "report_id", F.col("status").alias("reason"), "extraction_date"
+    )
+    record = partial(store.replace_parts, replaced=[*dates, _HEADLESS])
     concurrently(
         store.spark,
         *(partial(write, table) for table in tables),
-        lambda: store.replace("rejected_reports", rejected, "csv"),
+        partial(record, "reports", listed, _filed_under("status")),
+        partial(record, "rejected_reports", rejected, _filed_under("reason"), format="csv"),
     )
     store.publish()
     return Extraction(account.drop("year"), dated)
 
 
-def archive_staging(raw: DataFrame, table: str, store: Store) -> None:
-    """Publish rows that are already long as the extracts of their report dates."""
-    by_date = raw.repartitionByRange(
-        shuffle_partitions(store.spark), "extraction_date", F.spark_partition_id()
-    )
-    extracts.write_extracts(store, table, by_date)
+def archive_staging(staged: Mapping[str, DataFrame], store: Store) -> None:
+    """Publish staging tables, whose rows are already long, as extracts by report date."""
+
+    def write(table: str) -> None:
+        extracts.write_extracts(store, table, extracts.gathered_by_date(staged[table]))
+
+    concurrently(store.spark, *(partial(write, table) for table in staged))
     store.publish()
 
 
@@ -78,3 +89,8 @@ def run(
     """Extract the decoded pages at ``pages_path`` into ``folder`` and return the account."""
     pages = read_files(spark, pages_path, "report_pages")
     return extract(pages, Store(spark, folder), rollover=rollover).account
+
+
+def _filed_under(status: str) -> Column:
+    label = extracts.date_label(F.col("extraction_date"))
+    return F.when(F.col(status) == "no_first_page", _HEADLESS).otherwise(label)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gurney.functions.text import real_date
 from gurney.operators import constraints, staging, star
 from gurney.operators.joins import attach
+from gurney.plans import quarantine
+from gurney.plans.merging import highest_retired_id, under_surviving_names
 from gurney.session import concurrently, materialize
 from gurney.sources.store import Store
 from gurney.sources.tables import Star, star_of
@@ -22,16 +24,26 @@ def fingerprint(rows: DataFrame) -> tuple[int, str]:
     return size, f"{size}:{checksum}"
 
 
-def write_star(tables: Star, store: Store, check: bool = True) -> None:
-    """Publish an existing star, with the facts laid out for reading by metric and date."""
-    concurrently(
+def write_star(tables: Star, store: Store) -> None:
+    """Publish an existing star: the dimensions, then the facts by metric and installation.
+
+    Facts without an installation go to ``quarantined_facts``. Any other violation stops the job.
+    """
+    _, installations = concurrently(
         store.spark,
         lambda: store.replace("dim_region", tables.regions),
         lambda: store.replace("dim_installation", tables.installations),
-        lambda: store.replace("fact_ed_daily", star.clustered(tables.facts)),
     )
-    if check:
-        constraints.require_none(constraints.declared_violations(star_of(store)))
+    known = installations.select("installation_id", F.lit(True).alias("known"))
+    facts = attach(tables.facts, known, "installation_id", "left")
+    placed = facts.where("known").select(tables.facts.columns)
+    ranged = placed.repartitionByRange("metric", "installation_id", "date", "fact_id")
+    concurrently(
+        store.spark,
+        lambda: store.replace("fact_ed_daily", star.clustered(ranged)),
+        lambda: quarantine.set_aside_facts(facts.where(F.col("known").isNull()), store),
+    )
+    constraints.require_none(constraints.declared_violations(star_of(store)))
     store.publish()
 
 
@@ -47,7 +59,7 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
     mentioned, n_quarantined, n_staged = concurrently(
         store.spark,
         lambda: materialize(star.mentions(dated)),
-        lambda: store.replace("quarantined_staging", undated).count(),
+        lambda: quarantine.set_aside_staging(undated, store).count(),
         raw.count,
     )
     named = star.newest_installations(mentioned)
@@ -68,15 +80,18 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
 
 
 def upsert_installations(raw: DataFrame, store: Store) -> DataFrame:
-    """Add new names to the dimension and overwrite changed attributes. Returns each ``action``."""
-    stored = store.read("dim_installation")
-    mentioned = star.mentions(raw).where(F.col("extraction_date").isNotNull())
+    """Add new names to the dimension and overwrite changed attributes. Returns each ``action``.
+
+    Attributes that an earlier job took from a newer report stay as they are.
+    """
+    stored = store.read_in_full("dim_installation")
+    mentioned = star.mentions(under_surviving_names(raw, store)).dropna(subset="extraction_date")
     staged, last_id = concurrently(
         store.spark,
         lambda: materialize(star.newest_installations(mentioned)),
         lambda: star.highest(_installation_ids_in_use(store), "installation_id"),
     )
-    merged = star.merge_installations(stored, staged, after=last_id)
+    merged = star.merge_installations(stored, staged, after=max(last_id, highest_retired_id(store)))
     merged = store.replace("dim_installation", merged, hide=star.MERGE_COLUMNS)
     constraints.require_none(constraints.installation_violations(merged))
     store.publish()
@@ -105,6 +120,7 @@ def append_facts(raw: DataFrame, store: Store) -> DataFrame:
     if batch in earlier_batches:
         return stored.limit(0)
 
+    raw = under_surviving_names(raw, store)
     is_dated = real_date("date").isNotNull()
     facts = star.build_facts(staging.dated_rows(raw), installations, after=last_id)
     is_unknown = F.col("installation_id").isNull()
@@ -117,7 +133,7 @@ def append_facts(raw: DataFrame, store: Store) -> DataFrame:
     appended, n_set_aside = concurrently(
         store.spark,
         lambda: store.append("fact_ed_daily", star.clustered(facts)),
-        lambda: store.append("quarantined_staging", set_aside).count(),
+        lambda: quarantine.set_aside_staging(set_aside, store).count(),
     )
     constraints.require_equal("appended and set aside", appended.count() + n_set_aside, n_staged)
     store.mark(appended_batches=[*earlier_batches, batch])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gurney.operators import figures, star
 from gurney.plans.months import rewrite_months
 from gurney.schemas import REGION_TOTAL
-from gurney.sources.store import UNPARTITIONED, Store
+from gurney.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
 def migrate_total_flag(store: Store) -> int:
     """Add ``is_region_total`` to the installation dimension and return the number flagged."""
-    migrated = star.with_total_flag(store.read("dim_installation"))
+    migrated = star.with_total_flag(store.read_in_full("dim_installation"))
     migrated = store.replace("dim_installation", migrated)
     n_flagged = migrated.where(migrated["is_region_total"] == REGION_TOTAL).count()
     store.publish()
@@ -32,8 +32,8 @@ def compact_facts(store: Store) -> DataFrame:
 
 
 def consolidate(store: Store, table: str) -> None:
-    """Rewrite the many small folders of a table that is appended to as one. No row changes."""
-    if store.parts(table) != [UNPARTITIONED]:
-        raise ValueError(f"{table} is stored in parts, which are rewritten as they change.")
-    store.replace(table, store.read(table).hint("rebalance"), store.format(table))
+    """Rewrite each part that appends have left in several folders as one. No row changes."""
+    for part in store.parts(table):
+        if len(store.locations(table, [part])) > 1:
+            store.rewrite_part(table, part, store.read_in_full(table, [part]).hint("rebalance"))
     store.publish()

@@ -8,36 +8,54 @@ from pyspark.sql import functions as F
 from gurney.operators import deliveries, staging
 from gurney.operators.constraints import require_equal
 from gurney.operators.joins import attach
-from gurney.session import concurrently
-from gurney.sources.extracts import write_extracts
-from gurney.sources.store import Store
+from gurney.session import concurrently, materialize
+from gurney.sources import extracts
+from gurney.sources.store import UNPARTITIONED, Store, parts_of
 
-STAGING_TABLES = ("raw_installation", "raw_region")
+# The table for each outcome of a delivered line.
+OUTCOME_TABLES = {
+    "installation": "raw_installation",
+    "region": "raw_region",
+    deliveries.REFUSED: "refused_deliveries",
+}
+# The ids of this many files, 8 bytes each, are broadcast whatever the session's threshold.
+MAX_BROADCAST_FILES = 8_000_000
 
 
 def load_deliveries(files: DataFrame, store: Store) -> None:
     """Bring staging up to date with delivered files, setting broken files and lines aside.
 
     The table ``deliveries`` records which delivery of each path is loaded, so loading one again
-    adds nothing. Staged rows carry their ``file_id``, by which a newer delivery displaces them.
+    adds nothing. Each new file is parsed once, where it is read. Staging is kept in parts by report
+    date, and ``delivered_parts`` says which of them hold a file's rows. So a newer delivery
+    rewrites only the parts of the one that it displaces.
     """
     offered = files.select(*deliveries.DELIVERY)
-    loaded = store.read("deliveries") if store.has("deliveries") else offered.limit(0)
+    is_first_load = not store.has("deliveries")
+    loaded = offered.limit(0) if is_first_load else store.read("deliveries")
     latest = store.replace("deliveries", deliveries.latest_deliveries(offered.union(loaded)))
-    fresh = latest.join(loaded, "file_id", "left_anti")
-    any_displaced = not loaded.join(latest, "file_id", "left_anti").isEmpty()
-    judged = deliveries.judge_files(files.join(fresh, "file_id", "left_semi"))
-
-    def load(table: str, rows: DataFrame) -> None:
-        if any_displaced:
-            still_valid = attach(store.read(table), latest.select("file_id"), "file_id")
-            store.replace(table, rows.unionByName(still_valid))
-        else:
-            store.append(table, rows)
-
-    tables = {f"raw_{kind}": deliveries.staging_rows(judged, kind) for kind in deliveries.COLUMNS}
-    tables["refused_deliveries"] = deliveries.refusals(judged)
-    concurrently(store.spark, *(partial(load, table, rows) for table, rows in tables.items()))
+    fresh = latest.join(loaded, "file_id", "anti").select("file_id")
+    if fresh.count() <= MAX_BROADCAST_FILES:
+        fresh = F.broadcast(fresh)
+    judged = deliveries.judge_files(files.join(fresh, "file_id", "semi"))
+    parsed = materialize(deliveries.parse_files(judged), by="outcome")
+    placed = parsed.select("file_id", "outcome", extracts.report_label().alias("part")).distinct()
+    earlier = placed.limit(0) if is_first_load else store.read("delivered_parts")
+    standing, displaced = (earlier.join(latest, "file_id", how) for how in ("semi", "anti"))
+
+    def load(outcome: str, table: str) -> None:
+        part = F.lit(extracts.UNDATED) if outcome == deliveries.REFUSED else extracts.report_label()
+        if stale := parts_of(displaced.where(F.col("outcome") == outcome), F.col("part")):
+            stored = store.read(table, [*stale, UNPARTITIONED])
+            valid = attach(stored, latest.select("file_id"), "file_id").select(stored.columns)
+            store.replace_parts(table, valid, part, replaced=[*stale, UNPARTITIONED])
+        store.append_parts(table, deliveries.rows_with_outcome(parsed, outcome), part)
+
+    concurrently(
+        store.spark,
+        *(partial(load, outcome, table) for outcome, table in OUTCOME_TABLES.items()),
+        lambda: store.replace("delivered_parts", placed.union(standing)),
+    )
     store.publish()
 
 
@@ -47,16 +65,14 @@ def repair_year_rollover(store: Store) -> DataFrame:
     def repair(table: str) -> DataFrame:
         staged = store.read(table)
         repaired = staging.repair_year_rollover(staged)
-        if store.format(table) == "csv":
-            write_extracts(store, table, repaired)
-        else:
-            store.replace(table, repaired)
+        label = extracts.report_label()
+        store.replace_parts(table, repaired, label, store.parts(table), store.format(table))
         require_equal(f"repaired {table}", store.read(table).count(), staged.count())
         late = staging.year_rollover_rows(staged, name=table.removeprefix("raw_"))
         return late.select(F.lit(table).alias("source"), "*")
 
     facilities, regions = concurrently(
-        store.spark, *(partial(repair, table) for table in STAGING_TABLES)
+        store.spark, *(partial(repair, table) for table in extracts.TABLES)
     )
     store.publish()
     return facilities.union(regions)

@@ -43,15 +43,14 @@ def reported(metric: str) -> str:
                 WHERE metric = '{metric}' AND value IS NOT NULL)"""
 
 
-# staged: facility staging with its types.
-STAGED = f"""
-staged AS (
-    SELECT {padded("r.region_code")} AS region_code, region_name, installation,
-           {integer("r.civ")} AS civ, {real_date("r.date")} AS date, metric,
-           {integer("r.value")} AS value, (r.is_region_total = 'True')::INTEGER AS is_region_total,
-           {real_date("r.extraction_date")} AS extraction_date
-    FROM raw_installation r
-)"""
+# The columns of facility staging, from a table called r, with their types.
+TYPED_STAGING = f"""
+    {padded("r.region_code")} AS region_code, region_name, installation,
+    {integer("r.civ")} AS civ, {real_date("r.date")} AS date, metric,
+    {integer("r.value")} AS value, (r.is_region_total = 'True')::INTEGER AS is_region_total,
+    {real_date("r.extraction_date")} AS extraction_date
+"""
+STAGED = f"staged AS (SELECT {TYPED_STAGING} FROM raw_installation r)"
 
 # The report layout from the top down: sheets, stamps, grid_rows, lines, cells, and the long_rows
 # of reports that have a first page.

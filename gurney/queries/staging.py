@@ -1,27 +1,23 @@
 """Filling, typing and repairing the staging tables, and the history that they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gurney.operators import staging
+from gurney.operators import deliveries, staging
 from gurney.plans import reporting
 from gurney.plans.extraction import archive_staging
-from gurney.plans.staging import STAGING_TABLES, load_deliveries, repair_year_rollover
+from gurney.plans.staging import load_deliveries, repair_year_rollover
 from gurney.queries import sql
 from gurney.queries.sql import STAGED
-from gurney.sources.tables import read_table, scratch_store, working_copy
+from gurney.sources import extracts
+from gurney.sources.tables import read_table, read_tables, scratch_store, working_copy
 
 
 def staging_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files and return the rows of both staging tables, stacked."""
     store = scratch_store(spark)
     load_deliveries(read_table(spark, data_dir, "extract_files"), store)
-
-    def rows_of(kind: str) -> DataFrame:
-        rows = store.read(f"raw_{kind}").withColumnRenamed(kind, "name")
-        return rows.select("file_id", F.lit(kind).alias("kind"), *rows.drop("file_id").columns)
-
-    return rows_of("installation").unionByName(rows_of("region"), allowMissingColumns=True)
+    rows = extracts.stacked(*map(store.read, extracts.TABLES))
+    return rows.select("file_id", *rows.drop("file_id").columns)
 
 
 STAGING_CSV_LOAD_SQL = r"""
@@ -54,15 +50,51 @@ FROM aligned
 """
 
 
+def weekly_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each network's weekly extracts are complete, incomplete or missing, and how late."""
+    return deliveries.weekly_audit(read_table(spark, data_dir, "extract_files"))
+
+
+WEEKLY_DELIVERY_AUDIT_SQL = rf"""
+WITH named AS (
+    SELECT *, regexp_extract(file_path, '^([^/]+)/by_(?:installation|region)_([^/]+)\.csv$',
+                             ['network', 'day']) AS p
+    FROM extract_files
+), paths AS (
+    SELECT p.network AS network, {sql.real_date("p.day")} AS date, count(*) AS n,
+           min(DATE '1970-01-01' + floor(epoch(landed_at) / 86400)::INTEGER) AS first_day,
+           last(len([x FOR x IN regexp_split_to_array(content, '\r?\n') IF x <> '']) >= 2
+                ORDER BY landed_at, file_id) AS filled
+    FROM named WHERE p.network <> '' GROUP BY file_path, p
+), dates AS (
+    SELECT network, date_trunc('week', date)::DATE AS week_start, sum(n) AS n,
+           count(*) FILTER (filled) = 2 AS is_pair, max(first_day - date) AS delay
+    FROM paths GROUP BY network, date
+), expected AS (
+    SELECT DISTINCT network, unnest(generate_series(
+        min(week_start) OVER (), max(week_start) OVER (), INTERVAL 7 DAY))::DATE AS week_start
+    FROM dates
+)
+SELECT network, week_start,
+       CASE WHEN bool_or(is_pair) THEN 'complete' WHEN count(n) = 0 THEN 'missing'
+            ELSE 'incomplete' END AS status,
+       coalesce(sum(n), 0)::BIGINT AS n_deliveries, max(delay)::INTEGER AS delay_days
+FROM expected LEFT JOIN dates USING (network, week_start) GROUP BY ALL
+"""
+
+
 def snapshot_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive facility staging as one CSV extract per report date, and return it as read back."""
+    """Archive both staging tables as CSV extracts per report date, and return them as read back."""
     store = scratch_store(spark)
-    archive_staging(read_table(spark, data_dir, "raw_installation"), "raw_installation", store)
-    return store.read("raw_installation")
+    staged = read_tables(spark, data_dir, *extracts.TABLES)
+    archive_staging(dict(zip(extracts.TABLES, staged)), store)
+    return extracts.stacked(*map(store.read, extracts.TABLES))
 
 
 SNAPSHOT_CSV_SINK_SQL = r"""
-SELECT nullif(COLUMNS('(.*)'), '') AS '\1' FROM raw_installation
+SELECT nullif(COLUMNS('(.*)'), '') AS '\1' FROM (
+    SELECT 'installation' AS kind, * RENAME (installation AS name) FROM raw_installation
+    UNION ALL BY NAME SELECT 'region' AS kind, * RENAME (region AS name) FROM raw_region)
 """
 
 
@@ -76,7 +108,7 @@ COERCE_STAGING_SQL = f"WITH {STAGED} SELECT * FROM staged"
 
 def year_rollover_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both staging tables with their year-late dates repaired, and list those rows."""
-    store = working_copy(spark, data_dir, *STAGING_TABLES)
+    store = working_copy(spark, data_dir, *extracts.TABLES)
     return repair_year_rollover(store)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gurney.operators import figures, staging, star
 from gurney.operators.joins import attach, with_region_name
-from gurney.plans import loading, maintenance
-from gurney.plans.refresh import refresh
+from gurney.plans import handover, history, loading, maintenance, merging
+from gurney.plans.refresh import ids_in_use, refresh, refresh_in_batches
 from gurney.queries import sql
 from gurney.queries.sql import CURRENT_FACTS, STAGED
-from gurney.schemas import FACILITY, OCCUPANCY, PATIENTS, STAYS_24H
+from gurney.schemas import FACILITY, OCCUPANCY, PATIENTS, SCHEMAS, STAYS_24H
+from gurney.session import scratch_folder
 from gurney.sources.star_csv import export_star, import_star
 from gurney.sources.tables import (
     STAR_TABLES,
@@ -90,8 +91,10 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-WEEKLY_REFRESH_SQL = f"""
-WITH {STAGED}, {CURRENT_FACTS}, usable AS (SELECT * FROM staged WHERE date <= extraction_date),
+_LAST_INSTALLATION_ID = """coalesce(greatest((SELECT max(installation_id) FROM dim_installation),
+                      (SELECT max(installation_id) FROM fact_ed_daily)), 0)"""
+_REFRESH_INPUTS = f"""
+{STAGED}, {CURRENT_FACTS}, usable AS (SELECT * FROM staged WHERE date <= extraction_date),
 new_names AS (
     SELECT DISTINCT ON (installation) installation, region_code FROM usable
     WHERE installation NOT IN (SELECT installation_name FROM dim_installation)
@@ -99,9 +102,8 @@ new_names AS (
 ), ids AS (
     SELECT installation_name, installation_id FROM dim_installation
     UNION ALL
-    SELECT installation, row_number() OVER (ORDER BY region_code, installation) + coalesce(greatest(
-        (SELECT max(installation_id) FROM dim_installation),
-        (SELECT max(installation_id) FROM fact_ed_daily)), 0)
+    SELECT installation,
+           row_number() OVER (ORDER BY region_code, installation) + {_LAST_INSTALLATION_ID}
     FROM new_names
 ), winners AS (
     SELECT DISTINCT ON (installation, date, metric)
@@ -109,7 +111,9 @@ new_names AS (
     FROM usable ORDER BY extraction_date DESC, value DESC, is_region_total DESC
 ), stored AS (
     SELECT * FROM current_facts JOIN dim_installation USING (installation_id)
-)
+)"""
+WEEKLY_REFRESH_SQL = f"""
+WITH {_REFRESH_INPUTS}
 SELECT installation_name, date, metric, ids.installation_id,
        if(w.date IS NULL, s.value, w.value) AS value,
        if(w.date IS NULL, s.is_region_total, w.is_region_total) AS is_region_total,
@@ -120,6 +124,72 @@ JOIN ids USING (installation_name)
 """
 
 
+def incremental_refresh_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge weekly batches into a copy of the star one after another, and return its figures.
+
+    Each has the date of the report that it comes from, and the number of batches that brought an
+    older report of it too late to count.
+    """
+    store = working_copy(spark, data_dir, *STAR_TABLES)
+    refresh_in_batches(read_table(spark, data_dir, "staging_batches"), store)
+    installations = store.read("dim_installation").drop("is_region_total")
+    facts = store.read_in_full("fact_ed_daily").join(installations, "installation_id")
+    return facts.select(
+        "installation_name",
+        "date",
+        "metric",
+        "installation_id",
+        "region_code",
+        "stretchers",
+        "value",
+        "is_region_total",
+        F.col("report_date").alias("extraction_date"),
+        "n_late",
+    )
+
+
+INCREMENTAL_REFRESH_SEQUENCE_SQL = f"""
+WITH {CURRENT_FACTS}, usable AS (
+    SELECT * RENAME (installation AS installation_name)
+    FROM (SELECT loaded_on, {sql.TYPED_STAGING} FROM staging_batches r)
+    WHERE date <= extraction_date
+), arrivals AS (
+    SELECT DISTINCT ON (installation_name) installation_name, loaded_on, region_code
+    FROM usable ANTI JOIN dim_installation USING (installation_name)
+    ORDER BY loaded_on, extraction_date DESC, region_code
+), ids AS (
+    SELECT installation_name, installation_id FROM dim_installation
+    UNION ALL
+    SELECT installation_name, {_LAST_INSTALLATION_ID}
+           + row_number() OVER (ORDER BY loaded_on, region_code, installation_name)
+    FROM arrivals
+), attributes AS (
+    SELECT DISTINCT ON (installation_name) installation_name, region_code, stretchers
+    FROM (SELECT installation_name, region_code, civ AS stretchers, extraction_date FROM usable
+          UNION ALL SELECT installation_name, region_code, stretchers, NULL FROM dim_installation)
+    ORDER BY extraction_date DESC, region_code, stretchers DESC
+), figures AS (
+    SELECT DISTINCT ON (installation_name, date, metric) *
+    FROM (SELECT installation_name, date, metric, value, is_region_total, extraction_date
+          FROM usable
+          UNION ALL SELECT installation_name, date, metric, value, is_region_total, NULL
+          FROM current_facts JOIN dim_installation USING (installation_id))
+    ORDER BY extraction_date DESC, value DESC, is_region_total DESC
+), late AS (
+    SELECT installation_name, date, metric, count(*) AS n FROM (
+        SELECT installation_name, date, metric FROM usable
+        GROUP BY installation_name, date, metric, loaded_on
+        QUALIFY max(extraction_date) < max(max(extraction_date)) OVER (
+            PARTITION BY installation_name, date, metric ORDER BY loaded_on))
+    GROUP BY ALL
+)
+SELECT installation_name, date, metric, installation_id, region_code, stretchers, value,
+       is_region_total, extraction_date, coalesce(n, 0)::INTEGER AS n_late
+FROM figures JOIN ids USING (installation_name) JOIN attributes USING (installation_name)
+LEFT JOIN late USING (installation_name, date, metric)
+"""
+
+
 def installation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a copy of the installation dimension from staging, and say what each row needed."""
     store = working_copy(spark, data_dir, "dim_installation")
@@ -167,7 +237,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that appending staging would add, before they get their ids."""
     dated = staging.dated_rows(_raw(spark, data_dir))
     installations = read_table(spark, data_dir, "dim_installation")
-    return star.build_facts(dated, installations).drop("fact_id")
+    return star.build_facts(dated, installations).drop("fact_id", "report_date")
 
 
 BUILD_FACT_SQL = f"""
@@ -179,7 +249,7 @@ FROM staged JOIN dim_installation ON installation = installation_name WHERE date
 
 def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension that staging implies: each code with its newest name."""
-    return star.newest_regions(star.mentions(_raw(spark, data_dir)))
+    return star.newest_regions(star.mentions(_raw(spark, data_dir))).drop("report_date")
 
 
 BUILD_DIM_REGION_SQL = f"""
@@ -191,7 +261,7 @@ FROM staged s ORDER BY extraction_date DESC, coalesce(s.region_name, '')
 
 def build_dim_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installation dimension that staging implies: each name's newest region and capacity."""
-    return star.newest_installations(star.mentions(_raw(spark, data_dir)))
+    return star.newest_installations(star.mentions(_raw(spark, data_dir))).drop("report_date")
 
 
 BUILD_DIM_INSTALLATION_SQL = f"""
@@ -202,16 +272,34 @@ FROM staged ORDER BY extraction_date DESC, region_code, civ DESC
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged installations that the dimension lacks, with the ids they would be given."""
-    stored = read_table(spark, data_dir, "dim_installation")
-    staged = build_dim_installation(spark, data_dir)
-    return star.new_installations(stored, staged, after=star.highest(stored, "installation_id"))
+    """The ids that a refresh would give to new names and new figures, by running it on a copy."""
+    store = working_copy(spark, data_dir, *STAR_TABLES)
+    taken = ids_in_use(store)
+    facts = refresh(_raw(spark, data_dir), store).where(F.col("fact_id") > taken.last_fact)
+    names = store.read("dim_installation").select("installation_id", "installation_name")
+    new_names = names.where(F.col("installation_id") > taken.last_installation)
+    new_facts = names.join(facts, "installation_id").select(
+        F.lit("fact_ed_daily").alias("table_name"), *names.columns, "fact_id", "date", "metric"
+    )
+    return new_facts.unionByName(
+        new_names.withColumn("table_name", F.lit("dim_installation")), allowMissingColumns=True
+    )
 
 
 SURROGATE_KEYS_SQL = f"""
-SELECT (SELECT coalesce(max(installation_id), 0) FROM dim_installation)
-       + row_number() OVER (ORDER BY region_code, installation_name) AS installation_id, *
-FROM ({BUILD_DIM_INSTALLATION_SQL}) ANTI JOIN dim_installation USING (installation_name)
+WITH {_REFRESH_INPUTS}, numbered AS (
+    SELECT *, (SELECT coalesce(max(fact_id), 0) FROM fact_ed_daily)
+              + row_number() OVER (ORDER BY date, installation_name, metric) AS fact_id
+    FROM winners
+)
+SELECT 'fact_ed_daily' AS table_name, ids.installation_id, installation_name, w.fact_id,
+       date, metric
+FROM numbered w JOIN ids USING (installation_name)
+LEFT JOIN stored s USING (installation_name, date, metric)
+WHERE s.value IS DISTINCT FROM w.value OR s.is_region_total IS DISTINCT FROM w.is_region_total
+UNION ALL BY NAME
+SELECT 'dim_installation' AS table_name, * FROM ids
+ANTI JOIN dim_installation USING (installation_name)
 """
 
 
@@ -281,18 +369,35 @@ FROM current_facts c JOIN fact_ed_daily f USING (installation_id, date, metric)
 """
 
 
+def name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold respelled installations into one id in a copy of the star, and return its facts."""
+    store = working_copy(spark, data_dir, "dim_installation", "fact_ed_daily")
+    facts = merging.merge_respelled(store)
+    names = store.read("dim_installation").select("installation_id", "installation_name")
+    return attach(facts, names, "installation_id", "left").select(
+        "fact_id",
+        *names.columns,
+        "old_installation_id",
+        "date",
+        "metric",
+        "value",
+        "is_region_total",
+    )
+
+
 def star_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star, faults and all, with facts in metric and date order, and read it back."""
+    """Check and store the star, setting aside facts without an installation, and read it back."""
     store = scratch_store(spark)
-    loading.write_star(read_star(spark, data_dir), store, check=False)
+    loading.write_star(read_star(spark, data_dir), store)
     return _stacked(star_of(store))
 
 
-STAR_TABLE_SINK_SQL = """
+_STACKED_STAR = """
 SELECT 'dim_region' AS table_name, * FROM dim_region
 UNION ALL BY NAME SELECT 'dim_installation' AS table_name, * FROM dim_installation
 UNION ALL BY NAME SELECT 'fact_ed_daily' AS table_name, * FROM fact_ed_daily
 """
+STAR_TABLE_SINK_SQL = f"{_STACKED_STAR} SEMI JOIN dim_installation USING (installation_id)"
 
 
 def star_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +414,39 @@ SELECT * REPLACE (
     nullif(installation_name, '') AS installation_name,
     nullif(metric, '') AS metric,
     coalesce({_TOTAL_FLAG}, is_region_total) AS is_region_total)
-FROM ({STAR_TABLE_SINK_SQL})
+FROM ({_STACKED_STAR})
 """
 
 
+def csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the extracts and the star as CSV under fixed names, and return their manifest."""
+    return handover.run(spark, data_dir, data_dir, scratch_folder(spark))
+
+
+def _manifest_sql(table: str) -> str:
+    names, source, file_name = SCHEMAS[table].names, table, f"'{table}.csv'"
+    texts = [field.name for field in SCHEMAS[table] if field.dataType.typeName() == "string"]
+    if table not in STAR_TABLES:
+        date = f"coalesce(({sql.real_date('extraction_date')})::VARCHAR, 'unknown-date')"
+        file_name = f"'{table.replace('raw', 'by')}_' || {date} || '.csv'"
+    elif "region_code" in names:
+        code = r"regexp_replace(region_code, '^0([0-9])$', '\1') AS region_code"
+        source = f"(SELECT * REPLACE ({code}) FROM {table})"
+    header = ",".join(names) + (",is_region_total" if table == "dim_installation" else "")
+    n_empty = " + ".join(f"(coalesce({name}::VARCHAR, '') = '')::INTEGER" for name in names)
+    return f"""
+    SELECT {file_name} AS file_name, '{table}' AS table_name, '{header}' AS header,
+           count(*) AS n_rows, coalesce(sum({n_empty}), 0)::BIGINT AS n_empty,
+           coalesce(sum(length(concat({", ".join(texts)}))), 0)::BIGINT AS n_chars
+    FROM {source} {"" if table in STAR_TABLES else "GROUP BY file_name"}
+    """
+
+
+CSV_HANDOVER_SQL = "UNION ALL".join(
+    map(_manifest_sql, ("raw_installation", "raw_region", *STAR_TABLES))
+)
+
+
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts whose installation and region are known, with both names."""
     return star.readable_facts(read_star(spark, data_dir))
@@ -341,6 +475,25 @@ def installation_lookup(spark: SparkSession, data_dir: str, installation_id: int
 INSTALLATION_LOOKUP_SQL = f"{TOTAL_FLAG_MIGRATION_SQL} WHERE installation_id = 55"
 
 
+def installation_history(
+    spark: SparkSession, data_dir: str, installation_id: int = 55
+) -> DataFrame:
+    """Store all facts for lookup, and fetch one installation's, marked current or superseded."""
+    store = scratch_store(spark)
+    history.index_facts(read_star(spark, data_dir), store)
+    return history.look_up(store, installation_id)
+
+
+INSTALLATION_HISTORY_SQL = """
+SELECT fact_id, installation_id, installation_name, region_name, date, metric, value,
+       is_region_total, row_number() OVER (PARTITION BY date, metric ORDER BY fact_id) AS version,
+       fact_id = max(fact_id) OVER (PARTITION BY date, metric) AS is_current
+FROM fact_ed_daily
+LEFT JOIN dim_installation USING (installation_id) LEFT JOIN dim_region USING (region_code)
+WHERE installation_id = 55
+"""
+
+
 def metric_slice(spark: SparkSession, data_dir: str, metric: str = STAYS_24H) -> DataFrame:
     """All facility facts of one metric."""
     return figures.metric_slice(read_table(spark, data_dir, "fact_ed_daily"), metric)

@@ -36,7 +36,7 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-def _text_schema(*names: str) -> StructType:
+def text_schema(*names: str) -> StructType:
     return _schema(**dict.fromkeys(names, StringType()))
 
 
@@ -49,8 +49,8 @@ REPORT_PAGES = _schema(
 EXTRACT_FILES = _schema(
     file_id=LongType(), file_path=StringType(), landed_at=TimestampType(), content=StringType()
 )
-RAW_REGION = _text_schema("region", "civ", "date", "metric", "value", "extraction_date")
-RAW_INSTALLATION = _text_schema(
+RAW_REGION = text_schema("region", "civ", "date", "metric", "value", "extraction_date")
+RAW_INSTALLATION = text_schema(
     "region_code",
     "region_name",
     "installation",
@@ -61,7 +61,8 @@ RAW_INSTALLATION = _text_schema(
     "is_region_total",
     "extraction_date",
 )
-DIM_REGION = _text_schema("region_code", "region_name")
+STAGING_BATCHES = StructType([StructField("loaded_on", DateType()), *RAW_INSTALLATION])
+DIM_REGION = text_schema("region_code", "region_name")
 DIM_INSTALLATION = _schema(
     installation_id=LongType(),
     installation_name=StringType(),
@@ -82,7 +83,16 @@ SCHEMAS = {
     "extract_files": EXTRACT_FILES,
     "raw_region": RAW_REGION,
     "raw_installation": RAW_INSTALLATION,
+    "staging_batches": STAGING_BATCHES,
     "dim_region": DIM_REGION,
     "dim_installation": DIM_INSTALLATION,
     "fact_ed_daily": FACT_ED_DAILY,
 }
+
+# What jobs store beside a table's own columns, unseen by its readers: the date of the report that
+# a row comes from, and how many batches brought an older report after it. Null means unknown.
+BOOKKEEPING = {
+    "dim_region": _schema(report_date=DateType()),
+    "dim_installation": _schema(report_date=DateType()),
+    "fact_ed_daily": _schema(report_date=DateType(), n_late=IntegerType()),
+}

@@ -69,15 +69,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_scope.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+def materialize(rows: DataFrame, by: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write rows to a scratch table, partitioned ``by`` a last column if given, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint it
-    also gives later steps column pruning and a measured size on which to choose a join.
+    also gives later steps column pruning and a measured size on which to choose a join. A table
+    that must outlive the current scope goes to a scratch ``folder`` taken before the scope began.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = f"{folder or scratch_folder(spark)}/rows"
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gurney.functions.text import flag_text, real_date
 from gurney.schemas import SCHEMAS
-from gurney.sources import files
+from gurney.session import shuffle_partitions
+from gurney.sources import csv_files, files
 from gurney.sources.store import UNPARTITIONED, Store
-from gurney.sources.tables import read_csv
 
+TABLES = ("raw_installation", "raw_region")
 UNDATED = "unknown-date"
 # How extracts that were saved as single files are named.
 FILE_PATTERNS = {"raw_region": "*by_region_*.csv", "raw_installation": "*by_installation_*.csv"}
@@ -22,6 +23,27 @@ def date_label(report_date: Column) -> Column:
     return F.coalesce(report_date.cast("string"), F.lit(UNDATED))
 
 
+def report_label() -> Column:
+    """The report date under which a text row is filed."""
+    return date_label(real_date("extraction_date"))
+
+
+def gathered_by_date(text: DataFrame) -> DataFrame:
+    """Keep each report date's rows in few tasks, yet split a date on which most networks report."""
+    spread = F.xxhash64("date", "metric", F.spark_partition_id())
+    return text.repartitionByRange(shuffle_partitions(text.sparkSession), "extraction_date", spread)
+
+
+def stacked(raw_installation: DataFrame, raw_region: DataFrame) -> DataFrame:
+    """Both staging tables as one, with each row's ``kind`` and the ``name`` of its line."""
+
+    def labelled(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.withColumnRenamed(kind, "name").select(F.lit(kind).alias("kind"), "*")
+
+    facilities, regions = labelled(raw_installation, "installation"), labelled(raw_region, "region")
+    return facilities.unionByName(regions, allowMissingColumns=True)
+
+
 def as_text(rows: DataFrame, table: str) -> DataFrame:
     """Typed long rows as the text columns of a staging table."""
     special = {
@@ -39,12 +61,12 @@ def write_extracts(store: Store, table: str, text: DataFrame, dates: Collection[
 
     Any further ``dates`` are emptied. Reading the table from the store gives staging rows.
     """
-    store.replace_parts(table, text, date_label(real_date("extraction_date")), dates, "csv")
+    store.replace_parts(table, text, report_label(), dates, "csv")
 
 
 def read_staging_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read extract files as a text staging table."""
-    return read_csv(spark, path, SCHEMAS[table])
+    return csv_files.read_foreign(spark, path, SCHEMAS[table])
 
 
 def read_staging(

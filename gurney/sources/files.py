@@ -36,6 +36,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def list_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The values of ``part`` in a folder that was written partitioned by that column."""
+    names = list_names(spark, folder)
+    return sorted(name.removeprefix("part=") for name in names if name.startswith("part="))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is free."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under ``parent``, to be removed when the application ends."""
     folder = f"{parent.rstrip('/')}/gurney-{uuid.uuid4().hex}"
@@ -67,13 +81,12 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, path = _locate(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    """Create a file that appears whole or not at all. It is an error if the name is taken."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    system, path = _locate(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+    move(spark, draft, location)

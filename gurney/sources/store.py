@@ -19,28 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gurney.schemas import SCHEMAS
-from gurney.sources import files
+from gurney.schemas import BOOKKEEPING, SCHEMAS
+from gurney.sources import csv_files, files
 
 log = logging.getLogger(__name__)
 
-_CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"},
-}
-WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV_DIALECT,
-        "lineSep": "\r\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        # Fields may hold line breaks, so one task reads a whole file. Keep files moderate.
-        "maxRecordsPerFile": 1_000_000,
-    },
-}
 # The part that holds the rows which were written without naming one.
 UNPARTITIONED = ""
 
@@ -55,8 +38,9 @@ class Store:
     """The newest version of a folder's tables at the time of opening, plus unpublished changes.
 
     ``marks`` are notes that are published with the tables, such as the last batch applied. They
-    are what lets a restarted job tell finished work from unfinished. One job writes to a store at
-    a time; a job that was overtaken by another fails when it publishes.
+    are what lets a restarted job tell finished work from unfinished. Only one job may write to a
+    store at a time. A job fails if it finds that another has published meanwhile, but that is no
+    lock: it cannot tell two jobs apart that publish in the same instant.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -105,7 +89,15 @@ class Store:
         locations = self.locations(name, parts)
         if not locations:
             return empty_table(self.spark, schema)
-        return self.spark.read.load(locations, table.format, schema, **READ_OPTIONS[table.format])
+        if table.format == "csv":
+            return csv_files.read_written(self.spark, locations, schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
+    def read_in_full(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Read a table with its bookkeeping columns, as a job must that will write it back."""
+        table = self._table(name)
+        kept = BOOKKEEPING.get(name, []) if table.format == "parquet" else []
+        return self.read(name, parts, StructType([*StructType.fromJson(table.schema), *kept]))
 
     def replace(
         self, name: str, rows: DataFrame, format: str = "parquet", hide: Collection[str] = ()
@@ -115,20 +107,23 @@ class Store:
         Columns in ``hide`` are written and returned, but are no part of the table's schema.
         """
         location = self._write(name, rows, format)
-        schema = rows.drop(*hide).schema.jsonValue()
+        schema = _schema_of(name, rows.drop(*hide)).jsonValue()
         self._tables[name] = _Table(format, schema, {UNPARTITIONED: [location]})
-        return self.read(name, schema=rows.schema)
+        return self.read(name, schema=_schema_of(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a Parquet table and return just those rows, as read back."""
         earlier = self._find_to_extend(name, "parquet")
         added = self.replace(name, rows)
-        if earlier:
-            (location,) = self._tables[name].parts[UNPARTITIONED]
-            locations = [*earlier.parts.get(UNPARTITIONED, []), location]
-            self._tables[name] = earlier._replace(parts=earlier.parts | {UNPARTITIONED: locations})
+        self._put_before(name, earlier)
         return added
 
+    def append_parts(self, name: str, rows: DataFrame, part: Column) -> None:
+        """Add ``rows`` to a Parquet table, each to the part that ``part`` names."""
+        earlier = self._find_to_extend(name, "parquet")
+        self.replace_parts(name, rows, part, replaced=earlier.parts if earlier else ())
+        self._put_before(name, earlier)
+
     def replace_parts(
         self,
         name: str,
@@ -141,21 +136,30 @@ class Store:
     ) -> list[str]:
         """Replace the parts of a table that ``rows`` fall in, and return their names.
 
-        ``part`` names each row's part, such as its week, and ``order`` sorts each file. Other parts
-        are left alone, except that those in ``replaced`` are emptied.
+        ``part`` names each row's part, such as its week, and ``order`` sorts each Parquet file.
+        Other parts are left alone, except that those in ``replaced`` are emptied.
         """
         earlier = self._find_to_extend(name, format)
-        parted = rows.withColumn("part", part).sortWithinPartitions("part", *order)
-        location = self._write(name, parted, format, partitionBy="part")
-        written = {
-            entry.removeprefix("part="): [f"{location}/{entry}"]
-            for entry in files.list_names(self.spark, f"{self.folder}/{location}")
-            if entry.startswith("part=")
-        }
+        location = self._new_location(name)
+        folder = f"{self.folder}/{location}"
+        if format == "csv":
+            csv_files.write_parts(rows, folder, part)
+        else:
+            parted = rows.withColumn("part", part).sortWithinPartitions("part", *order)
+            parted.write.parquet(folder, partitionBy="part")
+        labels = files.list_parts(self.spark, folder)
+        written = {label: [f"{location}/part={label}"] for label in labels}
         parts = earlier.parts if earlier else {}
         kept = {label: folders for label, folders in parts.items() if label not in replaced}
-        self._tables[name] = _Table(format, rows.drop(*hide).schema.jsonValue(), kept | written)
-        return list(written)
+        schema = _schema_of(name, rows.drop(*hide)).jsonValue()
+        self._tables[name] = _Table(format, schema, kept | written)
+        return labels
+
+    def rewrite_part(self, name: str, part: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one part of a table."""
+        table = self._table(name)
+        location = self._write(name, rows, table.format)
+        self._tables[name] = table._replace(parts=table.parts | {part: [location]})
 
     def copy_from(self, source: "Store", *names: str) -> None:
         """Take over tables of another store. No data moves, because files never change."""
@@ -220,12 +224,34 @@ class Store:
             raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
         return table
 
-    def _write(self, name: str, rows: DataFrame, format: str, **options: str) -> str:
-        location = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(f"{self.folder}/{location}", format, **WRITE_OPTIONS[format], **options)
+    def _put_before(self, name: str, earlier: _Table | None) -> None:
+        """Turn what has just replaced a table into an addition to it."""
+        if earlier:
+            added = self._tables[name].parts
+            parts = {part: [*earlier.parts.get(part, []), *added[part]] for part in added}
+            self._tables[name] = earlier._replace(parts=earlier.parts | parts)
+
+    def _new_location(self, name: str) -> str:
+        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, name: str, rows: DataFrame, format: str) -> str:
+        location = self._new_location(name)
+        folder = f"{self.folder}/{location}"
+        if format == "csv":
+            return f"{location}/{csv_files.write_whole(rows, folder)}"
+        rows.write.parquet(folder)
         return location
 
 
+def _schema_of(name: str, rows: DataFrame) -> StructType:
+    return rows.drop(*(field.name for field in BOOKKEEPING.get(name, []))).schema
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
+    """The names of the parts that rows fall in. Parts are few: dates, weeks or hash buckets."""
+    return [label for (label,) in rows.select(part.cast("string")).distinct().collect()]
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -4,14 +4,15 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from gurney.schemas import SCHEMAS
 from gurney.session import scratch_folder
 from gurney.sources import files
-from gurney.sources.store import READ_OPTIONS, Store
+from gurney.sources.store import Store
 
 STAR_TABLES = ("dim_region", "dim_installation", "fact_ed_daily")
+# The retired ids and names of installations that were merged into others.
+ALIASES = "installation_aliases"
 
 # Input per micro-batch, so that a backlog is worked off in steps that each survive a stop.
 BATCH_BYTES = 16 * 2**30
@@ -60,11 +61,6 @@ def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return store.read(name) if store.has(name) else spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files that come from elsewhere. A wrong header or a broken line is an error."""
-    return spark.read.load(path, "csv", schema, **READ_OPTIONS["csv"], enforceSchema=False)
-
-
 def stream_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive at ``landing``, with the schema of table ``name``."""
     if files.is_file(spark, landing):
@@ -87,8 +83,13 @@ def scratch_store(spark: SparkSession) -> Store:
 
 
 def working_copy(spark: SparkSession, folder: str, *names: str) -> Store:
-    """A scratch store that starts out with the named tables, leaving the originals untouched."""
-    store = scratch_store(spark)
-    store.copy_from(Store(spark, folder), *names)
+    """A scratch store that starts out with the named tables, leaving the originals untouched.
+
+    It also knows the names and ids that the folder has used up, so a job does there what it would
+    do in the folder itself.
+    """
+    source, store = Store(spark, folder), scratch_store(spark)
+    store.copy_from(source, *names, *filter(source.has, [ALIASES]))
+    store.mark(**source.marks)
     store.publish()
     return store

@@ -9,12 +9,12 @@ from gurney.functions.text import padded_code
 from gurney.operators import reports, staging
 from gurney.operators.joins import attach, join_null_safe
 from gurney.session import concurrently, materialize
-from gurney.sources import pdf
-from gurney.sources.store import Store
+from gurney.sources import extracts, pdf
+from gurney.sources.store import UNPARTITIONED, Store, parts_of
 from gurney.streaming.runner import run_stream, upsert_by_week
 
-# A batch with more report dates than this is compared with the whole staging table.
-_MAX_FILTER_DATES = 1000
+# What is remembered of reports is kept in this many parts. Stores that exist depend on the number.
+REPORT_PARTS = 64
 _FACILITY_ROW = (
     *reports.PAGE_KEY,
     "row_no",
@@ -51,21 +51,27 @@ def ingest_reports(pages: DataFrame, store: Store, every: str | None = None) ->
 
     A report's first page may come last. Pages wait for it in the table ``waiting_pages``, not in a
     stream-to-stream join, which without a watermark would keep every page for good. All that stays
-    of a finished page is its key in ``seen_pages``, with the report's dates on page 1.
+    of a finished page is its key in ``seen_pages``, with the report's dates on page 1. Both tables
+    are kept in parts by a hash of the report, and a batch opens only the parts of its own reports.
     """
     key, dating = list(reports.PAGE_KEY), ["extraction_date", "year"]
+    part = F.pmod(F.xxhash64("report_id"), F.lit(REPORT_PARTS))
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", part).hint("rebalance", "part").drop("part")
 
     def apply(batch: DataFrame) -> None:
-        new = reports.distinct_pages(batch)
+        new = materialize(reports.parse_pages(reports.distinct_pages(batch)))
+        seen, waited, parts = new.select(*key, *dating).limit(0), new.drop(*dating).limit(0), []
         if store.has("seen_pages"):
-            new = new.join(store.read("seen_pages"), key, "left_anti")
-        new = materialize(reports.parse_pages(new))
-        store.append("seen_pages", new.select(*key, *dating))
-
-        later = new.where(~reports.is_first_page() & (F.array_size("lines") > 0)).drop(*dating)
-        if store.has("waiting_pages"):
-            later = later.unionByName(store.read("waiting_pages"))
-        first_pages = store.read("seen_pages").where(reports.is_first_page()).drop("page_no")
+            parts = [*parts_of(new, part), UNPARTITIONED]
+            seen = materialize(store.read("seen_pages", parts).join(new, "report_id", "semi"))
+            new, waited = new.join(seen, key, "anti"), store.read("waiting_pages", parts)
+        arrived = new.select(*key, *dating)
+
+        with_lines = new.where(~reports.is_first_page() & (F.array_size("lines") > 0))
+        later = with_lines.drop(*dating).unionByName(waited)
+        first_pages = seen.unionByName(arrived).where(reports.is_first_page()).drop("page_no")
         matched = attach(later, first_pages, "report_id", "left")
         rows = (
             reports.unpivot(matched.where(F.col("extraction_date").isNotNull()))
@@ -76,7 +82,8 @@ def ingest_reports(pages: DataFrame, store: Store, every: str | None = None) ->
         concurrently(
             store.spark,
             partial(store.append, "facility_rows", rows.select(*_FACILITY_ROW)),
-            partial(store.replace, "waiting_pages", waiting),
+            partial(store.append_parts, "seen_pages", by_part(arrived), part),
+            partial(store.replace_parts, "waiting_pages", by_part(waiting), part, parts),
         )
 
     run_stream("facility_rows", pages, store, apply, every=every)
@@ -85,21 +92,20 @@ def ingest_reports(pages: DataFrame, store: Store, every: str | None = None) ->
 def deduplicate_staging(raw: DataFrame, store: Store, every: str | None = None) -> None:
     """Append each different facility staging row to ``raw_installation`` once.
 
-    The table itself is the memory of what was seen; Spark's state would be a second copy of it. A
-    repeat has its original's report date, so only the batch's report dates are read back.
+    The table itself is the memory of what was seen; Spark's state would be a second copy of it. It
+    is kept in parts by report date, which a repeat shares with its original, so a batch opens only
+    the parts of its own dates.
     """
     blank_to_null = {name: F.nullif(name, F.lit("")) for name in ("civ", "value")}
     normalized = raw.withColumns({"region_code": padded_code("region_code"), **blank_to_null})
 
     def apply(batch: DataFrame) -> None:
-        new = batch.distinct()
+        new, part = batch.distinct(), extracts.report_label()
         if store.has("raw_installation"):
-            new, seen = materialize(new), store.read("raw_installation")
-            dates = new.select("extraction_date").distinct().take(_MAX_FILTER_DATES + 1)
-            if len(dates) <= _MAX_FILTER_DATES:
-                seen = seen.where(F.col("extraction_date").isin([date for (date,) in dates]))
+            new = materialize(new)
+            seen = store.read("raw_installation", [*parts_of(new, part), UNPARTITIONED])
             new = join_null_safe(new, seen, new.columns, "left_anti")
-        store.append("raw_installation", new.sortWithinPartitions("extraction_date"))
+        store.append_parts("raw_installation", new.hint("rebalance", "extraction_date"), part)
 
     run_stream("raw_installation", normalized, store, apply, every=every)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gurney.functions.dates import week_start
 from gurney.session import materialize, scratch_scope
-from gurney.sources.store import Store
+from gurney.sources.store import Store, parts_of
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,8 +68,7 @@ def upsert_by_week(
     merged = winners(rows)
     if store.has(table):
         updates = materialize(merged)
-        weeks = [start for (start,) in updates.select(week).distinct().collect()]
-        merged = winners(store.read(table, weeks).unionByName(updates))
+        merged = winners(store.read(table, parts_of(updates, week)).unionByName(updates))
     together = merged.withColumn("week", week).hint("rebalance", "week").drop("week")
     return store.replace_parts(table, together, week)
 
