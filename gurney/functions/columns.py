@@ -11,7 +11,7 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def array_literal(numbers: Iterable[float], element_type: str) -> Column:
+def array_literal(numbers: Iterable[float | list], element_type: str) -> Column:
     """A constant array of any length. ``lit`` would call into the JVM once for each element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 

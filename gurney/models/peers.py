@@ -44,7 +44,7 @@ def nearest_peers(
         raise ValueError("Blocks must hold at least twice as many facilities as k + 1.")
     n = max(profiles.count(), 1)
     n_blocks = -(-n // block_size)
-    on_curves = _along_curves(profiles, curves if n_blocks > 1 else 1)
+    on_curves = _along_curves(profiles, curves)
     lined_up = number_rows(on_curves, ["curve", "place", "installation_id"], "number", after=-1)
     block = F.floor(F.col("number") % n * n_blocks / n)
     candidates = _search_blocks(lined_up.withColumn("block", block).drop("place"), k).distinct()

@@ -1,21 +1,22 @@
 """Types of facilities by the shape of their week."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import array_literal
 from gurney.functions.dates import WEEKDAYS
 from gurney.operators.figures import reported_figures
 from gurney.schemas import PATIENTS
 from gurney.session import materialize
 
 DAY_COLUMNS = tuple(name[:3].lower() for name in WEEKDAYS)
-# First centres are sought among this many profiles, from this many random starts.
-SEED_PROFILES = 1000
-SEED_STARTS = 10
+# K-means runs from this many random starts side by side, in the same passes over the profiles.
+STARTS = 10
 # Clustering ends when no more than this share of the facilities would still change cluster.
 SETTLED_SHARE = 0.005
 
+Centres = list[list[float]]
+
 
 def weekday_profiles(facts: DataFrame, metric: str = PATIENTS) -> DataFrame:
     """Each facility's seven weekday means, relative to their average."""
@@ -34,61 +35,82 @@ def weekday_profiles(facts: DataFrame, metric: str = PATIENTS) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
-    """Add a ``cluster`` from 0 to k - 1 by k-means over all profiles.
+    """Add a ``cluster`` from 0 to k - 1: the tightest of several k-means runs over all profiles.
 
-    MLlib's k-means starts from a draw that depends on the partitioning. Here the start comes from
-    profiles picked by a hash of their id, so the same input always gives the same types.
+    MLlib's k-means starts from a draw that depends on the partitioning. Here each draw follows from
+    a hash of the facility's id, so the same input always gives the same types. Only centres leave
+    the executors.
     """
     profiles = materialize(profiles)
-    seeds = profiles.orderBy(F.xxhash64("installation_id")).limit(SEED_PROFILES)
-    points = np.array(seeds.select(*DAY_COLUMNS).collect() or [[1.0] * len(DAY_COLUMNS)])
-    centres = _first_centres(points, k)
-    previous = F.lit(-1)
-    while True:
-        nearest = _nearest(centres)
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0))
+    _, best = min(_settle(profiles, _first_centres(profiles, k)))
+    placed = profiles.withColumn("centres", array_literal(best, "array<double>"))
+    return placed.withColumn("cluster", _nearest("centres", k)).drop("centres")
+
+
+def _squared_distances(centres: str, k: int) -> Column:
+    """From the row's profile to each of the ``k`` centres in the column of that name."""
+    sums = (
+        " + ".join(f"pow({day} - {centres}[{at}][{d}], 2)" for d, day in enumerate(DAY_COLUMNS))
+        for at in range(k)
+    )
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _nearest(centres: str, k: int) -> Column:
+    """The index of the nearest centre; the first of equals."""
+    distances = _squared_distances(centres, k)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _for_each_run(profiles: DataFrame, runs: list[Centres]) -> DataFrame:
+    all_centres = array_literal(runs, "array<array<double>>")
+    return profiles.select("*", F.posexplode(all_centres).alias("run", "centres"))
+
+
+def _first_centres(profiles: DataFrame, k: int) -> list[Centres]:
+    """The k-means++ start of each run: profiles drawn by their squared distance from the centres.
+
+    The greatest ratio of a weight to an exponential number is a draw in proportion to the weights.
+    """
+    runs: list[Centres] = [[] for _ in range(STARTS)]
+    for n_drawn in range(k):
+        bits = F.shiftrightunsigned(F.xxhash64("installation_id", "run", F.lit(n_drawn)), 12)
+        weight = F.array_min(_squared_distances("centres", n_drawn)) if n_drawn else F.lit(1)
+        draw = F.struct(weight / -F.log((bits + 0.5) / 2**52), "installation_id")
+        drawn = _for_each_run(profiles, runs).groupBy("run")
+        for run, profile in drawn.agg(F.max_by(F.array(*DAY_COLUMNS), draw)).collect():
+            runs[run].append(profile)
+    return runs
+
+
+def _settle(profiles: DataFrame, runs: list[Centres]) -> list[tuple[float, Centres]]:
+    """Move each run's centres to the means of their profiles until few move. Gives each's cost."""
+    k, settled, earlier = len(runs[0]), [], []
+    while runs:
+        moved = ~F.col("cluster").eqNullSafe(_nearest("earlier", k))
         clusters = (
-            profiles.withColumns({"cluster": nearest, "previous": previous})
-            .groupBy("cluster")
+            _for_each_run(profiles, runs)
+            .withColumn("earlier", F.get(array_literal(earlier, "array<array<double>>"), "run"))
+            .withColumn("cluster", _nearest("centres", k))
+            .groupBy("run", "cluster")
             .agg(
                 F.count("*").alias("size"),
-                F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
-                F.array(*map(F.avg, DAY_COLUMNS)).alias("centre"),
+                F.count_if(moved).alias("moved"),
+                F.sum(F.array_min(_squared_distances("centres", k))).alias("cost"),
+                F.array(*(F.round(F.avg(day), 8) for day in DAY_COLUMNS)).alias("mean"),
             )
             .collect()
         )
-        if sum(row.moved for row in clusters) <= SETTLED_SHARE * sum(row.size for row in clusters):
-            return profiles.withColumn("cluster", nearest)
-        for row in clusters:
-            centres[row.cluster] = np.round(row.centre, 8)
-        previous = nearest
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The index of the nearest centre; the first of equals."""
-    distances = ", ".join(
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(DAY_COLUMNS, centre))
-        for centre in centres.tolist()
-    )
-    to_centres = F.expr(f"array({distances})")
-    return (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int")
-
-
-def _first_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of several short k-means runs on a few points."""
-    random = np.random.default_rng(0)
-    runs = []
-    for _ in range(SEED_STARTS):
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < k:
-            odds = _squared_distances(points, centres).min(axis=1) + 1e-12
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        for _ in range(30):
-            labels = _squared_distances(points, centres).argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = points[labels == label].mean(axis=0)
-        runs.append(centres)
-    return min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+        current, runs, earlier = runs, [], []
+        for run, centres in enumerate(current):
+            own = [row for row in clusters if row.run == run]
+            if sum(row.moved for row in own) <= SETTLED_SHARE * sum(row.size for row in own):
+                # Rounding keeps the order in which tasks add up from choosing between equal runs.
+                settled.append((float(f"{sum(row.cost for row in own):.9g}"), sorted(centres)))
+            else:
+                means = {row.cluster: row.mean for row in own}
+                runs.append([means.get(at, centre) for at, centre in enumerate(centres)])
+                earlier.append(centres)
+    return settled
