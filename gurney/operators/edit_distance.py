@@ -6,16 +6,18 @@ VLDB 2011). Only texts that share such a segment, and so a *bucket*, need compar
 
 Hospital names share long stretches such as "centre de soins de", so some buckets are crowded.
 Removing the shared segment from both texts leaves them within k edits, so the same argument holds
-for what remains. Crowded buckets are cut again in this way until each is small.
+for what remains. So does removing the prefix and the suffix that a whole bucket has in common,
+which would otherwise keep several of the next segments crowded too. Crowded buckets are stripped
+and cut again in this way until each is small.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.operators.joins import attach
-from gurney.session import materialize
+from gurney.session import materialize, scratch_folder, scratch_scope
 
 # A bucket with more pairs than this is cut again. It changes the work, never the result.
 MAX_BUCKET_PAIRS = 4096
@@ -28,6 +30,19 @@ def within_edits(
 
     Both inputs have the columns ``block`` and ``text``.
     """
+    result_folder = scratch_folder(probes.sparkSession)
+    with scratch_scope(probes.sparkSession):
+        pieces = _in_small_buckets(probes, entries, max_edits, max_bucket_pairs)
+        left = pieces.where("is_probe").select("bucket", "block", F.col("text").alias("probe"))
+        right = pieces.where("NOT is_probe").select("bucket", "block", F.col("text").alias("entry"))
+        distance = F.levenshtein("probe", "entry", max_edits).alias("distance")
+        pairs = left.join(right, ["bucket", "block"]).select("block", "probe", "entry", distance)
+        return materialize(pairs.where(F.col("distance") >= 0).distinct(), folder=result_folder)
+
+
+def _in_small_buckets(
+    probes: DataFrame, entries: DataFrame, max_edits: int, max_bucket_pairs: int
+) -> DataFrame:
     surpluses = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
     sides = probes.select(
         "block", "text", F.lit(True).alias("is_probe"), surpluses.alias("surplus")
@@ -40,22 +55,12 @@ def within_edits(
         pieces = materialize(_cut(pieces, max_edits).distinct())
         oversized = materialize(_oversized_buckets(pieces, max_edits, max_bucket_pairs))
         if oversized.isEmpty():
-            settled.append(pieces)
-            break
+            return reduce(DataFrame.unionByName, settled, pieces)
         marked = attach(pieces, oversized, "bucket", "left")
-        settled.append(marked.where(F.col("crowded").isNull()).drop("crowded"))
-        pieces = marked.where("crowded").drop("crowded")
-
-    pieces = reduce(DataFrame.unionByName, settled)
-    left = pieces.where("is_probe").select("bucket", "block", F.col("text").alias("probe"))
-    right = pieces.where("NOT is_probe").select("bucket", "block", F.col("text").alias("entry"))
-    distance = F.levenshtein("probe", "entry", max_edits)
-    return (
-        left.join(right, ["bucket", "block"])
-        .select("block", "probe", "entry", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+        settled.append(marked.where(F.col("crowded").isNull()).select(pieces.columns))
+        prefix, suffix = F.col("prefix"), F.col("suffix")
+        middle = F.substr("rest", prefix + 1, F.length("rest") - prefix - suffix)
+        pieces = marked.where("crowded").withColumn("rest", middle).select(pieces.columns)
 
 
 def _cut(pieces: DataFrame, max_edits: int) -> DataFrame:
@@ -88,9 +93,28 @@ def _oversized_buckets(pieces: DataFrame, max_edits: int, max_pairs: int) -> Dat
     """The buckets too big to join: ``crowded`` if they hold pairs, and not if only one side.
 
     A bucket with so little text left that it cannot be cut holds few rows, nearly all matches.
+    ``prefix`` and ``suffix`` say how many characters all its rows share at either end.
     """
     pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
     divisible = F.max(F.length("rest") - F.col("surplus")) > max_edits
     too_big = (F.greatest(pairs, F.count("*")) > max_pairs) & divisible
-    buckets = pieces.groupBy("bucket").agg(F.when(too_big, pairs > 0).alias("crowded"))
-    return buckets.where(F.col("crowded").isNotNull())
+    ends = {"first": F.col("rest"), "last": F.reverse("rest")}
+    buckets = pieces.groupBy("bucket").agg(
+        F.when(too_big, pairs > 0).alias("crowded"),
+        F.min(F.length("rest")).alias("shortest"),
+        *(F.array(F.min(text), F.max(text)).alias(end) for end, text in ends.items()),
+    )
+    return (
+        buckets.where(F.col("crowded").isNotNull())
+        .withColumn("prefix", _common_start("first"))
+        .withColumn("suffix", F.least(_common_start("last"), F.col("shortest") - F.col("prefix")))
+        .select("bucket", "crowded", "prefix", "suffix")
+    )
+
+
+def _common_start(extremes: str) -> Column:
+    """The length of what the least and the greatest text, and so all between them, start with."""
+    least, greatest = F.col(extremes)[0], F.col(extremes)[1]
+    agree = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda a, b: a.eqNullSafe(b))
+    first_difference = F.array_position(agree, False).cast("int") - 1
+    return F.when(least == greatest, F.length(least)).otherwise(first_difference)
