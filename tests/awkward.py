@@ -51,6 +51,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "raw_region": raw_region,
         "extract_files": _files(random, raw_installation, raw_region),
         "report_pages": _pages(random),
+        "staging_batches": [(day(random.choice((50, 57, 64))), *row) for row in raw_installation],
     }
 
 
@@ -148,9 +149,9 @@ def _files(random: Random, raw_installation: list, raw_region: list) -> list[tup
         writer.writerows([header, *random.sample(rows, 20), header, [], rows[0][1:], rows[0] * 2])
         content = _mostly(random, "", "\ufeff", "\ufeff", "\n") + text.getvalue() + end.join(broken)
         content = content[: _mostly(random, None, 0, 30, len(",".join(header)), 300, share=0.3)]
-        path = _mostly(
-            random, f"n/by_{kind}_{random.randrange(20)}.csv", f"by_{kind}_/a", "by_region_"
-        )
+        number = random.randrange(20)
+        usual = f"{'nno'[number % 3]}/by_{kind}_2025-12-{number // 2 * 4:02}.csv"
+        path = _mostly(random, usual, f"by_{kind}_/a", "by_region_")
         landed_at = datetime(2026, 1, random.randint(1, 2), tzinfo=timezone.utc)
         files.append((BIG + file_id, path, landed_at, content))
     return files

@@ -1,6 +1,6 @@
 """Building small tables. All hospitals, regions and figures in the tests are made up."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,3 +113,16 @@ def stopping_at_publish(number: int = 1, after: bool = False) -> Iterator[None]:
     with patch.object(Store, "publish", dying):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def writes_recorded(describe: Callable[[DataFrame], object] = lambda rows: rows) -> Iterator[list]:
+    """Collect a description of each table that the code inside writes, scratch tables included."""
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(describe(rows))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield written

@@ -54,3 +54,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     chosen = result.select(*columns) if columns else result
     rows = map(tuple, chosen.collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,14 @@
 """A week's routine from the command line."""
 
+import csv
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from gurney.cli import build_parser, main
-from gurney.schemas import OCCUPANCY, RAW_INSTALLATION
+from gurney.schemas import OCCUPANCY, PATIENTS, RAW_INSTALLATION, SCHEMAS
 from gurney.sources.store import Store
 from gurney.sources.tables import read_star
 from tests.building import (
@@ -38,8 +41,10 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, run, tmp_pat
     report = [first_page("a"), facility_page("a", 2, line("Clinique du Lac"), line("Total (01)"))]
     write_file(pages / "week.parquet", "report_pages", report)
 
-    assert "ok" in run("extract", pages, extracts)
-    assert run("locate", extracts, "raw_installation").strip().endswith("2026-02-09")
+    printed = run("extract", pages, extracts)
+    located = run("locate", extracts, "raw_installation")
+    assert "ok\t1" in printed and f"raw_installation\t{located}" in printed
+    assert located.strip().endswith("2026-02-09")
     run("load", extracts, star, "--ignore-flag-case")
     assert run("migrate", star) == "Flagged 1 total lines.\n"
     assert "Clinique du Lac" in run("questions", star)
@@ -48,6 +53,30 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, run, tmp_pat
     assert "as_of" in run("query", "stream_silent_facilities", star)
 
 
+def test_all_answers_are_printed_or_saved(spark, run, tmp_path):
+    facts = numbered(series(1, PATIENTS, [1] * 600))
+    tables = {"dim_region": [], "dim_installation": [(1, "A", "01", 0)], "fact_ed_daily": facts}
+    star = write_tables(tmp_path / "star", **tables)
+    assert run("questions", star).endswith("zero_capacity\t600\tA\t0.0\n")
+    _, location = run("questions", star, "--save-in", tmp_path / "out").split()
+    assert spark.read.parquet(location).count() == 1201
+
+
+def test_batches_reach_a_star_that_is_looked_up_and_handed_over(run, tmp_path):
+    empty = dict.fromkeys(SCHEMAS, ())
+    star = write_tables(tmp_path / "star", **empty | {"staging_batches": [(day(9), *staged("A"))]})
+    run("catch-up", star, star)
+    run("merge-names", star)
+    run("index", star, tmp_path / "index")
+    assert "1\t1\tA\tRive-Est\t2025-06-02" in run("history", tmp_path / "index", 1)
+    assert "dim_region.csv" in run("hand-over", star, star, tmp_path / "csv")
+
+    locations = dict(map(str.split, run("export", star, tmp_path / "export").splitlines()))
+    (file,) = Path(urlparse(locations["dim_region"]).path).glob("*.csv")
+    with file.open(newline="") as lines:
+        assert list(csv.DictReader(lines)) == [{"region_code": "1", "region_name": "Rive-Est"}]
+
+
 def test_deliveries_are_staged_and_keep_a_star_current(spark, run, tmp_path):
     def deliver(file_id: int, *rows: tuple) -> None:
         content = "\n".join(map(",".join, [RAW_INSTALLATION.names, *rows]))

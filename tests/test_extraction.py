@@ -95,8 +95,8 @@ def test_every_report_is_accounted_for(spark, store):
         ("undated", None, "undated", 0, 35),
     ]
     assert rows_of(store.read("rejected_reports")) == [
-        ("bad", "bad_cell"),
-        ("headless", "no_first_page"),
+        ("bad", "bad_cell", date(2026, 2, 9)),
+        ("headless", "no_first_page", None),
     ]
     undated = store.read("raw_installation", ["unknown-date"])
     assert rows_of(undated, "installation", "extraction_date") == [("undated", "unknown-date")] * 35
@@ -136,6 +136,24 @@ def test_a_rerun_replaces_its_own_dates_only_and_all_at_once(spark, tmp_path):
     assert recent.count() == 35 and len(recent.inputFiles()) == 1
 
 
+def test_the_account_of_all_runs_agrees_with_the_extracts(spark, store):
+    def run(*pages):
+        extraction.extract(table(spark, "report_pages", pages), store)
+        account = store.read("reports").where("installation_rows > 0")
+        published = store.read("raw_installation").groupBy("installation").count()
+        assert rows_of(account, "report_id", "installation_rows") == rows_of(published)
+        return rows_of(store.read("rejected_reports"), "report_id", "reason")
+
+    def report(name, stamp, cell="1"):
+        return first_page(name, stamp), facility_page(name, 2, line(name, {2: cell}))
+
+    late = report("c", "3 mai 2026")
+    rejected = [("b", "bad_cell"), ("c", "no_first_page")]
+    assert run(*report("a", "1 mai 2026"), *report("b", "2 mai 2026", "1.5"), late[1]) == rejected
+    assert run(*report("a", "1 mai 2026")) == run(late[1]) == rejected
+    assert run(*report("a", "1 mai 2026", "x"), *late) == [("a", "bad_cell"), ("b", "bad_cell")]
+
+
 def test_repaired_extracts_stay_extracts(spark, store):
     def extract(name, stamp):
         page = first_page(name, stamp, line("Rive-Est"), labels=["31/12"])

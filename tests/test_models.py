@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,18 @@ def test_weekday_types_are_tight_settled_and_repeatable(spark, sample_dir):
     assert rows_of(profiles.cluster_profiles(shuffled)) == rows_of(result)
 
 
+def test_a_few_extreme_profiles_among_many_mild_ones_get_their_own_type(spark):
+    random = np.random.default_rng(0)
+    points = 1 + random.normal(0, 0.003, (100_000, 7))
+    points[np.arange(100_000), random.integers(4, size=100_000)] += 0.06
+    points[random.choice(100_000, 30, replace=False)] = [0, 0, 0, 0, 0, 0, 7]
+    rows = pd.DataFrame(points, columns=profiles.DAY_COLUMNS).rename_axis("installation_id")
+    found = frame(profiles.cluster_profiles(spark.createDataFrame(pa.table(rows.reset_index()))))
+    days = found[list(profiles.DAY_COLUMNS)]
+    left = (days - days.groupby(found.cluster).transform("mean")) ** 2
+    assert left.to_numpy().sum() <= 0.6 * ((days - days.mean()) ** 2).to_numpy().sum()
+
+
 def assert_good_peers(found: pd.DataFrame, points: pd.DataFrame) -> None:
     distances = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.to_numpy().T))
     np.fill_diagonal(distances, np.inf)

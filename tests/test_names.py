@@ -9,8 +9,21 @@ import pytest
 
 from gurney.operators.components import component_roots
 from gurney.operators.edit_distance import within_edits
-from gurney.queries import quality
-from tests.building import table
+from gurney.plans.merging import merge_respelled
+from gurney.plans.refresh import refresh
+from gurney.queries import quality, star
+from gurney.schemas import PATIENTS
+from gurney.sources.store import Store
+from gurney.sources.tables import ALIASES
+from tests.building import (
+    numbered,
+    series,
+    staged,
+    stopping_at_publish,
+    table,
+    write_tables,
+    writes_recorded,
+)
 from tests.comparing import duckdb_over, rows_of
 
 
@@ -60,6 +73,20 @@ def test_the_join_finds_all_close_pairs_however_often_buckets_are_cut(
     assert rows_of(within_edits(*sides, max_edits, max_bucket_pairs)) == sorted(expected)
 
 
+def test_the_rows_written_do_not_grow_with_a_shared_prefix(spark):
+    def rows_written(prefix):
+        probes, entries = (
+            table(spark, "block string, text string", [("x", f"{prefix}{n:03}") for n in numbers])
+            for numbers in (range(0, 1000, 10), range(1000))
+        )
+        with writes_recorded(lambda rows: rows.count()) as sizes:
+            within_edits(probes, entries, 2)
+        return sum(sizes)
+
+    prefix = "".join(Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=240))
+    assert rows_written(prefix) == rows_written(prefix[:15]) < 100_000
+
+
 def test_components_span_long_chains_and_big_stars(spark):
     chain = Random(0).sample(range(200), 200)
     star = [(5000, leaf) for leaf in range(1000, 1300)]
@@ -99,3 +126,43 @@ def test_clusters_are_the_chains_of_single_edits(request, spark, data):
                 clusters.update(dict.fromkeys(merged, merged))
         expected += [(code, name, min(cluster), len(cluster)) for name, cluster in clusters.items()]
     assert rows_of(quality.name_variant_clusters(spark, folder)) == sorted(expected)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_a_merge_keeps_the_latest_fact_of_each_cluster(request, spark, data):
+    folder = request.getfixturevalue(data)
+    known, _ = known_and_staged(folder)
+    names = {number: name for number, name, _ in known}
+    clusters = {number: {number} for number in names}
+    for (a, first, code), (b, second, other) in combinations(known, 2):
+        if code is not None and code == other and edits(fold(first), fold(second)) <= 1:
+            merged = clusters[a] | clusters[b]
+            clusters.update(dict.fromkeys(merged, merged))
+    expected = {}
+    for fact_id, old, *fact in duckdb_over(folder).sql("FROM fact_ed_daily ORDER BY 1").fetchall():
+        cluster = clusters.get(old, {old})
+        place = (min(cluster), *fact[:2]) if len(cluster) > 1 else fact_id
+        expected[place] = (fact_id, min(cluster), names.get(min(cluster)), old, *fact)
+    assert rows_of(star.name_merge(spark, folder)) == sorted(expected.values())
+    assert any(len(cluster) > 1 for cluster in clusters.values())
+
+
+def test_aliases_follow_later_merges_and_steer_later_loads(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        dim_region=[],
+        dim_installation=[(1, "Anse", "02", 1), (2, "L'Anse", "01", 2), (3, "l’ânse", "01", 3)],
+        fact_ed_daily=numbered(series(2, PATIENTS, [1, 2]), series(3, PATIENTS, [None])),
+    )
+    with stopping_at_publish():
+        merge_respelled(Store(spark, folder))
+    store = Store(spark, folder)
+    assert rows_of(merge_respelled(store), "fact_id", "installation_id") == [(2, 2), (3, 2)]
+
+    rows = [staged("Anse", metric="a"), staged("l’ânse", metric="b"), staged("Baie", metric="c")]
+    added = refresh(table(spark, "raw_installation", rows), store).where("action = 'inserted'")
+    assert rows_of(added, "metric", "installation_id") == [("a", 1), ("b", 2), ("c", 4)]
+    merge_respelled(store)
+    assert rows_of(store.read(ALIASES)) == [(2, "L'Anse", 1, "Anse"), (3, "l’ânse", 1, "Anse")]
+    assert rows_of(store.read("displaced_facts"), "fact_id") == [(1,)]
+    assert rows_of(store.read("dim_installation"), "installation_id") == [(1,), (4,)]

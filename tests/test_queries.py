@@ -1,12 +1,16 @@
 """Every query against its SQL, on realistic, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrame
 
 from gurney.queries import star
 from gurney.queries.catalog import QUERIES, sql_of
-from tests.comparing import assert_same_table, duckdb_over
+from tests.building import writes_recorded
+from tests.comparing import assert_same_table, duckdb_over, plan_of
 
 # Each setting names its session and its folder.
 SETTINGS = {
@@ -21,35 +25,52 @@ WITHOUT_IDS = {
     "star_initial_load": star.LOADED_FACTS_WITHOUT_IDS_SQL,
     "fact_append": star.BUILD_FACT_SQL,
 }
+# The case that a thread works for. The batches of a stream run outside any.
+CASE = ContextVar("case", default=None)
+
+
+def unscalable_steps(rows: DataFrame) -> list[str]:
+    plan = plan_of(rows)
+    return [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def written_plans():
+    """For each table that a job writes on its way, the case and the unscalable steps."""
+    with writes_recorded(lambda rows: (CASE.get(), unscalable_steps(rows))) as written:
+        yield written
 
 
 @pytest.fixture(scope="module")
-def results(request):
+def results(request, written_plans):
     """Start all selected cases at once. On tables this small, a query mostly waits for Spark."""
 
-    def run(name, session, folder):
+    def run(name, setting, session, folder):
+        CASE.set((name, setting))
         result = QUERIES[name](session, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), unscalable_steps(result)
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(8)
     started = {}
     for item in selected:
         name, setting = item.callspec.params["name"], item.callspec.params["setting"]
-        started[name, setting] = pool.submit(
-            run, name, *map(request.getfixturevalue, SETTINGS[setting])
-        )
+        if setting != "sample" or "TEST_DATA_DIR" in os.environ:
+            fixtures = map(request.getfixturevalue, SETTINGS[setting])
+            started[name, setting] = pool.submit(run, name, setting, *fixtures)
     yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("setting", SETTINGS)
-def test_query_gives_the_result_of_its_sql(request, results, name, setting):
-    found, plan = results.pop((name, setting)).result()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_gives_the_result_of_its_sql(request, results, written_plans, name, setting):
+    folder = request.getfixturevalue(SETTINGS[setting][1])
+    found, unscalable = results.pop((name, setting)).result()
+    assert not unscalable
+    assert not [steps for case, steps in written_plans if steps and case in ((name, setting), None)]
 
-    database = duckdb_over(request.getfixturevalue(SETTINGS[setting][1]))
+    database = duckdb_over(folder)
     if name in WITHOUT_IDS:
         expected = database.sql(WITHOUT_IDS[name]).to_arrow_table()
         assert_same_table(found.select(expected.column_names), expected)

@@ -12,8 +12,9 @@ from gurney.plans.staging import load_deliveries, repair_year_rollover
 from gurney.schemas import RAW_REGION
 from gurney.sources.extracts import read_facility_staging, read_staging
 from gurney.sources.store import Store
-from tests.building import day, staged, table, write_tables
-from tests.comparing import rows_of
+from gurney.sources.tables import read_table
+from tests.building import day, staged, table, write_tables, writes_recorded
+from tests.comparing import plan_of, rows_of
 
 HEADER = ",".join(RAW_REGION.names)
 
@@ -63,6 +64,31 @@ def test_only_a_newer_delivery_changes_staging(spark, store):
     assert load(delivery(1, "newer,,,,,", hour=2)) == ["newer", "other"]
 
 
+def test_a_redelivery_rewrites_only_the_parts_of_the_file_that_it_displaces(spark, store):
+    def load(*files):
+        load_deliveries(table(spark, "extract_files", files), store)
+        return store.locations("raw_region", ["2026-01-12"])
+
+    other_date = load(
+        delivery(1, "old,,,,,2026-01-05", "old,,,,,", "cut"),
+        delivery(2, "neighbour,,,,,2026-01-05", "cut too", path="m/by_region_1.csv"),
+        delivery(3, "later,,,,,2026-01-12", path="n/by_region_2.csv"),
+    )
+    assert load(delivery(4, "new,,,,,2026-01-05", hour=1)) == other_date
+    assert rows_of(store.read("raw_region"), "region") == [("later",), ("neighbour",), ("new",)]
+    assert rows_of(store.read("refused_deliveries"), "line") == [("cut too",)]
+
+
+def test_each_file_is_parsed_once_and_its_content_is_never_shuffled(cluster_like, tmp_path):
+    folder = write_tables(tmp_path, extract_files=[delivery(1, "a,,,,,")])
+    files = read_table(cluster_like, folder, "extract_files")
+    with writes_recorded() as written:
+        load_deliveries(files, Store(cluster_like, folder))
+    (parsing,) = [plan for plan in map(plan_of, written) if "content" in plan]
+    assert "BroadcastHashJoin" in parsing
+    assert "Exchange" not in parsing[: parsing.index("FileScan")]
+
+
 def test_saved_extract_files_are_read_as_text(spark, tmp_path):
     (tmp_path / "east_by_region_2026-01-05.csv").write_text(f'{HEADER}\r\n"a, b",01,,,,\r\n')
     (tmp_path / "east_by_installation_2026-01-05.csv").write_text("another,kind")

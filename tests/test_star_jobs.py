@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from gurney.operators import constraints, star
-from gurney.plans import loading, maintenance, reporting
+from gurney.plans import history, loading, maintenance, reporting
 from gurney.plans.refresh import refresh
 from gurney.schemas import OCCUPANCY, PATIENTS
 from gurney.sources.star_csv import export_star
@@ -75,6 +75,33 @@ def test_a_load_that_fails_a_check_publishes_nothing(spark, week, store, damage,
     assert Store(spark, store.folder).version == 0
 
 
+def test_a_stored_star_has_no_orphans_and_no_repeated_key(spark, star_dir, store):
+    tables = read_star(spark, star_dir)
+    with pytest.raises(constraints.IntegrityError, match="fact_ed_daily primary_key"):
+        loading.write_star(tables._replace(facts=tables.facts.union(tables.facts)), store)
+    store.reload()
+    assert store.version == 0
+
+    for _ in range(2):
+        loading.write_star(tables, store)
+    assert rows_of(store.read("fact_ed_daily"), "fact_id") == [(1,), (2,), (3,)]
+    assert rows_of(store.read("quarantined_facts"), "fact_id") == [(4,)]
+
+
+def test_a_lookup_opens_only_the_part_of_its_installation(spark, star_dir, store):
+    history.index_facts(read_star(spark, star_dir), store)
+    columns = ("fact_id", "installation_name", "region_name", "version", "is_current")
+    record = history.look_up(store, 3)
+    assert rows_of(record, *columns) == [
+        (1, "A", "Rive-Est", 1, False),
+        (2, "A", "Rive-Est", 1, True),
+        (3, "A", "Rive-Est", 2, True),
+    ]
+    assert len(set(record.inputFiles()) & set(store.read(history.FACTS).inputFiles())) == 1
+    assert rows_of(history.look_up(store, 9), *columns) == [(4, None, None, 1, True)]
+    assert history.look_up(store, 4).isEmpty() and len(store.parts(history.FACTS)) == 2
+
+
 def test_a_refresh_keeps_replaces_and_inserts(spark, star_dir, week):
     store = Store(spark, star_dir)
     facts = refresh(week, store)

@@ -1,6 +1,8 @@
 """Streams fed in shuffled, overlapping pieces and stopped on either side of a publish."""
 
+from pathlib import Path
 from shutil import copytree, ignore_patterns
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -108,6 +110,39 @@ def test_pages_wait_for_their_first_page_and_no_longer(spark, landing, store):
     assert deliver("b", first_page("dated"), first_page("undated", "?"), *later) == (35, 0)
 
 
+def spoil(store: Store, table: str) -> None:
+    """Corrupt a table's present files on purpose, so that a job which opens one fails."""
+    for file in store.read(table).inputFiles():
+        Path(urlparse(file).path).write_bytes(b"no longer Parquet")
+
+
+def test_a_batch_of_rows_opens_only_its_own_report_dates_even_if_null(spark, landing, store):
+    def deliver(name, *rows):
+        write_file(landing / name, "raw_installation", rows)
+        ingest.deduplicate_staging(stream_files(spark, str(landing), "raw_installation"), store)
+
+    deliver("a", staged("A"))
+    spoil(store, "raw_installation")
+    deliver("b", staged("B", extraction_date=None))
+    deliver("c", staged("B", extraction_date=None), staged("B", extraction_date="?"))
+    undated = store.read("raw_installation", ["unknown-date"])
+    assert rows_of(undated, "extraction_date") == [(None,), ("?",)]
+
+
+def test_a_batch_of_pages_opens_only_the_parts_of_its_own_reports(spark, landing, store):
+    def deliver(name, *pages):
+        write_file(landing / name, "report_pages", pages)
+        ingest.ingest_reports(stream_files(spark, str(landing), "report_pages"), store)
+
+    deliver("a", facility_page("one", 2, line("A")))
+    spoil(store, "seen_pages")
+    spoil(store, "waiting_pages")
+    deliver("b", facility_page("two", 2, line("B")))
+    deliver("c", first_page("two"))
+    assert rows_of(store.read("facility_rows"), "installation") == [("B",)] * 35
+    assert len(store.parts("waiting_pages")) == 1
+
+
 def test_an_alert_is_raised_once_by_the_batch_that_completes_its_run(spark, landing, store):
     def deliver(name, rates):
         write_file(landing / name, "fact_ed_daily", numbered(series(1, OCCUPANCY, rates)))
