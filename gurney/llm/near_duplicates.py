@@ -52,36 +52,37 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     than a shingle is one shingle. A null or blank text has none and is linked with nothing. Every
     link is confirmed on the full sets; one at the threshold is missed once in 100,000 times.
 
-    Returns ``key``, ``doc_id``, ``n_shingles``, ``component_id``, and ``kept``, which says that the
-    two ids are equal. Repeated rows get equal results. Null ids count as the greatest, so
-    ``component_id`` is null only where the whole group has no id.
+    Returns ``key``, ``doc_id``, ``n_shingles``, ``component_id``, and whether the document is the
+    one ``kept`` of its group. Null ids count as the greatest, a hash of the text chooses between
+    equal ids, and repeated rows get equal results.
     """
     if not 0 < similarity.threshold <= 1 or similarity.shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and shingles need at least one word.")
     texts = docs.select(document_key(docs).alias("key"), utf8_text().alias("content"))
     sketches = settle(_sketches(texts, similarity))
     nodes = settle(_nodes(sketches))
-    groups = settle(nodes.select("node", "digest", "doc_id").join(_link(texts, nodes, similarity), "node"))
-    least = settle(groups.groupBy("group").agg(F.min("doc_id").alias("least")))
-    linked = attach(groups, least, "group").select("digest", "least")
-    copied = nodes.where(F.col("copies") > 1).select("digest", "doc_id")
-    least_ids = settle(linked.union(copied).groupBy("digest").agg(F.min("least").alias("least")))
-
-    documents = sketches.select("key", "key.doc_id", "n_shingles", "digest")
-    component_id = F.coalesce("least", "doc_id")
-    return attach(documents, least_ids, "digest", "left").select(
+    grouped = _link(texts, nodes, similarity)
+    groups = settle(nodes.select("node", "digest", "key").join(grouped, "node"))
+    leaders = settle(groups.groupBy("group").agg(_first_key()))
+    linked = attach(groups.drop("key"), leaders, "group").select("digest", "key")
+    copied = nodes.where(F.col("copies") > 1).select("digest", "key")
+    firsts = settle(linked.union(copied).groupBy("digest").agg(_first_key().alias("first")))
+
+    documents = sketches.select("key", "n_shingles", "digest")
+    first = F.coalesce("first", "key")
+    return attach(documents, firsts, "digest", "left").select(
         "key",
-        "doc_id",
+        "key.doc_id",
         "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        (first == F.col("key")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each group, with all its columns unchanged.
 
-    Of rows that repeat both id and text, one stays. Different texts that share the id all stay.
+    Of rows that repeat both id and text, one stays.
     """
     kept = group_near_duplicates(docs, similarity).where("kept").select("key")
     keyed = docs.select(document_key(docs).alias("key"), F.struct("*").alias("document"))
@@ -101,14 +102,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_rows(texts, describe, columns)
 
 
+def _first_key() -> Column:
+    return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("key")
+
+
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One numbered row for each distinct non-empty set, with a document that has it."""
     same_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
     return same_set.agg(
-        F.min("key").alias("key"),
-        F.min("key.doc_id").alias("doc_id"),
-        F.first("bands").alias("bands"),
-        F.count("*").alias("copies"),
+        _first_key(), F.first("bands").alias("bands"), F.count("*").alias("copies")
     ).withColumn("node", F.monotonically_increasing_id())
 
 
@@ -136,7 +138,8 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with several nodes, each with the bucket's size and least node."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    size, least = F.count("*").alias("size"), F.min("node").alias("least")
+    buckets = members.groupBy("bucket").agg(size, least)
     return attach(members, settle(buckets.where(F.col("size") > 1)), "bucket")
 
 
@@ -158,7 +161,7 @@ def _deal(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify the candidates of each ``tile``. Gives each merged ``group`` the ``root`` it joined."""
+    """Verify each ``tile``'s candidates. Gives each merged ``group`` the ``root`` it joined."""
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
     def verify(groups_of_rows: Iterator[list[tuple]]) -> Rows:
