@@ -74,7 +74,7 @@ _IN_EVERY_MATCH = "[0-9@]"
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 3
+    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 2
 ) -> DataFrame:
     """Mask each document's protected entities and the terms that disclose them.
 
@@ -141,7 +141,8 @@ def _contexts(exposed: DataFrame, width: int) -> DataFrame:
         def context(mention: Column, at: Column) -> Column:
             kind, value = mention["kind"], mention["value"]
             spelling = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-            terms = F.concat(F.slice(F.reverse(gaps[at]), 1, width), F.slice(gaps[at + 1], 1, width))
+            before, after = F.reverse(gaps[at]), gaps[at + 1]
+            terms = F.concat(F.slice(before, 1, width), F.slice(after, 1, width))
             return F.struct(F.xxhash64(kind, spelling).alias("entity"), terms.alias("terms"))
 
         return F.transform("mentions", context)
@@ -156,7 +157,8 @@ def _disclosing_pairs(
 ) -> DataFrame:
     """Each ``pair`` of an entity and a term or stem that gives away too much of it."""
     near = contexts.withColumn("term", F.explode(_with_stems(F.col("terms"))))
-    by_text = near.groupBy("entity", "term", "key.text_hash").agg(F.count_distinct("row").alias("n"))
+    n_rows = F.count_distinct("row").alias("n")
+    by_text = near.groupBy("entity", "term", "key.text_hash").agg(n_rows)
     pairs = by_text.groupBy("entity", "term").agg(
         F.sum("n").alias("n_both"), F.count("*").alias("n_texts")
     )
