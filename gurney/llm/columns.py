@@ -58,7 +58,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(folded: Column, step: Column) -> Column:
         return F.transform(
-            folded, lambda own, at: F.when(at < step, own).otherwise(combine(folded[at - step], own))
+            folded,
+            lambda own, at: F.when(at < step, own).otherwise(combine(folded[at - step], own)),
         )
 
     def fold(array: Column) -> Column:

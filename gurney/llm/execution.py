@@ -63,7 +63,7 @@ def map_groups(
     return map_rows(dealt.sortWithinPartitions(key, *order), run, ddl)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Store rows in the shared folder, and have Spark release the shuffle files that made them.
 
     Later steps start from the stored table, so a lost executor costs only its running tasks, and
@@ -74,7 +74,7 @@ def settle(rows: DataFrame) -> DataFrame:
     try:
         for name, value in _WHILE_SETTLING.items():
             conf.set(name, value)
-        return materialize(rows)
+        return materialize(rows, folder=folder)
     finally:
         for name, value in before.items():
             conf.set(name, value)

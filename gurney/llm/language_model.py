@@ -37,7 +37,7 @@ SHUFFLED_TOKENS = 128 * BATCH_TOKENS
 
 
 class Training(NamedTuple):
-    """The model's size and how it is trained. Scoring holds ``symbols`` squared numbers per task."""
+    """The model's size and training. To score, each task holds ``symbols`` squared numbers."""
 
     symbols: int = 3_072
     dimensions: int = 16

@@ -69,12 +69,13 @@ def plan_mix(
         raise ValueError("A budget cannot be negative.")
     # This name sorts like the source with null last, and can be joined on.
     stratum = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+    weight = F.nanvl(quality.cast("double"), F.lit(0.0))
     measured = docs.select(
         document_key(docs).alias("key"),
         "source",
         stratum.alias("stratum"),
         count_matches(whole_text(), WORD).alias("size"),
-        F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY)).alias("quality"),
+        F.greatest(weight, F.lit(MIN_QUALITY)).alias("quality"),
     )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(budget.seed), "key"), 12) + 0.5) / 2**52
     draws = {"draw": -F.log(uniform) / F.col("quality"), "row": F.monotonically_increasing_id()}

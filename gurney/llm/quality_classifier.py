@@ -84,6 +84,7 @@ def _logistic(log_odds: Column) -> Column:
 def _features() -> Column:
     """A text's distinct ``words``, and its ``shape`` as a vector."""
     text = whole_text()
+    characters = [count_matches(text, pattern) for pattern in CHARACTER_CLASSES]
 
     def describe(terms: Column, distinct: Column) -> Column:
         n_terms = F.size(terms)
@@ -92,7 +93,7 @@ def _features() -> Column:
             1 / F.sqrt(n_terms + 1),
             F.log1p(F.size(distinct)) - F.log1p(n_terms),
             F.log1p(share(F.length(text), n_terms)),
-            *(F.sqrt(share(count_matches(text, kind), F.length(text))) for kind in CHARACTER_CLASSES),
+            *(F.sqrt(share(count, F.length(text))) for count in characters),
         )
         return F.struct(distinct.alias("words"), shape.alias("shape"))
 
@@ -135,7 +136,8 @@ def _places_among(words: Sequence[str]) -> Column:
 def _fit(examples: DataFrame, target: str) -> TextModel:
     labelled = examples.select("doc_id", F.col(target).alias("label"), "features").dropna()
     words = _telling_words(labelled)
-    rows = sorted(labelled.select("doc_id", "label", "features.shape", _places_among(words)).collect())
+    compact = labelled.select("doc_id", "label", "features.shape", _places_among(words))
+    rows = sorted(compact.collect())
     if not rows:
         return TextModel(0.0, [], {}, 0.0)
     _, labels, shapes, places = zip(*rows)
@@ -144,7 +146,8 @@ def _fit(examples: DataFrame, target: str) -> TextModel:
     for row, held in enumerate(places):
         holds[row, held] = 1
     centre, scale = shapes.mean(axis=0), np.maximum(shapes.std(axis=0), 0.01)
-    weights = _logistic_regression(np.c_[np.ones(len(rows)), (shapes - centre) / scale, holds], labels)
+    features = np.c_[np.ones(len(rows)), (shapes - centre) / scale, holds]
+    weights = _logistic_regression(features, labels)
     shape_weights = weights[1 : 1 + len(scale)] / scale
     return TextModel(
         intercept=float(weights[0] - shape_weights @ centre),
@@ -191,7 +194,8 @@ def _with_site_priors(scored: DataFrame, targets: Sequence[str]) -> DataFrame:
     counts twice.
     """
     own = {target: _logistic(F.col(target)) for target in targets}
-    amounts = {"n": F.lit(1), **own, **{f"{target}_squared": own[target] ** 2 for target in targets}}
+    squares = {f"{target}_squared": own[target] ** 2 for target in targets}
+    amounts = {"n": F.lit(1), **own, **squares}
     sited = scored.withColumns({"site": F.struct("host"), "section": F.struct("host", "path")})
     in_path = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     paths = settle(sited.groupBy("site", "section").agg(in_path.alias("in_path")))

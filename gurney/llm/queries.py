@@ -131,7 +131,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, in two epochs at most."""
+    """The words that each document gives to a mix of 150% of the corpus, in two epochs at most."""
     plan = plan_mix(read_corpus_table(spark, folder), SOURCE_WEIGHTS, prose_quality(), MIX_BUDGET)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source")

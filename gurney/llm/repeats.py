@@ -201,7 +201,8 @@ class _Anchoring:
             data = np.frombuffer(content, np.uint8, n_windows + self.window - 1, origin)
             hashes = self._rolling_hashes(data)
             chosen = self._leftmost_least(hashes)
-            edges = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [n_windows]))
+            changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
+            edges = np.concatenate(([0], changes, [n_windows]))
             anchors = chosen[edges[:-1]]
             yield hashes[anchors], anchors + origin, edges[:-1] + origin, edges[1:] + origin
 

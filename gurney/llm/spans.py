@@ -45,7 +45,7 @@ def gaps_around(text: Column, spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span's ``replacement`` in its place. ``spans`` must be ordered by start."""
+    """The text with each span's ``replacement`` in its place. Spans must be ordered by start."""
     pieces = F.zip_with(
         gaps_around(text, spans),
         spans,

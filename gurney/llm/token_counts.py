@@ -100,7 +100,7 @@ class _PreTokenizer:
             or not cutter.get("use_regex", True)
             or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         ):
-            raise ValueError("Only byte-level tokenizers that leave the text as it is are supported.")
+            raise ValueError("The tokenizer must be a byte-level one that leaves texts unchanged.")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self.pattern = regex.compile(PRE_TOKEN)

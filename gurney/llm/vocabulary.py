@@ -20,7 +20,7 @@ ENTRY_BYTES = 120
 
 
 def count_terms(texts: DataFrame, split: Callable[..., Iterable]) -> DataFrame:
-    """Each distinct ``term`` of a one-column table of texts, with its number ``n`` of occurrences."""
+    """Each distinct ``term`` in a one-column table of texts, and its ``n`` occurrences."""
 
     def tally(rows: Rows) -> Rows:
         counts = Counter()

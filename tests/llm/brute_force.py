@@ -21,7 +21,7 @@ def lower_words(text: str | None) -> list[str]:
 def without_repeats(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
     """Each text's removed spans and remaining bytes."""
     contents = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for data in contents]
+    windows = [[c[at : at + length] for at in range(len(c) - length + 1)] for c in contents]
     counts = Counter(window for own in windows for window in own)
     results = []
     for data, own in zip(contents, windows):
@@ -42,12 +42,13 @@ def entities(text: str | None) -> list[tuple[str, int, int]]:
 
     def luhn(value):
         backwards = digits(value)[::-1]
-        return (sum(backwards[::2]) + sum(sum(divmod(2 * d, 10)) for d in backwards[1::2])) % 10 == 0
+        doubled = [sum(divmod(2 * digit, 10)) for digit in backwards[1::2]]
+        return 13 <= len(backwards) <= 19 and sum(backwards[::2] + doubled) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", luhn),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
@@ -86,7 +87,8 @@ def components(texts: dict[int, str | None], width: int, threshold: Fraction) ->
 
     holders = defaultdict(list)
     for doc_id, own in sets.items():
-        for other, common in Counter(other for shingle in own for other in holders[shingle]).items():
+        overlaps = Counter(other for shingle in own for other in holders[shingle])
+        for other, common in overlaps.items():
             if common >= threshold * (len(own) + len(sets[other]) - common):
                 low, high = sorted([root(doc_id), root(other)])
                 parent[high] = low
@@ -112,7 +114,8 @@ def source_targets(sizes: dict, weights: tuple, scale: float, max_epochs: float)
     open_weights = {source: weights[at % len(weights)] for at, source in enumerate(ordered)}
     left, targets = scale * sum(sizes.values()), {}
     while True:
-        shares = {s: left * weight / sum(open_weights.values()) for s, weight in open_weights.items()}
+        total = sum(open_weights.values())
+        shares = {source: left * weight / total for source, weight in open_weights.items()}
         exhausted = [source for source in shares if shares[source] > max_epochs * sizes[source]]
         if not exhausted:
             return targets | shares
