@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 their names. An empty table stays empty, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gurney.llm.near_duplicates import Similarity, drop_near_duplicates
 from gurney.llm.personal_data import sanitise
 from gurney.llm.quality_rules import keep_passing
 from gurney.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_corpus_table
+from gurney.session import build_session, scratch_folder, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that disclose it, and correct ``n_chars`` where that is done.
+    """Mask personal data and the terms that disclose it, and correct those rows' ``n_chars``.
 
     Every row stays, and one without personal data is unchanged, nulls included.
     """
@@ -71,5 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each reading the Parquet that the last wrote."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        output = scratch_folder(spark)
+        with scratch_scope(spark):
+            docs = settle(stage(spark, docs, sf_dir), output)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
