@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -122,9 +123,9 @@ class _Alphabet:
 
     def trigrams(self, tokens: list[bytes]) -> np.ndarray:
         """A row for each token, of the symbols before it and its own. End marks precede a text."""
-        symbol_of = self.symbol_of.get
-        symbols = [symbol_of(token, token[-1]) for token in [END] * CONTEXT + tokens]
-        return sliding_window_view(np.array(symbols), CONTEXT + 1)
+        padded = [END] * CONTEXT + tokens
+        symbols = map(self.symbol_of.get, padded, map(itemgetter(-1), padded))
+        return sliding_window_view(np.fromiter(symbols, np.int64, len(padded)), CONTEXT + 1)
 
 
 def _train(lessons: DataFrame, alphabet: _Alphabet, training: Training) -> LogBilinear:

@@ -6,11 +6,15 @@ its place, add up to a predicted vector. A symbol's score is that vector's produ
 symbol's output vector, plus a bias.
 """
 
+import math
+
 import numpy as np
 
 CONTEXT = 2
-NOISE_SAMPLES = 64
-LEARNING_RATE = 0.02
+NOISE_SAMPLES = 16
+# Rows share noise samples, so that scoring them is a matrix product. A batch draws this many sets.
+NOISE_SETS = 32
+LEARNING_RATE = 0.04
 # Adagrad's starting sum of squared gradients, which keeps rarely seen symbols from jumping.
 INITIAL_SQUARES = 0.1
 CONTEXTS_AT_ONCE = 512
@@ -37,22 +41,25 @@ class LogBilinear:
         return model
 
     def learn(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
-        """One Adagrad step towards telling each row's last symbol from a shared noise sample."""
+        """One Adagrad step towards telling each row's last symbol from samples of noise."""
         contexts, targets = trigrams[:, :CONTEXT], trigrams[:, CONTEXT]
-        strata = (np.arange(NOISE_SAMPLES) + random.random(NOISE_SAMPLES)) / NOISE_SAMPLES
-        drawn = np.searchsorted(self._cumulative_noise, strata)
+        n_sets, width = math.gcd(len(trigrams), NOISE_SETS), self.weights.shape[1]
+        n_drawn = n_sets * NOISE_SAMPLES
+        strata = (np.arange(n_drawn) + random.random(n_drawn)) / n_drawn
+        drawn = np.searchsorted(self._cumulative_noise, strata).reshape(-1, n_sets).T
         seen, predicted = self._predict(contexts)
+        in_sets = predicted.reshape(n_sets, -1, width)
         true, false = self.outputs.take(targets, axis=0), self.outputs.take(drawn, axis=0)
         pull = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true))[:, None]
-        push = -_chance_of_data(predicted @ false.T)
-        by_prediction = pull * true + push @ false
+        push = -_chance_of_data(in_sets @ false.mT)
+        by_prediction = pull * true + (push @ false).reshape(-1, width)
         by_prediction[:, 0] = 0
 
         gradient = np.zeros_like(self.weights)
         by_input, by_output, by_place = self._parts(gradient)
         _add_rows(by_input, contexts.ravel(), by_prediction @ self.places.T)
         _add_rows(by_output, targets, pull * predicted)
-        _add_rows(by_output, drawn, push.T @ predicted)
+        _add_rows(by_output, drawn.ravel(), push.mT @ in_sets)
         by_place += seen.T @ by_prediction
         self._squares += gradient * gradient
         self.weights += LEARNING_RATE * gradient / np.sqrt(self._squares)
