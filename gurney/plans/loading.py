@@ -11,7 +11,8 @@ from gurney.functions.text import real_date
 from gurney.operators import constraints, staging, star
 from gurney.operators.joins import attach
 from gurney.plans import quarantine
-from gurney.plans.merging import highest_retired_id, under_surviving_names
+from gurney.plans.ids import ids_in_use
+from gurney.plans.merging import under_surviving_names
 from gurney.session import concurrently, materialize
 from gurney.sources.store import Store
 from gurney.sources.tables import Star, star_of
@@ -89,23 +90,15 @@ def upsert_installations(raw: DataFrame, store: Store) -> DataFrame:
     staged, last_id = concurrently(
         store.spark,
         lambda: materialize(star.newest_installations(mentioned)),
-        lambda: star.highest(_installation_ids_in_use(store), "installation_id"),
+        lambda: ids_in_use(store).last_installation,
     )
-    merged = star.merge_installations(stored, staged, after=max(last_id, highest_retired_id(store)))
+    merged = star.merge_installations(stored, staged, after=last_id)
     merged = store.replace("dim_installation", merged, hide=star.MERGE_COLUMNS)
     constraints.require_none(constraints.installation_violations(merged))
     store.publish()
     return merged
 
 
-def _installation_ids_in_use(store: Store) -> DataFrame:
-    """An id that only orphaned facts use is still taken, or a new name would inherit them."""
-    ids = store.read("dim_installation").select("installation_id")
-    if store.has("fact_ed_daily"):
-        ids = ids.union(store.read("fact_ed_daily").select("installation_id"))
-    return ids
-
-
 def append_facts(raw: DataFrame, store: Store) -> DataFrame:
     """Append one fact per staged row with a known name and a real date, and return the new facts.
 
@@ -114,7 +107,7 @@ def append_facts(raw: DataFrame, store: Store) -> DataFrame:
     """
     stored, installations = store.read("fact_ed_daily"), store.read("dim_installation")
     (n_staged, batch), last_id = concurrently(
-        store.spark, lambda: fingerprint(raw), lambda: star.highest(stored, "fact_id")
+        store.spark, lambda: fingerprint(raw), lambda: ids_in_use(store).last_fact
     )
     earlier_batches = store.marks.get("appended_batches", [])
     if batch in earlier_batches:

@@ -67,10 +67,6 @@ def under_surviving_names(raw_installation: DataFrame, store: Store) -> DataFram
     return renamed.select(raw_installation.columns)
 
 
-def highest_retired_id(store: Store) -> int:
-    return star.highest(store.read(ALIASES), "installation_id") if store.has(ALIASES) else 0
-
-
 def _all_aliases(retired: DataFrame, store: Store) -> DataFrame:
     """The new aliases and the earlier ones, which follow a survivor that is now retired itself."""
     if not store.has(ALIASES):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gurney.operators import figures, staging, star
 from gurney.operators.joins import attach, with_region_name
 from gurney.plans import handover, history, loading, maintenance, merging
-from gurney.plans.refresh import ids_in_use, refresh, refresh_in_batches
+from gurney.plans.ids import ids_in_use
+from gurney.plans.refresh import refresh, refresh_in_batches
 from gurney.queries import sql
 from gurney.queries.sql import CURRENT_FACTS, STAGED
 from gurney.schemas import FACILITY, OCCUPANCY, PATIENTS, SCHEMAS, STAYS_24H
