@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from gurney.llm.columns import KEY_TYPE, document_key, utf8_text
 from gurney.llm.execution import Rows, map_groups, map_rows, settle
 from gurney.llm.suffix_sort import sort_suffixes
+from gurney.operators.joins import attach
 
 # Bounds on a task's arrays, whatever the length of a text.
 WINDOWS_AT_ONCE = 2**15
@@ -72,12 +73,13 @@ def _unique_windows(texts: DataFrame, window: int, max_group: int) -> DataFrame:
         lone = settle(_under_lone_anchors(stretches, window, choices))
         segments = settle(_other_segments(stretches, lone, window, choices))
         sizes = segments.groupBy("anchor").count()
-        crowded = settle(sizes.where(F.col("count") > max_group).select("anchor"))
+        crowded = settle(sizes.where(F.col("count") > max_group))
         found.append(lone.select("key", "ranges"))
         if choices == 1 or crowded.isEmpty():
             return reduce(DataFrame.union, found, _unique_by_sorting(segments, window))
-        found.append(_unique_by_sorting(segments.join(crowded, "anchor", "anti"), window))
-        stretches = segments.join(crowded, "anchor", "semi").select(stretches.columns)
+        marked, is_crowded = attach(segments, crowded, "anchor", "left"), F.col("count").isNotNull()
+        found.append(_unique_by_sorting(marked.where(~is_crowded).drop("count"), window))
+        stretches = marked.where(is_crowded).select(stretches.columns)
         choices = max(choices // 16, 1)
 
 
