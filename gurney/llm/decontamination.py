@@ -34,6 +34,8 @@ UNITS = """
 # The benchmark's windows are broadcast up to this size, and joined by a salted shuffle beyond it.
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_TOKEN = 48
+# Before that shuffle, windows are screened by a bitmap of at most 2**22 words of 64 bits.
+_BITMAP_INDEX_BITS = 22
 
 
 class Matching(NamedTuple):
@@ -73,7 +75,7 @@ def find_passages(
     if sum(bytes_by_width.values()) <= broadcast_bytes:
         matches = windows.join(F.broadcast(wanted), "hash")
     else:
-        matches = attach(windows, wanted, "hash")
+        matches = attach(settle(_screened(windows, wanted)), wanted, "hash")
     return settle(_passages(_consistent(matches, matching.min_consistency), matching.max_gap))
 
 
@@ -149,6 +151,15 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return firsts.select("hash", "first.*", "needed")
 
 
+def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows whose hash may be wanted: all that are, and few that are not."""
+    index = F.shiftrightunsigned("hash", 64 - _BITMAP_INDEX_BITS).alias("index")
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    bitmap = wanted.groupBy(index).agg(F.bit_or(bit).alias("bits"))
+    probed = windows.select("*", index).join(F.broadcast(bitmap), "index")
+    return probed.where(F.col("bits").bitwiseAND(bit) != 0).select(windows.columns)
+
+
 def _consistent(matches: DataFrame, min_consistency: float) -> DataFrame:
     """The matches that are verbatim, or whose alignment with the item fills its slots well."""
     verbatim = F.col("words") == F.col("item_words")

@@ -51,9 +51,10 @@ def classify(
 ) -> DataFrame:
     """Each document's probability of label 1 in each of the ``targets`` columns of ``labels``.
 
-    ``host`` and ``path`` name a document's site and its section of that site; null is a name like
-    any other. The text models are fitted on at most ``max_labelled`` labelled documents, chosen by
-    a hash of their id. The sites' rates are taken over all documents.
+    ``host`` and ``path`` name a document's site and its section of that site, such as a URL's host
+    and first folder; null is a name like any other. The text models are fitted on at most
+    ``max_labelled`` labelled documents, chosen by a hash of their id. The sites' rates are taken
+    over all documents.
 
     Returns ``doc_id``, ``host``, ``path``, and for each target its probability under its own name,
     the text's ``<target>_evidence`` and the site's ``<target>_prior``. Labels that are null or have
