@@ -36,6 +36,12 @@ def run(spark, capsys):
     return command
 
 
+def read_csv(location: str) -> list[dict]:
+    (file,) = Path(urlparse(location).path).glob("*.csv")
+    with file.open(newline="", encoding="utf-8") as lines:
+        return list(csv.DictReader(lines))
+
+
 def test_reports_go_through_extracts_and_the_star_to_answers(spark, run, tmp_path):
     pages, extracts, star, results = map(tmp_path.joinpath, ("pages", "extracts", "star", "out"))
     report = [first_page("a"), facility_page("a", 2, line("Clinique du Lac"), line("Total (01)"))]
@@ -45,6 +51,7 @@ def test_reports_go_through_extracts_and_the_star_to_answers(spark, run, tmp_pat
     located = run("locate", extracts, "raw_installation")
     assert "ok\t1" in printed and f"raw_installation\t{located}" in printed
     assert located.strip().endswith("2026-02-09")
+    assert [row["region_code"] for row in read_csv(located.strip())] == ["01"] * 70
     run("load", extracts, star, "--ignore-flag-case")
     assert run("migrate", star) == "Flagged 1 total lines.\n"
     assert "Clinique du Lac" in run("questions", star)
@@ -72,9 +79,7 @@ def test_batches_reach_a_star_that_is_looked_up_and_handed_over(run, tmp_path):
     assert "dim_region.csv" in run("hand-over", star, star, tmp_path / "csv")
 
     locations = dict(map(str.split, run("export", star, tmp_path / "export").splitlines()))
-    (file,) = Path(urlparse(locations["dim_region"]).path).glob("*.csv")
-    with file.open(newline="") as lines:
-        assert list(csv.DictReader(lines)) == [{"region_code": "1", "region_name": "Rive-Est"}]
+    assert read_csv(locations["dim_region"]) == [{"region_code": "1", "region_name": "Rive-Est"}]
 
 
 def test_deliveries_are_staged_and_keep_a_star_current(spark, run, tmp_path):
