@@ -7,12 +7,12 @@ frequencies times their numbers of pieces. No document's ids are ever made.
 
 import json
 import os
+import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
 from itertools import islice
 from pathlib import Path
 
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +22,8 @@ from gurney.llm.columns import whole_text
 from gurney.llm.execution import ROWS_AT_ONCE, Rows, map_rows, settle
 from gurney.llm.vocabulary import BROADCAST_BYTES, add_rare_terms, count_terms, frequent_terms
 
-# Where byte-level tokenizers cut a text.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Where byte-level tokenizers cut a text, given their letters L, numbers N and white space S.
+PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -86,9 +86,10 @@ def _with_pieces(pre_tokens: DataFrame, definition: str) -> DataFrame:
 class _PreTokenizer:
     """Cuts a text exactly where the tokenizer would.
 
-    The ``regex`` module does that several times faster than the tokenizer's own code, but the two
-    may know different versions of Unicode. So each new character is tried on both, and a text with
-    one on which they differ is left to the tokenizer.
+    A regular expression does that several times faster than the tokenizer's own code. Its character
+    classes are read off the tokenizer, which may know another version of Unicode than Python does.
+    Classes that reach beyond the first 65,536 characters are slow, so only texts that need them
+    get them.
     """
 
     def __init__(self, definition: dict) -> None:
@@ -102,25 +103,35 @@ class _PreTokenizer:
         ):
             raise ValueError("The tokenizer must be a byte-level one that leaves texts unchanged.")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.pattern = regex.compile(PRE_TOKEN)
-        self.own_cutter = ByteLevel(add_prefix_space=False)
-        self.tried: set[str] = set()
-        self.disputed: set[str] = set()
+        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        ranges = _character_ranges()
+        full = {name: "".join(own) for name, own in ranges.items()}
+        basic = {name: "".join(r for r in own if r < "\uffff") for name, own in ranges.items()}
+        self.basic, self.full = (re.compile(PRE_TOKEN.format(**sets)) for sets in (basic, full))
+        self.needs_full = re.compile("[^\0-\uffff](?<=[{L}{N}{S}])".format(**full))
 
     def __call__(self, text: str) -> list[str]:
-        characters = set(text)
-        for character in characters - self.tried:
-            self.tried.add(character)
-            trial = f"a{character}1{character}!{character}"
-            if self.pattern.findall(trial) != list(self._own_cuts(trial)):
-                self.disputed.add(character)
-        cut = self.pattern.findall if self.disputed.isdisjoint(characters) else self._own_cuts
+        pattern = self.full if self.needs_full.search(text) else self.basic
         parts = self.special.split(text)
         pre_tokens = parts[1::2]
         for ordinary in parts[::2]:
-            pre_tokens += cut(ordinary)
+            pre_tokens += pattern.findall(ordinary)
         return pre_tokens
 
-    def _own_cuts(self, text: str) -> Iterator[str]:
-        return (text[start:end] for _, (start, end) in self.own_cutter.pre_tokenize_str(text))
+
+def _character_ranges() -> dict[str, list[str]]:
+    """The ranges of the tokenizer's classes.
+
+    It cuts a text of consecutive characters into runs of one class, and a run belongs to the class
+    of the character that it stays attached to.
+    """
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    examples, ranges = {"L": "a", "N": "1", "S": "\t"}, {"L": [], "N": [], "S": [" "]}
+    block_size, surrogates = 0x800, 0xD800
+    for first in range(0, sys.maxunicode, block_size):
+        block = "".join(map(chr, range(first, first + block_size))) if first != surrogates else ""
+        for _, (start, end) in cut(block):
+            for name, example in examples.items():
+                if len(cut(example + block[end - 1])) == 1:
+                    ranges[name].append(f"{block[start]}-{block[end - 1]}")
+    return ranges
