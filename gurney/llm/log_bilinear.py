@@ -28,7 +28,9 @@ class LogBilinear:
     """
 
     def __init__(self, weights: np.ndarray, noise: np.ndarray) -> None:
-        self.weights, self.noise = np.array(weights, np.float32), noise
+        # An unpickled array and its copies have a dtype object that makes ``add.at`` very slow.
+        self.weights, self.noise = np.empty(weights.shape, np.float32), noise
+        self.weights[:] = weights
         self.inputs, self.outputs, self.places = self._parts(self.weights)
         self._squares = np.full_like(self.weights, INITIAL_SQUARES)
         self._cumulative_noise = np.cumsum(noise)[:-1]
