@@ -13,12 +13,12 @@ the model on its rows, and Spark averages the copies. Only the model reaches the
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
-from operator import itemgetter
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,21 @@ from pyspark.sql import functions as F
 from gurney.llm.columns import utf8_text
 from gurney.llm.execution import Rows, map_rows, settle
 from gurney.llm.log_bilinear import CONTEXT, LogBilinear
-from gurney.llm.vocabulary import BROADCAST_BYTES, add_rare_terms, count_terms, frequent_terms
+from gurney.llm.vocabulary import (
+    BROADCAST_BYTES,
+    ENTRY_BYTES,
+    add_rare_terms,
+    count_terms,
+    frequent_terms,
+)
 
 # No word holds white space, so none can be mistaken for the end mark.
 END = b"\n"
 SMOOTHING = 0.1
 GROUPS = 256
 BATCH_TOKENS = 2_048
-# Training shuffles this many tokens at a time, so that a batch mixes many documents.
-SHUFFLED_TOKENS = 128 * BATCH_TOKENS
+# Texts are encoded, and for training shuffled, in pools of about this size.
+POOL_BYTES = 2**21
 
 
 class Training(NamedTuple):
@@ -77,7 +83,8 @@ def score_documents(
     alphabet = _Alphabet(named, counts, n_terms)
 
     model = _train(lessons, alphabet, training)
-    shared = context.broadcast((model.weights, model.log_normalisers(), frequent))
+    lookup = pa.array(list(frequent), pa.binary()), pa.array(list(frequent.values()), pa.int64())
+    shared = context.broadcast((model.weights, model.log_normalisers(), *lookup))
     log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
     amounts = {"n_known": F.col("n").isNotNull().cast("long"), "log_counts": log_count}
     scored = add_rare_terms(_partial_scores(texts, alphabet, shared), vocabulary, amounts)
@@ -112,7 +119,7 @@ class _Alphabet:
     """The model's symbols: one for each last byte, and then one for each ``named`` token."""
 
     def __init__(self, named: dict[bytes, int], counts: np.ndarray, n_terms: np.ndarray) -> None:
-        self.symbol_of = {term: GROUPS + rank for rank, term in enumerate(named)}
+        self.named = pa.array(list(named), pa.binary())
         counts, n_terms = counts.copy(), n_terms.copy()
         for term, count in named.items():
             counts[term[-1]] -= count
@@ -121,11 +128,14 @@ class _Alphabet:
         self.smoothed_counts = np.append(counts + SMOOTHING * (n_terms + 1), own)
         self.unigram = self.smoothed_counts / self.smoothed_counts.sum()
 
-    def trigrams(self, tokens: list[bytes]) -> np.ndarray:
-        """A row for each token, of the symbols before it and its own. End marks precede a text."""
-        padded = [END] * CONTEXT + tokens
-        symbols = map(self.symbol_of.get, padded, map(itemgetter(-1), padded))
-        return sliding_window_view(np.fromiter(symbols, np.int64, len(padded)), CONTEXT + 1)
+    def trigrams(self, tokens: pa.Array) -> np.ndarray:
+        """For each token of consecutive texts, the two symbols before it and its own."""
+        ranks = pc.index_in(tokens, self.named).fill_null(-1).to_numpy()
+        last_bytes = np.frombuffer(pc.binary_slice(tokens, -1).buffers()[2], np.uint8, len(tokens))
+        own = np.where(ranks < 0, last_bytes, GROUPS + ranks).astype(np.int64)
+        previous, end = np.roll(own, 1), own[-1]
+        # A text starts after two end marks, whatever came before it.
+        return np.c_[np.where(previous == end, end, np.roll(own, 2)), previous, own]
 
 
 def _train(lessons: DataFrame, alphabet: _Alphabet, training: Training) -> LogBilinear:
@@ -146,7 +156,8 @@ def _train_round(
     def improve(rows: Rows) -> Rows:
         copy, n_tokens = LogBilinear(start, alphabet.unigram), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for trigrams in _pooled(alphabet.trigrams(_tokens(content)) for (content,) in rows):
+        for _, tokens in _pools(rows):
+            trigrams = alphabet.trigrams(tokens.flatten())
             n_tokens += len(trigrams)
             shuffled = trigrams.take(random.permutation(len(trigrams)), axis=0)
             for batch in _batches(shuffled):
@@ -160,16 +171,18 @@ def _train_round(
     return LogBilinear(np.array([vector for _, vector in rows]), model.noise) if rows else model
 
 
-def _pooled(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    pool, size = [], 0
-    for array in arrays:
-        pool.append(array)
-        size += len(array)
-        if size >= SHUFFLED_TOKENS:
-            yield np.concatenate(pool)
-            pool, size = [], 0
-    if pool:
-        yield np.concatenate(pool)
+def _pools(rows: Rows) -> Iterator[tuple[list[tuple], pa.ListArray]]:
+    """Runs of rows that end in a text: their other fields, and their lists of tokens."""
+    fields, tokens, size = [], [], 0
+    for *others, content in rows:
+        fields.append(others)
+        tokens.append(_tokens(content))
+        size += len(content) + ENTRY_BYTES
+        if size >= POOL_BYTES:
+            yield fields, pa.array(tokens, pa.list_(pa.binary()))
+            fields, tokens, size = [], [], 0
+    if fields:
+        yield fields, pa.array(tokens, pa.list_(pa.binary()))
 
 
 def _batches(trigrams: np.ndarray) -> Iterator[np.ndarray]:
@@ -184,21 +197,23 @@ def _partial_scores(texts: DataFrame, alphabet: _Alphabet, shared: Broadcast) ->
     """
 
     def score(rows: Rows) -> Rows:
-        weights, log_normalisers, frequent = shared.value
+        weights, normalisers, frequent, frequencies = shared.value
         model = LogBilinear(weights, alphabet.unigram)
         log_symbol_counts = np.log(alphabet.smoothed_counts)
-        for doc_id, held_out, content in rows:
-            tokens = _tokens(content)
-            log_per_count = sum(
-                model.log_probabilities(batch, log_normalisers).sum()
-                - log_symbol_counts[batch[:, CONTEXT]].sum()
-                for batch in _batches(alphabet.trigrams(tokens))
-            ) / math.log(10)
-            counts = np.fromiter(map(frequent.get, tokens, repeat(0)), np.int64, len(tokens))
-            known = counts[counts > 0]
-            rare = Counter(tokens[at] for at in np.flatnonzero(counts == 0).tolist())
-            sums = len(tokens), len(known), np.log10(known + SMOOTHING).sum(), log_per_count
-            yield doc_id, held_out, *sums, list(rare.items())
+        for fields, by_text in _pools(rows):
+            tokens, starts = by_text.flatten(), by_text.offsets.to_numpy()[:-1]
+            trigrams = alphabet.trigrams(tokens)
+            logs = [model.log_probabilities(batch, normalisers) for batch in _batches(trigrams)]
+            per_count = np.concatenate(logs) - log_symbol_counts[trigrams[:, CONTEXT]]
+            counts = frequencies.take(pc.index_in(tokens, frequent)).fill_null(0).to_numpy()
+            known = counts > 0
+            log_counts = known * np.log10(counts + SMOOTHING)
+            amounts = np.ones_like(counts), known, log_counts, per_count / math.log(10)
+            sums = zip(*(np.add.reduceat(amount, starts).tolist() for amount in amounts))
+            rare = iter(tokens.filter(~known).to_numpy(zero_copy_only=False))
+            for own, (n_tokens, n_known, *log_sums) in zip(fields, sums):
+                listed = Counter(islice(rare, n_tokens - n_known))
+                yield *own, n_tokens, n_known, *log_sums, list(listed.items())
 
     sums = "n_tokens long, n_known long, log_counts double, log_per_count double"
     rare = "rare array<struct<term: binary, times: int>>"
