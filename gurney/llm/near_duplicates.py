@@ -198,7 +198,11 @@ def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other groups to be similar to a node of one."""
+    """The members that share enough shingles with other groups to be similar to a node of one.
+
+    A partner would hold at least the threshold's share of those shingles. So it cannot be smaller
+    than that quantile of the shingles' smallest holders, which bounds the union from below.
+    """
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
     def list_shingles(rows: Rows) -> Rows:
@@ -212,9 +216,15 @@ def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similar
         "node long, group long, n_shingles long, shingle array<long>",
     )
     shingles = settle(sets).withColumn("shingle", F.explode("shingle"))
-    common = shingles.groupBy("shingle").agg(_varies("group").alias("common")).where("common")
-    shared = attach(shingles, settle(common), "shingle").groupBy("node", "n_shingles").count()
-    enough = F.col("count") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    holders = shingles.groupBy("shingle").agg(
+        _varies("group").alias("common"), F.min("n_shingles").alias("smallest")
+    )
+    common = attach(shingles, settle(holders.where("common")), "shingle")
+    sizes = F.sort_array(F.collect_list("smallest")).alias("sizes")
+    shared, overlap = common.groupBy("node", "n_shingles").agg(sizes), F.size("sizes").cast("long")
+    partner = F.get("sizes", (overlap * float(threshold)).cast("int") - 1)
+    union = F.col("n_shingles") + F.greatest(partner - overlap, F.lit(0))
+    enough = overlap * threshold.denominator >= union * threshold.numerator
     return members.select("node", "bucket").join(shared.where(enough), "node", "semi")
 
 
@@ -224,17 +234,19 @@ def _link_across_cells(
     """The links between groups that the undecided buckets hold.
 
     Each undecided pair has a node outside its bucket's largest group. So the cells that hold only
-    that group are never compared with each other, and a hub's group is given cells of its own.
+    that group are never compared with each other, and the outsiders that it attracts share cells.
     """
-    family = F.xxhash64("family", F.col("group") == F.col("hub"))
-    remaining = groups.join(members, "node", "semi").withColumn("family", family)
-    placed = settle(_deal(settle(remaining.drop("hub", "n_cells")), similarity))
-    seated = members.join(placed.select("node", "cell"), "node")
-    seats = settle(seated.groupBy("bucket", "cell", "group").count())
-
-    sizes = seats.groupBy("bucket", "group").agg(F.sum("count").alias("size"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("group"))
-    outsiders = seats.join(largest, ["bucket", "group"], "anti").select("bucket", "cell").distinct()
+    sizes = members.groupBy("bucket", "group").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("largest"))
+    members = settle(attach(members, largest, "bucket"))
+    is_outsider = F.col("group") != F.col("largest.group")
+    drawn = members.groupBy("node").agg(F.max("largest").alias("largest"))
+    family = F.xxhash64("largest.group", is_outsider)
+    remaining = groups.join(drawn, "node").withColumn("family", family).drop("hub", "n_cells")
+    placed = settle(_deal(settle(remaining), similarity))
+    seats = members.join(placed.select("node", "cell"), "node")
+
+    outsiders = seats.where(is_outsider).select("bucket", "cell").distinct()
     partners = seats.select("bucket", F.col("cell").alias("partner")).distinct()
     both = F.array_distinct(F.sort_array(F.array("cell", "partner")))
     pairs = outsiders.join(partners, "bucket").select(both.alias("tile")).distinct()
