@@ -27,6 +27,9 @@ from gurney.llm.sketching import band_keys, merge_similar, rows_per_band, shingl
 from gurney.operators.components import component_roots
 from gurney.operators.joins import attach
 
+# The rows of a bucket, family or group meet its totals in this many shares, one to a bit of a long.
+SALTS = 64
+
 
 class Similarity(NamedTuple):
     """Documents are linked if their shingles' Jaccard similarity is ``threshold`` or more.
@@ -63,10 +66,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     nodes = settle(_nodes(sketches))
     grouped = _link(texts, nodes, similarity)
     groups = settle(nodes.select("node", "digest", "key").join(grouped, "node"))
-    leaders = settle(groups.groupBy("group").agg(_first_key()))
-    linked = attach(groups.drop("key"), leaders, "group").select("digest", "key")
+    linked = _with_totals(groups, "group", first=_first_key()).select("digest", "first")
     copied = nodes.where(F.col("copies") > 1).select("digest", "key")
-    firsts = settle(linked.union(copied).groupBy("digest").agg(_first_key().alias("first")))
+    firsts = settle(copied.union(linked).groupBy("digest").agg(_first_key().alias("first")))
 
     documents = sketches.select("key", "n_shingles", "digest")
     first = F.coalesce("first", "key")
@@ -135,12 +137,29 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     return rooted.select("node", F.coalesce("root", "group").alias("group"))
 
 
+def _with_totals(
+    rows: DataFrame, key: str, having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Add aggregates over the rows with the same ``key``, keeping the keys that meet ``having``.
+
+    A window would gather a key's rows in one task. Here they are salted by their ``node``, and the
+    aggregation notes which salts a key has, so that its totals are repeated for just those.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
+    salts = F.expr("bit_or(shiftleft(1L, salt))")
+    keys = salted.groupBy(key).agg(
+        (salts if having is None else F.when(having, salts)).alias("salts"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda at: F.getbit("salts", at) == 1)
+    repeated = keys.where(F.col("salts").isNotNull()).withColumn("salt", F.explode(used))
+    return salted.join(repeated, [key, "salt"]).drop("salt", "salts")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with several nodes, each with the bucket's size and least node."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    size, least = F.count("*").alias("size"), F.min("node").alias("least")
-    buckets = members.groupBy("bucket").agg(size, least)
-    return attach(members, settle(buckets.where(F.col("size") > 1)), "bucket")
+    members, size = nodes.select("node", F.explode("bands").alias("bucket")), F.count("*")
+    return _with_totals(members, "bucket", size > 1, size=size, least=F.min("node"))
 
 
 def _cell(number: Column) -> Column:
@@ -152,12 +171,10 @@ def _deal(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     room = F.greatest(
         F.col("n_shingles") / similarity.cell_shingles, F.lit(1 / similarity.cell_nodes)
     )
-    families = nodes.groupBy("family").agg(
-        F.least(F.ceil(F.sum(room)), F.count("*")).alias("n_cells"),
-        F.max_by("node", F.struct("centrality", "node")).alias("hub"),
-    )
+    n_cells = F.least(F.ceil(F.sum(room)), F.count("*"))
+    hub = F.max_by("node", F.struct("centrality", "node"))
     cell = _cell(F.pmod(F.xxhash64("node"), F.col("n_cells")))
-    return attach(nodes, families, "family").withColumn("cell", cell)
+    return _with_totals(nodes, "family", n_cells=n_cells, hub=hub).withColumn("cell", cell)
 
 
 def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,8 +210,8 @@ def _varies(column: str) -> Column:
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of the buckets that may still hold a link between two groups."""
     placed = settle(members.join(groups.select("node", "group", "cell"), "node"))
-    buckets = placed.groupBy("bucket").agg((_varies("group") & _varies("cell")).alias("open"))
-    return settle(attach(placed, buckets.where("open"), "bucket").select("node", "bucket", "group"))
+    still_open = _with_totals(placed, "bucket", _varies("group") & _varies("cell"))
+    return settle(still_open.select("node", "bucket", "group"))
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -216,10 +233,7 @@ def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similar
         "node long, group long, n_shingles long, shingle array<long>",
     )
     shingles = settle(sets).withColumn("shingle", F.explode("shingle"))
-    holders = shingles.groupBy("shingle").agg(
-        _varies("group").alias("common"), F.min("n_shingles").alias("smallest")
-    )
-    common = attach(shingles, settle(holders.where("common")), "shingle")
+    common = _with_totals(shingles, "shingle", _varies("group"), smallest=F.min("n_shingles"))
     sizes = F.sort_array(F.collect_list("smallest")).alias("sizes")
     shared, overlap = common.groupBy("node", "n_shingles").agg(sizes), F.size("sizes").cast("long")
     partner = F.get("sizes", (overlap * float(threshold)).cast("int") - 1)
@@ -236,9 +250,8 @@ def _link_across_cells(
     Each undecided pair has a node outside its bucket's largest group. So the cells that hold only
     that group are never compared with each other, and the outsiders that it attracts share cells.
     """
-    sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("largest"))
-    members = settle(attach(members, largest, "bucket"))
+    members = settle(_with_totals(members, "group", weight=F.count("*")))
+    members = settle(_with_totals(members, "bucket", largest=F.max(F.struct("weight", "group"))))
     is_outsider = F.col("group") != F.col("largest.group")
     drawn = members.groupBy("node").agg(F.max("largest").alias("largest"))
     family = F.xxhash64("largest.group", is_outsider)
