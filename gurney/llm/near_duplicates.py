@@ -11,6 +11,9 @@ bucket may hold a third of the corpus. They are decided in two passes over bound
    few shingles in common with all other groups together can have no further link, which rules out
    texts that merely share boilerplate. The others are dealt into cells anew, and two cells are
    compared wherever a bucket has an undecided pair between them.
+
+One crowd of near copies may form several large families. So the second pass is first made over
+just their hubs, which joins them without pairing up their cells.
 """
 
 from collections.abc import Iterator
@@ -127,14 +130,24 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     candidates = settle(texts.join(placed, "key").dropDuplicates(["node"]))
 
     groups = settle(_link_within_cells(candidates, similarity))
-    undecided = _undecided(members.select("node", "bucket"), groups)
+    members = members.select("node", "bucket")
+    hubs = groups.where((F.col("node") == F.col("hub")) & (F.col("n_cells") > 1))
+    groups = _regrouped(members.join(hubs, "node", "semi"), groups, candidates, similarity)
+    return _regrouped(members, groups, candidates, similarity).select("node", "group")
+
+
+def _regrouped(
+    members: DataFrame, groups: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The groups after a second pass over these members of buckets."""
+    undecided = _undecided(members, groups)
     if not undecided.isEmpty():
         undecided = _undecided(_within_reach(undecided, candidates, similarity), groups)
     if undecided.isEmpty():
-        return groups.select("node", "group")
+        return groups
     links = _link_across_cells(undecided, groups, candidates, similarity)
     rooted = attach(groups, component_roots(links).toDF("group", "root"), "group", "left")
-    return rooted.select("node", F.coalesce("root", "group").alias("group"))
+    return rooted.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
 def _with_totals(

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gurney.llm import near_duplicates, sketching
 from gurney.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
@@ -79,3 +80,17 @@ def test_one_document_of_a_group_stays_even_if_ids_are_shared_or_null(spark):
     ids = [None, 7, 7, None, None, None]
     rows = [(doc_id, edited(prose(at // 3), at, 1), "en", "s", 0) for at, doc_id in enumerate(ids)]
     assert rows_of(drop_near_duplicates(table(spark, DOCUMENTS, rows)), "doc_id") == [(None,), (7,)]
+
+
+def test_a_crowd_that_formed_two_families_is_joined_by_comparing_their_hubs(spark):
+    def in_two_families(nodes, shared_buckets=near_duplicates._shared_buckets):
+        return shared_buckets(nodes).withColumn("least", F.col("node") % 2)
+
+    docs = documents(spark, [edited(prose(0, 200), seed, 1) for seed in range(200)])
+    with (
+        patch.object(near_duplicates, "_shared_buckets", in_two_families),
+        patch.object(near_duplicates, "_compare", wraps=near_duplicates._compare) as comparing,
+    ):
+        assert rows_of(drop_near_duplicates(docs, Similarity(cell_nodes=20)), "doc_id") == [(0,)]
+    _, second_pass = (call.args[0] for call in comparing.call_args_list)
+    assert second_pass.select("node").distinct().count() == 2
