@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gurney.functions.columns import computed_once
 from gurney.operators.joins import attach
 from gurney.session import materialize, scratch_folder, scratch_scope
 
@@ -35,7 +36,7 @@ def within_edits(
         pieces = _in_small_buckets(probes, entries, max_edits, max_bucket_pairs)
         left = pieces.where("is_probe").select("bucket", "block", F.col("text").alias("probe"))
         right = pieces.where("NOT is_probe").select("bucket", "block", F.col("text").alias("entry"))
-        distance = F.levenshtein("probe", "entry", max_edits).alias("distance")
+        distance = computed_once(F.levenshtein("probe", "entry", max_edits)).alias("distance")
         pairs = left.join(right, ["bucket", "block"]).select("block", "probe", "entry", distance)
         return materialize(pairs.where(F.col("distance") >= 0).distinct(), folder=result_folder)
 
