@@ -22,6 +22,8 @@ ROWS_AT_ONCE = 256
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held by the JVM and by Python at once, and 10,000 documents make a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 Rows = Iterator[tuple]
