@@ -1,11 +1,17 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Items and documents are cut into tokens, ignoring case and punctuation. A text's *template* has a
-typed placeholder for each number, unit and capitalised word. Windows of both forms are hashed and
-joined. Matches that line up with one item must then fill its slots consistently: if Ann became
-Eve, she did so throughout, and Bob became someone else. Only built-in functions are used.
+Items and documents are cut into tokens, ignoring case and punctuation. A text has three *forms*:
+its words, its *wording* with a typed placeholder for each number and unit, and its *template* with
+one for each capitalised word too. Windows of all forms are hashed and joined. Matches that line up
+with one item must then fill its slots consistently: if Ann became Eve, that holds throughout, and
+Bob became someone else. Only built-in functions are used.
+
+A window is first held against one item alone, so a phrase that many items share multiplies no rows.
+Only a document whose slots do not fit that item is held against all the others.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,9 +37,10 @@ UNITS = """
     $ € £ cent cents dollar dollars euro euros
     % percent ° degree degrees
 """.split()
+FORMS = ("words", "wording", "template")
 # The benchmark's windows are broadcast up to this size, and joined by a salted shuffle beyond it.
 BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_TOKEN = 48
+_BYTES_PER_TOKEN = 72
 # Before that shuffle, windows are screened by a bitmap of at most 2**22 words of 64 bits.
 _BITMAP_INDEX_BITS = 22
 
@@ -63,20 +70,20 @@ def find_passages(
     """The passages of documents that come from ``benchmark``, a table of ``item_id`` and ``text``.
 
     Each has its document's ``key``, its ``first_token``, the ``matched_tokens``, the ``item_id``
-    that most of it matches, and whether it was ``reparameterised``. A window that several items
-    share is credited to the smallest id. Null and empty texts, on either side, match nothing.
+    that it matches best, and whether it was ``reparameterised``. Windows that only one item has
+    decide between items, and otherwise the smallest id does. Null and empty texts, on either side,
+    match nothing.
     """
-    wanted = settle(_item_windows(benchmark, matching))
-    width = F.size("item_words")
-    size = 2 * F.octet_length(F.array_join("item_words", "")) + _BYTES_PER_TOKEN * width
-    bytes_by_width = dict(wanted.groupBy(width).agg(F.sum(size)).collect())
-    texts = docs.select(document_key(docs).alias("key"), "text")
-    windows = _windows(texts, "key", sorted(bytes_by_width) or [matching.window])
-    if sum(bytes_by_width.values()) <= broadcast_bytes:
-        matches = windows.join(F.broadcast(wanted), "hash")
-    else:
-        matches = attach(settle(_screened(windows, wanted)), wanted, "hash")
-    return settle(_passages(_consistent(matches, matching.min_consistency), matching.max_gap))
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
+    items = settle(_windows(benchmark.select(item, "text").distinct(), "item", [matching.window]))
+    wanted = settle(_one_item_for_each(items, matching, "hash"))
+    matches = settle(_confirmed(_candidates(docs, wanted, matching.window, broadcast_bytes)))
+    judged = settle(_judged(matches, matching.min_consistency))
+    in_doubt = judged.where(~F.col("accepted")).select("key").distinct()
+    if not in_doubt.isEmpty():
+        others = _with_all_items(matches.join(in_doubt, "key", "semi"), items, matching)
+        judged = judged.union(_judged(others, matching.min_consistency))
+    return settle(_passages(judged.where("accepted"), matching.max_gap))
 
 
 def flag_contaminated(
@@ -110,45 +117,63 @@ def drop_contaminated(
     return docs.join(passages, document_key(docs) == passages["key"], "anti")
 
 
-def _placeholder(token: Column, word: Column) -> Column:
+def _without_amount(word: Column) -> Column:
     return (
         F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
         .when(word.isin(UNITS), "<unit>")
-        .when(token != word, "<name>")
         .otherwise(word)
     )
 
 
+def _without_name(token: Column, worded: Column) -> Column:
+    return F.when((token == worded) | _is_slot(worded), worded).otherwise("<name>")
+
+
+def _is_slot(token: Column) -> Column:
+    return token.startswith("<")
+
+
 def _windows(texts: DataFrame, owner: str, widths: list[int]) -> DataFrame:
-    """Each window's ``words`` and ``template``, in one row with the ``hash`` of each of them."""
+    """Each window in all its forms, in one row with the ``hash`` of each different form."""
     tokenised = (
         texts.select(owner, find_all(whole_text(), TOKEN).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", _placeholder))
+        .withColumn("wording", F.transform("words", _without_amount))
+        .withColumn("template", F.zip_with("tokens", "wording", _without_name))
     )
     # From here on there are no lambdas, so the steps compile into one loop that copies no text.
     placed = tokenised.select("*", F.posexplode_outer("words").alias("at", "word"))
     sized = placed.withColumn("width", F.explode(F.lit(widths)))
-    forms = ("words", "template")
-    cuts = [F.slice(form, F.col("at") + 1, F.col("width")).alias(form) for form in forms]
+    cuts = [F.slice(form, F.col("at") + 1, F.col("width")).alias(form) for form in FORMS]
     windows = sized.select(owner, "at", F.size("words").alias("n_tokens"), *cuts)
-    return windows.withColumn("hash", F.explode(F.array(*map(F.xxhash64, forms))))
+    return windows.withColumn("hash", F.explode(F.array_distinct(F.array(*map(F.xxhash64, FORMS)))))
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per hash, so that a phrase which many items share multiplies no rows."""
-    windows = _windows(benchmark, "item_id", [matching.window])
+def _one_item_for_each(items: DataFrame, matching: Matching, *keys: str) -> DataFrame:
+    """The item windows that are worth looking for: of those with equal ``keys``, the first."""
     whole = (F.size("words") == matching.window) | (F.col("at") == 0)
-    verbatim = F.col("hash") == F.xxhash64("words")
-    form = F.when(verbatim, F.col("words")).otherwise(F.col("template"))
-    literals = F.size(F.filter(form, lambda token: ~token.startswith("<")))
-    described = [F.col(name).alias(f"item_{name}") for name in ("at", "words", "template")]
-    telling = settle(windows).where(whole & (literals >= matching.min_literals))
-    firsts = telling.groupBy("hash").agg(
-        F.min(F.struct("item_id", *described)).alias("first"),
+    hashed = F.coalesce(*(F.when(F.col("hash") == F.xxhash64(form), F.col(form)) for form in FORMS))
+    literals = F.size(F.filter(hashed, lambda token: ~_is_slot(token)))
+    described = [F.col(name).alias(f"item_{name}") for name in ("at", *FORMS)]
+    telling = items.where(whole & (literals >= matching.min_literals))
+    firsts = telling.groupBy(*keys).agg(
+        F.min(F.struct("item.item_id", *described)).alias("first"),
         F.least(F.min("n_tokens"), F.lit(matching.min_tokens)).alias("needed"),
+        (F.min("item.text_hash") == F.max("item.text_hash")).alias("distinctive"),
     )
-    return firsts.select("hash", "first.*", "needed")
+    return firsts.select("hash", "first.*", "needed", "distinctive")
+
+
+def _candidates(docs: DataFrame, wanted: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+    """The documents' windows beside the wanted ones that have the same hash."""
+    width = F.size("item_words")
+    size = len(FORMS) * F.octet_length(F.array_join("item_words", "")) + _BYTES_PER_TOKEN * width
+    bytes_by_width = dict(wanted.groupBy(width).agg(F.sum(size)).collect())
+    texts = docs.select(document_key(docs).alias("key"), "text")
+    windows = _windows(texts, "key", sorted(bytes_by_width) or [window]).drop("n_tokens")
+    if sum(bytes_by_width.values()) <= broadcast_bytes:
+        return windows.join(F.broadcast(wanted), "hash")
+    return attach(settle(_screened(windows, wanted)), wanted, "hash")
 
 
 def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -160,30 +185,57 @@ def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bit) != 0).select(windows.columns)
 
 
-def _consistent(matches: DataFrame, min_consistency: float) -> DataFrame:
-    """The matches that are verbatim, or whose alignment with the item fills its slots well."""
-    verbatim = F.col("words") == F.col("item_words")
-    confirmed = matches.where(verbatim | (F.col("template") == F.col("item_template")))
-    end = F.col("at") + F.size("words")
-    window = F.struct("at", end.alias("end"), verbatim.alias("verbatim"), "needed")
+def _with_all_items(matches: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Match the windows that have slots again, this time with an item of every shape."""
+    has_slots = F.col("hash") != F.xxhash64("words")
+    shaped = items.where(has_slots).join(_shapes(items), "item")
+    wanted = settle(_one_item_for_each(shaped, matching, "hash", "shape", "at"))
+    windows = settle(matches.where(has_slots).select("key", "at", "hash", *FORMS))
+    return _confirmed(attach(windows, wanted, "hash"))
+
+
+def _shapes(items: DataFrame) -> DataFrame:
+    """A hash of each item's template and of which slots hold the same word.
+
+    Items of one ``shape`` accept the same fillings, so one of them can stand for all.
+    """
+    starts = [F.get(form, 0).alias(form) for form in ("words", "template")]
+    tokens = items.select("item", "at", *starts).distinct()
+    first_use = F.min("at").over(Window.partitionBy("item", "words"))
+    parts = tokens.select("item", F.xxhash64("at", "template", first_use).alias("part"))
+    return parts.groupBy("item").agg(F.bit_xor("part").alias("shape"))
+
+
+def _confirmed(candidates: DataFrame) -> DataFrame:
+    """The candidates that agree in their tokens, and not just in a hash."""
+    return candidates.where(reduce(or_, (F.col(form) == F.col(f"item_{form}") for form in FORMS)))
+
+
+def _judged(matches: DataFrame, min_consistency: float) -> DataFrame:
+    """Each match, ``accepted`` if it is verbatim or its alignment fills the item's slots well."""
+    verbatim = (F.col("words") == F.col("item_words")).alias("verbatim")
+    end = (F.col("at") + F.size("words")).alias("end")
+    window = F.struct("at", end, verbatim, "needed", "distinctive")
     tokens = F.arrays_zip("item_template", "item_words", "words")
+    slots = F.filter(tokens, lambda token: _is_slot(token["item_template"]))
     # An alignment holds no more windows than its item.
-    alignments = confirmed.groupBy("key", "item_id", F.col("at") - F.col("item_at")).agg(
-        F.collect_set(window).alias("windows"), F.flatten(F.collect_set(tokens)).alias("tokens")
+    alignments = matches.groupBy("key", "item_id", F.col("at") - F.col("item_at")).agg(
+        F.collect_set(window).alias("windows"), F.flatten(F.collect_set(slots)).alias("slots")
     )
-    slots = F.filter("tokens", lambda token: token["item_template"].startswith("<"))
-    before, after = slots["item_words"], slots["words"]
+    before, after = F.col("slots.item_words"), F.col("slots.words")
     fillings = F.zip_with(before, after, lambda old, new: F.concat_ws(" ", old, new))
     n_before, n_after, n_fillings = (F.size(F.array_distinct(x)) for x in (before, after, fillings))
-    consistent = F.least(n_before, n_after) >= min_consistency * n_fillings
-    unchanged = F.filter("windows", lambda match: match["verbatim"])
-    accepted = F.when(consistent, F.col("windows")).otherwise(unchanged)
-    return alignments.select("key", "item_id", F.inline(accepted))
+    consistent = (F.least(n_before, n_after) >= min_consistency * n_fillings).alias("consistent")
+    windows = alignments.select("*", consistent).select("*", F.inline("windows"))
+    accepted = (F.col("consistent") | F.col("verbatim")).alias("accepted")
+    return windows.select(
+        "key", "item_id", "at", "end", "verbatim", "needed", "distinctive", accepted
+    )
 
 
 def _passages(matches: DataFrame, max_gap: int) -> DataFrame:
     """Chain each document's matches into passages, and keep those that are long enough."""
-    in_order = Window.partitionBy("key").orderBy("at", "end", "item_id")
+    in_order = Window.partitionBy("key").orderBy("at", "end", F.desc("verbatim"), "item_id")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     steps = matches.withColumns(
         {
@@ -193,11 +245,12 @@ def _passages(matches: DataFrame, max_gap: int) -> DataFrame:
     )
     passage = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     chained = steps.withColumn("passage", passage).groupBy("key", "passage")
+    votes = (F.when(F.col("distinctive"), F.col("item_id")), F.col("item_id"))
     passages = chained.agg(
         F.min("at").alias("first_token"),
         F.sum("fresh").alias("matched_tokens"),
-        F.mode("item_id", deterministic=True).alias("item_id"),
-        (~F.bool_and("verbatim")).alias("reparameterised"),
+        F.coalesce(*(F.mode(vote, deterministic=True) for vote in votes)).alias("item_id"),
+        F.bool_or((F.col("fresh") > 0) & ~F.col("verbatim")).alias("reparameterised"),
         F.min("needed").alias("needed"),
     )
     return passages.where(F.col("matched_tokens") >= F.col("needed")).drop("passage", "needed")

@@ -57,6 +57,33 @@ def test_an_item_in_many_texts_and_many_versions_gives_one_passage_each(
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_items_that_share_a_template_are_told_apart(cluster_like, broadcast_bytes):
+    four_people = QUESTION.format("Ann", "Bob", 12, "kg", "Cat", "Dan")
+    other_amount = QUESTION.format("Ann", "Bob", 30, "kg", "Bob", "Ann")
+    cases = {
+        QUESTION.format("Eve", "Tom", 3, "kg", "Tom", "Eve"): (0, True),
+        QUESTION.format("Eve", "Tom", 3, "kg", "Sue", "Max"): (1, True),
+        QUESTION.format("Eve", "Eve", 3, "kg", "Eve", "Eve"): (None, False),
+        four_people: (1, False),
+        other_amount: (2, False),
+    }
+    benchmark = benchmark_of(cluster_like, ITEM, four_people, other_amount)
+    docs = documents(cluster_like, cases)
+    found = find_passages(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    assert rows_of(found, "key.doc_id", "item_id", "reparameterised") == [
+        (at, item, changed) for at, (item, changed) in enumerate(cases.values()) if item is not None
+    ]
+
+
+@pytest.mark.parametrize("item", [ITEM, ITEM.lower()])
+def test_other_amounts_are_found_in_any_case(spark, item):
+    changed = QUESTION.format("Ann", "Bob", 7, "tons", "Bob", "Ann")
+    docs = documents(spark, [changed, changed.lower(), changed.upper(), changed.title()])
+    found = flag_contaminated(docs, benchmark_of(spark, item))
+    assert in_id_order(found, "matched_tokens", "reparameterised") == [(21, True)] * 4
+
+
 def test_an_item_at_the_end_of_a_very_long_text_is_found(spark):
     docs = documents(spark, [f"{prose(0, 300_000)} {SHORT_ITEM}"])
     found = find_passages(docs, benchmark_of(spark, ITEM, SHORT_ITEM))
