@@ -1,30 +1,22 @@
-"""Counting the tokens of a byte-level BPE tokenizer without encoding the corpus.
+"""Counting a tokenizer's tokens without encoding the corpus.
 
-Such a tokenizer first cuts a text into pre-tokens and never merges across them. So each distinct
+A tokenizer first cuts a text into pre-tokens and never merges across them. So each distinct
 pre-token of the corpus is encoded once, and a document's count is the sum of its pre-tokens'
 frequencies times their numbers of pieces. No document's ids are ever made.
 """
 
-import json
 import os
-import re
-import sys
 from collections import Counter
-from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from gurney.llm.columns import whole_text
-from gurney.llm.execution import ROWS_AT_ONCE, Rows, map_rows, settle
+from gurney.llm.execution import Rows, map_rows, settle
+from gurney.llm.pre_tokens import load_encoding
 from gurney.llm.vocabulary import BROADCAST_BYTES, add_rare_terms, count_terms, frequent_terms
 
-# Where byte-level tokenizers cut a text, given their letters L, numbers N and white space S.
-PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -34,17 +26,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def count_tokens(
     docs: DataFrame, tokenizer_path: str | Path, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, as the ``tokenizers`` library counts them.
+    """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, as the tokenizer's library counts them.
 
-    Nothing is added, truncated or padded, and a special token's string within a text is that one
-    token. A null or empty text has no tokens. Each row is counted alone, whatever its id. The file
-    is read where the job is submitted, and ``broadcast_bytes`` has no effect on the result.
+    Nothing is added, truncated or padded. A special token's string within a text is that one token
+    for a ``.json`` file of ``tokenizers``, and ordinary text for a ``.model`` of ``sentencepiece``.
+    A null or empty text has no tokens. Each row is counted alone, whatever its id. The file is read
+    where the job is submitted, and ``broadcast_bytes`` has no effect on the result.
     """
     context = docs.sparkSession.sparkContext
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    split = _PreTokenizer(json.loads(definition))
+    split, count_pieces = load_encoding(Path(tokenizer_path))
+
+    def encode(rows: Rows) -> Rows:
+        return ((pre_token, n, count_pieces(pre_token)) for pre_token, n in rows)
+
     pre_tokens = count_terms(docs.select(whole_text().alias("text")), split)
-    vocabulary = settle(_with_pieces(pre_tokens, definition))
+    vocabulary = settle(map_rows(pre_tokens, encode, "term string, n long, pieces long"))
     frequent = context.broadcast(frequent_terms(vocabulary, "pieces", broadcast_bytes))
 
     def join_frequent(rows: Rows) -> Rows:
@@ -64,74 +60,3 @@ def count_tokens(
         "doc_id long, n_bytes long, n_tokens long, rare array<struct<term: string, times: int>>",
     )
     return add_rare_terms(partial_counts, vocabulary, {"n_tokens": F.col("pieces")})
-
-
-def _with_pieces(pre_tokens: DataFrame, definition: str) -> DataFrame:
-    shared = pre_tokens.sparkSession.sparkContext.broadcast(definition)
-
-    def encode(rows: Rows) -> Rows:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        while batch := list(islice(rows, ROWS_AT_ONCE)):
-            terms, counts = zip(*batch)
-            encoded = tokenizer.encode_batch_fast(terms, add_special_tokens=False)
-            yield from zip(terms, counts, map(len, encoded))
-
-    return map_rows(pre_tokens, encode, "term string, n long, pieces long")
-
-
-class _PreTokenizer:
-    """Cuts a text exactly where the tokenizer would.
-
-    A regular expression does that several times faster than the tokenizer's own code. Its character
-    classes are read off the tokenizer, which may know another version of Unicode than Python does.
-    Classes that reach beyond the first 65,536 characters are slow, so only texts that need them
-    get them.
-    """
-
-    def __init__(self, definition: dict) -> None:
-        cutter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-        if (
-            definition["normalizer"]
-            or cutter.get("type") != "ByteLevel"
-            or cutter["add_prefix_space"]
-            or not cutter.get("use_regex", True)
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
-            raise ValueError("The tokenizer must be a byte-level one that leaves texts unchanged.")
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        ranges = _character_ranges()
-        full = {name: "".join(own) for name, own in ranges.items()}
-        basic = {name: "".join(r for r in own if r < "\uffff") for name, own in ranges.items()}
-        self.basic, self.full = (re.compile(PRE_TOKEN.format(**sets)) for sets in (basic, full))
-        self.needs_full = re.compile("[^\0-\uffff](?<=[{L}{N}{S}])".format(**full))
-
-    def __call__(self, text: str) -> list[str]:
-        pattern = self.full if self.needs_full.search(text) else self.basic
-        parts = self.special.split(text)
-        pre_tokens = parts[1::2]
-        for ordinary in parts[::2]:
-            pre_tokens += pattern.findall(ordinary)
-        return pre_tokens
-
-
-def _character_ranges() -> dict[str, list[str]]:
-    """The ranges of the tokenizer's classes.
-
-    It cuts a text of consecutive characters into runs of one class, and a run belongs to the class
-    of the character that it stays attached to.
-    """
-    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    examples, ranges = {"L": "a", "N": "1", "S": "\t"}, {"L": [], "N": [], "S": [" "]}
-    block_size, surrogates = 0x800, 0xD800
-    for first in range(0, sys.maxunicode, block_size):
-        block = "".join(map(chr, range(first, first + block_size))) if first != surrogates else ""
-        for _, (start, end) in cut(block):
-            for name, example in examples.items():
-                if len(cut(example + block[end - 1])) == 1:
-                    ranges[name].append(f"{block[start]}-{block[end - 1]}")
-    return ranges

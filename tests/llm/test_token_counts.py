@@ -1,8 +1,10 @@
 """Token counts against encoding every text."""
 
+import json
 from random import Random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gurney.llm.queries import TOKENIZER
@@ -12,24 +14,48 @@ from tests.building import table
 from tests.llm.corpus import documents, in_id_order
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 5_000, 10**8])
-def test_counts_are_the_tokenizers_however_much_is_broadcast(spark, broadcast_bytes):
+def awkward_texts() -> list[str]:
+    """Made-up jumbles of white space, special tokens and characters of all kinds."""
     random = Random(0)
-    characters = " \n\t\r'!1aé中😀\u00a0\u180e\u200b\x1c\x85\x00"
-    pieces = [*characters, "'s", "'ll", "  ", " the", "<|endoftext|>"]
+    characters = " \n\t\r'!1aéΣİ▁中😀\u0301\u00a0\u180e\u200b\x1c\x85\x00"
+    pieces = [*characters, "'s", "'ll", "  ", " the", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>"]
     texts = ["".join(random.choices(pieces, k=at % 40)) for at in range(1000)]
     code_points = [*range(0xD800), *range(0xE000, 0x34000)]
     texts += ["a1 's".join(map(chr, random.choices(code_points, k=8))) for _ in range(1000)]
-    texts += ["a" * 50_000, " " * 50_000]
-    path = tokenizer_file(TOKENIZER)
+    return [*texts, "a" * 50_000, " " * 50_000]
+
+
+@pytest.mark.parametrize(
+    ("name", "broadcast_bytes"),
+    [(TOKENIZER, 0), (TOKENIZER, 5_000), (TOKENIZER, 10**8), ("word_bpe_49k.json", 5_000)],
+)
+def test_counts_are_the_tokenizers_however_much_is_broadcast(spark, name, broadcast_bytes):
+    texts, path = awkward_texts(), tokenizer_file(name)
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     found = count_tokens(documents(spark, texts), path, broadcast_bytes)
     assert in_id_order(found, "n_tokens") == list(map(len, expected))
 
 
-def test_a_tokenizer_that_rewrites_the_text_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
+def test_counts_are_those_of_a_sentencepiece_model(spark):
+    texts, path = awkward_texts(), tokenizer_file("piece_bpe_32k.model")
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    found = count_tokens(documents(spark, [*texts, None]), path, 5_000)
+    assert in_id_order(found, "n_tokens") == [*map(len, expected), 0]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda definition: definition.update(pre_tokenizer=None),
+        lambda definition: definition["added_tokens"][0].update(lstrip=True),
+    ],
+)
+def test_a_tokenizer_whose_cuts_cannot_be_followed_is_refused(spark, tmp_path, change):
+    definition = json.loads(tokenizer_file(TOKENIZER).read_text(encoding="utf-8"))
+    change(definition)
+    (tmp_path / TOKENIZER).write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="The tokenizer"):
+        count_tokens(documents(spark, []), tmp_path / TOKENIZER)
 
 
 @pytest.mark.parametrize(
