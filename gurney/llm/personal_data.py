@@ -79,8 +79,9 @@ def sanitise(
     """Mask each document's protected entities and the terms that disclose them.
 
     A term occurs with an entity if it is among the ``context_terms`` on either side of a mention,
-    short of the next mention. It discloses the entity if it does so in ``min_texts`` different
-    texts and gives away more than ``max_disclosure`` of its information. Where the two stand
+    short of the next mention. That is no accident if it does so in ``min_texts`` different texts,
+    or if the entity spells the term, as an address does its owner's name. Such a term discloses the
+    entity if it gives away more than ``max_disclosure`` of its information. Where the two stand
     together, the term is then masked throughout the document, in any case.
 
     Returns ``doc_id``, the input row as ``document``, its ``spans`` in order as ``(start, end,
@@ -135,7 +136,10 @@ def _pair(term: Column) -> Column:
 
 
 def _contexts(exposed: DataFrame, width: int) -> DataFrame:
-    """A row for each mention: its document, a digest of its ``entity``, and the ``terms`` near."""
+    """A row for each mention: its document, a digest of its ``entity``, and the ``terms`` near.
+
+    ``spelled`` are those of the terms that the letters before an address's ``@`` spell.
+    """
 
     def around(gaps: Column) -> Column:
         def context(mention: Column, at: Column) -> Column:
@@ -143,7 +147,12 @@ def _contexts(exposed: DataFrame, width: int) -> DataFrame:
             spelling = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
             before, after = F.reverse(gaps[at]), gaps[at + 1]
             terms = F.concat(F.slice(before, 1, width), F.slice(after, 1, width))
-            return F.struct(F.xxhash64(kind, spelling).alias("entity"), terms.alias("terms"))
+            owner = F.regexp_replace(F.substring_index(value, "@", 1), "[0-9]", " ")
+            return F.struct(
+                F.xxhash64(kind, spelling).alias("entity"),
+                terms.alias("terms"),
+                F.array_intersect(terms, _terms(owner)).alias("spelled"),
+            )
 
         return F.transform("mentions", context)
 
@@ -156,13 +165,16 @@ def _disclosing_pairs(
     docs: DataFrame, contexts: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
     """Each ``pair`` of an entity and a term or stem that gives away too much of it."""
-    near = contexts.withColumn("term", F.explode(_with_stems(F.col("terms"))))
+    stemmed = contexts.withColumn("spelled", _with_stems(F.col("spelled")))
+    near = stemmed.withColumn("term", F.explode(_with_stems(F.col("terms"))))
     n_rows = F.count_distinct("row").alias("n")
-    by_text = near.groupBy("entity", "term", "key.text_hash").agg(n_rows)
+    spelled = F.bool_or(F.array_contains("spelled", F.col("term")))
+    by_text = near.groupBy("entity", "term", "key.text_hash").agg(n_rows, spelled.alias("spelled"))
+    no_accident = (F.count("*") >= min_texts) | F.bool_or("spelled")
     pairs = by_text.groupBy("entity", "term").agg(
-        F.sum("n").alias("n_both"), F.count("*").alias("n_texts")
+        F.sum("n").alias("n_both"), no_accident.alias("no_accident")
     )
-    supported = settle(pairs.where(F.col("n_texts") >= min_texts))
+    supported = settle(pairs.where("no_accident"))
 
     entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     occurrences = docs.select(F.explode(_with_stems(_terms(whole_text()))).alias("term"))
