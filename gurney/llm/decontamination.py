@@ -11,6 +11,7 @@ Only a document whose slots do not fit that item is held against all the others.
 """
 
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
@@ -77,7 +78,8 @@ def find_passages(
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = settle(_windows(benchmark.select(item, "text").distinct(), "item", [matching.window]))
     wanted = settle(_one_item_for_each(items, matching, "hash"))
-    matches = settle(_confirmed(_candidates(docs, wanted, matching.window, broadcast_bytes)))
+    # A join that compared tokens would have them cut out for every window, not just for its hits.
+    matches = _confirmed(settle(_candidates(docs, wanted, matching.window, broadcast_bytes)))
     judged = settle(_judged(matches, matching.min_consistency))
     in_doubt = judged.where(~F.col("accepted")).select("key").distinct()
     if not in_doubt.isEmpty():
@@ -142,11 +144,15 @@ def _windows(texts: DataFrame, owner: str, widths: list[int]) -> DataFrame:
         .withColumn("template", F.zip_with("tokens", "wording", _without_name))
     )
     # From here on there are no lambdas, so the steps compile into one loop that copies no text.
-    placed = tokenised.select("*", F.posexplode_outer("words").alias("at", "word"))
-    sized = placed.withColumn("width", F.explode(F.lit(widths)))
+    sized = tokenised.withColumn("width", F.explode(F.lit(widths)))
+    placed = sized.select("*", F.posexplode_outer("words").alias("at", "word"))
     cuts = [F.slice(form, F.col("at") + 1, F.col("width")).alias(form) for form in FORMS]
-    windows = sized.select(owner, "at", F.size("words").alias("n_tokens"), *cuts)
-    return windows.withColumn("hash", F.explode(F.array_distinct(F.array(*map(F.xxhash64, FORMS)))))
+    hashes = {f"{form}_hash": F.xxhash64(cut) for form, cut in zip(FORMS, cuts)}
+    others = (F.nullif(F.col(own), F.col(before)) for before, own in pairwise(hashes))
+    different = F.array("words_hash", *others)
+    hashed = placed.withColumns(hashes).withColumn("hash", F.explode(different))
+    windows = hashed.select(owner, "at", F.size("words").alias("n_tokens"), "hash", *cuts)
+    return windows.where(F.col("hash").isNotNull())
 
 
 def _one_item_for_each(items: DataFrame, matching: Matching, *keys: str) -> DataFrame:
