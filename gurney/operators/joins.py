@@ -16,11 +16,11 @@ MAX_REGION_BYTES = 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` that has one row per key, by any inner or left join.
+    """Join many ``rows`` to a ``lookup`` that has few rows per key, by any inner or left join.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. A larger one
     has to be shuffled, which would send all rows of a hot key to one task. Those rows are salted
-    into pieces instead, and the key's lookup row is repeated for each piece.
+    into pieces instead, and the key's lookup rows are repeated for each piece.
     """
     if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(lookup, key, how)
