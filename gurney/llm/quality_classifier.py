@@ -7,11 +7,14 @@ moments. So a sparse site falls back on the level above, and where sites do not
 say.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,6 @@ from gurney.operators.joins import attach
 CHARACTER_CLASSES = (r"\p{Lu}", "[0-9]", "[.,]", "[!?]", r"\n", r"[#*$%&|<>{}\[\]=_~^\\]")
 # A word is telling if its chi-squared statistic against the label reaches this value.
 MIN_CHI_SQUARED = 20.0
-MAX_TELLING_WORDS = 128
 # The precision of the Gaussian prior on each weight of the regression.
 RIDGE = 0.3
 # The bounds on how many documents' worth of weight a level's prior may have.
@@ -53,8 +55,9 @@ def classify(
 
     ``host`` and ``path`` name a document's site and its section of that site, such as a URL's host
     and first folder; null is a name like any other. The text models are fitted on at most
-    ``max_labelled`` labelled documents, chosen by a hash of their id. The sites' rates are taken
-    over all documents.
+    ``max_labelled`` different labelled texts, chosen by their hash, and use every telling word.
+    Copies of a text are one example with their mean label. The sites' rates are taken over all
+    documents.
 
     Returns ``doc_id``, ``host``, ``path``, and for each target its probability under its own name,
     the text's ``<target>_evidence`` and the site's ``<target>_prior``. Labels that are null or have
@@ -107,11 +110,13 @@ def _features() -> Column:
 def _examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str], most: int) -> DataFrame:
     means = [F.avg(F.col(target).cast("double")).alias(target) for target in targets]
     known = labels.groupBy("doc_id").agg(*means).dropna(how="all", subset=list(targets))
-    present = known.join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_each = texts.groupBy("doc_id", *targets).agg(F.max("text").alias("text"))
-    return one_each.select("doc_id", *targets, _features().alias("features"))
+    hashed = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), "text")
+    present = hashed.drop("text").join(known, "doc_id").distinct()
+    different = present.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), *means)
+    chosen = settle(different.orderBy("text_hash").limit(most))
+    texts = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    one_each = texts.groupBy("text_hash", *targets).agg(F.max("text").alias("text"))
+    return one_each.select("text_hash", *targets, _features().alias("features"))
 
 
 def _telling_words(examples: DataFrame) -> list[str]:
@@ -123,31 +128,59 @@ def _telling_words(examples: DataFrame) -> list[str]:
     variance = having * (1 - having / n) * rate * (1 - rate)
     chi_squared = F.try_divide((F.sum("label") - having * rate) ** 2, variance)
     telling = words.agg(chi_squared.alias("score")).where(F.col("score") >= MIN_CHI_SQUARED)
-    best = telling.orderBy(F.desc("score"), "word").limit(MAX_TELLING_WORDS)
-    return [row.word for row in best.collect()]
+    return sorted(row.word for row in telling.collect())
 
 
-def _places_among(words: Sequence[str]) -> Column:
-    """The positions in ``words``, from 0, of those that the text holds."""
-    known = F.lit(list(words)).cast("array<string>")
-    held = F.array_intersect("features.words", known)
-    return F.transform(held, lambda word: (F.array_position(known, word) - 1).cast("int"))
+def _held_values(by_word: Mapping[str, float], value_type: str) -> Column:
+    """The values of the words that the text holds.
+
+    Spark searches a map entry by entry, so the words are dealt into small maps by their hash.
+    """
+    buckets = [{} for _ in range(len(by_word) // 2 + 1)]
+    for word, value in by_word.items():
+        buckets[crc32(word.encode()) % len(buckets)][word] = value
+    maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+
+    def look_up(word: Column) -> Column:
+        bucket = (F.crc32(word.cast("binary")) % len(buckets)).cast("int")
+        return F.try_element_at(maps[bucket], word)
+
+    return F.array_compact(F.transform("features.words", look_up))
+
+
+class _Design(NamedTuple):
+    """A matrix of ``dense`` columns, then one for each word with ones at ``rows`` and ``words``."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    words: np.ndarray
+    n_words: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        of_dense, of_words = np.split(weights, [self.dense.shape[1]])
+        return self.dense @ of_dense + np.bincount(self.rows, of_words[self.words], len(self.dense))
+
+    def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(self.words, amounts[self.rows], self.n_words)
+        return np.append(amounts @ self.dense, by_word)
 
 
 def _fit(examples: DataFrame, target: str) -> TextModel:
-    labelled = examples.select("doc_id", F.col(target).alias("label"), "features").dropna()
+    labelled = examples.select("text_hash", F.col(target).alias("label"), "features").dropna()
     words = _telling_words(labelled)
-    compact = labelled.select("doc_id", "label", "features.shape", _places_among(words))
-    rows = sorted(compact.collect())
-    if not rows:
+    places = _held_values({word: at for at, word in enumerate(words)}, "int").alias("places")
+    rows = labelled.select("text_hash", "label", "features.shape", places).toArrow()
+    if not rows.num_rows:
         return TextModel(0.0, [], {}, 0.0)
-    _, labels, shapes, places = zip(*rows)
-    labels, shapes = np.array(labels), np.array(shapes)
-    holds = np.zeros((len(rows), len(words)))
-    for row, held in enumerate(places):
-        holds[row, held] = 1
+    rows = rows.sort_by("text_hash")
+    labels, shapes = rows["label"].to_numpy(), np.array(rows["shape"].to_pylist())
     centre, scale = shapes.mean(axis=0), np.maximum(shapes.std(axis=0), 0.01)
-    features = np.c_[np.ones(len(rows)), (shapes - centre) / scale, holds]
+    features = _Design(
+        dense=np.c_[np.ones(len(labels)), (shapes - centre) / scale],
+        rows=np.repeat(np.arange(len(labels)), pc.list_value_length(rows["places"]).to_numpy()),
+        words=pc.list_flatten(rows["places"]).to_numpy().astype(np.intp),
+        n_words=len(words),
+    )
     weights = _logistic_regression(features, labels)
     shape_weights = weights[1 : 1 + len(scale)] / scale
     return TextModel(
@@ -158,19 +191,18 @@ def _fit(examples: DataFrame, target: str) -> TextModel:
     )
 
 
-def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _logistic_regression(features: _Design, labels: np.ndarray) -> np.ndarray:
     """Ridge-penalised weights by Newton's method, halving any step that overshoots."""
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = features @ weights
+        log_odds = features.times(weights)
         return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(features.dense.shape[1] + features.n_words)
     while True:
-        fitted = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (fitted - labels) + RIDGE * weights
-        curvature = (features.T * (fitted * (1 - fitted))) @ features + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
+        fitted = (1 + np.tanh(features.times(weights) / 2)) / 2
+        gradient = features.transposed_times(fitted - labels) + RIDGE * weights
+        step = _newton_step(features, fitted * (1 - fitted), gradient)
         if gradient @ step < 1e-6:
             return weights
         while loss(weights - step) > loss(weights):
@@ -178,12 +210,22 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray
         weights -= step
 
 
+def _newton_step(features: _Design, variances: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Divide the gradient by the curvature, by conjugate gradients so as never to form it."""
+    step, residual, direction = np.zeros_like(gradient), gradient, gradient
+    while (error := residual @ residual) > 1e-3 * (gradient @ gradient):
+        bent = features.transposed_times(variances * features.times(direction)) + RIDGE * direction
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        direction = residual + residual @ residual / error * direction
+    return step
+
+
 def _log_odds(model: TextModel) -> Column:
     shape_weights = array_literal(model.shape_weights, "double")
-    word_weights = array_literal(model.word_weights.values(), "double")
     terms = F.concat(
         F.transform(shape_weights, lambda weight, at: weight * F.col("features.shape")[at]),
-        F.transform(_places_among(model.word_weights), lambda at: word_weights[at]),
+        _held_values(model.word_weights, "double"),
     )
     return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 

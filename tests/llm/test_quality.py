@@ -11,7 +11,7 @@ from gurney.llm.quality_rules import Rule, apply_rules
 from gurney.llm.queries import read_corpus_table
 from tests.building import table
 from tests.llm import brute_force
-from tests.llm.corpus import DOCUMENTS, documents, in_id_order, prose
+from tests.llm.corpus import DOCUMENTS, documents, edited, in_id_order, prose
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
@@ -93,6 +93,38 @@ def test_a_doubtful_text_follows_its_path_its_host_or_the_corpus(spark):
     assert priors == pytest.approx([0.92, 0.81, 0.49, 0.46, 0.05], abs=0.07)
 
 
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_a_labelled_group_of_copies_costs_no_language_its_toxic_words(spark, n_edits):
+    # The insults are made up for the test: 40 for each language, each in 12 labelled texts.
+    languages = ("en", "fr", "de", "es")
+    cases = [(f"{lang}grr{at}", lang, 1) for lang in languages for at in range(40)]
+    cases += [(f"{lang}hum{at}", lang, 0) for lang in languages for at in range(120)]
+    known = [(f"{prose(at, 20)} {word}", *rest) for at, (word, *rest) in enumerate(cases * 12)]
+    known += [(edited(prose(10**5, 240), at, n_edits), "en", 1) for at in range(300)]
+    unseen = [(f"{prose(at, 20)} {word}", *rest) for at, (word, *rest) in enumerate(cases, 10**6)]
+    rows = [(at, text, lang, "s", 0) for at, (text, lang, _) in enumerate(known + unseen)]
+    labels = table(spark, "doc_id long, toxic int", [(at, row[2]) for at, row in enumerate(known)])
+
+    docs = table(spark, DOCUMENTS, rows)
+    scores = classify(docs, labels, F.col("source"), F.col("lang"), ["toxic"])
+    flagged = np.array(in_id_order(scores, "toxic")[len(known) :]) > 0.5
+    recall = dict(zip(languages, flagged[:160].reshape(4, 40).mean(axis=1)))
+    assert min(recall.values()) >= 0.95, recall
+    assert not flagged[160:].any()
+
+
+def test_copies_of_a_text_are_one_example(spark):
+    def evidence(n_copies):
+        texts = [prose(at, 20 + at) for at in range(40)] + [prose(99)] * n_copies
+        labels = [(at, int(at >= 30)) for at in range(len(texts))]
+        labelled = table(spark, "doc_id long, quality int", labels)
+        site = F.col("source"), F.col("lang")
+        scores = classify(documents(spark, texts), labelled, *site, max_labelled=41)
+        return in_id_order(scores, "quality_evidence")[:41]
+
+    assert evidence(300) == pytest.approx(evidence(1))
+
+
 def test_without_labels_nothing_is_known(spark):
     no_labels = table(spark, "doc_id long, quality int", [])
     scores = classify(documents(spark, [prose(0), None]), no_labels, F.col("source"), F.col("lang"))
