@@ -7,7 +7,9 @@ with one item must then fill its slots consistently: if Ann became Eve, that hol
 Bob became someone else. Only built-in functions are used.
 
 A window is first held against one item alone, so a phrase that many items share multiplies no rows.
-Only a document whose slots do not fit that item is held against all the others.
+Windows that are mostly slots fit too much text to start a match, so they are looked for only in
+documents where one has started. A document that has such windows, or whose slots do not fit that one
+item, is held against all the others.
 """
 
 from functools import reduce
@@ -49,8 +51,10 @@ _BITMAP_INDEX_BITS = 22
 class Matching(NamedTuple):
     """What counts as an item's passage. All lengths are in tokens.
 
-    ``window`` tokens in a row must match, or all those of a shorter item. An item needs
-    ``min_literals`` tokens to be looked for, and a template window that many besides its slots.
+    ``window`` tokens in a row must match, or all those of a shorter item. An item is looked for in
+    each form that has ``min_literals`` tokens besides its slots. A match starts at a window with
+    that many, or else at those with the most. All windows that line up with it then count, however
+    many slots they have, provided that they hold ``min_literals`` between them.
     Matches up to ``max_gap`` apart form a passage, which counts once they cover ``min_tokens`` or
     a whole item. At least ``min_consistency`` of the different slot fillings must be one-to-one.
     """
@@ -77,14 +81,19 @@ def find_passages(
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = settle(_windows(benchmark.select(item, "text").distinct(), "item", [matching.window]))
-    wanted = settle(_one_item_for_each(items, matching, "hash"))
+    sought = settle(_sought(items, matching))
+    wanted = settle(_one_item_for_each(sought.where("starts")))
     # A join that compared tokens would have them cut out for every window, not just for its hits.
     matches = _confirmed(settle(_candidates(docs, wanted, matching.window, broadcast_bytes)))
-    judged = settle(_judged(matches, matching.min_consistency))
-    in_doubt = judged.where(~F.col("accepted")).select("key").distinct()
+    judged = settle(_judged(matches, matching))
+    further = _further_windows(docs, matches, sought, matching.window, broadcast_bytes)
+    unjudged = further.join(judged, ["key", "at"], "anti").select("key")
+    in_doubt = settle(judged.where(~F.col("accepted")).select("key").union(unjudged).distinct())
     if not in_doubt.isEmpty():
-        others = _with_all_items(matches.join(in_doubt, "key", "semi"), items, matching)
-        judged = judged.union(_judged(others, matching.min_consistency))
+        hits = settle(matches.select(further.columns).union(further).join(in_doubt, "key", "semi"))
+        certain = judged.where(~F.col("verbatim")).join(in_doubt, "key", "anti")
+        others = _judged(_with_all_items(hits, items, sought), matching)
+        judged = judged.where("verbatim").union(certain).union(others)
     return settle(_passages(judged.where("accepted"), matching.max_gap))
 
 
@@ -155,17 +164,47 @@ def _windows(texts: DataFrame, owner: str, widths: list[int]) -> DataFrame:
     return windows.where(F.col("hash").isNotNull())
 
 
-def _one_item_for_each(items: DataFrame, matching: Matching, *keys: str) -> DataFrame:
-    """The item windows that are worth looking for: of those with equal ``keys``, the first."""
+def _literals(form: Column) -> Column:
+    """The places in the item of a window's tokens that are no slots."""
+    places = F.transform(form, lambda token, at: F.when(~_is_slot(token), F.col("at") + at))
+    return F.array_compact(places)
+
+
+def _sought(items: DataFrame, matching: Matching) -> DataFrame:
+    """The item windows that are worth looking for, and whether each ``starts`` a match."""
+    of_item, least = Window.partitionBy("item"), F.lit(matching.min_literals)
+    is_hashed = {form: F.col("hash") == F.xxhash64(form) for form in FORMS}
+    counts, starts = [], []
+    for form in FORMS:
+        in_item = F.count_if(is_hashed["words"] & ~_is_slot(F.get(form, 0))).over(of_item)
+        in_window = F.size(_literals(F.col(form)))
+        counts.append(is_hashed[form] & (in_item >= least))
+        starts.append(counts[-1] & (in_window >= F.least(F.max(in_window).over(of_item), least)))
     whole = (F.size("words") == matching.window) | (F.col("at") == 0)
-    hashed = F.coalesce(*(F.when(F.col("hash") == F.xxhash64(form), F.col(form)) for form in FORMS))
-    literals = F.size(F.filter(hashed, lambda token: ~_is_slot(token)))
-    described = [F.col(name).alias(f"item_{name}") for name in ("at", *FORMS)]
-    telling = items.where(whole & (literals >= matching.min_literals))
-    firsts = telling.groupBy(*keys).agg(
-        F.min(F.struct("item.item_id", *described)).alias("first"),
-        F.least(F.min("n_tokens"), F.lit(matching.min_tokens)).alias("needed"),
-        (F.min("item.text_hash") == F.max("item.text_hash")).alias("distinctive"),
+    hashed = F.coalesce(*(F.when(is_hashed[form], F.col(form)) for form in FORMS))
+    described = items.select(
+        "item",
+        "hash",
+        *(F.col(name).alias(f"item_{name}") for name in ("at", *FORMS)),
+        _literals(hashed).alias("literals"),
+        F.least("n_tokens", F.lit(matching.min_tokens)).alias("needed"),
+        reduce(or_, starts).alias("starts"),
+        (whole & reduce(or_, counts)).alias("counts"),
+    )
+    return described.where("counts").drop("counts")
+
+
+def _in_one_text() -> Column:
+    return (F.min("item.text_hash") == F.max("item.text_hash")).alias("distinctive")
+
+
+def _one_item_for_each(sought: DataFrame) -> DataFrame:
+    """Of the item windows with equal hashes, the first."""
+    described = [f"item_{name}" for name in ("at", *FORMS)]
+    firsts = sought.groupBy("hash").agg(
+        F.min(F.struct("item.item_id", *described, "literals")).alias("first"),
+        F.min("needed").alias("needed"),
+        _in_one_text(),
     )
     return firsts.select("hash", "first.*", "needed", "distinctive")
 
@@ -191,13 +230,33 @@ def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bit) != 0).select(windows.columns)
 
 
-def _with_all_items(matches: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Match the windows that have slots again, this time with an item of every shape."""
-    has_slots = F.col("hash") != F.xxhash64("words")
-    shaped = items.where(has_slots).join(_shapes(items), "item")
-    wanted = settle(_one_item_for_each(shaped, matching, "hash", "shape", "at"))
-    windows = settle(matches.where(has_slots).select("key", "at", "hash", *FORMS))
-    return _confirmed(attach(windows, wanted, "hash"))
+def _further_windows(
+    docs: DataFrame, matches: DataFrame, sought: DataFrame, window: int, broadcast_bytes: int
+) -> DataFrame:
+    """In the documents with ``matches``, the windows that can continue one but not start it."""
+    columns = ["key", "at", "hash", *FORMS]
+    wanted = settle(_one_item_for_each(sought.join(sought.where("starts"), "hash", "anti")))
+    if wanted.isEmpty():
+        return matches.select(columns).limit(0)
+    keys = settle(matches.select("key").distinct())
+    started = docs.join(keys, document_key(docs) == keys["key"], "semi")
+    return settle(_candidates(started, wanted, window, broadcast_bytes).select(columns))
+
+
+def _with_all_items(hits: DataFrame, items: DataFrame, sought: DataFrame) -> DataFrame:
+    """Start matches with an item of every shape, and give each all the ``hits`` that line up."""
+    met = sought.join(hits.select("hash").distinct(), "hash", "semi")
+    met = settle(met.join(sought.groupBy("hash").agg(_in_one_text()), "hash"))
+    # Items that are met only word for word have nothing to add to the verbatim matches.
+    with_slots = met.where(F.col("hash") != F.xxhash64("item_words")).select("item")
+    shaped = met.where("starts").join(_shapes(items.join(with_slots, "item", "semi")), "item")
+    starts = settle(shaped.groupBy("hash", "shape", "item_at").agg(F.min("item").alias("item")))
+    offset = (F.col("at") - F.col("item_at")).alias("offset")
+    alignments = settle(attach(hits, starts, "hash").select("key", "item", offset).distinct())
+    expected = attach(alignments, met, "item").withColumns(
+        {"at": F.col("offset") + F.col("item_at"), "item_id": F.col("item.item_id")}
+    )
+    return _confirmed(expected.join(hits, ["key", "at", "hash"]))
 
 
 def _shapes(items: DataFrame) -> DataFrame:
@@ -217,7 +276,7 @@ def _confirmed(candidates: DataFrame) -> DataFrame:
     return candidates.where(reduce(or_, (F.col(form) == F.col(f"item_{form}") for form in FORMS)))
 
 
-def _judged(matches: DataFrame, min_consistency: float) -> DataFrame:
+def _judged(matches: DataFrame, matching: Matching) -> DataFrame:
     """Each match, ``accepted`` if it is verbatim or its alignment fills the item's slots well."""
     verbatim = (F.col("words") == F.col("item_words")).alias("verbatim")
     end = (F.col("at") + F.size("words")).alias("end")
@@ -226,14 +285,17 @@ def _judged(matches: DataFrame, min_consistency: float) -> DataFrame:
     slots = F.filter(tokens, lambda token: _is_slot(token["item_template"]))
     # An alignment holds no more windows than its item.
     alignments = matches.groupBy("key", "item_id", F.col("at") - F.col("item_at")).agg(
-        F.collect_set(window).alias("windows"), F.flatten(F.collect_set(slots)).alias("slots")
+        F.collect_set(window).alias("windows"),
+        F.flatten(F.collect_set(slots)).alias("slots"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("literals")))).alias("n_literals"),
     )
     before, after = F.col("slots.item_words"), F.col("slots.words")
     fillings = F.zip_with(before, after, lambda old, new: F.concat_ws(" ", old, new))
     n_before, n_after, n_fillings = (F.size(F.array_distinct(x)) for x in (before, after, fillings))
-    consistent = (F.least(n_before, n_after) >= min_consistency * n_fillings).alias("consistent")
-    windows = alignments.select("*", consistent).select("*", F.inline("windows"))
-    accepted = (F.col("consistent") | F.col("verbatim")).alias("accepted")
+    consistent = F.least(n_before, n_after) >= matching.min_consistency * n_fillings
+    fits = (consistent & (F.col("n_literals") >= matching.min_literals)).alias("fits")
+    windows = alignments.select("*", fits).select("*", F.inline("windows"))
+    accepted = (F.col("fits") | F.col("verbatim")).alias("accepted")
     return windows.select(
         "key", "item_id", "at", "end", "verbatim", "needed", "distinctive", accepted
     )

@@ -84,6 +84,29 @@ def test_other_amounts_are_found_in_any_case(spark, item):
     assert in_id_order(found, "matched_tokens", "reparameterised") == [(21, True)] * 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_questions_that_are_mostly_slots_are_found(cluster_like, broadcast_bytes):
+    items = [
+        "the shop is shut for good and Bob has 5 dollars. How much do they have?",
+        "Ann has 12 dollars and Bob has 5 dollars. How much do they have?",
+        "Ann ran 12 km. Bob ran 5 km. Who ran further?",
+        "Ann 3 kg, Bob 4 kg: which of the two bags would weigh the most?",
+    ]
+    cases = {
+        "Eve has 30 euros and Tom has 7 euros. How much do they have?": (1, 14),
+        "Eve has 30 euros and Eve has 30 cents. How much do they have?": None,
+        "Eve has 30 euros and Tom has 7 euros. Both went home on the bus.": None,
+        "Eve ran 3 miles. Tom ran 8 miles. Who ran further?": (2, 11),
+        "Eve ran 3 miles. Tom ran 8 miles. Max ran home.": None,
+        "Eve 7 tons, Tom 9 tons: which of the two bags would weigh the most?": (3, 15),
+    }
+    docs = documents(cluster_like, [f"{prose(1)} so {case} so {prose(2)}" for case in cases])
+    found = find_passages(docs, benchmark_of(cluster_like, *items), broadcast_bytes=broadcast_bytes)
+    assert rows_of(found, "key.doc_id", "item_id", "matched_tokens", "reparameterised") == [
+        (at, *match, True) for at, match in enumerate(cases.values()) if match
+    ]
+
+
 def test_an_item_at_the_end_of_a_very_long_text_is_found(spark):
     docs = documents(spark, [f"{prose(0, 300_000)} {SHORT_ITEM}"])
     found = find_passages(docs, benchmark_of(spark, ITEM, SHORT_ITEM))
