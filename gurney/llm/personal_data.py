@@ -1,7 +1,7 @@
 """Masking personal data, and the terms that would give it away once it is masked.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers. A
-surname or street that keeps appearing beside one of them identifies it just as well. Following
+surname or street that keeps appearing with one of them identifies it just as well. Following
 Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016),
 a term t discloses the share PMI(c; t) / IC(c) of an entity c's information, where
 
@@ -73,16 +73,14 @@ DETECTORS = (
 _IN_EVERY_MATCH = "[0-9@]"
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 2
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -> DataFrame:
     """Mask each document's protected entities and the terms that disclose them.
 
-    A term occurs with an entity if it is among the ``context_terms`` on either side of a mention,
-    short of the next mention. That is no accident if it does so in ``min_texts`` different texts,
-    or if the entity spells the term, as an address does its owner's name. Such a term discloses the
-    entity if it gives away more than ``max_disclosure`` of its information. Where the two stand
-    together, the term is then masked throughout the document, in any case.
+    A term occurs with an entity if a document holds both, however far apart. That is no accident
+    if it does so in ``min_texts`` different texts, or if the entity spells the term, as an address
+    does its owner's name. Such a term discloses the entity if it gives away more than
+    ``max_disclosure`` of its information. It is then masked throughout the documents that hold
+    both, in any case.
 
     Returns ``doc_id``, the input row as ``document``, its ``spans`` in order as ``(start, end,
     kind, replacement)`` in code points, and the sanitised ``text``. Spans of different kinds may
@@ -96,9 +94,14 @@ def sanitise(
         computed_once(_mentions(whole_text())).alias("mentions"),
     )
     clean, exposed = (scanned.where((F.size("mentions") > 0) == found) for found in (False, True))
-    contexts = settle(_contexts(exposed, context_terms))
-    disclosing = settle(_disclosing_pairs(docs, contexts, max_disclosure, min_texts))
-    masks = settle(_masks(contexts, disclosing))
+    contents = settle(_contents(exposed))
+    held = settle(contents.select("row", F.inline("entities")).distinct())
+    entities = settle(_entities(held))
+    placed = attach(held.drop("spelled"), entities.drop("spelled"), "entity")
+    circles = settle(placed.drop("entity").distinct())
+    pairs = settle(_possible_pairs(docs, contents, circles, max_disclosure))
+    disclosing = settle(_disclosing_pairs(pairs, entities, min_texts))
+    masks = settle(_masks(pairs, disclosing))
     # Only the documents with an entity go through the join, and so perhaps through a shuffle.
     masked = exposed.join(masks, "key", "left").withColumn("spans", computed_once(_all_spans()))
     masked = masked.withColumn("text", replace_spans(F.col("text"), F.col("spans")))
@@ -132,66 +135,87 @@ def _with_stems(terms: Column) -> Column:
 
 
 def _pair(term: Column) -> Column:
-    return F.struct("entity", term.alias("term"))
+    return F.struct("circle", term.alias("term"))
 
 
-def _contexts(exposed: DataFrame, width: int) -> DataFrame:
-    """A row for each mention: its document, a digest of its ``entity``, and the ``terms`` near.
+def _contents(exposed: DataFrame) -> DataFrame:
+    """Each document's ``entities``, and all its distinct terms and stems.
 
-    ``spelled`` are those of the terms that the letters before an address's ``@`` spell.
+    An entity has a digest, and the terms ``spelled`` by the letters before an address's ``@``.
+    ``shown`` are the terms that are left once the entities are masked, and ``hidden`` the others.
     """
 
-    def around(gaps: Column) -> Column:
-        def context(mention: Column, at: Column) -> Column:
-            kind, value = mention["kind"], mention["value"]
-            spelling = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-            before, after = F.reverse(gaps[at]), gaps[at + 1]
-            terms = F.concat(F.slice(before, 1, width), F.slice(after, 1, width))
-            owner = F.regexp_replace(F.substring_index(value, "@", 1), "[0-9]", " ")
-            return F.struct(
-                F.xxhash64(kind, spelling).alias("entity"),
-                terms.alias("terms"),
-                F.array_intersect(terms, _terms(owner)).alias("spelled"),
-            )
-
-        return F.transform("mentions", context)
-
-    gaps = F.transform(gaps_around(F.col("text"), F.col("mentions"))["value"], _terms)
+    def entity(mention: Column) -> Column:
+        kind, value = mention["kind"], mention["value"]
+        spelling = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
+        owner = F.regexp_replace(F.substring_index(value, "@", 1), "[0-9]", " ")
+        return F.struct(F.xxhash64(kind, spelling).alias("entity"), _terms(owner).alias("spelled"))
+
+    rest = F.array_join(gaps_around(F.col("text"), F.col("mentions"))["value"], " ")
     numbered = exposed.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("key", "row", F.inline(let(gaps, around)))
+    cut = numbered.withColumns({"terms": _with_stems(_terms(F.col("text"))), "left": _terms(rest)})
+    return cut.select(
+        "key",
+        "row",
+        F.transform("mentions", entity).alias("entities"),
+        F.array_intersect("terms", "left").alias("shown"),
+        F.array_except("terms", "left").alias("hidden"),
+    )
 
 
-def _disclosing_pairs(
-    docs: DataFrame, contexts: DataFrame, max_disclosure: float, min_texts: int
-) -> DataFrame:
-    """Each ``pair`` of an entity and a term or stem that gives away too much of it."""
-    stemmed = contexts.withColumn("spelled", _with_stems(F.col("spelled")))
-    near = stemmed.withColumn("term", F.explode(_with_stems(F.col("terms"))))
-    n_rows = F.count_distinct("row").alias("n")
-    spelled = F.bool_or(F.array_contains("spelled", F.col("term")))
-    by_text = near.groupBy("entity", "term", "key.text_hash").agg(n_rows, spelled.alias("spelled"))
-    no_accident = (F.count("*") >= min_texts) | F.bool_or("spelled")
-    pairs = by_text.groupBy("entity", "term").agg(
-        F.sum("n").alias("n_both"), no_accident.alias("no_accident")
+def _entities(held: DataFrame) -> DataFrame:
+    """Each entity's number of documents, and a digest of which they are: its ``circle``.
+
+    The entities of a circle meet the same terms equally often. They are paired with them as one,
+    so a directory does not cost its addresses times its names.
+    """
+    return held.groupBy("entity", "spelled").agg(
+        F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("circle")
     )
-    supported = settle(pairs.where("no_accident"))
 
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    occurrences = docs.select(F.explode(_with_stems(_terms(whole_text()))).alias("term"))
-    terms = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
-    counted = attach(settle(attach(supported, terms, "term")), entities, "entity")
 
-    information = -F.log(F.col("n_entity") / docs.count())
-    mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
-    disclosing = counted.where(mutual_information > max_disclosure * information)
+def _possible_pairs(
+    docs: DataFrame, contents: DataFrame, circles: DataFrame, max_disclosure: float
+) -> DataFrame:
+    """A row for each document, circle and term, but for terms too common to disclose that circle.
+
+    Solving PMI > ``max_disclosure`` * IC for the number of shared documents gives how many are
+    ``harmless``. An entity that is in no more than that cannot share more with the term.
+    """
+    occurrences = docs.select(F.explode(_with_stems(_terms(whole_text()))).alias("term"))
+    frequencies = settle(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
+    harmless = F.col("n_term") * (F.col("n_entity") / docs.count()) ** (1 - max_disclosure)
+    within_reach = F.col("n_entity") > harmless
+
+    # What is out of reach for a document's commonest entity is so for all the others.
+    widest = contents.join(circles.groupBy("row").agg(F.max("n_entity").alias("n_entity")), "row")
+    placed = F.posexplode(F.concat("shown", "hidden")).alias("at", "term")
+    terms = widest.withColumn("n_shown", F.size("shown")).select("*", placed)
+    shown = (F.col("at") < F.col("n_shown")).alias("shown")
+    counted = attach(terms.select("key", "row", "n_entity", "term", shown), frequencies, "term")
+    rare = settle(counted.where(within_reach).drop("n_entity"))
+    paired = rare.join(circles, "row").where(within_reach)
+    return paired.select("key", "circle", "term", "shown", harmless.alias("harmless"))
+
+
+def _disclosing_pairs(pairs: DataFrame, entities: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``pair`` of a circle and a term or stem that gives away too much of an entity in it."""
+    counted = pairs.groupBy("circle", "term", "harmless").agg(
+        F.count("*").alias("n_both"), F.count_distinct("key.text_hash").alias("n_texts")
+    )
+    names = entities.select("circle", F.explode(_with_stems(F.col("spelled"))).alias("term"))
+    spelled = names.distinct().withColumn("spelled", F.lit(True))
+    telling = counted.where(F.col("n_both") > F.col("harmless"))
+    no_accident = (F.col("n_texts") >= min_texts) | F.col("spelled")
+    disclosing = telling.join(spelled, ["circle", "term"], "left").where(no_accident)
     return disclosing.select(_pair(F.col("term")).alias("pair"))
 
 
-def _masks(contexts: DataFrame, disclosing: DataFrame) -> DataFrame:
+def _masks(pairs: DataFrame, disclosing: DataFrame) -> DataFrame:
     """For each document with disclosing terms, the map ``masks`` from term to replacement."""
     term = F.col("term")
-    near = contexts.select("key", "entity", F.explode("terms").alias("term"))
-    found = settle(attach(near.withColumn("pair", _pair(term)), disclosing, "pair"))
+    shown = pairs.where("shown").select("key", "circle", "term")
+    found = settle(attach(shown.withColumn("pair", _pair(term)), disclosing, "pair"))
     stems = disclosing.withColumn("stem_discloses", F.lit(True))
     judged = attach(found.withColumn("pair", _pair(_stem(term))), stems, "pair", "left")
     remove = F.bool_or("stem_discloses") | (F.length(term) <= STEM_LENGTH + 1)
