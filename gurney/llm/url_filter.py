@@ -40,8 +40,9 @@ class UrlRule(NamedTuple):
 class Propagation(NamedTuple):
     """How scores spread and when they block. A wholly trusted or blocked seed starts with 1.
 
-    Each step passes on ``damping`` of what a host last received, until no host receives as much as
-    ``tolerance``. A host is blocked if its distrust is at least ``min_distrust`` and more than
+    Each step passes on ``damping`` of what a host last received, until all later steps together
+    could add less than ``tolerance`` over all hosts. No score is further than that from its exact
+    value. A host is blocked if its distrust is at least ``min_distrust`` and more than
     ``distrust_ratio`` times its trust.
     """
 
@@ -140,8 +141,9 @@ def _flows(located: DataFrame) -> DataFrame:
 def _propagate(seeds: DataFrame, flows: DataFrame, propagation: Propagation) -> DataFrame:
     """Each host's ``trust`` and ``distrust``: the sum of PageRank's series, one link at a time."""
     passed_on = propagation.damping * F.sum(F.col("mass") / F.col("n_receivers"))
+    still_to_come = F.sum("mass") * propagation.damping / (1 - propagation.damping)
     received = latest = seeds
-    while not latest.where(F.col("mass") >= propagation.tolerance).isEmpty():
+    while (latest.agg(still_to_come).first()[0] or 0.0) >= propagation.tolerance:
         arriving = attach(flows, latest, "node").groupBy(F.col("receiver").alias("node"))
         latest = settle(arriving.agg(passed_on.alias("mass")))
         received = received.union(latest)

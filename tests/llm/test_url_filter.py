@@ -73,6 +73,16 @@ def test_scores_solve_the_pagerank_equations(spark):
         np.testing.assert_allclose(found[:, seed], exact, atol=2e-4)
 
 
+def test_scores_pass_through_thousands_of_neighbours(spark):
+    doorways, members = ([f"{kind}{at}.test" for at in range(3000)] for kind in ("door", "member"))
+    links = {"hub.test": doorways, "club.test": [], "good.test": members, "bad.test": []}
+    links |= dict.fromkeys(doorways, ["bad.test"]) | dict.fromkeys(members, ["club.test"])
+    judged = judge_urls(web(spark, links), SEED_RULES).where("page_id < 2")
+    hub, club = rows_of(judged, "page_id", "verdict", "trust", "distrust")
+    np.testing.assert_allclose([hub[2:], club[2:]], [(0, 0.85**2), (0.85**2, 0)], atol=1e-3)
+    assert (hub[1], club[1]) == (BLOCK, ALLOW)
+
+
 def test_odd_pages_each_get_a_verdict(spark):
     long_html = "<a " * 100_000 + "<A class=x HREF='//bad.test'>"
     rows = [(None, None, long_html), (1, "", ""), *[(2, "http://bad.test/", None)] * 2]
