@@ -1,12 +1,16 @@
-"""CSV as RFC 4180 has it: UTF-8, a header in each file, CRLF, and fields exactly as they are."""
+"""CSV as RFC 4180 has it: UTF-8, a header in each file, CRLF, and fields exactly as they are.
 
-from collections import Counter
-from collections.abc import Iterator
+Spark's CSV writer gives each file its header and its name in the task that writes it. But it would
+turn a line feed within a field into CRLF. The rare records that have one are therefore left out of
+that write, and added to the same folders as finished lines of text.
+"""
+
+import math
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,34 +21,24 @@ CRLF = "\r\n"
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "mode": "FAILFAST"}
+_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_parts(rows: DataFrame, folder: str, part: Column) -> None:
-    """Write each row to the sub-folder ``part=<name>`` that ``part`` gives it."""
-
-    @F.pandas_udf("long")
-    def number_in_part(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        earlier = Counter()
-        for parts in batches:
-            sizes = parts.value_counts().to_dict()
-            offsets = parts.map({name: earlier[name] for name in sizes})
-            yield offsets + parts.groupby(parts).cumcount()
-            earlier.update(sizes)
+def write_parts(rows: DataFrame, folder: str, part: Column, always: Collection[str] = ()) -> None:
+    """Write each row to the sub-folder ``part=<name>`` that ``part`` gives it.
 
-    lines = rows.select(part.cast("string").alias("part"), _line(rows))
-    numbered = lines.withColumn("number", number_in_part("part"))
-    _write_lines(numbered.sortWithinPartitions("part", "number"), rows.columns, folder)
+    A part that is named in ``always`` and has no rows gets a file with just the header.
+    """
+    spark = rows.sparkSession
+    _write(rows, folder, {"part": part.cast("string")})
+    for name in set(always).difference(files.list_parts(spark, folder)):
+        header = ",".join(rows.columns) + CRLF
+        files.create_text(spark, f"{folder}/part={name}/part-00000.csv", header)
 
 
-def write_whole(rows: DataFrame, folder: str) -> str:
-    """Write all rows to one sub-folder and return its name. No rows give a file with the header."""
-    number = F.monotonically_increasing_id() % 2**33
-    lines = rows.select(F.lit("all").alias("part"), _line(rows), number.alias("number"))
-    _write_lines(lines.sortWithinPartitions("part", "number"), rows.columns, folder)
-    if not files.exists(rows.sparkSession, f"{folder}/part=all"):
-        header = ",".join(rows.columns) + CRLF
-        files.create_text(rows.sparkSession, f"{folder}/part=all/part-00000.csv", header)
-    return "part=all"
+def write_whole(rows: DataFrame, folder: str) -> None:
+    """Write all rows to a folder. No rows give a file with just the header."""
+    _write(rows, folder, {})
 
 
 def read_written(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
@@ -72,29 +66,45 @@ def read_foreign(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.csv(path, schema, enforceSchema=False, **options)
 
 
+def _write(rows: DataFrame, folder: str, parts: dict[str, Column]) -> None:
+    texts = [F.col(name) for name, data_type in rows.dtypes if data_type == "string"]
+    spans_lines = reduce(or_, (text.contains("\n") for text in texts), F.lit(False)).eqNullSafe(True)
+    placed, seen = rows.withColumns(parts), Observation()
+    plain = placed.observe(seen, F.count_if(spans_lines).alias("n")).where(~spans_lines)
+    writer = plain.select(*(F.col(name).cast("string") for name in placed.columns)).write
+    writer.options(**_DIALECT, **_VERBATIM, lineSep=CRLF, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.partitionBy(*parts).csv(folder)
+    if n_left_out := seen.get.get("n"):
+        lines = placed.where(spans_lines).select(_line(rows), *parts)
+        _add_lines(lines, ",".join(rows.columns), folder, math.ceil(n_left_out / ROWS_PER_FILE))
+
+
 def _line(rows: DataFrame) -> Column:
-    """A row as text. Spark's CSV writer would turn each LF within a field into CRLF."""
+    """A row as a finished record."""
 
-    def field(name: str, data_type: str) -> Column:
+    def field(name: str) -> Column:
         text = F.coalesce(F.col(name).cast("string"), F.lit(""))
-        if data_type != "string":
-            return text
         special = reduce(or_, map(text.contains, ',"\r\n'))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(special, quoted).otherwise(text)
 
-    return F.concat_ws(",", *(field(*column) for column in rows.dtypes)).alias("line")
-
-
-def _write_lines(numbered: DataFrame, columns: list[str], folder: str) -> None:
-    """Write lines that are numbered from 0 within each task and part, with headers in between."""
-    header = F.when(F.col("number") % ROWS_PER_FILE == 0, ",".join(columns))
-    records = numbered.select("part", F.concat_ws(CRLF, header, "line").alias("value"))
-    writer = records.write.partitionBy("part").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.text(folder, lineSep=CRLF)
-    spark = numbered.sparkSession
-    for part in files.list_names(spark, folder):
-        for name in files.list_names(spark, f"{folder}/{part}"):
-            if name.endswith(".txt"):
-                path = f"{folder}/{part}/{name}"
-                files.move(spark, path, f"{path.removesuffix('.txt')}.csv")
+    return F.concat_ws(",", *map(field, rows.columns)).alias("line")
+
+
+def _add_lines(lines: DataFrame, header: str, folder: str, n_files: int) -> None:
+    """Gather finished records in at most ``n_files`` files for each part, each under the header.
+
+    The text writer has a suffix of its own, so these files are renamed. There is one for each
+    ``ROWS_PER_FILE`` such records, however many tasks and files the table has.
+    """
+    spark, parts = lines.sparkSession, lines.columns[1:]
+    dealt = lines.withColumn("file", F.pmod(F.xxhash64("line", F.spark_partition_id()), n_files))
+    headers = dealt.withColumn("line", F.lit(header)).distinct()
+    both = headers.withColumn("place", F.lit(0)).union(dealt.withColumn("place", F.lit(1)))
+    ordered = both.repartition(*parts, "file").sortWithinPartitions(*parts, "file", "place")
+    with files.temporary_folder(spark, folder) as drafts:
+        ordered.drop("place").write.partitionBy(*parts, "file").text(f"{drafts}/all", lineSep=CRLF)
+        for part in files.list_parts(spark, f"{drafts}/all") if parts else [None]:
+            within = f"/part={part}" if parts else ""
+            for number, draft in enumerate(files.matching(spark, f"{drafts}/all{within}", ".txt")):
+                files.move(spark, draft, f"{folder}{within}/part-multiline-{number:05d}.csv")

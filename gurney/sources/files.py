@@ -42,6 +42,15 @@ def list_parts(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name.removeprefix("part=") for name in names if name.startswith("part="))
 
 
+def matching(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files at any depth below a folder whose names end with ``suffix``."""
+    system, path = _locate(spark, folder)
+    listing, found = system.listFiles(path, True), []
+    while listing.hasNext():
+        found.append(listing.next().getPath().toString())
+    return sorted(location for location in found if location.endswith(suffix))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is free."""
     (system, old), (_, new) = _locate(spark, source), _locate(spark, target)

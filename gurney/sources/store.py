@@ -238,8 +238,9 @@ class Store:
         location = self._new_location(name)
         folder = f"{self.folder}/{location}"
         if format == "csv":
-            return f"{location}/{csv_files.write_whole(rows, folder)}"
-        rows.write.parquet(folder)
+            csv_files.write_whole(rows, folder)
+        else:
+            rows.write.parquet(folder)
         return location
 
 

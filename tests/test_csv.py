@@ -1,7 +1,9 @@
 """CSV that other tools read and write, held against Python's own reader."""
 
 import csv
+import io
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -13,8 +15,8 @@ from gurney.plans import handover
 from gurney.plans.extraction import archive_staging
 from gurney.schemas import FACT_ED_DAILY, RAW_REGION, SCHEMAS
 from gurney.sources import csv_files, extracts, files
-from tests.building import staged, table, write_tables
-from tests.comparing import rows_of
+from tests.building import staged, table, write_tables, writes_recorded
+from tests.comparing import plan_of, rows_of
 
 NAMES = ("a\nb", "a\r\nb", "a\rb", ' "x", y ', "\\", "é")
 
@@ -56,6 +58,42 @@ def test_every_file_of_a_long_table_has_one_header(spark, store):
         assert len(store.read(name).inputFiles()) == n_files
 
 
+@pytest.mark.parametrize("text", ["plain", "two\nlines"])
+def test_the_driver_does_the_same_for_two_part_files_as_for_two_hundred(spark, store, text):
+    def file_calls(n_tasks: int) -> int:
+        rows = spark.range(4_000, numPartitions=n_tasks)
+        rows = rows.withColumn("text", F.when(F.col("id") % 5 == 0, text))
+        with patch.object(files, "_locate", wraps=files._locate) as locating:
+            store.replace_parts(f"parted{n_tasks}", rows, F.col("id") % 2, format="csv")
+            store.replace(f"whole{n_tasks}", rows, "csv")
+        for name in (f"parted{n_tasks}", f"whole{n_tasks}"):
+            folders = [Path(urlparse(folder).path) for folder in store.locations(name)]
+            assert sum(len(records(folder, rows.columns)) for folder in folders) == 4_000
+            assert all(len(list(folder.glob("*.csv"))) >= n_tasks for folder in folders)
+        return locating.call_count
+
+    with writes_recorded(plan_of) as plans:
+        assert file_calls(2) == file_calls(200)
+    assert not [plan for plan in plans if "Python" in plan]
+    assert text != "plain" or not [plan for plan in plans if "Exchange" in plan]
+
+
+def test_random_fields_are_written_as_pythons_own_writer_would(spark, store):
+    random, pieces = Random(0), [*'aé𝒜 ,"\\\r\n\t;\'', "\r\n", '""']
+    rows = [
+        (str(at), *("".join(random.choices(pieces, k=random.randrange(4))) for _ in range(3)))
+        for at in range(3_000)
+    ]
+    texts = table(spark, "id string, a string, b string, c string", rows)
+    with patch.object(csv_files, "ROWS_PER_FILE", 500):
+        read_back = store.replace("texts", texts, "csv")
+    assert rows_of(read_back.fillna("")) == sorted(rows)
+    for file in read_back.inputFiles():
+        written, expected = Path(urlparse(file).path).read_bytes().decode(), io.StringIO()
+        csv.writer(expected).writerows(csv.reader(io.StringIO(written, newline="")))
+        assert file.endswith(".csv") and written == expected.getvalue()
+
+
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     lines = (f'{at},1,2025-06-02,"a, ""b""",,0' for at in range(20_000))
     path = tmp_path / "fact_ed_daily.csv"
