@@ -68,7 +68,8 @@ def read_foreign(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def _write(rows: DataFrame, folder: str, parts: dict[str, Column]) -> None:
     texts = [F.col(name) for name, data_type in rows.dtypes if data_type == "string"]
-    spans_lines = reduce(or_, (text.contains("\n") for text in texts), F.lit(False)).eqNullSafe(True)
+    has_line_feed = (text.contains("\n") for text in texts)
+    spans_lines = reduce(or_, has_line_feed, F.lit(False)).eqNullSafe(True)
     placed, seen = rows.withColumns(parts), Observation()
     plain = placed.observe(seen, F.count_if(spans_lines).alias("n")).where(~spans_lines)
     writer = plain.select(*(F.col(name).cast("string") for name in placed.columns)).write
