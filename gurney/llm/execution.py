@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gurney.operators.ordering import Order, top_per_group
 from gurney.session import materialize, shuffle_partitions
 
 # Task code travels with its job, so executors need not have this package installed.
@@ -18,6 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 # Rows that exist as Python objects at any one time, on their way in or out.
 ROWS_AT_ONCE = 256
+# What a row takes in a task's memory beside its content.
+ROW_BYTES = 120
+# The tasks whose best rows are merged in one place before the overall best are chosen.
+TASKS_MERGED = 1_024
 
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -65,6 +72,53 @@ def map_groups(
     return map_rows(dealt.sortWithinPartitions(key, *order), run, ddl)
 
 
+def pools(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Runs of rows whose last fields are together about ``size`` long, or one longer row."""
+    pool, filled = [], 0
+    for row in rows:
+        pool.append(row)
+        filled += len(row[-1]) + ROW_BYTES
+        if filled >= size:
+            yield pool
+            pool, filled = [], 0
+    if pool:
+        yield pool
+
+
+def count_numbers(
+    table: DataFrame, numbers: Callable[[Rows], Iterable[np.ndarray]], stop: int
+) -> np.ndarray:
+    """How often each number below ``stop`` occurs in the arrays that ``numbers`` makes of a table.
+
+    Each task counts its own rows first, so only ``stop`` totals reach the submitting process.
+    """
+
+    def tally(rows: Rows) -> Rows:
+        counts = np.zeros(stop, np.int64)
+        for found in numbers(rows):
+            counts += np.bincount(found, minlength=stop)
+        (seen,) = counts.nonzero()
+        yield seen, counts[seen]
+
+    tallies = map_rows(table, tally, "number array<long>, n array<long>")
+    totals = tallies.select(F.inline(F.arrays_zip("number", "n"))).groupBy("number").sum("n")
+    seen, sums = (column.to_numpy() for column in totals.toArrow().columns)
+    counts = np.zeros(stop, np.int64)
+    counts[seen] = sums
+    return counts
+
+
+def best_of_each(rows: DataFrame, key: str, order: Order, k: int) -> DataFrame:
+    """Each key's first ``k`` rows with their ``rank``, where every task may have rows of every key.
+
+    They are merged in two steps, so that no task gets ``k`` rows from all the others.
+    """
+    merger = F.floor(F.spark_partition_id() / TASKS_MERGED)
+    merged = top_per_group(rows.withColumn("_merger", merger), [key, "_merger"], order, k)
+    best = top_per_group(merged[rows.columns], [key], order, k)
+    return best.withColumnRenamed("position", "rank")
+
+
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Store rows in the shared folder, and have Spark release the shuffle files that made them.
 

@@ -4,6 +4,7 @@ A few terms make up most of any text. They are broadcast and joined where the te
 the rare terms are shuffled, and none of those is frequent enough to overload a task.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 
@@ -18,6 +19,14 @@ TERMS_AT_ONCE = 400_000
 BROADCAST_BYTES = 48 * 2**20
 ENTRY_BYTES = 120
 
+# Lower-cases A-Z, and turns all other ASCII but letters and digits into spaces.
+_ALPHANUMERIC = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
+
+
+def alphanumeric_terms(content: bytes) -> list[bytes]:
+    """The runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased."""
+    return content.translate(_ALPHANUMERIC).split()
+
 
 def count_terms(texts: DataFrame, split: Callable[..., Iterable]) -> DataFrame:
     """Each distinct ``term`` in a one-column table of texts, and its ``n`` occurrences."""

@@ -5,8 +5,12 @@ import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
+from operator import mul
+from zlib import crc32
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -123,3 +127,74 @@ def source_targets(sizes: dict, weights: tuple, scale: float, max_epochs: float)
             targets[source] = max_epochs * sizes[source]
             left -= targets[source]
             del open_weights[source]
+
+
+def terms(text: str | None) -> list[str]:
+    return TERM.findall((text or "").translate(ASCII_LOWER))
+
+
+def cosine(first: list[float], second: list[float]) -> float:
+    return sum(map(mul, first, second)) / (math.hypot(*first) * math.hypot(*second))
+
+
+def neighbours(rows: list[tuple], query_ids: set, k: int) -> list[tuple]:
+    """Each query's id, rank, neighbour and cosine, from rows of an id and a sound vector."""
+    hits = []
+    for at, (query_id, query) in enumerate(rows):
+        if query_id in query_ids:
+            others = rows[:at] + rows[at + 1 :]
+            distances = sorted((-cosine(query, vector), other) for other, vector in others)
+            ranked = enumerate(distances[:k], start=1)
+            hits += [(query_id, rank, other, -distance) for rank, (distance, other) in ranked]
+    return sorted(hits)
+
+
+def ranking(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """Each query's id, rank, document and score, by BM25 with k1 = 2 and b = 0.5."""
+    bags = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    n_docs, n_terms = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+
+    def score(wanted, bag):
+        m = 50 + 50 * bag.total() * n_docs // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + 20 * m))
+            for term in wanted & bag.keys()
+        )
+
+    hits = []
+    for item_id, text in queries:
+        wanted = set(terms(text))
+        scored = [(doc_id, found) for doc_id, bag in bags if (found := score(wanted, bag))]
+        scored.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0]))
+        hits += [(item_id, rank, *hit) for rank, hit in enumerate(scored[:k], start=1)]
+    return hits
+
+
+def importance_draw(
+    docs: list[tuple], targets: list, max_words, n_buckets, min_words, percent, seed
+) -> list[tuple]:
+    """Each document's id, features, weight, score and rank."""
+
+    def buckets(text):
+        own = terms(text)
+        runs = [own[at : at + n] for n in range(1, max_words + 1) for at in range(len(own) - n + 1)]
+        return [crc32(" ".join(run).encode()) % n_buckets for run in runs]
+
+    given = Counter(bucket for _, text in docs for bucket in buckets(text))
+    wanted = Counter(bucket for text in targets for bucket in buckets(text))
+    n_given, n_wanted = given.total() + n_buckets, wanted.total() + n_buckets
+    rows, eligible = [], []
+    for doc_id, text in docs:
+        ratios = [(wanted[b] + 1) * n_given / ((given[b] + 1) * n_wanted) for b in buckets(text)]
+        weight = sum(math.floor(1000 * math.log(ratio)) for ratio in ratios)
+        digest = sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+        noise = math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
+        rows.append([doc_id, len(ratios), weight, weight + noise, None])
+        if len(terms(text)) >= min_words:
+            eligible.append(rows[-1])
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
+        row[4] = rank
+    return list(map(tuple, rows))
