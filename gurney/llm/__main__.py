@@ -18,6 +18,9 @@ REPORTS = {
         queries.quality_scores,
         queries.source_mix,
         queries.language_model_scores,
+        queries.embedding_neighbours,
+        queries.benchmark_search,
+        queries.importance_sample,
     )
 }
 

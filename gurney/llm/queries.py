@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as reports over a folder of tables.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Each
-report has one row for each document or page.
+The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as
+``<name>.parquet``. A search has a row for each hit, and any other report one for each document or
+page.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from gurney.llm.decontamination import flag_contaminated
 from gurney.llm.language_model import score_documents
+from gurney.llm.lexical_search import Ranking, search
 from gurney.llm.mixing import Budget, in_rotation, plan_mix, prose_quality
 from gurney.llm.near_duplicates import Similarity, group_near_duplicates
+from gurney.llm.neighbours import Search, nearest_neighbours
 from gurney.llm.personal_data import DETECTORS, TERM_KIND, sanitise
 from gurney.llm.quality_classifier import classify
 from gurney.llm.quality_rules import BASE_RULES, apply_rules
 from gurney.llm.repeats import remove_repeats
+from gurney.llm.resampling import Resampling, weigh_and_draw
 from gurney.llm.token_counts import count_tokens, tokenizer_file
 from gurney.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
@@ -29,6 +33,8 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = in_rotation((5, 2, 1))
 MIX_BUDGET = Budget(scale=1.5, max_epochs=2)
+RANKING = Ranking(k=50, k1=200, b=50)
+RESAMPLING = Resampling(max_words=1, n_buckets=10_000, min_words=20, percent=10, seed=2024)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -141,3 +147,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under models trained on nine tenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_documents(read_corpus_table(spark, folder), held_out)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, Search(k=5))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return search(read_corpus_table(spark, folder), benchmark, RANKING)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a tenth drawn by that likeness."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    drawn = weigh_and_draw(read_corpus_table(spark, folder), benchmark, RESAMPLING)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
