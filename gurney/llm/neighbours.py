@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.llm.cross_polytope import CrossPolytope
-from gurney.llm.execution import Rows, best_of_each, map_rows, pools, settle
+from gurney.llm.execution import best_of_each, pools, settle
 from gurney.operators.joins import attach
 from gurney.operators.ordering import top_per_group
 from gurney.session import shuffle_partitions
