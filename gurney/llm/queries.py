@@ -8,6 +8,7 @@ page.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gurney.llm.columns import share
 from gurney.llm.decontamination import flag_contaminated
 from gurney.llm.language_model import score_documents
 from gurney.llm.lexical_search import Ranking, search
@@ -42,14 +43,22 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
-    cleaned = remove_repeats(read_corpus_table(spark, folder), min_bytes=400)
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    A passage of fifty words is often shorter than that, and stays. ``n_repeated`` counts the bytes
+    in repeated strings of half the length, and ``has_repeat`` marks the documents with any.
+    """
+    cleaned = remove_repeats(read_corpus_table(spark, folder), min_bytes=400, audit_bytes=200)
+    n_removed = F.col("n_bytes") - F.length("kept")
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_repeated") > 0).alias("has_repeat"),
+        "n_repeated",
+        share(n_removed, F.col("n_bytes")).alias("removed_share"),
     )
 
 

@@ -40,7 +40,9 @@ _SEGMENT = f"anchor long, content binary, offset int, key {KEY_TYPE}, start int,
 Range = tuple[int, int]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_group: int = 1_000, audit_bytes: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Texts are read as UTF-8 bytes. All occurrences go, also the first and those within one text,
@@ -48,18 +50,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1_000
     and has no effect on the result.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive
-    ends, and the ``kept`` bytes; a span may end inside a character. Null, empty and short texts
-    lose nothing. Repeated rows are repeats of each other, and ids play no part.
+    ends, and the ``kept`` bytes; a span may end inside a character. ``n_repeated`` counts the bytes
+    in repeated strings of ``audit_bytes``, by default the removed ones. A shorter length takes a
+    second search, and shows the repetition that stays. Null, empty and short texts lose nothing.
+    Repeated rows are repeats of each other, and ids play no part.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1.")
+    windows = min_bytes, min_bytes if audit_bytes is None else audit_bytes
+    if min(windows) < 1:
+        raise ValueError("A repeat must be at least one byte long.")
     texts = docs.select(document_key(docs).alias("key"), utf8_text().alias("content"))
-    unique = _unique_windows(texts, min_bytes, max_group)
-    by_text = unique.groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    searches = [
+        _unique_windows(texts, window, max_group).withColumn("window", F.lit(window))
+        for window in sorted(set(windows))
+    ]
+    ranges = [F.collect_list(F.when(F.col("window") == size, F.col("ranges"))) for size in windows]
+    unique = reduce(DataFrame.union, searches).groupBy("key")
+    by_text = unique.agg(F.array(*map(F.flatten, ranges)).alias("ranges"))
+    spans = "spans array<struct<start: long, end: long>>"
     return map_rows(
         texts.join(by_text, "key", "left").select("key.doc_id", "content", "ranges"),
-        partial(_cut_out, min_bytes),
-        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+        partial(_cut_out, windows),
+        f"doc_id long, n_bytes long, {spans}, kept binary, n_repeated long",
     )
 
 
@@ -165,12 +176,19 @@ def _intervals(suffixes: list[bytes], group_sizes: list[int], lengths: np.ndarra
     return (np.cumsum(common[:, None] < lengths, axis=0) - 1)[np.argsort(order)]
 
 
-def _cut_out(window: int, rows: Rows) -> Rows:
+def _cut_out(windows: tuple[int, int], rows: Rows) -> Rows:
     for doc_id, content, unique in rows:
-        repeated = _outside(unique, 0, len(content) - window + 1)
-        kept = _outside([(low, high + window - 1) for low, high in repeated], 0, len(content))
+        size = len(content)
+        kept, unrepeated = map(partial(_uncovered, size), windows, unique or ([], []))
         remainder = b"".join(content[low:high] for low, high in kept)
-        yield doc_id, len(content), _outside(kept, 0, len(content)), remainder
+        n_repeated = size - sum(high - low for low, high in unrepeated)
+        yield doc_id, size, _outside(kept, 0, size), remainder, n_repeated
+
+
+def _uncovered(size: int, window: int, unique: list[Range]) -> list[Range]:
+    """The bytes of a text that no repeated window covers, given the starts of the unique ones."""
+    repeated = _outside(unique, 0, size - window + 1)
+    return _outside([(low, high + window - 1) for low, high in repeated], 0, size)
 
 
 def _outside(ranges: Iterable[Range] | None, first: int, stop: int) -> list[Range]:

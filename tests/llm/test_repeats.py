@@ -82,3 +82,16 @@ def test_a_passage_that_a_third_of_the_texts_share_is_found_in_each(spark):
     texts = [f"{prose(at, 50)} {(passage, almost, '')[at % 3]} {at}" for at in range(3, 300)]
     texts.append(prose(1000, 12_000) + passage + prose(1000, 6_000))
     assert removed(spark, texts, 400, 10) == brute_force.without_repeats(texts, 400)
+
+
+def test_an_audit_counts_shorter_repeats_and_removes_none_of_them(spark):
+    texts = ["abcdefgh-12345", "ABCDEFGH+12345", "abcdefgh", "123", "1234", None]
+    audited = remove_repeats(documents(spark, texts), min_bytes=8, audit_bytes=4)
+    assert in_id_order(audited, "kept", "n_repeated") == [
+        (b"-12345", 13),
+        (b"ABCDEFGH+12345", 5),
+        (b"", 8),
+        (b"123", 0),
+        (b"1234", 4),
+        (b"", 0),
+    ]
