@@ -56,6 +56,18 @@ def map_rows(table: DataFrame, compute: Callable[[Rows], Iterable[tuple]], ddl:
     return table.mapInArrow(run, schema)
 
 
+def map_sorted(
+    table: DataFrame,
+    compute: Callable[[Rows], Iterable[tuple]],
+    ddl: str,
+    order: Iterable[Column | str] = (),
+) -> DataFrame:
+    """Stream rows so that those which share their first column come together, in ``order``."""
+    key = table.columns[0]
+    dealt = table.repartition(shuffle_partitions(table.sparkSession), key)
+    return map_rows(dealt.sortWithinPartitions(key, *order), compute, ddl)
+
+
 def map_groups(
     table: DataFrame,
     compute: Callable[[Iterator[list[tuple]]], Iterable[tuple]],
@@ -63,13 +75,11 @@ def map_groups(
     order: Iterable[Column | str] = (),
 ) -> DataFrame:
     """Stream the groups of rows that share their first column, which the caller has bounded."""
-    key = table.columns[0]
-    dealt = table.repartition(shuffle_partitions(table.sparkSession), key)
 
     def run(rows: Rows) -> Iterable[tuple]:
         return compute(list(group) for _, group in groupby(rows, itemgetter(0)))
 
-    return map_rows(dealt.sortWithinPartitions(key, *order), run, ddl)
+    return map_sorted(table, run, ddl, order)
 
 
 def pools(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:

@@ -1,220 +1,311 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A-Z lower-cased, and then an end mark. The model in
-``log_bilinear`` predicts *symbols*: each frequent token is one, and the others are grouped by their
-last byte. Within a group, a token's probability follows from its smoothed count in the whole
-training corpus, with room for one unknown token. So the probabilities after any context add up to
-one, over a vocabulary of any size.
-
-Training is one pass over all training documents, in rounds. In each, every task improves a copy of
-the model on its rows, and Spark averages the copies. Only the model reaches the submitting process.
+Every word of the training texts has its own place in the ``word_tree`` and its own vector in the
+``log_bilinear`` model, so the vocabulary has no fixed size. The tree's classes are cut into shards:
+
+- The first shard, the *head*, holds the frequent words and is on every word's path. It is trained
+  in rounds together with the context vectors, and only those two are ever broadcast.
+- The others, the *tail*, stay in a table. The choices that texts make there are sent to their
+  shard with their contexts, to train it and to be scored by it.
+
+Training is one pass over all training texts. A shard's share of them is dealt into bounded *tiles*
+by a hash of the document. Each tile improves a copy, and the changes are averaged as integers. So
+neither the partitioning nor the order in which tasks finish has any effect on the model.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gurney.llm.columns import utf8_text
-from gurney.llm.execution import Rows, map_rows, settle
-from gurney.llm.log_bilinear import CONTEXT, LogBilinear
-from gurney.llm.vocabulary import (
-    BROADCAST_BYTES,
-    ENTRY_BYTES,
-    add_rare_terms,
-    count_terms,
-    frequent_terms,
-)
-
-# No word holds white space, so none can be mistaken for the end mark.
-END = b"\n"
-SMOOTHING = 0.1
-GROUPS = 256
-BATCH_TOKENS = 2_048
-# Texts are encoded, and for training shuffled, in pools of about this size.
-POOL_BYTES = 2**21
+from gurney.llm.execution import Rows, map_groups, map_rows, map_sorted, pools, settle
+from gurney.llm.log_bilinear import CONTEXT, Choices, Contexts, add_rows
+from gurney.llm.word_ranks import encode, rank_type
+from gurney.llm.word_tree import CHOICES, SMOOTHING, WordTree, paths
+from gurney.session import scratch_folder, scratch_scope
+
+# Tokens in one step of training and of scoring, and the packed ranks that are shuffled together.
+TRAINING_BATCH = 1_024
+SCORING_BATCH = 32_768
+POOL_BYTES = 2**20
+# Changes are averaged in blocks of this many vectors, in steps of one part in ``RESOLUTION``.
+BLOCK_ROWS = 1_024
+RESOLUTION = 2**12
+
+_TAIL_CHOICE = np.dtype([("before", "i8", CONTEXT), ("made", "i4"), ("row", "i8"), ("learn", "?")])
+_TILE = "tile struct<shard: long, split: long>"
 
 
 class Training(NamedTuple):
-    """The model's size and training. To score, each task holds ``symbols`` squared numbers."""
+    """The model's size and training. ``dimensions`` must be even.
+
+    A shard has ``shard_classes`` classes, and a tile about ``tile_tokens`` tokens. As context, the
+    commonest ``own_contexts`` words share no row with another word; that should be a prime.
+    """
 
-    symbols: int = 3_072
     dimensions: int = 16
     rounds: int = 4
+    shard_classes: int = 1_024
+    tile_tokens: int = 2**20
+    own_contexts: int = 16_381
     seed: int = 0
 
 
+class _Layout(NamedTuple):
+    """How a vocabulary is cut into shards and tiles."""
+
+    tree: WordTree
+    training: Training
+
+    def masses(self, shard: int) -> np.ndarray:
+        first = shard * self.training.shard_classes
+        stop = min(first + self.training.shard_classes, self.tree.n_classes)
+        return self.tree.masses(np.arange(first, stop))
+
+    def untrained(self, shard: int) -> Choices:
+        masses = self.masses(shard)
+        return Choices(np.zeros((masses.size, self.training.dimensions)), masses)
+
+    def n_splits(self, shard: int) -> int:
+        return math.ceil(self.masses(shard).sum() / self.training.tile_tokens)
+
+    def choices(self, ranks: np.ndarray, in_head: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``paths``, but only the choices in the head, or only those in the tail."""
+        owners, made = paths(ranks)
+        wanted = (made < self.training.shard_classes * CHOICES) == in_head
+        return owners[wanted], made[wanted]
+
+    def unpack(self, pool: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of rows that end in ``ranks``: its row, the ranks before it, and its own.
+
+        Before its first word, a text has a rank that no word has.
+        """
+        texts = [np.frombuffer(row[-1], rank_type(self.tree)) for row in pool]
+        owners = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        ranks = np.concatenate(texts, dtype=np.int64, casting="unsafe")
+        before = np.full((len(ranks), CONTEXT), self.tree.unknown + 1)
+        for back in range(1, CONTEXT + 1):
+            np.copyto(before[back:, -back], ranks[:-back], where=owners[back:] == owners[:-back])
+        return owners, before, ranks
+
+
 def score_documents(
-    docs: DataFrame,
-    held_out: Column,
-    training: Training = Training(),
-    broadcast_bytes: int = BROADCAST_BYTES,
+    docs: DataFrame, held_out: Column, training: Training = Training()
 ) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them that occur in training,
-    all ``train_tokens``, the ``base_score`` of a unigram model with counts smoothed by 0.1, and the
-    neural model's ``score``. Both scores are log10 probabilities of the whole text.
+    A text's tokens are its words, with A-Z lower-cased, and then an end mark. Returns ``doc_id``,
+    ``held_out``, ``n_tokens``, the ``n_known`` of them that occur in training, all
+    ``train_tokens``, the ``base_score`` of a unigram model with counts smoothed by 0.1, and the
+    neural model's ``score``. Both scores are log10 probabilities of the whole text, with room for
+    one unknown token. They are the same, but for rounding, however the rows are partitioned.
 
     A null or blank text is just the end mark. A row whose ``held_out`` is null is trained on, and
-    so is each repeat of a row. Without training rows the model stays as it was initialised. The
-    same input in the same partitions gives the same scores; the other columns never vary.
+    so is each repeat of a row. Without training rows all tokens are unknown, and both scores are 0.
     """
-    if training.symbols < GROUPS:
-        raise ValueError(f"The model needs at least {GROUPS} symbols.")
-    context = docs.sparkSession.sparkContext
+    if training.dimensions % 2 or min(training[:-1]) < 1:
+        raise ValueError("The model's sizes must be positive, and its dimensions even.")
+    spark = docs.sparkSession
     texts = docs.select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8_text().alias("content")
+        F.col("doc_id").cast("long"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.xxhash64("doc_id", "text", F.lit(training.seed)).alias("draw"),
+        utf8_text().alias("content"),
     )
-    lessons = texts.where(~F.col("held_out"))
-    vocabulary = settle(count_terms(lessons.select("content"), _tokens))
-    counts, n_terms = _totals_by_last_byte(vocabulary)
-    frequent = frequent_terms(vocabulary, "n", broadcast_bytes)
-    ranked = sorted(frequent, key=lambda term: (-frequent[term], term))
-    named = {term: frequent[term] for term in ranked[: training.symbols - GROUPS]}
-    alphabet = _Alphabet(named, counts, n_terms)
-
-    model = _train(lessons, alphabet, training)
-    lookup = pa.array(list(frequent), pa.binary()), pa.array(list(frequent.values()), pa.int64())
-    shared = context.broadcast((model.weights, model.log_normalisers(), *lookup))
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
-    amounts = {"n_known": F.col("n").isNotNull().cast("long"), "log_counts": log_count}
-    scored = add_rare_terms(_partial_scores(texts, alphabet, shared), vocabulary, amounts)
-
-    train_tokens = int(counts.sum())
-    log_total = math.log10(train_tokens + SMOOTHING * (int(n_terms.sum()) + 1))
-    return scored.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("log_counts") + F.col("log_per_count")).alias("score"),
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        encoded, tree = encode(texts)
+        encoded = settle(encoded.withColumn("row", F.monotonically_increasing_id()), folder)
+
+    layout = _Layout(tree, training)
+    head = _train_head(encoded.where(~F.col("held_out")), layout)
+    choices = settle(_tail_choices(encoded, layout))
+    tail = settle(_train_tail(choices, head, layout))
+    in_tail = settle(_score_tail(choices, tail, head, layout))
+    return (
+        settle(_score_head(encoded, head, layout))
+        .join(in_tail, "row", "left")
+        .select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            ((F.col("in_head") + F.coalesce("in_tail", F.lit(0))) / math.log(10)).alias("score"),
+        )
     )
 
 
-def _tokens(content: bytes) -> list[bytes]:
-    return [*content.lower().split(), END]
-
-
-def _totals_by_last_byte(vocabulary: DataFrame) -> np.ndarray:
-    """For each last byte, the occurrences and the number of the tokens that end with it."""
-    groups = vocabulary.groupBy(F.substring("term", -1, 1)).agg(F.sum("n"), F.count("*"))
-    totals = np.zeros((2, GROUPS), np.int64)
-    for (byte,), occurrences, n_terms in groups.collect():
-        totals[:, byte] = occurrences, n_terms
-    return totals
-
+def _batches(n_rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
+def _train_head(lessons: DataFrame, layout: _Layout) -> Broadcast:
+    """The weights of the contexts and of the head's choices."""
+    training, context = layout.training, lessons.sparkSession.sparkContext
+    contexts = Contexts.untrained(training.own_contexts, training.dimensions, training.seed)
+    weights = np.vstack([contexts.weights, layout.untrained(0).weights])
+    head = context.broadcast(np.split(weights, [len(contexts.weights)]))
+    n_splits = math.ceil(layout.n_splits(0) / training.rounds) * training.rounds
+    tile = F.struct(F.lit(0).alias("shard"), F.pmod("draw", F.lit(n_splits)).alias("split"))
+    tiles = lessons.select(tile.alias("tile"), "draw", "ranks")
+
+    def improve(shard: int, rows: Rows, random: np.random.Generator) -> np.ndarray:
+        contexts, choices = Contexts(head.value[0]), Choices(head.value[1], layout.masses(shard))
+        for pool in pools(rows, POOL_BYTES):
+            _, before, ranks = layout.unpack(pool)
+            order = random.permutation(len(ranks))
+            before, ranks = before.take(order, axis=0), ranks.take(order)
+            for batch in _batches(len(ranks), TRAINING_BATCH):
+                seen, predicted = contexts.predict(before[batch])
+                owners, made = layout.choices(ranks[batch], in_head=True)
+                by_choice = choices.learn(predicted.take(owners, axis=0), made, random)
+                add_rows(by_prediction := np.zeros_like(predicted), owners, by_choice)
+                contexts.learn(before[batch], seen, by_prediction)
+        return np.vstack([contexts.weights, choices.weights]) - np.vstack(head.value)
 
-class _Alphabet:
-    """The model's symbols: one for each last byte, and then one for each ``named`` token."""
-
-    def __init__(self, named: dict[bytes, int], counts: np.ndarray, n_terms: np.ndarray) -> None:
-        self.named = pa.array(list(named), pa.binary())
-        counts, n_terms = counts.copy(), n_terms.copy()
-        for term, count in named.items():
-            counts[term[-1]] -= count
-            n_terms[term[-1]] -= 1
-        own = np.fromiter(named.values(), float) + SMOOTHING
-        self.smoothed_counts = np.append(counts + SMOOTHING * (n_terms + 1), own)
-        self.unigram = self.smoothed_counts / self.smoothed_counts.sum()
-
-    def trigrams(self, tokens: pa.Array) -> np.ndarray:
-        """For each token of consecutive texts, the two symbols before it and its own."""
-        ranks = pc.index_in(tokens, self.named).fill_null(-1).to_numpy()
-        last_bytes = np.frombuffer(pc.binary_slice(tokens, -1).buffers()[2], np.uint8, len(tokens))
-        own = np.where(ranks < 0, last_bytes, GROUPS + ranks).astype(np.int64)
-        previous, end = np.roll(own, 1), own[-1]
-        # A text starts after two end marks, whatever came before it.
-        return np.c_[np.where(previous == end, end, np.roll(own, 2)), previous, own]
-
-
-def _train(lessons: DataFrame, alphabet: _Alphabet, training: Training) -> LogBilinear:
-    model = LogBilinear.untrained(alphabet.unigram, training.dimensions, training.seed)
-    turn = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(training.rounds))
     for number in range(training.rounds):
-        contents = lessons.where(turn == number).select("content")
-        model = _train_round(contents, alphabet, model, (training.seed, number))
-    return model
-
-
-def _train_round(
-    contents: DataFrame, alphabet: _Alphabet, model: LogBilinear, seed: tuple[int, int]
-) -> LogBilinear:
-    """Train a copy in each task, and average the copies by the number of tokens that they saw."""
-    start = model.weights
-
-    def improve(rows: Rows) -> Rows:
-        copy, n_tokens = LogBilinear(start, alphabet.unigram), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for _, tokens in _pools(rows):
-            trigrams = alphabet.trigrams(tokens.flatten())
-            n_tokens += len(trigrams)
-            shuffled = trigrams.take(random.permutation(len(trigrams)), axis=0)
-            for batch in _batches(shuffled):
-                copy.learn(batch, random)
-        if n_tokens:
-            yield from ((row, n_tokens, vector) for row, vector in enumerate(copy.weights))
-
-    copies = map_rows(contents, improve, "row int, n double, vector array<float>")
-    means = [F.sum(F.col("vector")[at] * F.col("n")) / F.sum("n") for at in range(start.shape[1])]
-    rows = sorted(copies.groupBy("row").agg(F.array(*means)).collect())
-    return LogBilinear(np.array([vector for _, vector in rows]), model.noise) if rows else model
-
-
-def _pools(rows: Rows) -> Iterator[tuple[list[tuple], pa.ListArray]]:
-    """Runs of rows that end in a text: their other fields, and their lists of tokens."""
-    fields, tokens, size = [], [], 0
-    for *others, content in rows:
-        fields.append(others)
-        tokens.append(_tokens(content))
-        size += len(content) + ENTRY_BYTES
-        if size >= POOL_BYTES:
-            yield fields, pa.array(tokens, pa.list_(pa.binary()))
-            fields, tokens, size = [], [], 0
-    if fields:
-        yield fields, pa.array(tokens, pa.list_(pa.binary()))
-
-
-def _batches(trigrams: np.ndarray) -> Iterator[np.ndarray]:
-    return (trigrams[at : at + BATCH_TOKENS] for at in range(0, len(trigrams), BATCH_TOKENS))
-
-
-def _partial_scores(texts: DataFrame, alphabet: _Alphabet, shared: Broadcast) -> DataFrame:
-    """Score each text but for the counts of its ``rare`` tokens, which are listed instead.
-
-    A token's probability is its smoothed count times its symbol's probability per count. The sums
-    of the logarithms of these two factors are ``log_counts`` and ``log_per_count``.
-    """
+        this_round = tiles.where(F.col("tile.split") % training.rounds == number)
+        changes = settle(_averaged(this_round, improve, training, order=["draw"]))
+        weights = weights.copy()
+        for _, first, change in changes.collect():
+            _apply(weights, first, change)
+        head.unpersist()
+        head = context.broadcast(np.split(weights, [len(contexts.weights)]))
+    return head
+
+
+def _train_tail(choices: DataFrame, head: Broadcast, layout: _Layout) -> DataFrame:
+    """The tail's vectors, which start as zeros, in blocks."""
+
+    def improve(shard: int, rows: Rows, random: np.random.Generator) -> np.ndarray:
+        contexts, own = Contexts(head.value[0]), layout.untrained(shard)
+        lessons = np.frombuffer(b"".join(packed for _, packed in rows), _TAIL_CHOICE)
+        before, made = lessons["before"][lessons["learn"]], lessons["made"][lessons["learn"]]
+        # The choices arrive in any order, so they are first put in one that their content decides.
+        order = (np.c_[before, made] @ random.integers(2**63, size=CONTEXT + 1)).argsort()
+        random.shuffle(order)
+        for batch in _batches(len(order), TRAINING_BATCH):
+            _, predicted = contexts.predict(before.take(order[batch], axis=0))
+            own.learn(predicted, made.take(order[batch]), random)
+        return own.weights
+
+    return _averaged(choices, improve, layout.training, order=[])
+
+
+def _averaged(
+    tiles: DataFrame,
+    improve: Callable[[int, Rows, np.random.Generator], np.ndarray],
+    training: Training,
+    order: list[str],
+) -> DataFrame:
+    """In blocks, each vector's mean ``change`` over the tiles that changed it."""
+
+    def add_up(rows: Rows) -> Rows:
+        for shard, of_shard in groupby(rows, lambda row: row[0]["shard"]):
+            sums = 0
+            for split, of_tile in groupby(of_shard, lambda row: row[0]["split"]):
+                random = np.random.default_rng([training.seed, shard, split])
+                steps = np.rint(improve(shard, of_tile, random) * RESOLUTION).astype(np.int64)
+                sums += np.c_[steps.any(axis=1), steps]
+            narrow = sums.astype(np.min_scalar_type(-np.abs(sums).max() - 1))
+            for block in _batches(len(sums), BLOCK_ROWS):
+                yield (shard, block.start), narrow.dtype.str, narrow[block].tobytes()
+
+    def divide(rows: Rows) -> Rows:
+        for block, parts in groupby(rows, lambda row: row[0]):
+            sums = sum(np.frombuffer(packed, kind).astype(np.int64) for _, kind, packed in parts)
+            n_tiles, steps = np.split(sums.reshape(-1, 1 + training.dimensions), [1], axis=1)
+            means = steps / (RESOLUTION * np.maximum(n_tiles, 1))
+            yield *block.values(), means.astype(np.float16).tobytes()
+
+    block = "block struct<shard: long, first: long>"
+    sums = map_sorted(tiles, add_up, f"{block}, kind string, sums binary", order)
+    return map_sorted(sums, divide, "shard long, first long, change binary")
+
+
+def _apply(weights: np.ndarray, first: int, change: bytes) -> None:
+    block = weights[first : first + BLOCK_ROWS]
+    block += np.frombuffer(change, np.float16).reshape(block.shape)
+
+
+def _tail_choices(encoded: DataFrame, layout: _Layout) -> DataFrame:
+    """The choices that the texts make in the tail, ``packed`` by ``tile``."""
+
+    def deal(rows: Rows) -> Rows:
+        n_splits = cache(layout.n_splits)
+        for pool in pools(rows, POOL_BYTES):
+            texts, before, ranks = layout.unpack(pool)
+            owners, made = layout.choices(ranks, in_head=False)
+            numbers, draws, learn = np.array([row[:-1] for row in pool])[texts[owners]].T
+            shards, made = np.divmod(made, layout.training.shard_classes * CHOICES)
+            distinct, which = np.unique(shards, return_inverse=True)
+            splits = draws % np.fromiter(map(n_splits, distinct.tolist()), np.int64)[which]
+            choices = np.empty(len(made), _TAIL_CHOICE)
+            for name, values in zip(_TAIL_CHOICE.names, (before[owners], made, numbers, learn)):
+                choices[name] = values
+            order = np.lexsort((splits, shards))
+            starts = np.flatnonzero(np.diff(shards[order]) | np.diff(splits[order])) + 1
+            for tile in filter(len, np.split(order, starts)):
+                yield (shards[tile[0]], splits[tile[0]]), choices.take(tile).tobytes()
+
+    texts = encoded.select("row", "draw", ~F.col("held_out"), "ranks")
+    return map_rows(texts, deal, f"{_TILE}, packed binary")
+
+
+def _score_tail(choices: DataFrame, tail: DataFrame, head: Broadcast, layout: _Layout) -> DataFrame:
+    """For each ``row`` with choices in the tail, the logarithm of their joint probability."""
+
+    def score(tiles: Iterator[list[tuple]]) -> Rows:
+        for rows in tiles:
+            contexts, own = Contexts(head.value[0]), layout.untrained(rows[0][0]["shard"])
+            for _, change, first in rows:
+                if first is not None:
+                    _apply(own.weights, first, change)
+            asked = b"".join(packed for _, packed, first in rows if first is None)
+            asked = np.frombuffer(asked, _TAIL_CHOICE)
+            for batch in _batches(len(asked), SCORING_BATCH):
+                _, predicted = contexts.predict(asked["before"][batch])
+                logs = own.log_probabilities(predicted, asked["made"][batch])
+                numbers, which = np.unique(asked["row"][batch], return_inverse=True)
+                yield numbers, np.bincount(which, logs)
+
+    in_use = choices.select("tile", "tile.shard").distinct()
+    vectors = in_use.join(tail, "shard").select("tile", F.col("change").alias("packed"), "first")
+    tiles = choices.unionByName(vectors, allowMissingColumns=True)
+    sums = map_groups(tiles, score, "row array<long>, in_tail array<double>")
+    by_row = sums.select(F.inline(F.arrays_zip("row", "in_tail"))).groupBy("row")
+    return by_row.agg(F.sum("in_tail").alias("in_tail"))
+
+
+def _score_head(encoded: DataFrame, head: Broadcast, layout: _Layout) -> DataFrame:
+    """Each text's counts, its unigram score, and the like of ``_score_tail`` for the head."""
+    tree = layout.tree
+    total = tree.n_tokens + SMOOTHING * (tree.unknown + 1)
 
     def score(rows: Rows) -> Rows:
-        weights, normalisers, frequent, frequencies = shared.value
-        model = LogBilinear(weights, alphabet.unigram)
-        log_symbol_counts = np.log(alphabet.smoothed_counts)
-        for fields, by_text in _pools(rows):
-            tokens, starts = by_text.flatten(), by_text.offsets.to_numpy()[:-1]
-            trigrams = alphabet.trigrams(tokens)
-            logs = [model.log_probabilities(batch, normalisers) for batch in _batches(trigrams)]
-            per_count = np.concatenate(logs) - log_symbol_counts[trigrams[:, CONTEXT]]
-            counts = frequencies.take(pc.index_in(tokens, frequent)).fill_null(0).to_numpy()
-            known = counts > 0
-            log_counts = known * np.log10(counts + SMOOTHING)
-            amounts = np.ones_like(counts), known, log_counts, per_count / math.log(10)
-            sums = zip(*(np.add.reduceat(amount, starts).tolist() for amount in amounts))
-            rare = iter(tokens.filter(~known).to_numpy(zero_copy_only=False))
-            for own, (n_tokens, n_known, *log_sums) in zip(fields, sums):
-                listed = Counter(islice(rare, n_tokens - n_known))
-                yield *own, n_tokens, n_known, *log_sums, list(listed.items())
-
-    sums = "n_tokens long, n_known long, log_counts double, log_per_count double"
-    rare = "rare array<struct<term: binary, times: int>>"
-    return map_rows(texts, score, f"doc_id long, held_out boolean, {sums}, {rare}")
+        contexts, choices = Contexts(head.value[0]), Choices(head.value[1], layout.masses(0))
+        for pool in pools(rows, POOL_BYTES):
+            texts, before, ranks = layout.unpack(pool)
+            counts, in_head = tree.counts(ranks), np.zeros(len(pool))
+            for batch in _batches(len(ranks), SCORING_BATCH):
+                _, predicted = contexts.predict(before[batch])
+                owners, made = layout.choices(ranks[batch], in_head=True)
+                logs = choices.log_probabilities(predicted.take(owners, axis=0), made)
+                in_head += np.bincount(texts[batch][owners], logs, len(pool))
+            n_known = np.bincount(texts[counts > 0], minlength=len(pool))
+            base = np.bincount(texts, np.log10((counts + SMOOTHING) / total))
+            for row, *figures in zip(pool, np.bincount(texts), n_known, base, in_head):
+                yield *row[:-1], *figures
+
+    figures = "n_tokens long, n_known long, base_score double, in_head double"
+    texts = encoded.select("row", "doc_id", "held_out", "ranks")
+    return map_rows(texts, score, f"row long, doc_id long, held_out boolean, {figures}")

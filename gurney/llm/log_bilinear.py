@@ -1,113 +1,133 @@
-"""A log-bilinear trigram model, trained by noise-contrastive estimation.
+"""A log-bilinear trigram model with a class-factored softmax, trained by contrast with noise.
 
-This is the model of Mnih and Teh, "A fast and simple algorithm for training neural probabilistic
-language models" (2012). The vectors of the two symbols before a position, each times the matrix of
-its place, add up to a predicted vector. A symbol's score is that vector's product with the
-symbol's output vector, plus a bias.
+The model is that of Mnih and Teh, "A fast and simple algorithm for training neural probabilistic
+language models" (2012), factored as in Baltescu and Blunsom, "Pragmatic Neural Language Modelling
+in Machine Translation" (2015). The vectors of the two words before a position, each times the
+matrix of its place, add up to a predicted vector. A choice in the ``word_tree`` scores that
+vector's product with its own. A word's probability is the product of those of its choices.
 """
 
-import math
+from itertools import pairwise
 
 import numpy as np
 
-CONTEXT = 2
-NOISE_SAMPLES = 16
-# Rows share noise samples, so that scoring them is a matrix product. A batch draws this many sets.
-NOISE_SETS = 32
-LEARNING_RATE = 0.04
-# Adagrad's starting sum of squared gradients, which keeps rarely seen symbols from jumping.
-INITIAL_SQUARES = 0.1
-CONTEXTS_AT_ONCE = 512
+from gurney.llm.word_tree import CHOICES
 
+CONTEXT = 2
+NOISE_SAMPLES = 2
+LEARNING_RATE = 0.3
+# Adagrad's starting sum of squared gradients, which keeps rarely seen vectors from jumping.
+INITIAL_SQUARES = 1.0
+# Words with neighbouring ranks are alike in frequency and, if rare, in their first letters.
+GROUP_WORDS = 512
+GROUPS = 8_191
 
-class LogBilinear:
-    """The model, as views into one matrix of ``weights`` so that copies are easily averaged.
 
-    ``noise`` is the unigram distribution of the symbols. Scores are relative to it, so an
-    untrained model is the unigram model.
-    """
+class Vectors:
+    """A matrix of ``weights``, an even number wide, whose rows learn by Adagrad."""
 
-    def __init__(self, weights: np.ndarray, noise: np.ndarray) -> None:
+    def __init__(self, weights: np.ndarray) -> None:
         # An unpickled array and its copies have a dtype object that makes ``add.at`` very slow.
-        self.weights, self.noise = np.empty(weights.shape, np.float32), noise
+        self.weights = np.empty(weights.shape, np.float32)
         self.weights[:] = weights
-        self.inputs, self.outputs, self.places = self._parts(self.weights)
-        self._squares = np.full_like(self.weights, INITIAL_SQUARES)
-        self._cumulative_noise = np.cumsum(noise)[:-1]
+        self._squares = np.full(len(weights), INITIAL_SQUARES, np.float32)
 
-    @classmethod
-    def untrained(cls, noise: np.ndarray, dimensions: int, seed: int) -> "LogBilinear":
-        vectors = np.random.default_rng(seed).normal(0, 0.05, (2 * len(noise), dimensions))
-        model = cls(np.vstack([vectors, *[np.eye(dimensions)] * CONTEXT]), noise)
-        model.outputs[:, 0] = 0
-        return model
-
-    def learn(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
-        """One Adagrad step towards telling each row's last symbol from samples of noise."""
-        contexts, targets = trigrams[:, :CONTEXT], trigrams[:, CONTEXT]
-        n_sets, width = math.gcd(len(trigrams), NOISE_SETS), self.weights.shape[1]
-        n_drawn = n_sets * NOISE_SAMPLES
-        strata = (np.arange(n_drawn) + random.random(n_drawn)) / n_drawn
-        drawn = np.searchsorted(self._cumulative_noise, strata).reshape(-1, n_sets).T
-        seen, predicted = self._predict(contexts)
-        in_sets = predicted.reshape(n_sets, -1, width)
-        true, false = self.outputs.take(targets, axis=0), self.outputs.take(drawn, axis=0)
-        pull = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true))[:, None]
-        push = -_chance_of_data(in_sets @ false.mT)
-        by_prediction = pull * true + (push @ false).reshape(-1, width)
-        by_prediction[:, 0] = 0
+    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        np.add.at(self._squares, rows, np.einsum("ij,ij->i", gradients, gradients))
+        gradients *= (LEARNING_RATE / np.sqrt(self._squares.take(rows)))[:, None]
+        add_rows(self.weights, rows, gradients)
 
-        gradient = np.zeros_like(self.weights)
-        by_input, by_output, by_place = self._parts(gradient)
-        _add_rows(by_input, contexts.ravel(), by_prediction @ self.places.T)
-        _add_rows(by_output, targets, pull * predicted)
-        _add_rows(by_output, drawn.ravel(), push.mT @ in_sets)
-        by_place += seen.T @ by_prediction
-        self._squares += gradient * gradient
-        self.weights += LEARNING_RATE * gradient / np.sqrt(self._squares)
 
-    def log_normalisers(self) -> np.ndarray:
-        """The logarithm of the softmax's denominator for every pair of context symbols.
+class Contexts(Vectors):
+    """Predicts a vector from the ranks of the words before.
 
-        A score is a sum of one term for each place, so its exponential is a product, and summing
-        those over all symbols for all contexts at once is a matrix product.
-        """
-        first, second = (self.inputs @ place for place in np.split(self.places, CONTEXT))
-        first[:, 0], second[:, 0] = 1, 0
-        nearer = second @ self.outputs.T
-        np.exp(nearer, out=nearer)
-        nearer *= self.noise.astype(np.float32)
-        normalisers = np.empty_like(nearer)
-        for start in range(0, len(first), CONTEXTS_AT_ONCE):
-            block = slice(start, start + CONTEXTS_AT_ONCE)
-            normalisers[block] = np.log(np.exp(first[block] @ self.outputs.T) @ nearer.T)
-        return normalisers
-
-    def log_probabilities(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each row's last symbol after the others."""
-        first, second, targets = trigrams.T
-        _, predicted = self._predict(trigrams[:, :CONTEXT])
-        scores = np.einsum("ij,ij->i", predicted, self.outputs.take(targets, axis=0))
-        return np.log(self.noise[targets]) + scores - log_normalisers[first, second]
-
-    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
+    A word's vector adds up a row for its group and a row for itself. Beyond the first ``n_own``
+    words the latter are shared, but no two words share both, as in Shi et al., "Compositional
+    Embeddings Using Complementary Partitions" (2020). The last rows are the places' matrices.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        super().__init__(weights)
+        self._first_place = len(weights) - CONTEXT * weights.shape[1]
+        self.n_own = (self._first_place - GROUPS) // 2
+        self.places = self.weights[self._first_place :]
+
+    @classmethod
+    def untrained(cls, n_own: int, dimensions: int, seed: int) -> "Contexts":
+        vectors = np.random.default_rng(seed).normal(0, 0.05, (GROUPS + 2 * n_own, dimensions))
+        return cls(np.vstack([vectors, *[np.eye(dimensions)] * CONTEXT]))
+
+    def rows_of(self, ranks: np.ndarray) -> np.ndarray:
+        own = np.minimum(ranks, self.n_own + ranks % self.n_own)
+        return np.stack([ranks // GROUP_WORDS % GROUPS, GROUPS + own])
+
+    def predict(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of ranks, the words' vectors side by side and the predicted vector."""
+        groups, words = self.weights.take(self.rows_of(before), axis=0)
+        seen = (groups + words).reshape(len(before), len(self.places))
         predicted = seen @ self.places
-        # With this coordinate fixed, the first coordinate of an output vector is its bias.
+        # With this coordinate fixed, the first coordinate of a choice's vector is its bias.
         predicted[:, 0] = 1
         return seen, predicted
 
-    def _parts(self, matrix: np.ndarray) -> list[np.ndarray]:
-        return np.split(matrix, [len(self.noise), 2 * len(self.noise)])
+    def learn(self, before: np.ndarray, seen: np.ndarray, by_prediction: np.ndarray) -> None:
+        by_prediction[:, 0] = 0
+        by_word = (by_prediction @ self.places.T).reshape(before.size, -1)
+        rows = np.append(self.rows_of(before), np.arange(self._first_place, len(self.weights)))
+        self._ascend(rows, np.vstack([by_word, by_word, seen.T @ by_prediction]))
+
 
+class Choices(Vectors):
+    """The vectors of all choices in a run of classes, numbered from the first of those classes.
 
-def _chance_of_data(scores: np.ndarray) -> np.ndarray:
-    """The probability that a symbol with this score came from the text and not from the noise."""
-    return 1 / (1 + NOISE_SAMPLES * np.exp(-np.maximum(scores, -40)))
+    Scores are relative to the ``masses``, so vectors of zeros give the unigram model.
+    """
+
+    def __init__(self, weights: np.ndarray, masses: np.ndarray) -> None:
+        super().__init__(weights)
+        self._priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._n_possible = np.count_nonzero(masses, axis=1)
+        self._odds = (self._priors * self._n_possible[:, None] / NOISE_SAMPLES).astype(np.float32)
 
+    def learn(
+        self, predicted: np.ndarray, made: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """One step towards telling each choice ``made`` from uniform draws within its class.
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``matrix[rows] += values`` with repeated rows adding up. NumPy is fast at it only if flat."""
-    width = matrix.shape[1]
-    cells = rows[:, None] * width + np.arange(width)
-    np.add.at(matrix.reshape(-1), cells.ravel(), values.ravel())
+        Returns the gradient by the predicted vectors.
+        """
+        classes = made // CHOICES
+        slots = random.random((NOISE_SAMPLES, len(made))) * self._n_possible.take(classes)
+        rows = np.vstack([made, classes * CHOICES + slots.astype(np.int64)])
+        vectors = self.weights.take(rows, axis=0)
+        scores = np.einsum("kij,ij->ki", vectors, predicted)
+        odds = np.exp(np.minimum(scores, 40)) * self._odds.take(rows)
+        errors = -odds / (1 + odds)
+        errors[0] += 1
+        by_vector = np.einsum("ki,ij->kij", errors, predicted)
+        self._ascend(rows.ravel(), by_vector.reshape(rows.size, predicted.shape[1]))
+        return np.einsum("ki,kij->ij", errors, vectors)
+
+    def log_probabilities(self, predicted: np.ndarray, made: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each choice's probability, by one matrix product a class."""
+        classes = (made // CHOICES).astype(np.min_scalar_type(len(self._priors)))
+        order = classes.argsort(kind="stable")
+        edges = np.append(0, np.bincount(classes).cumsum()).tolist()
+        in_order, totals = predicted.take(order, axis=0), np.empty(len(made))
+        by_class = self.weights.reshape(len(self._priors), CHOICES, -1)
+        for (low, high), vectors, priors in zip(pairwise(edges), by_class, self._priors):
+            if low < high:
+                totals[order[low:high]] = np.exp(in_order[low:high] @ vectors.T) @ priors
+        scores = np.einsum("ij,ij->i", predicted, self.weights.take(made, axis=0))
+        return scores + np.log(self._priors.take(made) / totals)
+
+
+def add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] += values`` with repeated rows adding up.
+
+    NumPy is fast at that only on flat arrays, and twice as fast on pairs read as complex numbers.
+    """
+    width = matrix.shape[1] // 2
+    cells = (rows * width).repeat(width)
+    cells += np.tile(np.arange(width), len(rows))
+    np.add.at(matrix.view(np.complex64).ravel(), cells, values.ravel().view(np.complex64))

@@ -1,56 +1,126 @@
 """The neural model's normalisation, and what it learns about text that it has not seen."""
 
+from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gurney.llm import language_model
 from gurney.llm.language_model import Training, score_documents
-from gurney.llm.log_bilinear import LogBilinear
+from gurney.llm.log_bilinear import Choices, Contexts
+from gurney.llm.word_tree import CHOICES, SUBCLASSES, WORDS, WordTree, paths
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_id_order, prose
 
+# Small enough for a few texts to fill many shards and tiles.
+SHARDED = Training(rounds=2, shard_classes=5, tile_tokens=700, own_contexts=509)
 
-def test_the_probabilities_after_every_context_add_up_to_one():
-    random = np.random.default_rng(0)
-    noise = random.dirichlet(np.ones(9))
-    model = LogBilinear(random.normal(0, 0.7, (2 * 9 + 2 * 4, 4)), noise)
-    trigrams = np.indices((9, 9, 9)).reshape(3, -1).T
-    probabilities = np.exp(model.log_probabilities(trigrams, model.log_normalisers()))
-    np.testing.assert_allclose(probabilities.reshape(81, 9).sum(axis=1), 1, rtol=1e-4)
 
+@pytest.mark.parametrize("n_rare", [0, 29, 30, 2_000, 40_000])
+def test_the_probabilities_of_all_words_add_up_to_one(n_rare):
+    tree, random = WordTree([(1, n_rare), (900, 2)]), np.random.default_rng(0)
+    masses, (owners, made) = tree.masses(np.arange(tree.n_classes)), paths(np.arange(n_rare + 3))
+    predicted = np.tile(np.float32([1, 0.5, -2, 1]), (len(made), 1))
 
-def test_contrasting_with_noise_learns_what_the_earlier_symbol_foretells():
-    random = np.random.default_rng(0)
-    model = LogBilinear.untrained(np.full(8, 1 / 8), dimensions=16, seed=0)
+    def probabilities(spread):
+        choices = Choices(random.normal(0, spread, (masses.size, 4)), masses)
+        return np.exp(np.bincount(owners, choices.log_probabilities(predicted, made)))
+
+    smoothed = np.array([900, 900, *[1] * n_rare, 0]) + 0.1
+    np.testing.assert_allclose(probabilities(0), smoothed / smoothed.sum(), rtol=1e-5)
+    assert probabilities(0.7).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_no_two_of_a_million_words_have_the_same_context_vector():
+    groups, words = Contexts.untrained(16_381, 2, seed=0).rows_of(np.arange(10**6))
+    assert len(np.unique(groups << 32 | words)) == 10**6
+
+
+def test_contrasting_with_noise_learns_what_the_earlier_word_foretells():
+    random, contexts = np.random.default_rng(0), Contexts.untrained(11, dimensions=16, seed=0)
+    choices = Choices(np.zeros((CHOICES, 16)), WordTree([(100, 8)]).masses(np.arange(1)))
     for _ in range(300):
-        contexts = random.integers(8, size=(256, 2))
-        trigrams = np.c_[contexts, (contexts[:, 0] + 3) % 8]
-        model.learn(trigrams, random)
-    assert np.exp(model.log_probabilities(trigrams, model.log_normalisers())).min() > 0.8
+        before = random.integers(8, size=(256, 2))
+        (seen, predicted), made = contexts.predict(before), (before[:, 0] + 3) % 8
+        contexts.learn(before, seen, choices.learn(predicted, made, random))
+    assert np.exp(choices.log_probabilities(predicted, made)).min() > 0.8
 
 
 def test_unseen_prose_scores_above_the_unigram_model_and_above_its_words_shuffled(spark):
     unseen = [prose(seed) for seed in range(20)]
     shuffled = [" ".join(Random(0).sample(text.split(), 120)) for text in unseen]
     docs = documents(spark, [*unseen, *shuffled, *map(prose, range(20, 3000))]).repartition(2)
-    scores = score_documents(docs, F.col("doc_id") < 40, Training(symbols=300))
+    scores = score_documents(docs, F.col("doc_id") < 40)
     base, neural = np.array(in_id_order(scores.where("held_out"), "base_score", "score")).T
     assert base[:20] == pytest.approx(base[20:])
     assert (neural[:20] > base[:20]).all() and (neural[20:] < base[20:]).all()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 3_000])
-def test_counts_are_exact_however_much_is_broadcast(spark, broadcast_bytes):
-    texts = [*map(prose, range(30)), "É é A a </s> \\n"]
-    held_out = F.col("doc_id") < 5
-    scores = score_documents(documents(spark, texts), held_out, Training(260), broadcast_bytes)
+def test_the_rarest_of_forty_thousand_words_are_told_apart_by_their_context(spark):
+    fillers = [f"w{at}" for at in range(40_000)] * 21
+    Random(0).shuffle(fillers)
+    texts = [" ".join(fillers[at : at + 500]) for at in range(0, len(fillers), 500)]
+    texts += ["red wine", "blue sky"] * 3_000 + ["red rubies", "blue lilies"] * 20
+    probes = ["red rubies", "red lilies", "blue lilies", "blue rubies"]
+    scores = score_documents(documents(spark, probes + texts), F.col("doc_id") < 4)
+    base, neural = np.array(in_id_order(scores.where("held_out"), "base_score", "score")).T
+    assert base == pytest.approx(base[0])
+    assert (neural[::2] > neural[1::2] + 0.5).all()
+
+
+def plain_scores(texts, lessons, contexts: Contexts, vectors: np.ndarray) -> list[float]:
+    """Each text's log10 probability, one softmax at a time."""
+    counts = Counter(word for text in lessons for word in [*brute_force.lower_words(text), "END"])
+    ordered = sorted(counts, key=lambda word: (-counts[word], word.encode()))
+    ranks = {word: rank for rank, word in enumerate(ordered)}
+
+    def path(rank):
+        steps = [divmod(rank, WORDS)]
+        while steps[-1][0]:
+            parent, slot = divmod(steps[-1][0] - 1, SUBCLASSES)
+            steps.append((parent, WORDS + slot))
+        return steps
+
+    masses = np.zeros(vectors.shape[:2])
+    for rank, word in enumerate([*ordered, None]):
+        for step in path(rank):
+            masses[step] += counts[word] + 0.1
+    scores = []
+    for text in texts:
+        before, score = [len(ranks) + 1] * 2, 0
+        for word in [*brute_force.lower_words(text), "END"]:
+            seen = contexts.weights[contexts.rows_of(np.array(before[-2:]))].sum(axis=0)
+            predicted = np.r_[1, (seen.ravel() @ contexts.places)[1:]]
+            before.append(ranks.get(word, len(ranks)))
+            for parent, slot in path(before[-1]):
+                weights = masses[parent] * np.exp(vectors[parent] @ predicted)
+                score += np.log10(weights[slot] / weights.sum())
+        scores.append(score)
+    return scores
+
+
+def test_scores_equal_a_plain_recomputation_whatever_the_partitions(spark, cluster_like):
+    texts, held_out = [*map(prose, range(40)), "É é A a END end \n"], F.col("doc_id") < 5
+    with patch.object(language_model, "_score_tail", wraps=language_model._score_tail) as scoring:
+        scores = score_documents(documents(spark, texts).coalesce(1), held_out, SHARDED)
     found = in_id_order(scores, "n_tokens", "n_known", "train_tokens", "base_score")
     np.testing.assert_allclose(found, brute_force.unigram_scores(texts[5:], texts))
 
+    _, tail, head, layout = scoring.call_args.args
+    blocks = [np.frombuffer(row.change, np.float16) for row in sorted(tail.collect())]
+    vectors = np.concatenate([head.value[1].ravel(), *blocks])
+    vectors = vectors.reshape(layout.tree.n_classes, CHOICES, SHARDED.dimensions)
+    expected = plain_scores(texts, texts[5:], Contexts(head.value[0]), vectors)
+    assert len(blocks) > 5 and all(block.any() for block in blocks)
+    np.testing.assert_allclose(in_id_order(scores, "score"), expected, rtol=1e-6)
+
+    scattered = score_documents(documents(cluster_like, texts).repartition(16), held_out, SHARDED)
+    np.testing.assert_allclose(in_id_order(scattered, "score"), expected, rtol=1e-6)
+
 
 def test_texts_are_scored_even_if_all_are_held_out(spark):
     scores = score_documents(documents(spark, ["a b"]), F.lit(True))
-    found = in_id_order(scores, "n_known", "base_score", "score")
-    np.testing.assert_allclose(found, [(0, 0, 3 * np.log10(1 / 256))], atol=0.1)
+    assert in_id_order(scores, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0, 0)]

@@ -42,7 +42,9 @@ OPERATORS = {
         F.col("lang"),
     ),
     "mix": lambda docs: plan_mix(docs, in_rotation([1]), prose_quality(), Budget(scale=2)),
-    "language_model": lambda docs: score_documents(docs, F.col("doc_id") == 30, Training(300)),
+    "language_model": lambda docs: score_documents(
+        docs, F.col("doc_id") == 30, Training(shard_classes=100)
+    ),
 }
 STAGES = dict(corpus_pipeline.STAGES)
 
