@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gurney.functions.columns import computed_once
 from gurney.llm.columns import TERM, document_key, find_all, let, whole_text
+from gurney.llm.disclosure import Disclosure, disclosing_terms
 from gurney.llm.execution import settle
 from gurney.llm.spans import gaps_around, locate_all, replace_spans
 from gurney.operators.joins import attach
@@ -95,13 +96,14 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -
     )
     clean, exposed = (scanned.where((F.size("mentions") > 0) == found) for found in (False, True))
     contents = settle(_contents(exposed))
-    held = settle(contents.select("row", F.inline("entities")).distinct())
-    entities = settle(_entities(held))
-    placed = attach(held.drop("spelled"), entities.drop("spelled"), "entity")
-    circles = settle(placed.drop("entity").distinct())
-    pairs = settle(_possible_pairs(docs, contents, circles, max_disclosure))
-    disclosing = settle(_disclosing_pairs(pairs, entities, min_texts))
-    masks = settle(_masks(pairs, disclosing))
+    copies = contents.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    texts = settle(contents.drop("key", "digest").join(copies, "row"))
+    occurrences = docs.select(F.explode(_with_stems(_terms(whole_text()))).alias("term"))
+    frequencies = settle(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
+    limit = Disclosure(max_disclosure, min_texts, docs.count())
+    masks = settle(_masks(texts, disclosing_terms(texts, frequencies, limit)))
+    holders = attach(contents.select("key", "digest"), masks, "digest")
+    masks = settle(holders.select("key", "masks").dropDuplicates(["key"]))
     # Only the documents with an entity go through the join, and so perhaps through a shuffle.
     masked = exposed.join(masks, "key", "left").withColumn("spans", computed_once(_all_spans()))
     masked = masked.withColumn("text", replace_spans(F.col("text"), F.col("spans")))
@@ -134,22 +136,19 @@ def _with_stems(terms: Column) -> Column:
     return let(terms, lambda own: F.array_union(own, F.transform(own, _stem)))
 
 
-def _pair(term: Column) -> Column:
-    return F.struct("circle", term.alias("term"))
-
-
 def _contents(exposed: DataFrame) -> DataFrame:
-    """Each document's ``entities``, and all its distinct terms and stems.
+    """Each document's ``entities``, and all its distinct ``terms`` and stems.
 
     An entity has a digest, and the terms ``spelled`` by the letters before an address's ``@``.
-    ``shown`` are the terms that are left once the entities are masked, and ``hidden`` the others.
+    ``shown`` are the terms that are left once the entities are masked.
     """
 
     def entity(mention: Column) -> Column:
         kind, value = mention["kind"], mention["value"]
         spelling = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
         owner = F.regexp_replace(F.substring_index(value, "@", 1), "[0-9]", " ")
-        return F.struct(F.xxhash64(kind, spelling).alias("entity"), _terms(owner).alias("spelled"))
+        spelled = _with_stems(_terms(owner))
+        return F.struct(F.xxhash64(kind, spelling).alias("entity"), spelled.alias("spelled"))
 
     rest = F.array_join(gaps_around(F.col("text"), F.col("mentions"))["value"], " ")
     numbered = exposed.withColumn("row", F.monotonically_increasing_id())
@@ -157,72 +156,27 @@ def _contents(exposed: DataFrame) -> DataFrame:
     return cut.select(
         "key",
         "row",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
         F.transform("mentions", entity).alias("entities"),
+        "terms",
         F.array_intersect("terms", "left").alias("shown"),
-        F.array_except("terms", "left").alias("hidden"),
     )
 
 
-def _entities(held: DataFrame) -> DataFrame:
-    """Each entity's number of documents, and a digest of which they are: its ``circle``.
+def _masks(texts: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """For each text that shows disclosing terms, the map ``masks`` from term to replacement."""
 
-    The entities of a circle meet the same terms equally often. They are paired with them as one,
-    so a directory does not cost its addresses times its names.
-    """
-    return held.groupBy("entity", "spelled").agg(
-        F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("circle")
-    )
+    def entry(term: Column) -> Column:
+        remove = F.array_contains("stems", _stem(term)) | (F.length(term) <= STEM_LENGTH + 1)
+        return F.struct(term, F.when(remove, REMOVED).otherwise(_stem(term)))
 
-
-def _possible_pairs(
-    docs: DataFrame, contents: DataFrame, circles: DataFrame, max_disclosure: float
-) -> DataFrame:
-    """A row for each document, circle and term, but for terms too common to disclose that circle.
-
-    Solving PMI > ``max_disclosure`` * IC for the number of shared documents gives how many are
-    ``harmless``. An entity that is in no more than that cannot share more with the term.
-    """
-    occurrences = docs.select(F.explode(_with_stems(_terms(whole_text()))).alias("term"))
-    frequencies = settle(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
-    harmless = F.col("n_term") * (F.col("n_entity") / docs.count()) ** (1 - max_disclosure)
-    within_reach = F.col("n_entity") > harmless
-
-    # What is out of reach for a document's commonest entity is so for all the others.
-    widest = contents.join(circles.groupBy("row").agg(F.max("n_entity").alias("n_entity")), "row")
-    placed = F.posexplode(F.concat("shown", "hidden")).alias("at", "term")
-    terms = widest.withColumn("n_shown", F.size("shown")).select("*", placed)
-    shown = (F.col("at") < F.col("n_shown")).alias("shown")
-    counted = attach(terms.select("key", "row", "n_entity", "term", shown), frequencies, "term")
-    rare = settle(counted.where(within_reach).drop("n_entity"))
-    paired = rare.join(circles, "row").where(within_reach)
-    return paired.select("key", "circle", "term", "shown", harmless.alias("harmless"))
-
-
-def _disclosing_pairs(pairs: DataFrame, entities: DataFrame, min_texts: int) -> DataFrame:
-    """Each ``pair`` of a circle and a term or stem that gives away too much of an entity in it."""
-    counted = pairs.groupBy("circle", "term", "harmless").agg(
-        F.count("*").alias("n_both"), F.count_distinct("key.text_hash").alias("n_texts")
+    stem = F.when(F.col("term").endswith("*"), F.col("term"))
+    found = disclosing.groupBy("row").agg(
+        F.collect_set("term").alias("found"), F.collect_set(stem).alias("stems")
     )
-    names = entities.select("circle", F.explode(_with_stems(F.col("spelled"))).alias("term"))
-    spelled = names.distinct().withColumn("spelled", F.lit(True))
-    telling = counted.where(F.col("n_both") > F.col("harmless"))
-    no_accident = (F.col("n_texts") >= min_texts) | F.col("spelled")
-    disclosing = telling.join(spelled, ["circle", "term"], "left").where(no_accident)
-    return disclosing.select(_pair(F.col("term")).alias("pair"))
-
-
-def _masks(pairs: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """For each document with disclosing terms, the map ``masks`` from term to replacement."""
-    term = F.col("term")
-    shown = pairs.where("shown").select("key", "circle", "term")
-    found = settle(attach(shown.withColumn("pair", _pair(term)), disclosing, "pair"))
-    stems = disclosing.withColumn("stem_discloses", F.lit(True))
-    judged = attach(found.withColumn("pair", _pair(_stem(term))), stems, "pair", "left")
-    remove = F.bool_or("stem_discloses") | (F.length(term) <= STEM_LENGTH + 1)
-    replacement = F.when(remove, REMOVED).otherwise(_stem(term))
-    masks = judged.groupBy("key", "term").agg(replacement.alias("replacement"))
-    entries = F.collect_list(F.struct("term", "replacement"))
-    return masks.groupBy("key").agg(F.map_from_entries(entries).alias("masks"))
+    masks = F.map_from_entries(F.transform(F.array_intersect("shown", "found"), entry))
+    masked = texts.join(found, "row").select("digest", computed_once(masks).alias("masks"))
+    return masked.where(F.size("masks") > 0)
 
 
 def _all_spans() -> Column:

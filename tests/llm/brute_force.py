@@ -63,6 +63,76 @@ def entities(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def disclosing_spans(texts: list[str], max_disclosure: float, min_texts: int) -> list[list[tuple]]:
+    """Each text's masked terms as start, end and replacement. Its entities must be addresses."""
+
+    def with_stems(text):
+        own = set(re.findall(r"[^\W_]+", text.lower()))
+        return own | {term[:2] + "*" for term in own}
+
+    addresses = [{text[start:end] for _, start, end in entities(text)} for text in texts]
+    holders = defaultdict(set)
+    for at, text in enumerate(texts):
+        for held in with_stems(text) | addresses[at]:
+            holders[held].add(at)
+
+    def discloses(term, address):
+        both = holders[term] & holders[address]
+        p_term, p_address = (len(holders[held]) / len(texts) for held in (term, address))
+        p_both = len(both) / len(texts)
+        telling = math.log(p_both / (p_address * p_term)) > max_disclosure * -math.log(p_address)
+        spelled = term in with_stems(re.sub("[0-9]", " ", address.partition("@")[0]))
+        return telling and (spelled or len({texts[at] for at in both}) >= min_texts)
+
+    results = []
+    for text, own in zip(texts, addresses):
+        for _, start, end in entities(text):
+            text = text[:start] + " " * (end - start) + text[end:]
+        results.append([])
+        for match in re.finditer(r"[^\W_]+", text.lower()):
+            term, stem = match[0], match[0][:2] + "*"
+            if any(discloses(term, address) for address in own):
+                remove = len(term) <= 3 or any(discloses(stem, address) for address in own)
+                results[-1].append((*match.span(), "[REMOVED]" if remove else stem))
+    return results
+
+
+def holds_a_template(text: str, items: list[str], numbers: list[str], units: list[str]) -> bool:
+    """Whether a text holds one of the items, trying each of them at every offset."""
+
+    def forms(source):
+        tokens = re.findall(r"[^\W\d]+|[0-9]+", source)
+        slots = dict.fromkeys(numbers, "<number>") | dict.fromkeys(units, "<unit>")
+        plain = [token.lower() for token in tokens]
+        worded = ["<number>" if word.isdigit() else slots.get(word, word) for word in plain]
+        named = [w if w == token or w[0] == "<" else "<name>" for token, w in zip(tokens, worded)]
+        return plain, worded, named
+
+    def literals(form, places):
+        return {at for at in places if form[at][0] != "<"}
+
+    given, covered = forms(text), set()
+    for item in map(forms, items):
+        windows = [range(at, at + 8) for at in range(len(item[0]) - 7)]
+        enough = [min(4, max(len(literals(form, window)) for window in windows)) for form in item]
+        for shift in range(-len(item[0]), len(given[0])):
+            hits = [
+                (kind, window, literals(item[kind], window))
+                for kind in range(3)
+                for window in windows
+                if window.start + shift >= 0
+                and item[kind][window.start :][:8] == given[kind][window.start + shift :][:8]
+            ]
+            places = {at for _, window, _ in hits for at in window if item[2][at][0] == "<"}
+            fillings = {(item[0][at], given[0][at + shift]) for at in places}
+            n_old, n_new = (len({filling[side] for filling in fillings}) for side in (0, 1))
+            started = any(len(own) >= enough[kind] for kind, _, own in hits)
+            fits = started and min(n_old, n_new) >= 0.8 * len(fillings)
+            covered |= {at + shift for kind, window, _ in hits for at in window if fits or not kind}
+    marks = "".join("x" if at in covered else " " for at in range(len(given[0])))
+    return any(passage.count("x") >= 12 for passage in marks.split(" " * 9))
+
+
 def rule_counts(text: str | None) -> tuple[int, ...]:
     """Words, their characters, symbols, repeated lines, and words in repeated windows."""
     own = words(text)

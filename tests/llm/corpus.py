@@ -1,7 +1,10 @@
 """Small corpora. All prose, names, addresses and numbers in these tests are made up."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from random import Random
+from types import ModuleType
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +54,20 @@ def in_id_order(result: DataFrame, *columns: str) -> list:
     return [row[1] if len(columns) == 1 else row[1:] for row in rows]
 
 
+@contextmanager
+def rows_made_by(module: ModuleType, step: str) -> Iterator[list[int]]:
+    """Collect the size of each table that a module's function returns within the block."""
+    sizes, function = [], getattr(module, step)
+
+    def counting(*arguments) -> DataFrame:
+        rows = function(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    with patch.object(module, step, counting):
+        yield sizes
+
+
 ODD_TEXTS = [
     None,
     "",
