@@ -1,7 +1,9 @@
 """Running Python over a table's rows, and storing a step's result in the shared folder."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -14,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gurney.operators.ordering import Order, top_per_group
-from gurney.session import materialize, shuffle_partitions
+from gurney.session import materialize, shared_folder, shuffle_partitions
+from gurney.sources.files import temporary_folder
 
 # Task code travels with its job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -144,3 +147,20 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     finally:
         for name, value in before.items():
             conf.set(name, value)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Store rows for the length of a block, so that joins on ``keys`` need not shuffle them.
+
+    Spark knows a table's buckets only from its catalog, so the table is listed there meanwhile.
+    """
+    spark, name = rows.sparkSession, f"gurney_{uuid.uuid4().hex}"
+    n_buckets = shuffle_partitions(spark)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

@@ -4,22 +4,32 @@ Trust flows from trusted hosts along their links, as in Gyöngyi et al., "Combat
 TrustRank" (2004). Distrust flows from blocked hosts back to those that link to them, as in Krishnan
 and Raj, "Web Spam Detection with Anti-Trust Rank" (2006). Both are personalised PageRank over the
 graph of hosts, computed together and with built-in functions only.
+
+The edges are stored once in buckets, with a hub's edges in many pieces. Each step then shuffles
+only the hosts' scores, and its table is removed once the next one is written.
 """
 
+import math
 import re
 from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gurney.llm.execution import settle
+from gurney.llm.execution import bucketed, settle
 from gurney.operators.joins import attach
+from gurney.session import shared_folder
+from gurney.sources.files import temporary_folder
 
 ALLOW, BLOCK = "allow", "block"
 # Words that make a host a blocked seed where they stand between the dots and hyphens of its name.
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "xxx")
+# A host's edges are joined with its score in pieces of about this many.
+EDGES_AT_ONCE = 1_000
 
+_SCORES = ("trust", "distrust")
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,8 +51,8 @@ class Propagation(NamedTuple):
     """How scores spread and when they block. A wholly trusted or blocked seed starts with 1.
 
     Each step passes on ``damping`` of what a host last received, until all later steps together
-    could add less than ``tolerance`` over all hosts. No score is further than that from its exact
-    value. A host is blocked if its distrust is at least ``min_distrust`` and more than
+    could add less than ``tolerance`` over all hosts, or less than that share of any one seed's
+    mass. A host is blocked if its distrust is at least ``min_distrust`` and more than
     ``distrust_ratio`` times its trust.
     """
 
@@ -51,6 +61,16 @@ class Propagation(NamedTuple):
     min_distrust: float = 0.2
     distrust_ratio: float = 2.0
 
+    @property
+    def max_steps(self) -> int:
+        """The steps after which every seed is spent, however many seeds there are."""
+        rest = self.tolerance * (1 - self.damping)
+        return math.floor(math.log(rest, self.damping)) if self.damping else 0
+
+    def blocks(self, trust: str, distrust: str) -> Column:
+        outweighs = F.col(distrust) > self.distrust_ratio * F.col(trust)
+        return outweighs & (F.col(distrust) >= self.min_distrust)
+
 
 def judge_urls(
     pages: DataFrame,
@@ -65,20 +85,28 @@ def judge_urls(
     or block, and wholly a blocked seed if its name holds one of ``blocked_words``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and
-    ``distrust``. A null URL, or one without ``://``, has an empty host and path, takes no part in
-    the graph and is allowed. Null HTML has no links. A link between two hosts counts once however
-    often it is repeated, and links within a host do not count. Other columns are ignored.
+    ``distrust``. A verdict is ``decided_by`` a ``rule``, by ``propagation`` if it would be the
+    other one without links, else by the host's own ``seed``, or by ``default`` if it is none.
+
+    A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and
+    is allowed. Null HTML has no links. A link between two hosts counts once however often it is
+    repeated, and links within a host do not count. Other columns are ignored.
     """
     if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
         raise ValueError("Propagation needs a damping below 1 and a positive tolerance to end.")
     located = settle(_located(pages, rules))
     scores = _propagate(_seeds(located, blocked_words), _flows(located), propagation)
     scored = attach(located.drop("links"), scores, "host", "left").fillna(0.0, scores.columns[1:])
-    trust, distrust = F.col("trust"), F.col("distrust")
-    outweighs = distrust > propagation.distrust_ratio * trust
-    by_host = F.when(outweighs & (distrust >= propagation.min_distrust), BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("verdict", by_host).alias("verdict")
-    return scored.select("page_id", "host", "path", "rule", verdict, trust, distrust)
+    blocked = propagation.blocks(*_SCORES)
+    verdict = F.coalesce("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
+    cause = (
+        F.when(F.col("rule").isNotNull(), "rule")
+        .when(blocked != propagation.blocks("seed_trust", "seed_distrust"), "propagation")
+        .when(F.col("seed_trust") + F.col("seed_distrust") > 0, "seed")
+        .otherwise("default")
+    )
+    judged = scored.withColumns({"verdict": verdict, "decided_by": cause})
+    return judged.select("page_id", "host", "path", "rule", "verdict", *_SCORES, "decided_by")
 
 
 def _ascii_lower(host: Column) -> Column:
@@ -128,27 +156,48 @@ def _seeds(located: DataFrame, blocked_words: Collection[str]) -> DataFrame:
 
 
 def _flows(located: DataFrame) -> DataFrame:
-    """The edges from ``node`` to ``receiver``, with the number of receivers of that node."""
+    """The edges from ``node`` to ``receiver``."""
     links = located.where(F.col("host") != "").select("host", F.explode("links").alias("linked"))
     edges = links.where(F.col("host") != F.col("linked")).distinct()
     along = (_node("trust", "host"), _node("trust", "linked"))
     against = (_node("distrust", "linked"), _node("distrust", "host"))
-    flows = settle(edges.select(F.stack(F.lit(2), *along, *against).alias("node", "receiver")))
-    degrees = flows.groupBy("node").agg(F.count("*").alias("n_receivers"))
-    return settle(attach(flows, degrees, "node"))
+    return settle(edges.select(F.stack(F.lit(2), *along, *against).alias("node", "receiver")))
 
 
 def _propagate(seeds: DataFrame, flows: DataFrame, propagation: Propagation) -> DataFrame:
-    """Each host's ``trust`` and ``distrust``: the sum of PageRank's series, one link at a time."""
-    passed_on = propagation.damping * F.sum(F.col("mass") / F.col("n_receivers"))
-    still_to_come = F.sum("mass") * propagation.damping / (1 - propagation.damping)
-    received = latest = seeds
-    while (latest.agg(still_to_come).first()[0] or 0.0) >= propagation.tolerance:
-        arriving = attach(flows, latest, "node").groupBy(F.col("receiver").alias("node"))
-        latest = settle(arriving.agg(passed_on.alias("mass")))
-        received = received.union(latest)
-    totals = [
-        F.sum(F.when(F.col("node.score") == score, F.col("mass"))).alias(score)
-        for score in ("trust", "distrust")
-    ]
-    return settle(received.groupBy("node.host").agg(*totals))
+    """Each host's two scores, as the sums of PageRank's series, and its two seed masses."""
+    spark, mass = flows.sparkSession, F.col("mass")
+    n_pieces = F.ceil(F.col("degree") / EDGES_AT_ONCE)
+    degrees = settle(flows.groupBy("node").agg(F.count("*").alias("degree")))
+    piece = F.pmod(F.xxhash64("receiver"), n_pieces).alias("piece")
+    pieces = attach(flows, degrees, "node").select("node", piece, "receiver")
+    state = settle(_added(degrees, seeds.withColumns({"seed": mass, "total": mass})))
+    still_to_come = F.sum(mass) * propagation.damping / (1 - propagation.damping)
+
+    with bucketed(pieces, "node", "piece") as edges, ExitStack() as latest:
+        for _ in range(propagation.max_steps):
+            senders = state.dropna(subset=["mass", "degree"])
+            if (senders.agg(still_to_come).first()[0] or 0.0) < propagation.tolerance:
+                break
+            sent = senders.select(
+                "node",
+                F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece"),
+                (propagation.damping * mass / F.col("degree")).alias("mass"),
+            )
+            arriving = edges.join(sent, ["node", "piece"]).select("receiver", mass, mass)
+            added = _added(state.drop("mass"), arriving.toDF("node", "mass", "total"))
+            with latest.pop_all():
+                folder = latest.enter_context(temporary_folder(spark, shared_folder(spark)))
+                state = settle(added, folder)
+        totals = [
+            F.sum(F.when(F.col("node.score") == score, F.col(amount))).alias(prefix + score)
+            for amount, prefix in (("total", ""), ("seed", "seed_"))
+            for score in _SCORES
+        ]
+        return settle(state.dropna(subset="total").groupBy("node.host").agg(*totals))
+
+
+def _added(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One row for each ``node`` of either table, with the sum of each of their other columns."""
+    both = first.unionByName(second, allowMissingColumns=True)
+    return both.groupBy("node").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))

@@ -1,14 +1,17 @@
 """URL rules, and trust and distrust against solving PageRank's equations. The sites are made up."""
 
+import re
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from gurney.llm import url_filter
 from gurney.llm.queries import URL_RULES
 from gurney.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, judge_urls
-from tests.building import table
-from tests.comparing import rows_of
+from tests.building import table, writes_recorded
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import CLASHING
 
 PAGES = "page_id long, url string, html string"
@@ -52,10 +55,13 @@ def test_linking_to_a_blocked_host_blocks_and_being_linked_by_one_does_not(spark
         "feeder.test": ["farm.test"],
         "vouched.test": ["bad.test"],
         "victim.test": [],
+        "casino.test": [],
     }
     judged = judge_urls(web(spark, links), SEED_RULES)
     blocked = rows_of(judged.where(F.col("verdict") == BLOCK), "host")
-    assert blocked == [("bad.test",), ("farm.test",), ("feeder.test",)]
+    assert blocked == [("bad.test",), ("casino.test",), ("farm.test",), ("feeder.test",)]
+    causes = [cause for _, cause in rows_of(judged, "page_id", "decided_by")]
+    assert causes == [*["rule"] * 2, *["propagation"] * 2, *["default"] * 2, "seed"]
 
 
 def test_scores_solve_the_pagerank_equations(spark):
@@ -63,16 +69,29 @@ def test_scores_solve_the_pagerank_equations(spark):
     hosts = ["good.test", "bad.test", *(f"h{at}.test" for at in range(28))]
     links = {host: [*random.sample(hosts, 3), hosts[2]] for host in hosts[:25]}
     links |= dict.fromkeys(hosts[25:], [])
-    judged = judge_urls(web(spark, links), SEED_RULES, propagation=Propagation(0.4, 1e-4))
+    judged = judge_urls(web(spark, links), SEED_RULES)
     found = np.array([row[1:] for row in rows_of(judged, "page_id", "trust", "distrust")])
 
     edges = np.array([[b in links[a] and a != b for b in hosts] for a in hosts], float)
     for seed, graph in enumerate((edges, edges.T)):
         steps = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(30) - 0.4 * steps.T, np.eye(30)[seed])
+        exact = np.linalg.solve(np.eye(30) - 0.85 * steps.T, np.eye(30)[seed])
         np.testing.assert_allclose(found[:, seed], exact, atol=2e-4)
 
 
+def test_steps_neither_shuffle_the_edges_nor_grow_with_the_seeds(cluster_like):
+    hosts = [f"h{at}.good.test" for at in range(3_000)]
+    links = {hosts[0]: hosts} | dict.fromkeys(hosts[1:], hosts[:1])
+    propagation = Propagation(damping=0.3)
+    with patch.object(url_filter, "EDGES_AT_ONCE", 100), writes_recorded(plan_of) as plans:
+        judged = judge_urls(web(cluster_like, links), SEED_RULES, propagation=propagation)
+    steps = [plan for plan in plans if "Bucketed: true" in plan]
+    assert len(steps) == propagation.max_steps == 6
+    assert {len(re.findall(r"Exchange hashpartitioning\(\S+ piece", plan)) for plan in steps} == {1}
+    np.testing.assert_allclose(judged.agg(F.sum("trust")).first()[0], 3_000 / 0.7, rtol=1e-3)
+    assert not cluster_like.catalog.listTables()
+
+
 def test_scores_pass_through_thousands_of_neighbours(spark):
     doorways, members = ([f"{kind}{at}.test" for at in range(3000)] for kind in ("door", "member"))
     links = {"hub.test": doorways, "club.test": [], "good.test": members, "bad.test": []}
