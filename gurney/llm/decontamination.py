@@ -8,8 +8,9 @@ Bob became someone else. Only built-in functions are used.
 
 A window is first held against one item alone, so a phrase that many items share multiplies no rows.
 Windows that are mostly slots fit too much text to start a match, so they are looked for only in
-documents where one has started. A document that has such windows, or whose slots do not fit that one
-item, is held against all the others.
+documents where one has started. A document that has such windows, or whose slots do not fit that
+one item, is held against the others too. Of items that are alike in all that it has of them, such
+as a shared instruction, one stands for the rest.
 """
 
 from functools import reduce
@@ -20,11 +21,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gurney.llm.columns import document_key, find_all, whole_text
+from gurney.llm.columns import document_key, find_all, let, whole_text
 from gurney.llm.execution import settle
 from gurney.operators.joins import attach
 
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£°]"
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = r"฀-໿က-႟ក-៿぀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+# A token is a word, a number, a sign for a unit, or one letter of an unspaced script.
+TOKEN = (
+    rf"(?:[a-zA-Z]++|[^\x00-\x7F\P{{L}}{UNSPACED}]|[^\x00-\x7F\P{{M}}{UNSPACED}])++"
+    r"|[0-9]++(?:[.,][0-9]++)*+|[%$€£°]|\p{L}\p{M}*+"
+)
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
@@ -51,10 +58,10 @@ _BITMAP_INDEX_BITS = 22
 class Matching(NamedTuple):
     """What counts as an item's passage. All lengths are in tokens.
 
-    ``window`` tokens in a row must match, or all those of a shorter item. An item is looked for in
-    each form that has ``min_literals`` tokens besides its slots. A match starts at a window with
-    that many, or else at those with the most. All windows that line up with it then count, however
-    many slots they have, provided that they hold ``min_literals`` between them.
+    ``window`` tokens in a row must match, or all those of a shorter item. Every item is looked for
+    word for word, and in each other form that has ``min_literals`` tokens besides its slots. A
+    match starts at a window with that many, or else at those with the most. All windows that line
+    up with it then count, however many slots they have, if they hold ``min_literals`` between them.
     Matches up to ``max_gap`` apart form a passage, which counts once they cover ``min_tokens`` or
     a whole item. At least ``min_consistency`` of the different slot fillings must be one-to-one.
     """
@@ -76,8 +83,11 @@ def find_passages(
 
     Each has its document's ``key``, its ``first_token``, the ``matched_tokens``, the ``item_id``
     that it matches best, and whether it was ``reparameterised``. Windows that only one item has
-    decide between items, and otherwise the smallest id does. Null and empty texts, on either side,
-    match nothing.
+    decide between items, and otherwise the smallest id does.
+
+    An item of fewer than ``min_literals`` tokens is found word for word. It may well stand in a
+    text by chance, so its passages are marked ``short_item``. A text of nothing but punctuation is
+    one token, and matches only the same whole text. Null and blank texts match nothing.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = settle(_windows(benchmark.select(item, "text").distinct(), "item", [matching.window]))
@@ -92,9 +102,9 @@ def find_passages(
     if not in_doubt.isEmpty():
         hits = settle(matches.select(further.columns).union(further).join(in_doubt, "key", "semi"))
         certain = judged.where(~F.col("verbatim")).join(in_doubt, "key", "anti")
-        others = _judged(_with_all_items(hits, items, sought), matching)
+        others = _judged(_with_all_items(hits, items, sought, matching.window), matching)
         judged = judged.where("verbatim").union(certain).union(others)
-    return settle(_passages(judged.where("accepted"), matching.max_gap))
+    return settle(_passages(judged.where("accepted"), matching))
 
 
 def flag_contaminated(
@@ -102,8 +112,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Each ``doc_id`` with whether it is ``contaminated``, and a summary of its passages.
 
-    ``item_id`` is that of the longest passage, and null for a clean document. Repeated rows get
-    the same verdict, and an empty benchmark leaves all documents clean.
+    ``item_id`` is that of the longest passage, and null for a clean document. ``short_item`` says
+    that all its passages are of very short items. Repeated rows get the same verdict, and an empty
+    benchmark leaves all documents clean.
     """
     passages = find_passages(docs, benchmark, matching).groupBy("key")
     found = passages.agg(
@@ -111,23 +122,34 @@ def flag_contaminated(
         F.sum("matched_tokens").alias("matched_tokens"),
         F.bool_or("reparameterised").alias("reparameterised"),
         F.max_by("item_id", F.struct("matched_tokens", "first_token")).alias("item_id"),
+        F.bool_and("short_item").alias("short_item"),
     )
     judged = docs.select(document_key(docs).alias("key")).join(found, "key", "left")
     return judged.select(
         "key.doc_id",
         F.col("n_passages").isNotNull().alias("contaminated"),
         *found.columns[1:],
-    ).fillna({"n_passages": 0, "matched_tokens": 0, "reparameterised": False})
+    ).fillna({"n_passages": 0, "matched_tokens": 0, "reparameterised": False, "short_item": False})
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), short_items: bool = True
 ) -> DataFrame:
-    """The rows without a benchmark passage, with all their columns unchanged."""
-    passages = find_passages(docs, benchmark, matching)
+    """The rows without a benchmark passage, with all their columns unchanged.
+
+    Without ``short_items``, a passage of a very short item is no reason to drop a row.
+    """
+    passages = find_passages(docs, benchmark, matching).where(~F.col("short_item") | short_items)
     return docs.join(passages, document_key(docs) == passages["key"], "anti")
 
 
+def _tokens(text: Column) -> Column:
+    def or_all_as_one(tokens: Column) -> Column:
+        return F.when(F.size(tokens) > 0, tokens).otherwise(find_all(text, r"(?s)\S(?:.*\S)?"))
+
+    return let(find_all(text, TOKEN), or_all_as_one)
+
+
 def _without_amount(word: Column) -> Column:
     return (
         F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
@@ -147,7 +169,7 @@ def _is_slot(token: Column) -> Column:
 def _windows(texts: DataFrame, owner: str, widths: list[int]) -> DataFrame:
     """Each window in all its forms, in one row with the ``hash`` of each different form."""
     tokenised = (
-        texts.select(owner, find_all(whole_text(), TOKEN).alias("tokens"))
+        texts.select(owner, _tokens(whole_text()).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("wording", F.transform("words", _without_amount))
         .withColumn("template", F.zip_with("tokens", "wording", _without_name))
@@ -170,6 +192,11 @@ def _literals(form: Column) -> Column:
     return F.array_compact(places)
 
 
+def _is_whole(window: int) -> Column:
+    """Whether an item's window has the full width, or else is all of the item."""
+    return (F.size("words") == window) | (F.col("at") == 0)
+
+
 def _sought(items: DataFrame, matching: Matching) -> DataFrame:
     """The item windows that are worth looking for, and whether each ``starts`` a match."""
     of_item, least = Window.partitionBy("item"), F.lit(matching.min_literals)
@@ -178,9 +205,8 @@ def _sought(items: DataFrame, matching: Matching) -> DataFrame:
     for form in FORMS:
         in_item = F.count_if(is_hashed["words"] & ~_is_slot(F.get(form, 0))).over(of_item)
         in_window = F.size(_literals(F.col(form)))
-        counts.append(is_hashed[form] & (in_item >= least))
+        counts.append(is_hashed[form] & ((in_item >= least) | (form == "words")))
         starts.append(counts[-1] & (in_window >= F.least(F.max(in_window).over(of_item), least)))
-    whole = (F.size("words") == matching.window) | (F.col("at") == 0)
     hashed = F.coalesce(*(F.when(is_hashed[form], F.col(form)) for form in FORMS))
     described = items.select(
         "item",
@@ -189,7 +215,7 @@ def _sought(items: DataFrame, matching: Matching) -> DataFrame:
         _literals(hashed).alias("literals"),
         F.least("n_tokens", F.lit(matching.min_tokens)).alias("needed"),
         reduce(or_, starts).alias("starts"),
-        (whole & reduce(or_, counts)).alias("counts"),
+        (_is_whole(matching.window) & reduce(or_, counts)).alias("counts"),
     )
     return described.where("counts").drop("counts")
 
@@ -243,32 +269,52 @@ def _further_windows(
     return settle(_candidates(started, wanted, window, broadcast_bytes).select(columns))
 
 
-def _with_all_items(hits: DataFrame, items: DataFrame, sought: DataFrame) -> DataFrame:
-    """Start matches with an item of every shape, and give each all the ``hits`` that line up."""
+def _with_all_items(hits: DataFrame, items: DataFrame, sought: DataFrame, window: int) -> DataFrame:
+    """Line the ``hits`` up with an item of every shape, wherever one of them starts a match."""
     met = sought.join(hits.select("hash").distinct(), "hash", "semi")
     met = settle(met.join(sought.groupBy("hash").agg(_in_one_text()), "hash"))
     # Items that are met only word for word have nothing to add to the verbatim matches.
     with_slots = met.where(F.col("hash") != F.xxhash64("item_words")).select("item")
-    shaped = met.where("starts").join(_shapes(items.join(with_slots, "item", "semi")), "item")
-    starts = settle(shaped.groupBy("hash", "shape", "item_at").agg(F.min("item").alias("item")))
+    shapes = _shapes(items.join(with_slots, "item", "semi"), window)
+    alike = met.join(shapes, ["item", "item_at"]).groupBy("hash", "shape", "place")
+    firsts = alike.agg(F.min(F.struct("item", "item_at")).alias("first"))
+    anchors = settle(firsts.select("hash", "first.*"))
     offset = (F.col("at") - F.col("item_at")).alias("offset")
-    alignments = settle(attach(hits, starts, "hash").select("key", "item", offset).distinct())
+    alignments = settle(attach(hits, anchors, "hash").select("key", "item", offset).distinct())
     expected = attach(alignments, met, "item").withColumns(
         {"at": F.col("offset") + F.col("item_at"), "item_id": F.col("item.item_id")}
     )
-    return _confirmed(expected.join(hits, ["key", "at", "hash"]))
+    lined_up = _confirmed(expected.join(hits, ["key", "at", "hash"]))
+    started = F.bool_or("starts").over(Window.partitionBy("key", "item", "offset"))
+    return lined_up.withColumn("started", started).where("started")
 
 
-def _shapes(items: DataFrame) -> DataFrame:
-    """A hash of each item's template and of which slots hold the same word.
+def _shapes(items: DataFrame, window: int) -> DataFrame:
+    """For each window of an item, the ``shape`` of all its windows that are at least as common.
 
-    Items of one ``shape`` accept the same fillings, so one of them can stand for all.
+    A shape hashes the template of those stretches and which of their slots hold the same word. A
+    match lies within the shape of its rarest window, and items that have this window at the same
+    ``place`` in the same shape accept the same fillings there. So one of them can stand for all.
     """
-    starts = [F.get(form, 0).alias(form) for form in ("words", "template")]
-    tokens = items.select("item", "at", *starts).distinct()
-    first_use = F.min("at").over(Window.partitionBy("item", "words"))
-    parts = tokens.select("item", F.xxhash64("at", "template", first_use).alias("part"))
-    return parts.groupBy("item").agg(F.bit_xor("part").alias("shape"))
+    phrase = F.when(_is_whole(window), F.xxhash64("template")).alias("phrase")
+    first_tokens = [F.get(form, 0).alias(form) for form in ("words", "template")]
+    tokens = settle(items.select("item", "at", phrase, *first_tokens).distinct())
+    sharing = tokens.groupBy("phrase").agg(F.count_distinct("item").alias("n_items"))
+
+    of_item, commonest_first = Window.partitionBy("item"), (F.desc("level"), "at")
+    covering = of_item.orderBy("at").rowsBetween(1 - window, 0)
+    same_word = Window.partitionBy("item", "words").orderBy(*commonest_first)
+    placed = (
+        attach(tokens, sharing, "phrase", "left")
+        .withColumn("level", F.max("n_items").over(covering))
+        .withColumn("place", F.col("at") - F.first("at").over(of_item.orderBy(*commonest_first)))
+        .withColumn("part", F.xxhash64("place", "template", F.first("place").over(same_word)))
+    )
+    # Each row stands once for its token, which adds a part, and once for its window, which reads.
+    roles = F.stack(F.lit(2), "level", "part", "n_items", F.lit(None)).alias("level", "part")
+    so_far = F.bit_xor("part").over(of_item.orderBy(F.desc("level")))
+    both = placed.select("item", F.col("at").alias("item_at"), "place", roles)
+    return both.withColumn("shape", so_far).where(F.col("part").isNull())
 
 
 def _confirmed(candidates: DataFrame) -> DataFrame:
@@ -301,18 +347,19 @@ def _judged(matches: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _passages(matches: DataFrame, max_gap: int) -> DataFrame:
+def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     """Chain each document's matches into passages, and keep those that are long enough."""
-    in_order = Window.partitionBy("key").orderBy("at", "end", F.desc("verbatim"), "item_id")
+    chains = ("key", "short_item")
+    in_order = Window.partitionBy(*chains).orderBy("at", "end", F.desc("verbatim"), "item_id")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    steps = matches.withColumns(
+    steps = matches.withColumn("short_item", F.col("needed") < matching.min_literals).withColumns(
         {
             "fresh": F.greatest(F.col("end") - F.greatest("at", reach), F.lit(0)),
-            "opens": F.col("at") > reach + max_gap,
+            "opens": F.col("at") > reach + matching.max_gap,
         }
     )
     passage = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    chained = steps.withColumn("passage", passage).groupBy("key", "passage")
+    chained = steps.withColumn("passage", passage).groupBy(*chains, "passage")
     votes = (F.when(F.col("distinctive"), F.col("item_id")), F.col("item_id"))
     passages = chained.agg(
         F.min("at").alias("first_token"),

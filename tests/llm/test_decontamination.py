@@ -1,11 +1,21 @@
 """Finding benchmark items. The questions are made up for the tests."""
 
+from random import Random
+
 import pytest
 
-from gurney.llm.decontamination import find_passages, flag_contaminated
+from gurney.llm import decontamination
+from gurney.llm.decontamination import (
+    NUMBER_WORDS,
+    UNITS,
+    drop_contaminated,
+    find_passages,
+    flag_contaminated,
+)
 from tests.building import table
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, in_id_order, prose
+from tests.llm import brute_force
+from tests.llm.corpus import documents, in_id_order, prose, rows_made_by
 
 QUESTION = (
     "{0} bought {2} {3} of rice and gave {1} half of it, so {4} asks how much {5} has left today?"
@@ -33,7 +43,7 @@ def test_items_are_found_in_any_case_and_with_other_parameters(spark):
         " ".join(long_item.split()[5:17]): (2, False),
         " ".join(long_item.split()[5:16]): (None, False),
         " ".join([*long_item.split()[:9], "extra", *long_item.split()[9:18]]): (2, False),
-        "yes indeed": (None, False),
+        "yes indeed": (3, False),
         " ".join(map(str, range(50, 70))): (None, False),
     }
     numbers = " ".join(map(str, range(20)))
@@ -115,4 +125,64 @@ def test_an_item_at_the_end_of_a_very_long_text_is_found(spark):
 
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     found = flag_contaminated(documents(spark, [ITEM]), benchmark_of(spark))
-    assert rows_of(found) == [(0, False, 0, 0, False, None)]
+    assert rows_of(found) == [(0, False, 0, 0, False, None, False)]
+
+
+def test_exact_copies_of_the_shortest_items_and_of_unspaced_ones_are_found(spark):
+    problem = "小明有{}个苹果，他吃了两个以后还剩几个？"
+    items = [problem.format(5), "Define photosynthetic phosphorylation.", "12 + 30", "?!"]
+    items.append("ไก่จิกเด็ก")
+    cases = {
+        items[0]: (0, False),
+        f"今天的题目是{problem.format(17)}请回答": (0, False),
+        "小明有很多朋友，他们都喜欢吃苹果。": (None, False),
+        f"{prose(1)} {items[1]} {prose(2)}": (1, True),
+        "Define photosynthetic pigments.": (None, False),
+        "what is 12 + 30?": (2, True),
+        "what is 13 + 31?": (None, False),
+        " ?! ": (3, True),
+        "really?!": (None, False),
+        f"วันนี้{items[4]}ตาย": (4, False),
+    }
+    docs, benchmark = documents(spark, cases), benchmark_of(spark, *items)
+    flagged = flag_contaminated(docs, benchmark)
+    assert in_id_order(flagged, "item_id", "short_item") == list(cases.values())
+    for short_items, kept in ((True, [2, 4, 6, 8]), (False, [2, 3, 4, 5, 6, 7, 8])):
+        clean = drop_contaminated(docs, benchmark, short_items=short_items)
+        assert in_id_order(clean, "doc_id") == kept
+
+
+def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark):
+    preamble = "read part {} and then answer question {} of section {} in no more than {} lines:"
+
+    def rows_stored(n):
+        items = [f"{preamble.format(1, 2, 3, 4)} {prose(at, 20).lower()}" for at in range(n)]
+        texts = [f"{preamble.format(7, 7, 7, 7)} {prose(n + at, 20).lower()}" for at in range(n)]
+        with rows_made_by(decontamination, "settle") as sizes:
+            assert find_passages(documents(spark, texts), benchmark_of(spark, *items)).isEmpty()
+        return sum(sizes)
+
+    assert rows_stored(600) < 2.02 * rows_stored(300)
+
+
+def test_verdicts_equal_trying_every_item_at_every_offset(spark):
+    random = Random(0)
+    fillers = {"N": ["Ann", "Bob", "Eve", "Tom"], "9": ["3", "12", "ten"], "U": ["kg", "days"]}
+
+    def pattern(n_tokens):
+        words = prose(random.random(), n_tokens).lower().split()
+        return [random.choice("NN9U") if random.random() < 0.3 else word for word in words]
+
+    def filled(tokens):
+        return " ".join(random.choice(fillers.get(token, [token])) for token in tokens)
+
+    openings = [[], pattern(9), pattern(14)]
+    patterns = [random.choice(openings) + pattern(random.randint(12, 18)) for _ in range(8)]
+    items = [filled(tokens) for tokens in patterns * 2]
+    texts = [
+        filled([*pattern(3), *random.choice(patterns)[random.randrange(9) :], *pattern(3)])
+        for _ in range(150)
+    ]
+    expected = [brute_force.holds_a_template(text, items, NUMBER_WORDS, UNITS) for text in texts]
+    flagged = flag_contaminated(documents(spark, texts), benchmark_of(spark, *items))
+    assert in_id_order(flagged, "contaminated") == expected and 20 < sum(expected) < 130
