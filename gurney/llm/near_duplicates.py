@@ -9,8 +9,10 @@ bucket may hold a third of the corpus. They are decided in two passes over bound
    families, and ties the cells of a large one together through the hub.
 2. What remains are buckets that span several cells and still hold several groups. A node with too
    few shingles in common with all other groups together can have no further link, which rules out
-   texts that merely share boilerplate. The others are dealt into cells anew, and two cells are
-   compared wherever a bucket has an undecided pair between them.
+   texts that merely share boilerplate. The others are dealt into cells anew, and two cells form a
+   *tile* wherever a bucket has an undecided pair between them. Tiles are first made of just the
+   nodes' rarest shingles, which rules out pages of one template with other fields. Only the nodes
+   that may still be linked are tiled again with their texts.
 
 One crowd of near copies may form several large families. So the second pass is first made over
 just their hubs, which joins them without pairing up their cells.
@@ -26,12 +28,21 @@ from xxhash import xxh3_128_digest
 
 from gurney.llm.columns import KEY_TYPE, document_key, utf8_text
 from gurney.llm.execution import Rows, map_groups, map_rows, settle
-from gurney.llm.sketching import band_keys, merge_similar, rows_per_band, shingle_hashes, sketch
+from gurney.llm.sketching import (
+    band_keys,
+    gather_plausible,
+    merge_similar,
+    rows_per_band,
+    shingle_hashes,
+    sketch,
+)
 from gurney.operators.components import component_roots
 from gurney.operators.joins import attach
 
 # The rows of a bucket, family or group meet its totals in this many shares, one to a bit of a long.
 SALTS = 64
+# A cell takes this many times more nodes if it holds only their rarest shingles.
+PREFIXES_PER_TEXT = 32
 
 
 class Similarity(NamedTuple):
@@ -126,7 +137,7 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         F.min("least").alias("family"), F.sum("size").alias("centrality")
     )
     wanted = described.join(nodes.select("node", "key", "n_shingles", "bands"), "node")
-    placed = _deal(settle(wanted), similarity)
+    placed = _deal(settle(wanted), similarity, hub=F.max_by("node", F.struct("centrality", "node")))
     candidates = settle(texts.join(placed, "key").dropDuplicates(["node"]))
 
     groups = settle(_link_within_cells(candidates, similarity))
@@ -142,7 +153,10 @@ def _regrouped(
     """The groups after a second pass over these members of buckets."""
     undecided = _undecided(members, groups)
     if not undecided.isEmpty():
-        undecided = _undecided(_within_reach(undecided, candidates, similarity), groups)
+        prefixes = settle(_within_reach(undecided, candidates, similarity))
+        undecided = _undecided(undecided.drop("group").join(prefixes, "node", "semi"), groups)
+        if not undecided.isEmpty():
+            undecided = _undecided(_narrowed(undecided, prefixes, similarity), groups)
     if undecided.isEmpty():
         return groups
     links = _link_across_cells(undecided, groups, candidates, similarity)
@@ -179,15 +193,14 @@ def _cell(number: Column) -> Column:
     return F.xxhash64("family", number)
 
 
-def _deal(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each node's ``cell``, and its family's ``hub`` and number of cells."""
+def _deal(nodes: DataFrame, similarity: Similarity, **totals: Column) -> DataFrame:
+    """Add each node's ``cell``, and its family's number of cells and other ``totals``."""
     room = F.greatest(
         F.col("n_shingles") / similarity.cell_shingles, F.lit(1 / similarity.cell_nodes)
     )
     n_cells = F.least(F.ceil(F.sum(room)), F.count("*"))
-    hub = F.max_by("node", F.struct("centrality", "node"))
     cell = _cell(F.pmod(F.xxhash64("node"), F.col("n_cells")))
-    return _with_totals(nodes, "family", n_cells=n_cells, hub=hub).withColumn("cell", cell)
+    return _with_totals(nodes, "family", n_cells=n_cells, **totals).withColumn("cell", cell)
 
 
 def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,10 +241,11 @@ def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other groups to be similar to a node of one.
+    """The nodes that share enough shingles with other groups to be similar to a node of one.
 
     A partner would hold at least the threshold's share of those shingles. So it cannot be smaller
-    than that quantile of the shingles' smallest holders, which bounds the union from below.
+    than that quantile of the shingles' smallest holders, which bounds the union from below. Each
+    node gets a ``prefix``: so many of the rarest that the others alone are too few for a link.
     """
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
@@ -246,36 +260,70 @@ def _within_reach(members: DataFrame, candidates: DataFrame, similarity: Similar
         "node long, group long, n_shingles long, shingle array<long>",
     )
     shingles = settle(sets).withColumn("shingle", F.explode("shingle"))
-    common = _with_totals(shingles, "shingle", _varies("group"), smallest=F.min("n_shingles"))
-    sizes = F.sort_array(F.collect_list("smallest")).alias("sizes")
-    shared, overlap = common.groupBy("node", "n_shingles").agg(sizes), F.size("sizes").cast("long")
+    totals = {"smallest": F.min("n_shingles"), "holders": F.count("*")}
+    common = _with_totals(shingles, "shingle", _varies("group"), **totals)
+    shared = common.groupBy("node", "group", "n_shingles").agg(
+        F.sort_array(F.collect_list("smallest")).alias("sizes"),
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest_first"),
+    )
+    overlap = F.size("sizes").cast("long")
     partner = F.get("sizes", (overlap * float(threshold)).cast("int") - 1)
     union = F.col("n_shingles") + F.greatest(partner - overlap, F.lit(0))
     enough = overlap * threshold.denominator >= union * threshold.numerator
-    return members.select("node", "bucket").join(shared.where(enough), "node", "semi")
+    too_few = F.expr(f"(n_shingles * {threshold.numerator} - 1) div {threshold.denominator}")
+    prefix = F.slice("rarest_first.shingle", 1, (overlap - too_few).cast("int"))
+    return shared.where(enough).select("node", "group", "n_shingles", prefix.alias("prefix"))
+
+
+def _narrowed(members: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """New buckets, in which all undecided pairs that their prefixes allow are still together."""
+    threshold = similarity.exact_threshold
+
+    def screen(groups_of_rows: Iterator[list[tuple]]) -> Rows:
+        for rows in groups_of_rows:
+            (tile, *_), nodes, *described = zip(*rows)
+            for own, first in gather_plausible(*described, threshold):
+                yield nodes[own], [*tile, nodes[first]]
+
+    nodes = prefixes.select("node", "group", F.size("prefix").alias("n_shingles"))
+    roomier = similarity._replace(cell_nodes=PREFIXES_PER_TEXT * similarity.cell_nodes)
+    tiles = _tiles(members, nodes, prefixes.drop("group"), roomier)
+    rows = tiles.select("tile", "node", "group", "n_shingles", "prefix")
+    gathered = map_groups(rows, screen, "node long, bucket array<long>", order=["node"])
+    return gathered.withColumn("bucket", F.xxhash64("bucket"))
 
 
 def _link_across_cells(
     members: DataFrame, groups: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The links between groups that the undecided buckets hold.
+    """The links between groups that the undecided buckets hold."""
+    nodes = groups.select("node", "group", "n_shingles")
+    texts = candidates.select("node", "hub", "bands", "content")
+    return _compare(_tiles(members, nodes, texts, similarity), similarity)
+
+
+def _tiles(
+    members: DataFrame, nodes: DataFrame, details: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The nodes with their ``details``, so repeated that each undecided pair shares a ``tile``.
 
     Each undecided pair has a node outside its bucket's largest group. So the cells that hold only
-    that group are never compared with each other, and the outsiders that it attracts share cells.
+    that group are never paired with each other, and the outsiders that it attracts share cells.
     """
     members = settle(_with_totals(members, "group", weight=F.count("*")))
     members = settle(_with_totals(members, "bucket", largest=F.max(F.struct("weight", "group"))))
     is_outsider = F.col("group") != F.col("largest.group")
     drawn = members.groupBy("node").agg(F.max("largest").alias("largest"))
     family = F.xxhash64("largest.group", is_outsider)
-    remaining = groups.join(drawn, "node").withColumn("family", family).drop("hub", "n_cells")
-    placed = settle(_deal(settle(remaining), similarity))
-    seats = members.join(placed.select("node", "cell"), "node")
-
-    outsiders = seats.where(is_outsider).select("bucket", "cell").distinct()
-    partners = seats.select("bucket", F.col("cell").alias("partner")).distinct()
+    remaining = settle(nodes.join(drawn, "node").withColumn("family", family))
+    placed = settle(_deal(remaining, similarity).select("node", "group", "cell"))
+    seats = members.join(placed.select("node", "cell"), "node").groupBy("bucket", "cell")
+    seats = settle(seats.agg(F.bool_or(is_outsider).alias("has_outsider")))
+
+    outsiders = seats.where("has_outsider").withColumn("salt", F.pmod("cell", F.lit(SALTS)))
+    salts = outsiders.select("bucket", "salt").distinct()
+    partners = seats.select("bucket", F.col("cell").alias("partner")).join(salts, "bucket")
     both = F.array_distinct(F.sort_array(F.array("cell", "partner")))
-    pairs = outsiders.join(partners, "bucket").select(both.alias("tile")).distinct()
+    pairs = outsiders.join(partners, ["bucket", "salt"]).select(both.alias("tile")).distinct()
     tiles = pairs.select("tile", F.explode("tile").alias("cell"))
-    texts = placed.join(candidates.select("node", "bands", "content"), "node")
-    return _compare(texts.join(tiles, "cell"), similarity)
+    return placed.join(details, "node").join(tiles, "cell")

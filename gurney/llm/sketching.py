@@ -8,6 +8,7 @@ O(n + t log t) hashes instead of n t.
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -71,6 +72,36 @@ def band_keys(coordinates: np.ndarray, rows: int) -> np.ndarray:
     return _scrambled(bands).sum(axis=1).view(np.int64)
 
 
+def gather_plausible(
+    groups: Sequence[int],
+    sizes: Sequence[int],
+    prefixes: Sequence[Sequence[int]],
+    threshold: Fraction,
+) -> Iterator[tuple[int, int]]:
+    """Connect the documents of different groups that may be similar, judging by their prefixes.
+
+    A prefix holds a set's first shingles in a common order, and leaves out fewer than the
+    threshold's share of the set, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (WWW 2008). Beyond what their prefixes share, two sets can share only what follows
+    the prefix that ends first. Yields each connected document with the first of its component.
+    """
+    groups, sizes, roots = np.array(groups), np.array(sizes), np.arange(len(groups))
+    left_out = (sizes * threshold.numerator - 1) // threshold.denominator
+    shingles, lengths = np.concatenate(prefixes), list(map(len, prefixes))
+    order = shingles.argsort(kind="stable")
+    holders = np.repeat(roots, lengths)[order]
+    later = zip(order.argsort() + 1, shingles[order].searchsorted(shingles, "right"))
+    for own, length in enumerate(lengths):
+        met = np.concatenate([holders[low:high] for low, high in islice(later, length)])
+        others, shared = np.unique(met, return_counts=True)
+        most = shared + np.maximum(left_out[others], left_out[own])
+        most = np.minimum(most, np.minimum(sizes[others], sizes[own]))
+        union = sizes[others] + sizes[own] - most
+        enough = most * threshold.denominator >= union * threshold.numerator
+        _unite(roots, own, others[enough & (groups[others] != groups[own])])
+    return ((own, roots[own]) for own in np.flatnonzero(np.bincount(roots)[roots] > 1))
+
+
 def merge_similar(
     groups: Sequence[int],
     bands: Sequence[Sequence[int]],
@@ -92,13 +123,16 @@ def merge_similar(
         others = others[(keys[others] == keys[own]).any(axis=1)]
         common = np.bitwise_count(members[others] & members[own]).sum(axis=1, dtype=np.int64)
         union = sizes[others] + sizes[own] - common
-        similar = others[common * threshold.denominator >= union * threshold.numerator]
-        if similar.size:
-            merged = np.append(roots[similar], roots[own])
-            roots[np.isin(roots, merged)] = merged.min()
+        _unite(roots, own, others[common * threshold.denominator >= union * threshold.numerator])
     return ((groups[first], groups[roots[first]]) for first in firsts if roots[first] != first)
 
 
+def _unite(roots: np.ndarray, own: int, others: np.ndarray) -> None:
+    if others.size:
+        merged = np.append(roots[others], roots[own])
+        roots[np.isin(roots, merged)] = merged.min()
+
+
 def _shingle_sets(contents: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of shingles, and a row of bits for those that another text has too.
 

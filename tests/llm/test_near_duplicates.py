@@ -1,6 +1,8 @@
 """Sketches and groups of near duplicates, against comparing the sets themselves."""
 
 from fractions import Fraction
+from itertools import combinations
+from math import ceil
 from random import Random
 from unittest.mock import patch
 
@@ -13,7 +15,7 @@ from gurney.llm.near_duplicates import Similarity, drop_near_duplicates, group_n
 from tests.building import table
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import DOCUMENTS, documents, edited, in_id_order, prose
+from tests.llm.corpus import DOCUMENTS, documents, edited, in_id_order, prose, rows_made_by
 
 
 def random_hashes(seed: int, n: int) -> np.ndarray:
@@ -94,3 +96,40 @@ def test_a_crowd_that_formed_two_families_is_joined_by_comparing_their_hubs(spar
         assert rows_of(drop_near_duplicates(docs, Similarity(cell_nodes=20)), "doc_id") == [(0,)]
     _, second_pass = (call.args[0] for call in comparing.call_args_list)
     assert second_pass.select("node").distinct().count() == 2
+
+
+def templated_pages(n: int, n_values: int) -> list[str]:
+    """One text of 200 words, with ten fields that each take one of a few values."""
+    random, words = Random(0), prose(0, 200).split()
+    fields = {at: [f"f{at}v{value}" for value in range(n_values)] for at in range(9, 200, 20)}
+    return [
+        " ".join(random.choice(fields.get(at, [word])) for at, word in enumerate(words))
+        for _ in range(n)
+    ]
+
+
+def test_pages_of_one_template_lose_no_link(spark):
+    texts = templated_pages(400, 12)
+    expected = brute_force.components(dict(enumerate(texts)), 3, Fraction(85, 100))
+    groups = group_near_duplicates(documents(spark, texts), Similarity(3, 0.85, cell_nodes=3))
+    assert in_id_order(groups, "component_id") == list(expected.values())
+    assert 250 < len(set(expected.values())) < 380
+
+
+def test_few_of_thousands_of_such_pages_are_compared_a_second_time(spark):
+    docs = documents(spark, templated_pages(8_000, 60))
+    with rows_made_by(near_duplicates, "_tiles") as tiled:
+        group_near_duplicates(docs, Similarity(3, 0.85))
+    *_, with_prefixes, with_texts = tiled
+    assert with_texts < 200 and with_prefixes < 8_000 * 10
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_prefixes_never_part_two_similar_sets(threshold):
+    random = Random(0)
+    sets = [set(random.sample(range(14), random.randint(1, 12))) for _ in range(120)]
+    for pair in combinations(sets + sets[:20], 2):
+        if len(set.intersection(*pair)) >= threshold * len(set.union(*pair)):
+            prefixes = [sorted(own)[: len(own) - ceil(threshold * len(own)) + 1] for own in pair]
+            gathered = sketching.gather_plausible([0, 1], [*map(len, pair)], prefixes, threshold)
+            assert list(gathered) == [(0, 0), (1, 0)]
