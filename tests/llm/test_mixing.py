@@ -1,6 +1,8 @@
 """Targets, epochs and weighted draws."""
 
 from collections import Counter
+from math import log
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,23 @@ def test_prose_outweighs_symbols_and_repetition(spark):
     docs = documents(spark, [prose(0), prose(0).replace(" ", "### "), "buy " * 120])
     plain, symbols, repeats = in_id_order(docs.withColumn("quality", prose_quality()), "quality")
     assert 1 > plain > symbols > repeats > 0
+
+
+def test_the_selection_is_that_of_sorting_each_source_by_its_keys(cluster_like):
+    random = Random(0)
+    docs = documents(cluster_like, ["w " * random.randint(1, 80) for _ in range(300)])
+    docs = docs.withColumn("quality", (F.col("doc_id") % 7 + 1) / 7)
+    plan = plan_mix(docs, in_rotation((5, 2, 1)), F.col("quality"), Budget(1.3, 3, seed=4))
+    rows = plan.select("*", F.xxhash64(F.lit(4), "key").alias("hash")).collect()
+
+    def key(row):
+        return log((row.hash % 2**64 + 0.5) / 2**64) / ((row.doc_id % 7 + 1) / 7)
+
+    sizes, expected = {row.source: row.source_size for row in rows}, {}
+    for source, target in brute_force.source_targets(sizes, (5, 2, 1), 1.3, 3).items():
+        epochs, left = divmod(target, sizes[source])
+        for row in sorted((row for row in rows if row.source == source), key=key, reverse=True):
+            expected[row.doc_id] = epochs + (row.size / 2 < left)
+            left -= row.size
+    assert {row.doc_id: row.copies for row in rows} == expected
+    assert set(expected.values()) == {0, 1, 2, 3}

@@ -1,11 +1,13 @@
 """The quality rules and the classifier. The junk is made up for the tests."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gurney.llm import quality_classifier
 from gurney.llm.quality_classifier import classify
 from gurney.llm.quality_rules import Rule, apply_rules
 from gurney.llm.queries import read_corpus_table
@@ -129,3 +131,34 @@ def test_without_labels_nothing_is_known(spark):
     no_labels = table(spark, "doc_id long, quality int", [])
     scores = classify(documents(spark, [prose(0), None]), no_labels, F.col("source"), F.col("lang"))
     assert in_id_order(scores, "quality") == pytest.approx([0.5, 0.5])
+
+
+def test_priors_equal_an_analysis_of_variance_by_matrices(spark):
+    random, rows, labels = Random(0), [], []
+    for host, path in np.ndindex(6, 3):
+        rate = 0.05 + host % 2 / 2 + path / 5
+        for at in range(len(rows), len(rows) + random.randint(20, 80)):
+            labels.append((at, int(random.random() < rate)))
+            text = prose(at, 30) if labels[-1][1] else prose(at, 30).replace(" ", "!! ")
+            rows.append((at, text, str(path), str(host), 0))
+    docs, known = table(spark, DOCUMENTS, rows), table(spark, "doc_id long, quality int", labels)
+    with_priors = quality_classifier._with_site_priors
+    with patch.object(quality_classifier, "_with_site_priors", wraps=with_priors) as shrinking:
+        scores = classify(docs, known, F.col("source"), F.col("lang"))
+    own = 1 / (1 + np.exp(-np.array(in_id_order(shrinking.call_args.args[0], "quality"))))
+
+    # For documents, paths, hosts and the corpus: which documents are in the same one.
+    names = [[row[start:] for row in rows] for start in (0, 2, 3, 4)]
+    same = [np.array([[a == b for b in level] for a in level], float) for level in names]
+    means = [matrix / matrix.sum(axis=1) for matrix in same]
+    contrasts = [finer - coarser for finer, coarser in zip(means, means[1:])]
+    expectations = [[np.trace(contrast @ level) for level in same[:3]] for contrast in contrasts]
+    of_docs, of_paths, of_hosts = np.linalg.solve(expectations, [own @ c @ own for c in contrasts])
+    priors = own.mean()
+    for others, strength in (
+        (same[2] - same[1], (of_docs + of_paths) / of_hosts),
+        (same[1] - same[0], of_docs / of_paths),
+    ):
+        assert quality_classifier.MIN_STRENGTH < strength < quality_classifier.MAX_STRENGTH
+        priors = (others @ own + strength * priors) / (others.sum(axis=1) + strength)
+    np.testing.assert_allclose(in_id_order(scores, "quality_prior"), priors, rtol=1e-9)
