@@ -14,63 +14,79 @@ from gurney.sources.store import Store, parts_of
 from gurney.sources.tables import read_files
 
 DEFAULT_FOLDER = "weekly_extracts"
+ACCEPTED = ("ok", "undated")
 EXTRACTS = {"raw_region": reports.region_rows, "raw_installation": reports.facility_rows}
 # The part of the account for reports that cannot be filed under any date, known or not.
 _HEADLESS = "no-first-page"
 
 
 class Extraction(NamedTuple):
-    """The account of every report, and the parsed and dated pages of those accepted."""
+    """The account of every report, the parsed and dated pages of those accepted, and all dates."""
 
     account: DataFrame
     pages: DataFrame
+    dates: list[str]
+
+    def text_rows(self, table: str, rollover: bool) -> DataFrame:
+        """One kind of extract, with each report date in few tasks."""
+        # Ranges keep a date's pages in few files, yet split a date on which most networks report.
+        by_date = self.pages.repartitionByRange(
+            shuffle_partitions(self.pages.sparkSession), "extraction_date", *reports.PAGE_KEY
+        )
+        return extracts.as_text(EXTRACTS[table](by_date, rollover), table)
+
+
+def judge(pages: DataFrame, accept: Sequence[str] = ACCEPTED) -> Extraction:
+    """Parse all pages, and keep those of the reports whose status is in ``accept``."""
+    parsed = materialize(reports.parse_pages(reports.distinct_pages(pages)))
+    account = materialize(reports.judge_reports(parsed))
+    dated = reports.with_report_dates(parsed, account.where(F.col("status").isin(*accept)))
+    dates = parts_of(account.where(F.col("status") != "no_first_page"), _filed_under("status"))
+    return Extraction(account, dated, dates)
+
+
+def record(extraction: Extraction, store: Store, accept: Sequence[str] = ACCEPTED) -> None:
+    """Enter the reports in ``reports``, and those set aside in ``rejected_reports`` too.
+
+    They replace what was listed under their dates. A report without a first page has no date to
+    replace; it stays listed until it is run again.
+    """
+    listed = extraction.account
+    if store.has("reports"):
+        listed = listed.union(store.read("reports", [_HEADLESS]).join(listed, "report_id", "anti"))
+    rejected = listed.where(~F.col("status").isin(*accept)).select(
+        "report_id", F.col("status").alias("reason"), "extraction_date"
+    )
+    enter = partial(store.replace_parts, replaced=[*extraction.dates, _HEADLESS])
+    concurrently(
+        store.spark,
+        partial(enter, "reports", listed, _filed_under("status")),
+        partial(enter, "rejected_reports", rejected, _filed_under("reason"), format="csv"),
+    )
 
 
 def extract(
     pages: DataFrame,
     store: Store,
     tables: Sequence[str] = tuple(EXTRACTS),
-    accept: Sequence[str] = ("ok", "undated"),
+    accept: Sequence[str] = ACCEPTED,
     rollover: bool = False,
 ) -> Extraction:
     """Publish the extracts of the reports whose status is in ``accept``.
 
-    The table ``reports`` accounts for every report, and ``rejected_reports`` lists the ones set
-    aside. A run replaces the dates of all its reports, rejected ones too, in both these tables and
-    in the extracts, so the three always agree. Other dates stay. A report without a first page has
-    no date to replace; it stays listed until it is run again.
+    A run replaces the dates of all its reports, rejected ones too, both in the extracts and in the
+    tables that ``record`` keeps, so they always agree. Other dates stay.
     """
-    parsed = materialize(reports.parse_pages(reports.distinct_pages(pages)))
-    account = materialize(reports.judge_reports(parsed))
-    is_accepted, is_headless = F.col("status").isin(*accept), F.col("status") == "no_first_page"
-    dated = reports.with_report_dates(parsed, account.where(is_accepted))
-    dates = parts_of(account.where(~is_headless), _filed_under("status"))
-    listed = account
-    if store.has("reports"):
-        headless = store.read("reports", [_HEADLESS])
-        listed = account.union(headless.join(account, "report_id", "anti"))
-
-    # Ranges keep a date's pages in few files, yet split a date on which most networks report.
-    by_date = dated.repartitionByRange(
-        shuffle_partitions(store.spark), "extraction_date", *reports.PAGE_KEY
-    )
+    extraction = judge(pages, accept)
 
     def write(table: str) -> None:
-        rows = EXTRACTS[table](by_date, rollover)
-        extracts.write_extracts(store, table, extracts.as_text(rows, table), dates)
+        rows = extraction.text_rows(table, rollover)
+        extracts.write_extracts(store, table, rows, extraction.dates)
 
-    rejected = listed.where(~is_accepted).select(
-        "report_id", F.col("status").alias("reason"), "extraction_date"
-    )
-    record = partial(store.replace_parts, replaced=[*dates, _HEADLESS])
-    concurrently(
-        store.spark,
-        *(partial(write, table) for table in tables),
-        partial(record, "reports", listed, _filed_under("status")),
-        partial(record, "rejected_reports", rejected, _filed_under("reason"), format="csv"),
-    )
+    steps = [partial(write, table) for table in tables]
+    concurrently(store.spark, *steps, partial(record, extraction, store, accept))
     store.publish()
-    return Extraction(account.drop("year"), dated)
+    return extraction._replace(account=extraction.account.drop("year"))
 
 
 def archive_staging(staged: Mapping[str, DataFrame], store: Store) -> None:

@@ -7,10 +7,12 @@ from gurney.functions.layout import is_bad_cell
 from gurney.functions.text import integer, is_total_name
 from gurney.operators import reports
 from gurney.operators.reports import PAGE_KEY
-from gurney.plans import end_to_end, reporting
+from gurney.plans import end_to_end, handover, reporting
 from gurney.plans.extraction import extract
 from gurney.queries import sql
 from gurney.queries.sql import REPORT_LAYOUT
+from gurney.schemas import RAW_INSTALLATION, RAW_REGION
+from gurney.session import scratch_folder
 from gurney.sources.tables import read_table, scratch_store
 
 
@@ -72,6 +74,26 @@ WHERE page_no = 1 AND report_id NOT IN (SELECT report_id FROM bad_cells WHERE pa
 """
 
 
+def reports_to_named_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each report date's two extracts under fixed names, and return their manifest."""
+    return handover.hand_over_reports(spark, data_dir, scratch_folder(spark))
+
+
+REPORTS_TO_NAMED_EXTRACTS_SQL = f"""
+WITH {REPORT_LAYOUT}, kinds(kind, is_first, header) AS (
+    VALUES ('region', true, '{",".join(RAW_REGION.names)}'),
+           ('installation', false, '{",".join(RAW_INSTALLATION.names)}')
+)
+SELECT printf('by_%s_%s.csv', kind, coalesce(s.extraction_date::VARCHAR, 'unknown-date'))
+           AS file_name,
+       header, count(name) AS n_rows, count(DISTINCT name) AS n_names,
+       count(name) - count(value) AS n_missing, sum(value)::BIGINT AS value_sum
+FROM stamps s CROSS JOIN kinds
+LEFT JOIN long_rows l ON l.report_id = s.report_id AND (page_no = 1) = is_first
+WHERE s.report_id NOT IN (SELECT report_id FROM bad_cells) GROUP BY file_name, header
+"""
+
+
 def reports_to_long_stay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from reports through extracts and a star to the ten worst facilities for long stays."""
     return end_to_end.rank_long_stays(_pages(spark, data_dir), scratch_store(spark))

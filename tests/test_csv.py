@@ -15,7 +15,15 @@ from gurney.plans import handover
 from gurney.plans.extraction import archive_staging
 from gurney.schemas import FACT_ED_DAILY, RAW_REGION, SCHEMAS
 from gurney.sources import csv_files, extracts, files
-from tests.building import staged, table, write_tables, writes_recorded
+from tests.building import (
+    facility_page,
+    first_page,
+    line,
+    staged,
+    table,
+    write_tables,
+    writes_recorded,
+)
 from tests.comparing import plan_of, rows_of
 
 NAMES = ("a\nb", "a\r\nb", "a\rb", ' "x", y ', "\\", "é")
@@ -168,3 +176,63 @@ def test_a_handover_that_fails_or_stops_leaves_no_partial_or_doubled_file(hand_o
         hand_over("A", region_row("new"))
     hand_over("A", region_row("new"))
     assert handed_regions(tmp_path) == {"2025-06-09": ["new"]}
+
+
+def test_extracts_can_be_handed_over_without_a_star(spark, tmp_path):
+    source = write_tables(tmp_path / "in", raw_installation=[], raw_region=[region_row("A")])
+    manifest = handover.run(spark, source, None, str(tmp_path / "out"))
+    assert rows_of(manifest, "file_name", "n_rows") == [("by_region_2025-06-09.csv", 1)]
+
+
+@pytest.fixture
+def extract_named(spark, tmp_path, tmp_path_factory):
+    def run(*pages):
+        source = write_tables(tmp_path_factory.mktemp("pages"), report_pages=pages)
+        return handover.hand_over_reports(spark, source, str(tmp_path))
+
+    return run
+
+
+def rejected(folder: Path) -> list[tuple]:
+    return records(folder / "rejected_reports.csv", ["report_id", "reason", "extraction_date"])
+
+
+def test_reports_go_straight_to_a_pair_of_names_for_each_date(extract_named, tmp_path):
+    manifest = extract_named(
+        first_page("a", "9 février 2026", line('Est, "rive"', {2: "N/D"})),
+        *[facility_page("a", 2, line("A"), line("A"))] * 2,
+        first_page("b", "9 février 2026", line("Ouest")),
+        first_page("c", "9 brumaire 2026"),
+        first_page("d", "2 mars 2026", line("Est", {2: "12.5"})),
+        facility_page("e", 2, line("E")),
+    )
+    whole_line = sum(2 + 9 * metric + at for metric in range(5) for at in range(7))
+    assert rows_of(manifest.drop("header")) == [
+        ("by_installation_2026-02-09.csv", 70, 1, 0, 2 * whole_line),
+        ("by_installation_unknown-date.csv", 0, 0, 0, None),
+        ("by_region_2026-02-09.csv", 70, 2, 1, 2 * whole_line - 2),
+        ("by_region_unknown-date.csv", 0, 0, 0, None),
+    ]
+    expected = {"2026-02-09": ['Est, "rive"'] * 35 + ["Ouest"] * 35, "unknown-date": []}
+    assert handed_regions(tmp_path) == expected
+    assert rejected(tmp_path) == [("d", "bad_cell", "2026-03-02"), ("e", "no_first_page", "")]
+
+
+def test_a_rerun_replaces_just_its_own_dates_even_after_a_stop(extract_named, tmp_path):
+    stamps = ("2 mars 2026", "9 mars 2026", "16 mars 2026", "23 mars 2026")
+    lines = (line("old"), line("old"), line("other"), line("other", {2: "?"}))
+    extract_named(*map(first_page, "abcd", stamps, lines))
+    other_files = sorted(tmp_path.glob("*_2026-03-16.csv/*"))
+    again = [*map(first_page, "ab", stamps, (line("new"), line("new", {2: "?"})))]
+
+    def dying(spark, source, target, move=files.move):
+        move(spark, source, target)
+        if "_superseded" in target and "rejected" in target:
+            raise RuntimeError("stopped for the test")
+
+    with patch.object(files, "move", dying), pytest.raises(RuntimeError):
+        extract_named(*again)
+    extract_named(*again)
+    assert handed_regions(tmp_path) == {"2026-03-02": ["new"] * 35, "2026-03-16": ["other"] * 35}
+    assert sorted(tmp_path.glob("*_2026-03-16.csv/*")) == other_files
+    assert [report for report, *_ in rejected(tmp_path)] == ["b", "d"]

@@ -3,12 +3,14 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
+from traceback import walk_stack
 
 import pytest
 from pyspark.sql import DataFrame
 
 from gurney.queries import star
 from gurney.queries.catalog import QUERIES, sql_of
+from gurney.sources import csv_files
 from tests.building import writes_recorded
 from tests.comparing import assert_same_table, duckdb_over, plan_of
 
@@ -30,8 +32,12 @@ CASE = ContextVar("case", default=None)
 
 
 def unscalable_steps(rows: DataFrame) -> list[str]:
+    """The steps that a plan must not have. One that writes CSV must run no Python at all."""
     plan = plan_of(rows)
-    return [step for step in UNSCALABLE_STEPS if step in plan]
+    steps = UNSCALABLE_STEPS
+    if any(frame.f_globals is vars(csv_files) for frame, _ in walk_stack(None)):
+        steps += ("Python", "Pandas", "Arrow")
+    return [step for step in steps if step in plan]
 
 
 @pytest.fixture(scope="module")
