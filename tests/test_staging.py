@@ -140,3 +140,35 @@ def test_repairing_the_year_twice_changes_nothing_more(spark, tmp_path):
     assert rows_of(store.read("raw_installation")) == after
     assert rows_of(repair_year_rollover(store), "new_date") == [(None,)]
     assert rows_of(store.read("raw_installation")) == after
+
+
+def test_the_weekly_audit_on_deliveries_worked_out_by_hand(cluster_like):
+    filled, bare = "header\r\n\r\nrow", "header\r\n\r\n"
+    # Each delivery's path, the day of January and hour in UTC at which it landed, and its content.
+    files = [
+        ("north/by_region_2026-01-05.csv", 6, 23, bare),
+        ("north/by_region_2026-01-05.csv", 6, 23, filled),
+        ("north/by_installation_2026-01-05.csv", 5, 0, filled),
+        ("north/by_installation_2026-01-25.csv", 24, 12, filled),
+        ("north/by_region_2026-01-25.csv", 31, 0, bare),
+        ("north/by_region_2026-01-25.csv", 28, 0, filled),
+        ("south/by_region_2026-01-12.csv", 12, 9, filled),
+        ("south/by_installation_2026-01-13.csv", 13, 9, filled),
+        ("west/by_region_unknown-date.csv", 7, 0, filled),
+        ("east/BY_REGION_2026-03-02.csv", 7, 0, filled),
+    ]
+    rows = [
+        (file_id, path, datetime(2026, 1, at, hour, tzinfo=timezone.utc), content)
+        for file_id, (path, at, hour, content) in enumerate(files)
+    ]
+    audit = rows_of(deliveries.weekly_audit(table(cluster_like, "extract_files", rows)))
+    first, second, third = (date(2026, 1, monday) for monday in (5, 12, 19))
+    assert audit == [
+        ("north", first, "complete", 3, 1),
+        ("north", second, "missing", 0, None),
+        ("north", third, "incomplete", 3, 3),
+        ("south", first, "missing", 0, None),
+        ("south", second, "incomplete", 2, 0),
+        ("south", third, "missing", 0, None),
+        *(("west", monday, "missing", 0, None) for monday in (first, second, third)),
+    ]
