@@ -88,24 +88,35 @@ def cluster_names(
     return attach(members, clusters, "root").drop("root")
 
 
-def respelled_installations(installations: DataFrame, max_edits: int = 1) -> DataFrame:
-    """The installations in clusters of two or more, each with the id and name of the lowest."""
-    named = installations.select("installation_id", "installation_name", "region_code")
-    members = _with_cluster_roots(named, "installation_name", max_edits)
-    clusters = members.groupBy("root").agg(
-        F.min("installation_id").alias("survivor_id"),
-        F.min_by("installation_name", "installation_id").alias("survivor_name"),
-        F.count("*").alias("size"),
-    )
-    several = clusters.where(F.col("size") > 1)
-    return attach(members, several, "root").drop("root", "region_code", "size")
+def respelled_installations(installations: DataFrame) -> DataFrame:
+    """Each ``installation_id`` that has a region, with the lowest in its cluster of spellings.
 
+    Merging is harder to undo than suggesting, so it is stricter. A step changes one letter, never a
+    digit, which keeps numbered wings apart. A total line's name may differ only in its folding.
+    """
+    named = installations.select("installation_id", "installation_name", "region_code")
+    # Between names with the same digits, a single edit can only be one of letters.
+    block = F.concat_ws("/", F.regexp_replace("text", r"\p{L}+", ""), "region_code")
+    may_vary = ~F.col("text").startswith("total")
+    members = _with_cluster_roots(named, "installation_name", 1, block, may_vary)
+    lowest = members.groupBy("root").agg(F.min("installation_id").alias("survivor_id"))
+    return attach(members, lowest, "root").select("installation_id", "survivor_id")
+
+
+def _with_cluster_roots(
+    rows: DataFrame,
+    name: str,
+    max_edits: int,
+    block: Column | str = "region_code",
+    may_vary: Column | str = "true",
+) -> DataFrame:
+    """The rows that have a region, each with a ``root`` that its cluster of spellings shares.
 
-def _with_cluster_roots(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
-    """The rows that have a region, each with a ``root`` that its cluster of spellings shares."""
-    placed = rows.where(F.col("region_code").isNotNull())
-    names = materialize(placed.withColumn("node", _form("region_code", folded(name))))
-    forms = names.select("node.*")
+    A folded ``text`` is compared with the others of its ``block``, if both ``may_vary``.
+    """
+    placed = rows.where(F.col("region_code").isNotNull()).withColumn("text", folded(name))
+    names = materialize(placed.select(*rows.columns, _form(block, "text").alias("node")))
+    forms = names.select("node.*").where(may_vary)
     close = within_edits(forms, forms, max_edits).where(F.col("probe") < F.col("entry"))
     links = close.select(*(_form("block", end).alias(end) for end in ("probe", "entry")))
     rooted = attach(names, component_roots(links), "node", "left")

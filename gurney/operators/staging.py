@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gurney.functions.text import flag_number, integer, is_total_name, padded_code, real_date
+from gurney.operators.joins import attach
 from gurney.schemas import OCCUPANCY
 
 _CONVERSIONS = {
@@ -175,3 +176,15 @@ def repair_year_rollover(raw: DataFrame) -> DataFrame:
     """The text table with those rows moved back a year and everything else as it was."""
     repaired = F.when(_is_a_year_late(), _a_year_earlier().cast("string"))
     return raw.withColumn("date", F.coalesce(repaired, "date"))
+
+
+def apply_corrections(raw_installation: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Give each text row the new dates, where not null, of the last correction keyed in for it."""
+    line = F.struct("installation", "extraction_date", "date").alias("_line")
+    dates = ("date", "extraction_date")
+    latest = corrections.groupBy(line).agg(
+        *(F.max_by(f"new_{name}", "correction_id").alias(f"new_{name}") for name in dates)
+    )
+    matched = attach(raw_installation.select("*", line), latest, "_line", "left")
+    corrected = matched.withColumns({name: F.coalesce(f"new_{name}", name) for name in dates})
+    return corrected.select(raw_installation.columns)

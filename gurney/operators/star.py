@@ -179,14 +179,17 @@ def merge_facts(stored: DataFrame, staged: DataFrame, count_late: bool = False)
         *(F.max(name).alias(name) for name in ("old_id", "new_id", "n_late")),
         latest("old_id").alias("old"),
         latest("new_id").alias("new"),
+        *(F.max_by("original_id", f"{side}_id").alias(f"{side}_origin") for side in ("old", "new")),
     )
     old, new = F.col("old"), F.col("new")
     is_stored, is_staged = F.col("old_id").isNotNull(), F.col("new_id").isNotNull()
     wins = is_staged & (new >= old)
     repeats = is_stored & (old.dropFields("report_date") == new.dropFields("report_date"))
     is_late = F.lit(count_late) & (new["report_date"] < old["report_date"])
+    is_new = wins & ~repeats
     return sides.select(
-        F.when(wins & ~repeats, F.col("new_id")).otherwise(F.col("old_id")).alias("fact_id"),
+        F.when(is_new, F.col("new_id")).otherwise(F.col("old_id")).alias("fact_id"),
+        F.when(is_new, F.col("new_origin")).otherwise(F.col("old_origin")).alias("original_id"),
         *GRAIN,
         *(F.when(wins, new[name]).otherwise(old[name]).alias(name) for name in figure),
         (F.coalesce("n_late", F.lit(0)) + F.when(is_late, 1).otherwise(0)).alias("n_late"),
@@ -201,11 +204,6 @@ def file_order() -> list[Column]:
     return [metric.bitwiseXOR(F.col("installation_id")), F.col("date")]
 
 
-def clustered(facts: DataFrame) -> DataFrame:
-    """The facts in ``file_order`` within each partition."""
-    return facts.sortWithinPartitions(*file_order())
-
-
 def add_default_column(table: DataFrame, name: str, default: Column) -> DataFrame:
     """Add a column in which existing rows read ``default``, unless the table has it already."""
     return table if name in table.columns else table.withColumn(name, default)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gurney.functions.text import real_date
 from gurney.operators import constraints, staging, star
 from gurney.operators.joins import attach
-from gurney.plans import quarantine
+from gurney.plans import baseline, months, quarantine
+from gurney.plans.aliases import under_surviving_names
 from gurney.plans.ids import ids_in_use
-from gurney.plans.merging import under_surviving_names
 from gurney.session import concurrently, materialize
 from gurney.sources.store import Store
 from gurney.sources.tables import Star, star_of
@@ -26,7 +26,7 @@ def fingerprint(rows: DataFrame) -> tuple[int, str]:
 
 
 def write_star(tables: Star, store: Store) -> None:
-    """Publish an existing star: the dimensions, then the facts by metric and installation.
+    """Publish an existing star: the dimensions, then the facts by month, metric and installation.
 
     Facts without an installation go to ``quarantined_facts``. Any other violation stops the job.
     """
@@ -38,10 +38,10 @@ def write_star(tables: Star, store: Store) -> None:
     known = installations.select("installation_id", F.lit(True).alias("known"))
     facts = attach(tables.facts, known, "installation_id", "left")
     placed = facts.where("known").select(tables.facts.columns)
-    ranged = placed.repartitionByRange("metric", "installation_id", "date", "fact_id")
+    ranged = months.in_ranges(placed, "fact_id")
     concurrently(
         store.spark,
-        lambda: store.replace("fact_ed_daily", star.clustered(ranged)),
+        lambda: months.write_loaded(store, ranged),
         lambda: quarantine.set_aside_facts(facts.where(F.col("known").isNull()), store),
     )
     constraints.require_none(constraints.declared_violations(star_of(store)))
@@ -72,7 +72,7 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
 
     rows = staging.dated_rows(raw)
     facts = star.build_facts(rows if keep_repeats else staging.newest_figures(rows), installations)
-    facts = store.replace("fact_ed_daily", star.clustered(facts))
+    facts = months.write_loaded(store, facts)
 
     constraints.require_none(constraints.declared_violations(star_of(store)))
     if keep_repeats:
@@ -125,10 +125,11 @@ def append_facts(raw: DataFrame, store: Store) -> DataFrame:
     )
     appended, n_set_aside = concurrently(
         store.spark,
-        lambda: store.append("fact_ed_daily", star.clustered(facts)),
+        lambda: months.append_loaded(store, facts),
         lambda: quarantine.set_aside_staging(set_aside, store).count(),
     )
     constraints.require_equal("appended and set aside", appended.count() + n_set_aside, n_staged)
+    baseline.add_facts(appended, store)
     store.mark(appended_batches=[*earlier_batches, batch])
     store.publish()
     return appended

@@ -1,78 +1,160 @@
-"""Folding respelled installations into one, so that each facility has a single history.
+"""Folding installations into one so that each facility has a single history, and undoing that.
 
-The table ``installation_aliases`` remembers every retired id and name. Later loads file a retired
-name's figures under its survivor, and never give a retired id to a new name.
+A *cluster* is all installations that links connect, and its lowest id survives. A cluster of two or
+more holds only its latest fact for each date and metric. Nothing is lost on the way: a retired
+installation keeps its whole row in ``installation_aliases``, a fact that moves keeps its
+``original_id``, and one that loses its place goes to ``displaced_facts``. So merging and splitting
+are the same job, which sorts all of those into the clusters that some links form.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gurney.operators import constraints, names, star
+from gurney.functions.text import is_total_name
+from gurney.operators import constraints, names
+from gurney.operators.components import component_roots
 from gurney.operators.joins import attach
-from gurney.schemas import FACT_ED_DAILY
+from gurney.plans import months
+from gurney.plans.aliases import own_id, under_own_ids
 from gurney.session import concurrently, materialize
 from gurney.sources.store import Store
-from gurney.sources.tables import ALIASES
+from gurney.sources.tables import ALIASES, DISPLACED
+
+_ENDS = ("installation_id", "other_id")
 
 
 def merge_respelled(store: Store) -> DataFrame:
-    """Keep the lowest id of each cluster of spellings, and return the facts that remain.
+    """Merge each cluster of spellings of one name. Returns the facts like ``merge_linked``."""
+    members = names.respelled_installations(store.read("dim_installation"))
+    return merge_linked(materialize(members), store)
+
+
+def merge_linked(links: DataFrame, store: Store) -> DataFrame:
+    """Merge the installations that two columns of ids link, on top of all earlier merges.
 
-    A cluster keeps only its latest fact for each date and metric; the others go to
-    ``displaced_facts``. Each returned fact has the ``old_installation_id`` that it had before.
+    A link to an id that the star has never had is ignored. Returns the facts that the star then
+    holds, each with its ``original_id``, the ``merged_id`` under which it was filed until now, and
+    whether this job has ``kept``, ``moved`` or ``restored`` it.
     """
-    installations, facts = map(store.read_in_full, ("dim_installation", "fact_ed_daily"))
-    members = materialize(names.respelled_installations(installations))
-    retired = members.where(F.col("installation_id") != F.col("survivor_id"))
-    survivors = members.select("installation_id", "survivor_id")
-    tagged = attach(facts, survivors, "installation_id", "left")
-    pooled = materialize(tagged.where(F.col("survivor_id").isNotNull()))
-    latest = pooled.groupBy("survivor_id", "date", "metric").agg(F.max("fact_id").alias("fact_id"))
-    remaining = (
-        tagged.where(F.col("survivor_id").isNull())
-        .unionByName(pooled.join(latest, "fact_id", "semi"))
-        .withColumn("old_installation_id", F.col("installation_id"))
-        .withColumn("installation_id", F.coalesce("survivor_id", "installation_id"))
-        .select(*facts.columns, "old_installation_id")
-    )
-    displaced = pooled.join(latest, "fact_id", "anti").select(FACT_ED_DAILY.names)
-    standing = installations.join(retired, "installation_id", "anti")
+    everyone = _all_installations(store)
+    known = _with_survivors(links.toDF(*_ENDS), everyone).select(*_ENDS)
+    earlier = everyone.select("installation_id", "merged_id")
+    return _regroup(everyone, component_roots(known.union(earlier)), store)
+
+
+def split(decisions: DataFrame, store: Store) -> DataFrame:
+    """Undo the ``merge_decisions`` that are revoked, leaving what the others alone would give.
 
-    remaining, n_displaced, n_facts, aliases, _ = concurrently(
+    An alias that no chain of decisions accounts for was made some other way, and stays. A decision
+    that has not been merged yet is left for ``merge_linked``, like which this returns the facts.
+    """
+    everyone = _all_installations(store)
+    placed = _with_survivors(decisions, everyone)
+    merged = materialize(placed.where("installation_id_survivor = other_id_survivor"))
+    decided = component_roots(merged.select(*_ENDS))
+    aliases = everyone.where("installation_id <> merged_id").select("installation_id", "merged_id")
+    traced = aliases
+    for end in aliases.columns:
+        rooted = attach(traced, decided.toDF(end, "root"), end, "left")
+        traced = rooted.withColumn(f"{end}_root", F.coalesce("root", end)).drop("root")
+    otherwise_made = traced.where("installation_id_root <> merged_id_root").select(aliases.columns)
+    standing = merged.where(F.col("revoked_on").isNull()).select(*_ENDS)
+    return _regroup(everyone, component_roots(standing.union(otherwise_made)), store)
+
+
+def free(installation_ids: Collection[int], store: Store) -> DataFrame:
+    """Undo the aliases of these retired ids, however they were made. Returns like ``split``."""
+    everyone = _all_installations(store)
+    staying = everyone.where(~F.col("installation_id").isin(*installation_ids))
+    return _regroup(everyone, staying.select("installation_id", "merged_id"), store)
+
+
+def _all_installations(store: Store) -> DataFrame:
+    """The dimension's rows and the retired ones, each with its survivor as ``merged_id``."""
+    dimension = store.read_in_full("dim_installation")
+    standing = dimension.withColumn("merged_id", F.col("installation_id"))
+    if not store.has(ALIASES):
+        return standing
+    # The dimension may have got its total flag after a row was retired.
+    flag = F.coalesce("is_region_total", is_total_name("installation_name").cast("int"))
+    retired = store.read_in_full(ALIASES).withColumn("is_region_total", flag)
+    return standing.union(retired.select(*dimension.columns, "survivor_id"))
+
+
+def _with_survivors(links: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The links between known installations, with the present survivor of each end."""
+    for end in _ENDS:
+        survivors = everyone.select("installation_id", "merged_id").toDF(end, f"{end}_survivor")
+        links = attach(links, survivors, end)
+    return links
+
+
+def _regroup(everyone: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """Publish the star in which just the ids of ``roots`` are merged, each into its root."""
+    rooted = everyone.join(roots.toDF("installation_id", "root"), "installation_id", "left")
+    placed = materialize(rooted.withColumn("survivor_id", F.coalesce("root", "installation_id")))
+    survives = F.col("installation_id") == F.col("survivor_id")
+    standing = placed.where(survives).select(everyone.drop("merged_id").columns)
+    identity, attributes = standing.columns[:2], standing.columns[2:]
+    heirs = standing.select(identity).toDF("survivor_id", "survivor_name")
+    retired = attach(placed.where(~survives), heirs, "survivor_id")
+    aliases = retired.select(*identity, *heirs.columns, *attributes)
+
+    facts = _all_facts(store)
+    held, displaced = _sorted_into_clusters(facts, placed)
+    held, n_displaced, n_facts, aliases, _ = concurrently(
         store.spark,
-        lambda: store.replace(
-            "fact_ed_daily", star.clustered(remaining), hide=["old_installation_id"]
-        ),
-        lambda: store.append("displaced_facts", displaced).count(),
+        partial(months.write_loaded, store, held, hide=["merged_id", "action"]),
+        lambda: store.replace(DISPLACED, displaced).count(),
         facts.count,
-        lambda: store.replace(ALIASES, _all_aliases(retired, store)),
-        lambda: store.replace("dim_installation", standing),
+        partial(store.replace, ALIASES, aliases),
+        partial(store.replace, "dim_installation", standing),
     )
-    constraints.require_equal("remaining and displaced", remaining.count() + n_displaced, n_facts)
-    in_use = remaining.select("installation_id").distinct()
+    constraints.require_equal("held and displaced facts", held.count() + n_displaced, n_facts)
+    in_use = held.select("installation_id").distinct()
     n_retired = in_use.join(aliases, "installation_id").count()
     constraints.require_equal("retired ids in use", n_retired, 0)
     store.publish()
-    return remaining
+    return held.withColumn("original_id", own_id())
 
 
-def under_surviving_names(raw_installation: DataFrame, store: Store) -> DataFrame:
-    """Facility staging in which each retired name is replaced by that of its survivor."""
-    if not store.has(ALIASES):
-        return raw_installation
-    aliases = store.read(ALIASES).select("installation_name", "survivor_name")
-    survivors = aliases.toDF("installation", "survivor")
-    named = attach(raw_installation, survivors, "installation", "left")
-    renamed = named.withColumn("installation", F.coalesce("survivor", "installation"))
-    return renamed.select(raw_installation.columns)
+def _all_facts(store: Store) -> DataFrame:
+    """The held and the displaced facts, each under its own installation's id."""
+    held = under_own_ids(store.read_in_full(months.FACTS)).withColumn("was_held", F.lit(True))
+    if not store.has(DISPLACED):
+        return held
+    return held.unionByName(store.read_in_full(DISPLACED).withColumn("was_held", F.lit(False)))
 
 
-def _all_aliases(retired: DataFrame, store: Store) -> DataFrame:
-    """The new aliases and the earlier ones, which follow a survivor that is now retired itself."""
-    if not store.has(ALIASES):
-        return retired
-    survivor = ("survivor_id", "survivor_name")
-    heirs = retired.select("installation_id", F.struct(*survivor)).toDF("survivor_id", "heir")
-    earlier = attach(store.read(ALIASES), heirs, "survivor_id", "left")
-    followed = earlier.withColumns({name: F.coalesce(f"heir.{name}", name) for name in survivor})
-    return retired.unionByName(followed.drop("heir"))
+def _sorted_into_clusters(facts: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that the new clusters hold, and those that they displace.
+
+    Only the installations that are or were in a cluster are looked up, and only the facts of those
+    that are in one now are shuffled.
+    """
+    own, survivor, earlier = map(F.col, ("installation_id", "survivor_id", "merged_id"))
+    clusters = placed.groupBy(survivor).agg((F.count("*") > 1).alias("is_pooled"))
+    members = attach(placed, clusters, "survivor_id").where(F.col("is_pooled") | (own != earlier))
+    members = materialize(members.select(own, survivor, earlier, "is_pooled"))
+    if_alone = {"survivor_id": own, "merged_id": own, "is_pooled": F.lit(False)}
+    tagged = attach(facts, members, "installation_id", "left").withColumns(
+        {name: F.coalesce(name, value) for name, value in if_alone.items()}
+    )
+    pooled = materialize(tagged.where("is_pooled"))
+    latest = pooled.groupBy(survivor, "date", "metric").agg(F.max("fact_id").alias("fact_id"))
+    held = tagged.where(~F.col("is_pooled")).unionByName(pooled.join(latest, "fact_id", "semi"))
+
+    action = F.when(~F.col("was_held"), "restored").when(survivor != earlier, "moved")
+    filed = {
+        "original_id": F.nullif(own, survivor),
+        "installation_id": survivor,
+        "action": action.otherwise("kept"),
+    }
+    columns = facts.drop("was_held").columns
+    return (
+        held.withColumns(filed).select(*columns, "original_id", earlier, "action"),
+        pooled.join(latest, "fact_id", "anti").select(columns),
+    )

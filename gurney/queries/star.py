@@ -1,5 +1,6 @@
 """Loading, refreshing, maintaining, exporting and browsing the star."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gurney.operators import figures, staging, star
 from gurney.operators.joins import attach, with_region_name
-from gurney.plans import handover, history, loading, maintenance, merging
+from gurney.plans import handover, history, loading, maintenance, merging, replay, rollback, weeks
 from gurney.plans.ids import ids_in_use
 from gurney.plans.refresh import refresh, refresh_in_batches
 from gurney.queries import sql
@@ -15,6 +16,7 @@ from gurney.queries.sql import CURRENT_FACTS, STAGED
 from gurney.schemas import FACILITY, OCCUPANCY, PATIENTS, SCHEMAS, STAYS_24H
 from gurney.session import scratch_folder
 from gurney.sources.star_csv import export_star, import_star
+from gurney.sources.store import Store
 from gurney.sources.tables import (
     STAR_TABLES,
     Star,
@@ -191,6 +193,86 @@ LEFT JOIN late USING (installation_name, date, metric)
 """
 
 
+def batch_rollback(
+    spark: SparkSession, data_dir: str, loaded_on: date = date(2025, 12, 12)
+) -> DataFrame:
+    """Merge all batches into a copy of the star, withdraw one, and show what its figures became."""
+    store = working_copy(spark, data_dir, *STAR_TABLES)
+    refresh_in_batches(read_table(spark, data_dir, "staging_batches"), store)
+    return rollback.run(spark, store.folder, data_dir, loaded_on)
+
+
+BATCH_ROLLBACK_SQL = f"""
+WITH {CURRENT_FACTS}, offers AS (
+    SELECT installation AS installation_name, date, metric, value, extraction_date,
+           loaded_on = '2025-12-12' AS is_withdrawn
+    FROM (SELECT loaded_on, {sql.TYPED_STAGING} FROM staging_batches r)
+    WHERE date <= extraction_date
+    UNION ALL SELECT installation_name, date, metric, value, NULL, false
+    FROM current_facts JOIN dim_installation USING (installation_id)
+), earlier AS (
+    SELECT DISTINCT ON (installation_name, date, metric) * FROM offers
+    ORDER BY extraction_date DESC, value DESC
+), later AS (
+    SELECT DISTINCT ON (installation_name, date, metric) * FROM offers WHERE NOT is_withdrawn
+    ORDER BY extraction_date DESC, value DESC
+)
+SELECT installation_name, date, metric, e.value AS old_value,
+       e.extraction_date AS old_extraction_date, l.value, l.extraction_date,
+       CASE WHEN l.is_withdrawn IS NULL THEN 'removed'
+            WHEN l.value IS NOT DISTINCT FROM e.value AND l.extraction_date = e.extraction_date
+                THEN 'unchanged'
+            ELSE 'reverted' END AS action
+FROM earlier e SEMI JOIN (FROM offers WHERE is_withdrawn) USING (installation_name, date, metric)
+LEFT JOIN later l USING (installation_name, date, metric)
+"""
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a copy of the star, then load its quarantined rows with their dates corrected."""
+    store = working_copy(spark, data_dir, *STAR_TABLES)
+    refresh(_raw(spark, data_dir), store)
+    return replay.replay(read_table(spark, data_dir, "date_corrections"), store)
+
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH {STAGED}, usable AS (SELECT * FROM staged WHERE date <= extraction_date), latest AS (
+    SELECT DISTINCT ON (installation, extraction_date, date) * FROM date_corrections
+    ORDER BY correction_id DESC
+), corrected AS (
+    SELECT installation, metric, r.date AS old_date, r.extraction_date AS old_extraction_date,
+           {sql.real_date("coalesce(new_date, r.date)")} AS seen,
+           {sql.real_date("coalesce(new_extraction_date, r.extraction_date)")} AS reported,
+           {sql.integer("r.value")}::DOUBLE AS value
+    FROM raw_installation r LEFT JOIN latest USING (installation, extraction_date, date)
+    WHERE ({sql.real_date("r.date")} <= {sql.real_date("r.extraction_date")}) IS NOT TRUE
+), moved AS (
+    SELECT * REPLACE (if(year(seen) = year(reported) AND month(seen) > month(reported)
+                         AND strftime(seen, '%m-%d') <> '02-29',
+                         (seen - INTERVAL 1 YEAR)::DATE, seen) AS seen)
+    FROM corrected
+), repaired AS (
+    SELECT * EXCLUDE (seen, reported, value), if(seen <= reported, seen, NULL) AS date,
+           if(seen <= reported, reported, NULL) AS extraction_date, value
+    FROM moved
+), winners AS (
+    SELECT DISTINCT ON (installation, date, metric) *
+    FROM (FROM usable UNION ALL BY NAME FROM repaired) ORDER BY extraction_date DESC, value DESC
+), had AS (
+    SELECT installation, date, metric FROM usable
+    UNION SELECT installation_name, date, metric
+    FROM fact_ed_daily JOIN dim_installation USING (installation_id)
+)
+SELECT r.*, CASE
+    WHEN r.date IS NULL THEN 'held'
+    WHEN r.extraction_date <> w.extraction_date OR r.value IS DISTINCT FROM w.value
+        THEN 'superseded'
+    WHEN had.date IS NULL THEN 'inserted' ELSE 'replaced' END AS status, w.value AS stored_value
+FROM repaired r LEFT JOIN winners w USING (installation, date, metric)
+LEFT JOIN had USING (installation, date, metric)
+"""
+
+
 def installation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a copy of the installation dimension from staging, and say what each row needed."""
     store = working_copy(spark, data_dir, "dim_installation")
@@ -373,17 +455,51 @@ FROM current_facts c JOIN fact_ed_daily f USING (installation_id, date, metric)
 def name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold respelled installations into one id in a copy of the star, and return its facts."""
     store = working_copy(spark, data_dir, "dim_installation", "fact_ed_daily")
-    facts = merging.merge_respelled(store)
+    facts = _with_names(merging.merge_respelled(store), store).drop("original_id", "action")
+    return facts.withColumnRenamed("merged_id", "old_installation_id")
+
+
+def name_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a copy of the star by all decisions, undo the revoked ones, and return its facts."""
+    store = working_copy(spark, data_dir, "dim_installation", "fact_ed_daily")
+    decisions = read_table(spark, data_dir, "merge_decisions")
+    merging.merge_linked(decisions.select("installation_id", "other_id"), store)
+    return _with_names(merging.split(decisions, store), store)
+
+
+NAME_SPLIT_SQL = """
+WITH RECURSIVE decisions AS (
+    SELECT installation_id AS a, other_id AS b, revoked_on IS NULL AS stands FROM merge_decisions
+    WHERE a IN (SELECT installation_id FROM dim_installation)
+      AND b IN (SELECT installation_id FROM dim_installation)
+), links AS (FROM decisions UNION SELECT b, a, stands FROM decisions), reach(id, other, stands) AS (
+    FROM links UNION SELECT id, b, r.stands AND l.stands FROM reach r JOIN links l ON other = a
+), survivors AS (
+    SELECT id, least(id, min(other)) AS merged, least(id, min(other) FILTER (stands)) AS present,
+           bool_or(other <> id) AS was_pooled, bool_or(other <> id AND stands) AS is_pooled
+    FROM reach GROUP BY id
+), filed AS (
+    SELECT fact_id, coalesce(present, f.installation_id) AS installation_id,
+           coalesce(merged, f.installation_id) AS merged_id, f.installation_id AS original_id,
+           date, metric, value, is_region_total,
+           was_pooled AND fact_id < max(fact_id) OVER (PARTITION BY merged, date, metric)
+               AS was_out,
+           is_pooled AND fact_id < max(fact_id) OVER (PARTITION BY present, date, metric) AS is_out
+    FROM fact_ed_daily f LEFT JOIN survivors ON id = f.installation_id
+)
+SELECT fact_id, installation_id, installation_name, merged_id, original_id, date, metric, value,
+       is_region_total,
+       CASE WHEN was_out THEN 'restored' WHEN installation_id <> merged_id THEN 'moved'
+            ELSE 'kept' END AS action
+FROM filed LEFT JOIN dim_installation USING (installation_id) WHERE is_out IS NOT TRUE
+"""
+
+
+def _with_names(regrouped: DataFrame, store: Store) -> DataFrame:
     names = store.read("dim_installation").select("installation_id", "installation_name")
-    return attach(facts, names, "installation_id", "left").select(
-        "fact_id",
-        *names.columns,
-        "old_installation_id",
-        "date",
-        "metric",
-        "value",
-        "is_region_total",
-    )
+    figure = ("date", "metric", "value", "is_region_total")
+    named = attach(regrouped, names, "installation_id", "left")
+    return named.select("fact_id", *names.columns, "merged_id", "original_id", *figure, "action")
 
 
 def star_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,8 +544,8 @@ def _manifest_sql(table: str) -> str:
     names, source, file_name = SCHEMAS[table].names, table, f"'{table}.csv'"
     texts = [field.name for field in SCHEMAS[table] if field.dataType.typeName() == "string"]
     if table not in STAR_TABLES:
-        date = f"coalesce(({sql.real_date('extraction_date')})::VARCHAR, 'unknown-date')"
-        file_name = f"'{table.replace('raw', 'by')}_' || {date} || '.csv'"
+        label = f"coalesce(({sql.real_date('extraction_date')})::VARCHAR, 'unknown-date')"
+        file_name = f"'{table.replace('raw', 'by')}_' || {label} || '.csv'"
     elif "region_code" in names:
         code = r"regexp_replace(region_code, '^0([0-9])$', '\1') AS region_code"
         source = f"(SELECT * REPLACE ({code}) FROM {table})"
@@ -495,6 +611,30 @@ WHERE installation_id = 55
 """
 
 
+def reporting_week_lookup(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 9, 29)
+) -> DataFrame:
+    """Store the star for access by date, and fetch one week with its seven days across."""
+    store = scratch_store(spark)
+    weeks.store_by_date(read_star(spark, data_dir), store)
+    return weeks.look_up_week(store, first_day)
+
+
+_DAYS_ACROSS = ", ".join(
+    f"last(value ORDER BY fact_id) FILTER (date = DATE '2025-09-29' + {at}) AS day_{at + 1}"
+    for at in range(7)
+)
+REPORTING_WEEK_LOOKUP_SQL = f"""
+SELECT installation_id, metric, installation_name, region_name,
+       last(is_region_total ORDER BY fact_id) AS is_region_total, {_DAYS_ACROSS},
+       count(DISTINCT date)::INTEGER AS n_days, count(*) AS n_facts
+FROM fact_ed_daily
+LEFT JOIN dim_installation USING (installation_id) LEFT JOIN dim_region USING (region_code)
+WHERE date BETWEEN '2025-09-29' AND '2025-10-05'
+GROUP BY installation_id, metric, installation_name, region_name
+"""
+
+
 def metric_slice(spark: SparkSession, data_dir: str, metric: str = STAYS_24H) -> DataFrame:
     """All facility facts of one metric."""
     return figures.metric_slice(read_table(spark, data_dir, "fact_ed_daily"), metric)

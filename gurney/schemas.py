@@ -77,6 +77,17 @@ FACT_ED_DAILY = _schema(
     value=DoubleType(),
     is_region_total=IntegerType(),
 )
+DATE_CORRECTIONS = _schema(
+    correction_id=LongType(),
+    installation=StringType(),
+    extraction_date=StringType(),
+    date=StringType(),
+    new_extraction_date=StringType(),
+    new_date=StringType(),
+)
+MERGE_DECISIONS = _schema(
+    decision_id=LongType(), installation_id=LongType(), other_id=LongType(), revoked_on=DateType()
+)
 
 SCHEMAS = {
     "report_pages": REPORT_PAGES,
@@ -87,12 +98,22 @@ SCHEMAS = {
     "dim_region": DIM_REGION,
     "dim_installation": DIM_INSTALLATION,
     "fact_ed_daily": FACT_ED_DAILY,
+    "date_corrections": DATE_CORRECTIONS,
+    "merge_decisions": MERGE_DECISIONS,
 }
 
 # What jobs store beside a table's own columns, unseen by its readers: the date of the report that
 # a row comes from, and how many batches brought an older report after it. Null means unknown.
+# A merge also keeps what undoing it takes: whose each fact was, and retired installations in full.
 BOOKKEEPING = {
     "dim_region": _schema(report_date=DateType()),
     "dim_installation": _schema(report_date=DateType()),
-    "fact_ed_daily": _schema(report_date=DateType(), n_late=IntegerType()),
+    "fact_ed_daily": _schema(report_date=DateType(), n_late=IntegerType(), original_id=LongType()),
+    "displaced_facts": _schema(report_date=DateType(), n_late=IntegerType()),
+    "installation_aliases": _schema(
+        region_code=StringType(),
+        stretchers=IntegerType(),
+        is_region_total=IntegerType(),
+        report_date=DateType(),
+    ),
 }

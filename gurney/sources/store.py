@@ -118,11 +118,15 @@ class Store:
         self._put_before(name, earlier)
         return added
 
-    def append_parts(self, name: str, rows: DataFrame, part: Column) -> None:
-        """Add ``rows`` to a Parquet table, each to the part that ``part`` names."""
+    def append_parts(
+        self, name: str, rows: DataFrame, part: Column, order: Sequence[Column] = ()
+    ) -> DataFrame:
+        """Like ``append``, but each row goes to the part that ``part`` names."""
         earlier = self._find_to_extend(name, "parquet")
-        self.replace_parts(name, rows, part, replaced=earlier.parts if earlier else ())
+        self.replace_parts(name, rows, part, earlier.parts if earlier else (), order=order)
+        added = self.read(name)
         self._put_before(name, earlier)
+        return added
 
     def replace_parts(
         self,
@@ -168,6 +172,10 @@ class Store:
             parts = {part: source.locations(name, [part]) for part in table.parts}
             self._tables[name] = table._replace(parts=parts)
 
+    def keep_as(self, name: str, copy: str) -> None:
+        """Keep a table as it now stands under a second name. No data moves."""
+        self._tables[copy] = self._table(name)
+
     def mark(self, **marks: Any) -> None:
         """Set marks that take effect with the next ``publish``, and only then."""
         self._new_marks.update(marks)
@@ -256,4 +264,4 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)

@@ -13,6 +13,8 @@ from gurney.sources.store import Store
 STAR_TABLES = ("dim_region", "dim_installation", "fact_ed_daily")
 # The retired ids and names of installations that were merged into others.
 ALIASES = "installation_aliases"
+# The facts that lost their place in such a merge, each under its own installation's id.
+DISPLACED = "displaced_facts"
 
 # Input per micro-batch, so that a backlog is worked off in steps that each survive a stop.
 BATCH_BYTES = 16 * 2**30
@@ -89,7 +91,7 @@ def working_copy(spark: SparkSession, folder: str, *names: str) -> Store:
     do in the folder itself.
     """
     source, store = Store(spark, folder), scratch_store(spark)
-    store.copy_from(source, *names, *filter(source.has, [ALIASES]))
+    store.copy_from(source, *names, *filter(source.has, [ALIASES, DISPLACED]))
     store.mark(**source.marks)
     store.publish()
     return store

@@ -6,7 +6,7 @@ Everything here, the corrupted text included, is made up for the tests.
 import csv
 import io
 import unicodedata
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from itertools import cycle
 from random import Random
 
@@ -38,6 +38,7 @@ CODES = ("01", "01", "01", "1", "02", "07", "7", "09", "x", "")
 NUMBERS = (None, "", " 7 ", "\u00a012\n", "+3", "-4", "007", "999999999", "-999999999", "N/D")
 JUNK = ("12.5", "1 234", "85%", "n/d", "1234567890", "٣", "-", "1e3", "12\n3")
 DATES = ("2025-02-29", "2025-6-02", " 2025-06-02", "2025-06-02\n", "2025-00-09", "unknown-date", "")
+LOAD_DAYS = (date(2025, 12, 5), date(2025, 12, 12), date(2025, 12, 19))
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -51,7 +52,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "raw_region": raw_region,
         "extract_files": _files(random, raw_installation, raw_region),
         "report_pages": _pages(random),
-        "staging_batches": [(day(random.choice((50, 57, 64))), *row) for row in raw_installation],
+        "staging_batches": [(random.choice(LOAD_DAYS), *row) for row in raw_installation],
+        "date_corrections": _corrections(random, raw_installation),
+        "merge_decisions": _decisions(random),
     }
 
 
@@ -97,6 +100,8 @@ def _facts(random: Random) -> list[tuple]:
                     flag = _mostly(random, level, None, 1 - level, share=0.03)
                     facts.append((number, day(at), metric, value, flag))
     random.shuffle(facts)
+    # A stretch around the end of September, long after the others.
+    facts += [(at, when + (day(118) - day(0)), *rest) for at, when, *rest in facts if when < day(9)]
     return [(BIG + 3 * at, *fact) for at, fact in enumerate(facts)]
 
 
@@ -104,14 +109,14 @@ def _raw_installation(random: Random) -> list[tuple]:
     names = (*NAMES, "Hopital de l'Anses", "Hôpital de la Baie", "Pavilon Nord aile C", "", "+")
     rows = []
     for _ in range(3000):
-        date, reported = _dates(random)
+        observed, reported = _dates(random)
         rows.append(
             (
                 random.choice(CODES),
                 random.choice(("Rive-Est", "RIVE EST", "Vallée", "Vallée", None)),
                 random.choice(names),
                 _number(random),
-                date,
+                observed,
                 _mostly(random, random.choice(METRICS[::4]), *METRICS, "autre"),
                 _number(random),
                 random.choice(("True", "False", "False", "TRUE", "true", "")),
@@ -121,14 +126,29 @@ def _raw_installation(random: Random) -> list[tuple]:
     return rows + random.sample(rows, 300)
 
 
+def _corrections(random: Random, raw_installation: list) -> list[tuple]:
+    corrections = []
+    for at, (_, _, name, _, observed, *_, reported) in enumerate(raw_installation[:2000] * 2):
+        new = [_mostly(random, text, None, share=0.3) for text in reversed(_dates(random))]
+        corrections.append((BIG + at * random.choice((1, -1)), name, reported, observed, *new))
+    return corrections
+
+
+def _decisions(random: Random) -> list[tuple]:
+    ids = [*_ids(), BIG + 7]
+    pairs = [random.choices(ids, k=2) for _ in range(14)]
+    pairs += [pairs[0][::-1], pairs[1], [55, 55], [55, 3]]
+    return [(BIG + at, *pair, random.choice((None, day(0)))) for at, pair in enumerate(pairs)]
+
+
 def _raw_region(random: Random) -> list[tuple]:
     regions = ("(01) Rive-Est", "réseau (1) (02) (07)", "TOTAL (01)", "Sans code", "(٠٧) Monts")
     rows = []
     for _ in range(1000):
-        date, reported = _dates(random)
+        observed, reported = _dates(random)
         metric = random.choice(METRICS[::4])
         rows.append(
-            (random.choice(regions), _number(random), date, metric, _number(random), reported)
+            (random.choice(regions), _number(random), observed, metric, _number(random), reported)
         )
     return rows + random.sample(rows, 100)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gurney.schemas import SCHEMAS
+from gurney.sources.store import Store
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -56,5 +57,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def published(store: Store, *names: str) -> list[list[tuple]]:
+    """The rows that a new reader finds in some tables of a store, with their bookkeeping."""
+    reader = Store(store.spark, store.folder)
+    return [rows_of(reader.read_in_full(name)) for name in names]
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

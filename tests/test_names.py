@@ -3,6 +3,7 @@
 import unicodedata
 from collections import defaultdict
 from itertools import combinations
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -41,6 +42,13 @@ def fold(name: str) -> str:
     return "".join(letter for letter in decomposed if letter.isalpha() or letter.isdecimal())
 
 
+def is_respelled(a: str, b: str) -> bool:
+    shared = len(commonprefix([a, b]))
+    changed = [name[shared : shared + 1] for name in (a, b) if len(name) == max(len(a), len(b))]
+    is_total = a.startswith("total") or b.startswith("total")
+    return a == b or (edits(a, b) == 1 and "".join(changed).isalpha() and not is_total)
+
+
 def pad(code: str) -> str:
     return f"0{code}" if len(code) == 1 and code.isdigit() else code
 
@@ -135,7 +143,7 @@ def test_a_merge_keeps_the_latest_fact_of_each_cluster(request, spark, data):
     names = {number: name for number, name, _ in known}
     clusters = {number: {number} for number in names}
     for (a, first, code), (b, second, other) in combinations(known, 2):
-        if code is not None and code == other and edits(fold(first), fold(second)) <= 1:
+        if code is not None and code == other and is_respelled(fold(first), fold(second)):
             merged = clusters[a] | clusters[b]
             clusters.update(dict.fromkeys(merged, merged))
     expected = {}

@@ -69,7 +69,8 @@ def test_a_restarted_load_gives_one_complete_star(week, store):
     ],
 )
 def test_a_load_that_fails_a_check_publishes_nothing(spark, week, store, damage, complaint):
-    with patch.object(star, "clustered", damage):
+    build = star.build_facts
+    with patch.object(star, "build_facts", lambda *tables: damage(build(*tables))):
         with pytest.raises(constraints.IntegrityError, match=complaint):
             loading.load_star(week, store)
     assert Store(spark, store.folder).version == 0
