@@ -21,8 +21,11 @@ from gurney.plans import (
     maintenance,
     merging,
     refresh,
+    replay,
     reporting,
+    rollback,
     staging,
+    weeks,
 )
 from gurney.queries.catalog import QUERIES
 from gurney.session import build_session
@@ -82,6 +85,11 @@ def _extract(spark: SparkSession, pages: str, extracts: str, rollover: bool) ->
     _show_locations(Store(spark, extracts), *extraction.EXTRACTS)
 
 
+def _extract_named(spark: SparkSession, pages: str, extracts: str, rollover: bool) -> None:
+    """Turn decoded pages into CSV extracts under fixed names, and print their manifest."""
+    _show(handover.hand_over_reports(spark, pages, extracts, rollover).orderBy("file_name"))
+
+
 def _stage(spark: SparkSession, deliveries: str, output: str) -> None:
     """Load a table of delivered CSV files into staging."""
     staging.load_deliveries(read_files(spark, deliveries, "extract_files"), Store(spark, output))
@@ -110,6 +118,17 @@ def _catch_up(spark: SparkSession, batches: str, star: str) -> None:
     refresh.refresh_in_batches(read_files(spark, batches, "staging_batches"), Store(spark, star))
 
 
+def _withdraw(spark: SparkSession, batches: str, star: str, loaded_on: date) -> None:
+    """Take one weekly batch out of the star, as if it had never come."""
+    _show(rollback.run(spark, star, batches, loaded_on).groupBy("action").count())
+
+
+def _replay(spark: SparkSession, corrections: str, star: str) -> None:
+    """Load the star's quarantined rows whose dates can now be repaired."""
+    keyed_in = read_files(spark, corrections, "date_corrections")
+    _show(replay.replay(keyed_in, Store(spark, star)).groupBy("status").count())
+
+
 def _upsert(spark: SparkSession, staged: str, star: str, since: date | None) -> None:
     """Bring only the installation dimension up to date."""
     raw = read_facility_staging(spark, staged, since)
@@ -139,6 +158,29 @@ def _merge_names(spark: SparkSession, star: str) -> None:
     merging.merge_respelled(Store(spark, star))
 
 
+def _merge(spark: SparkSession, decisions: str, star: str) -> None:
+    """Merge the installations that staff have decided are one."""
+    standing = read_files(spark, decisions, "merge_decisions").where("revoked_on IS NULL")
+    facts = merging.merge_linked(standing.select("installation_id", "other_id"), Store(spark, star))
+    _show(facts.groupBy("action").count())
+
+
+def _split(spark: SparkSession, decisions: str, star: str) -> None:
+    """Undo the merges whose decisions were revoked."""
+    decided = read_files(spark, decisions, "merge_decisions")
+    _show(merging.split(decided, Store(spark, star)).groupBy("action").count())
+
+
+def _free(spark: SparkSession, star: str, retired_ids: list[int]) -> None:
+    """Give merged installations back their ids, names and facts."""
+    _show(merging.free(retired_ids, Store(spark, star)).groupBy("action").count())
+
+
+def _week(spark: SparkSession, star: str, first_day: date, save_in: str | None) -> None:
+    """Fetch one reporting week, with seven days across for each installation and metric."""
+    _deliver(weeks.look_up_week(Store(spark, star), first_day), "week", save_in)
+
+
 def _questions(spark: SparkSession, star: str, save_in: str | None) -> None:
     """Answer the standing capacity questions, and print the answers or publish them."""
     _deliver(answer_all(read_star(spark, star)).orderBy("question", "position"), "answers", save_in)
@@ -161,9 +203,9 @@ def _export(spark: SparkSession, star: str, output: str) -> None:
     _show_locations(store, *STAR_TABLES)
 
 
-def _hand_over(spark: SparkSession, staged: str, star: str, target: str) -> None:
-    """Publish the extracts and the star as CSV under fixed names, and print their manifest."""
-    _show(handover.run(spark, staged, star, target).orderBy("file_name"))
+def _hand_over(spark: SparkSession, staged: str, any_star: str | None, target: str) -> None:
+    """Publish the extracts and any star as CSV under fixed names, and print their manifest."""
+    _show(handover.run(spark, staged, any_star, target).orderBy("file_name"))
 
 
 def _import(spark: SparkSession, export: str, star: str) -> None:
@@ -220,16 +262,23 @@ def _superseded(spark: SparkSession, folder: str) -> None:
 COMMANDS = {
     "decode": _decode,
     "extract": _extract,
+    "extract-named": _extract_named,
     "stage": _stage,
     "repair-years": _repair_years,
     "load": _load,
     "refresh": _refresh,
     "catch-up": _catch_up,
+    "withdraw": _withdraw,
+    "replay": _replay,
     "upsert": _upsert,
     "append": _append,
     "compact": _compact,
     "migrate": _migrate,
     "merge-names": _merge_names,
+    "merge": _merge,
+    "split": _split,
+    "free": _free,
+    "week": _week,
     "questions": _questions,
     "index": _index,
     "history": _history,
@@ -257,7 +306,13 @@ POSITIONALS = {
     "staged": {"help": "store of staging tables or extracts, or a folder of extract files"},
     "batches": {"help": "staging with a loaded_on date: a store or Parquet files"},
     "index": {"help": "store that the index command wrote"},
+    "corrections": {"help": "corrected dates: a store or Parquet files"},
+    "decisions": {"help": "decisions to merge installations: a store or Parquet files"},
     "installation_id": {"type": int},
+    "retired_ids": {"type": int, "nargs": "+"},
+    "loaded_on": {"type": date.fromisoformat, "help": "day of the batch's load"},
+    "first_day": {"type": date.fromisoformat},
+    "any_star": {"nargs": "?", "metavar": "star", "help": "store of the star; default: none"},
     "target": {"help": "folder to hold the CSV files"},
     "star": {"help": "store of the star"},
     "export": {"help": "exported star, or a folder of <table>.csv"},

@@ -82,6 +82,31 @@ def test_batches_reach_a_star_that_is_looked_up_and_handed_over(run, tmp_path):
     assert read_csv(locations["dim_region"]) == [{"region_code": "1", "region_name": "Rive-Est"}]
 
 
+def test_a_star_is_corrected_merged_split_and_rolled_back(run, tmp_path):
+    rows = [staged("A"), staged("B", date="2025-06-31")]
+    tables = {
+        "staging_batches": [(day(9), *row) for row in rows],
+        "date_corrections": [(1, "B", "2025-06-09", "2025-06-31", None, "2025-06-03")],
+        "merge_decisions": [(1, 1, 2, None)],
+    }
+    star = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ()) | tables)
+    run("catch-up", star, star)
+    assert "inserted\t1" in run("replay", star, star)
+    assert "moved\t1" in run("merge", star, star)
+    assert "kept\t2" in run("split", star, star)
+    assert "moved\t1" in run("free", star, 2)
+    assert "removed\t1" in run("withdraw", star, star, day(9))
+    _, only = run("week", star, day(0)).splitlines()
+    assert only.split("\t")[2:7] == ["B", "Rive-Est", "0", "", "5.0"]
+
+
+def test_extracts_get_fixed_names_without_a_star(run, tmp_path):
+    tables = {"report_pages": [first_page("a")], "raw_installation": [staged()], "raw_region": []}
+    source = write_tables(tmp_path / "in", **tables)
+    assert "by_region_2026-02-09.csv" in run("extract-named", source, tmp_path / "out")
+    assert "by_installation_2025-06-09.csv" in run("hand-over", source, tmp_path / "out")
+
+
 def test_deliveries_are_staged_and_keep_a_star_current(spark, run, tmp_path):
     def deliver(file_id: int, *rows: tuple) -> None:
         content = "\n".join(map(",".join, [RAW_INSTALLATION.names, *rows]))
