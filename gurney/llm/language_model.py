@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gurney.llm.columns import utf8_text
 from gurney.llm.execution import Rows, map_groups, map_rows, map_sorted, pools, settle
-from gurney.llm.log_bilinear import CONTEXT, Choices, Contexts, add_rows
+from gurney.llm.log_bilinear import CONTEXT, Choices, Contexts, learn_together
 from gurney.llm.word_ranks import encode, rank_type
 from gurney.llm.word_tree import CHOICES, SMOOTHING, WordTree, paths
 from gurney.session import scratch_folder, scratch_scope
@@ -74,6 +74,7 @@ class _Layout(NamedTuple):
         return Choices(np.zeros((masses.size, self.training.dimensions)), masses)
 
     def n_splits(self, shard: int) -> int:
+        """The tiles of a shard of the tail, from how often training texts pass through it."""
         return math.ceil(self.masses(shard).sum() / self.training.tile_tokens)
 
     def choices(self, ranks: np.ndarray, in_head: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +155,8 @@ def _train_head(lessons: DataFrame, layout: _Layout) -> Broadcast:
     contexts = Contexts.untrained(training.own_contexts, training.dimensions, training.seed)
     weights = np.vstack([contexts.weights, layout.untrained(0).weights])
     head = context.broadcast(np.split(weights, [len(contexts.weights)]))
-    n_splits = math.ceil(layout.n_splits(0) / training.rounds) * training.rounds
+    in_each_round = layout.tree.n_tokens // (training.rounds * training.tile_tokens) + 1
+    n_splits = training.rounds * in_each_round
     tile = F.struct(F.lit(0).alias("shard"), F.pmod("draw", F.lit(n_splits)).alias("split"))
     tiles = lessons.select(tile.alias("tile"), "draw", "ranks")
 
@@ -165,11 +167,8 @@ def _train_head(lessons: DataFrame, layout: _Layout) -> Broadcast:
             order = random.permutation(len(ranks))
             before, ranks = before.take(order, axis=0), ranks.take(order)
             for batch in _batches(len(ranks), TRAINING_BATCH):
-                seen, predicted = contexts.predict(before[batch])
                 owners, made = layout.choices(ranks[batch], in_head=True)
-                by_choice = choices.learn(predicted.take(owners, axis=0), made, random)
-                add_rows(by_prediction := np.zeros_like(predicted), owners, by_choice)
-                contexts.learn(before[batch], seen, by_prediction)
+                learn_together(contexts, choices, before[batch], owners, made, random)
         return np.vstack([contexts.weights, choices.weights]) - np.vstack(head.value)
 
     for number in range(training.rounds):

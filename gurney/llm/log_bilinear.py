@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from gurney.llm.word_tree import CHOICES
+from gurney.llm.word_tree import CHOICES, divided
 
 CONTEXT = 2
 NOISE_SAMPLES = 2
@@ -21,6 +21,8 @@ INITIAL_SQUARES = 1.0
 # Words with neighbouring ranks are alike in frequency and, if rare, in their first letters.
 GROUP_WORDS = 512
 GROUPS = 8_191
+# The scores of this many rows fit the processor's cache.
+ROWS_AT_ONCE = 512
 
 
 class Vectors:
@@ -32,10 +34,10 @@ class Vectors:
         self.weights[:] = weights
         self._squares = np.full(len(weights), INITIAL_SQUARES, np.float32)
 
-    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        np.add.at(self._squares, rows, np.einsum("ij,ij->i", gradients, gradients))
-        gradients *= (LEARNING_RATE / np.sqrt(self._squares.take(rows)))[:, None]
-        add_rows(self.weights, rows, gradients)
+    def _rates(self, rows: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The step sizes of some rows, once they have had gradients of these squared lengths."""
+        np.add.at(self._squares, rows.ravel(), np.broadcast_to(squares, rows.shape).ravel())
+        return LEARNING_RATE / np.sqrt(self._squares.take(rows))
 
 
 class Contexts(Vectors):
@@ -58,8 +60,8 @@ class Contexts(Vectors):
         return cls(np.vstack([vectors, *[np.eye(dimensions)] * CONTEXT]))
 
     def rows_of(self, ranks: np.ndarray) -> np.ndarray:
-        own = np.minimum(ranks, self.n_own + ranks % self.n_own)
-        return np.stack([ranks // GROUP_WORDS % GROUPS, GROUPS + own])
+        (_, shared), (_, groups) = divided(ranks, self.n_own), divided(ranks // GROUP_WORDS, GROUPS)
+        return np.array([groups, GROUPS + np.minimum(ranks, self.n_own + shared)])
 
     def predict(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ranks, the words' vectors side by side and the predicted vector."""
@@ -73,8 +75,11 @@ class Contexts(Vectors):
     def learn(self, before: np.ndarray, seen: np.ndarray, by_prediction: np.ndarray) -> None:
         by_prediction[:, 0] = 0
         by_word = (by_prediction @ self.places.T).reshape(before.size, -1)
-        rows = np.append(self.rows_of(before), np.arange(self._first_place, len(self.weights)))
-        self._ascend(rows, np.vstack([by_word, by_word, seen.T @ by_prediction]))
+        rows, by_place = self.rows_of(before.ravel()), seen.T @ by_prediction
+        for own, rates in zip(rows, self._rates(rows, _squared(by_word))):
+            _add_rows(self.weights, own, np.einsum("i,ij->ij", rates, by_word))
+        rates = self._rates(np.arange(self._first_place, len(self.weights)), _squared(by_place))
+        self.places += rates[:, None] * by_place
 
 
 class Choices(Vectors):
@@ -96,38 +101,82 @@ class Choices(Vectors):
 
         Returns the gradient by the predicted vectors.
         """
-        classes = made // CHOICES
-        slots = random.random((NOISE_SAMPLES, len(made))) * self._n_possible.take(classes)
-        rows = np.vstack([made, classes * CHOICES + slots.astype(np.int64)])
+        rows = self._with_noise(made, random)
         vectors = self.weights.take(rows, axis=0)
-        scores = np.einsum("kij,ij->ki", vectors, predicted)
-        odds = np.exp(np.minimum(scores, 40)) * self._odds.take(rows)
-        errors = -odds / (1 + odds)
-        errors[0] += 1
-        by_vector = np.einsum("ki,ij->kij", errors, predicted)
-        self._ascend(rows.ravel(), by_vector.reshape(rows.size, predicted.shape[1]))
+        errors, steps = self._contrast(rows, np.einsum("kij,ij->ki", vectors, predicted), predicted)
+        _add_rows(self.weights, rows.ravel(), np.einsum("ki,ij->kij", steps, predicted))
         return np.einsum("ki,kij->ij", errors, vectors)
 
+    def learn_first_class(
+        self, predicted: np.ndarray, made: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """The same for choices that are all in class 0, where matrix products are faster."""
+        rows, vectors = self._with_noise(made, random), self.weights[:CHOICES]
+        cells = rows + CHOICES * np.arange(len(made))
+        errors, steps = matrices = np.zeros((2, len(made), CHOICES), np.float32)
+        amounts = self._contrast(rows, (predicted @ vectors.T).take(cells), predicted)
+        for matrix, amount in zip(matrices, amounts):
+            np.add.at(matrix.ravel(), cells.ravel(), amount.ravel())
+        by_prediction = errors @ vectors
+        vectors += steps.T @ predicted
+        return by_prediction
+
     def log_probabilities(self, predicted: np.ndarray, made: np.ndarray) -> np.ndarray:
         """The natural logarithm of each choice's probability, by one matrix product a class."""
         classes = (made // CHOICES).astype(np.min_scalar_type(len(self._priors)))
         order = classes.argsort(kind="stable")
         edges = np.append(0, np.bincount(classes).cumsum()).tolist()
         in_order, totals = predicted.take(order, axis=0), np.empty(len(made))
-        by_class = self.weights.reshape(len(self._priors), CHOICES, -1)
+        by_class = self.weights.reshape(len(self._priors), CHOICES, -1).mT.copy()
         for (low, high), vectors, priors in zip(pairwise(edges), by_class, self._priors):
-            if low < high:
-                totals[order[low:high]] = np.exp(in_order[low:high] @ vectors.T) @ priors
+            for start in range(low, high, ROWS_AT_ONCE):
+                block = slice(start, min(start + ROWS_AT_ONCE, high))
+                totals[order[block]] = np.exp(in_order[block] @ vectors) @ priors
         scores = np.einsum("ij,ij->i", predicted, self.weights.take(made, axis=0))
         return scores + np.log(self._priors.take(made) / totals)
 
+    def _with_noise(self, made: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        classes = made // CHOICES
+        slots = random.random((NOISE_SAMPLES, len(made))) * self._n_possible.take(classes)
+        return np.vstack([made, classes * CHOICES + slots.astype(np.int64)])
 
-def add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    def _contrast(
+        self, rows: np.ndarray, scores: np.ndarray, predicted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient by each score, and the step of its vector along the predicted one."""
+        odds = np.exp(np.minimum(scores, 40)) * self._odds.take(rows)
+        errors = -odds / (1 + odds)
+        errors[0] += 1
+        return errors, errors * self._rates(rows, errors**2 * _squared(predicted))
+
+
+def learn_together(
+    contexts: Contexts,
+    choices: Choices,
+    before: np.ndarray,
+    owners: np.ndarray,
+    made: np.ndarray,
+    random: np.random.Generator,
+) -> None:
+    """One step for both, on choices from class 0 on that were ``made`` after ``before[owners]``."""
+    seen, predicted = contexts.predict(before)
+    is_first, firsts = made < CHOICES, np.empty(len(before), np.int64)
+    firsts[owners[is_first]] = made[is_first]
+    by_prediction = choices.learn_first_class(predicted, firsts, random)
+    owners, made = owners[~is_first], made[~is_first]
+    _add_rows(by_prediction, owners, choices.learn(predicted.take(owners, axis=0), made, random))
+    contexts.learn(before, seen, by_prediction)
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``matrix[rows] += values`` with repeated rows adding up.
 
-    NumPy is fast at that only on flat arrays, and twice as fast on pairs read as complex numbers.
+    NumPy is fast at that only in one dimension, and twice as fast on pairs read as complex numbers.
     """
-    width = matrix.shape[1] // 2
-    cells = (rows * width).repeat(width)
-    cells += np.tile(np.arange(width), len(rows))
-    np.add.at(matrix.view(np.complex64).ravel(), cells, values.ravel().view(np.complex64))
+    pairs = values.reshape(len(rows), matrix.shape[1]).view(np.complex64)
+    for column, added in zip(matrix.view(np.complex64).T, pairs.T):
+        np.add.at(column, rows, added)
+
+
+def _squared(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

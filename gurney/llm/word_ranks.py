@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gurney.llm.execution import ROW_BYTES, settle
-from gurney.llm.word_tree import WordTree
-from gurney.operators.joins import attach
+from gurney.llm.word_tree import WordTree, divided
 from gurney.operators.ordering import number_rows
 
 # Tokens are lower-cased before this one is added, so none can be mistaken for it.
 END = "END"
 POOL_BYTES = 2**23
+# More different words than fit a text of 2 GB, the longest that Spark can hold.
+_MAX_CODES = 2**29
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,9 +41,10 @@ def encode(texts: DataFrame) -> tuple[DataFrame, WordTree]:
     tree = WordTree(counts.groupBy("n").count().collect())
     vocabulary = number_rows(counts, [F.desc("n"), "term"], "rank", after=-1).drop("n")
 
+    # No term is hot here, as each pool asks for it once. One number holds both rank and code.
     asked = pooled.select("pool", F.posexplode("term").alias("code", "term"))
-    answers = attach(asked, vocabulary, "term").groupBy("pool")
-    known = answers.agg(F.collect_list(F.struct("code", "rank")).alias("known"))
+    answers = asked.join(vocabulary.hint("shuffle_hash"), "term").groupBy("pool")
+    known = answers.agg(F.collect_list(F.col("rank") * _MAX_CODES + F.col("code")).alias("known"))
     translatable = pooled.drop("term", "n").join(known, "pool", "left")
 
     def translate(batches: Batches) -> Batches:
@@ -51,7 +53,8 @@ def encode(texts: DataFrame) -> tuple[DataFrame, WordTree]:
                 codes = np.frombuffer(codes.as_buffer(), np.int32)
                 ranks = np.full(codes.max() + 1, tree.unknown, rank_type(tree))
                 if pairs.is_valid:
-                    ranks[pairs.values.field("code")] = pairs.values.field("rank")
+                    found, places = divided(pairs.values.to_numpy(), _MAX_CODES)
+                    ranks[places] = found
                 own = pa.RecordBatch.from_struct_array(rows.values)
                 by_text = np.split(ranks.take(codes), np.cumsum(own["n_tokens"])[:-1])
                 yield own.append_column("ranks", pa.array([text.tobytes() for text in by_text]))

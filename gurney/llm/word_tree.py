@@ -50,10 +50,16 @@ class WordTree:
 
 def paths(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All choices that lead to these words: the index of the word, and the choice's number."""
-    classes, slots = np.divmod(ranks, WORDS)
+    classes, slots = divided(ranks, WORDS)
     owners, choices = [np.arange(len(ranks))], [classes * CHOICES + slots]
     while (deeper := np.flatnonzero(classes)).size:
-        classes, slots = np.divmod(classes[deeper] - 1, SUBCLASSES)
+        classes, slots = divided(classes[deeper] - 1, SUBCLASSES)
         owners.append(owners[-1][deeper])
         choices.append(classes * CHOICES + WORDS + slots)
     return np.concatenate(owners), np.concatenate(choices)
+
+
+def divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``divmod``, but NumPy is several times faster at quotients than at remainders."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor

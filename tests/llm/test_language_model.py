@@ -49,6 +49,16 @@ def test_contrasting_with_noise_learns_what_the_earlier_word_foretells():
     assert np.exp(choices.log_probabilities(predicted, made)).min() > 0.8
 
 
+def test_the_first_class_learns_the_same_by_matrix_products():
+    random, masses = np.random.default_rng(0), WordTree([(9, 5_000)]).masses(np.arange(1))
+    start, predicted = np.float32(random.normal(size=(2, CHOICES, 4)))
+    made = random.integers(CHOICES, size=CHOICES)
+    by_rows, by_matrices = Choices(start, masses), Choices(start, masses)
+    expected = by_rows.learn(predicted, made, np.random.default_rng(1))
+    found = by_matrices.learn_first_class(predicted, made, np.random.default_rng(1))
+    np.testing.assert_allclose([found, by_matrices.weights], [expected, by_rows.weights], atol=1e-5)
+
+
 def test_unseen_prose_scores_above_the_unigram_model_and_above_its_words_shuffled(spark):
     unseen = [prose(seed) for seed in range(20)]
     shuffled = [" ".join(Random(0).sample(text.split(), 120)) for text in unseen]
