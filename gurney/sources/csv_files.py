@@ -93,14 +93,15 @@ def _line(rows: DataFrame) -> Column:
 
 
 def _add_lines(lines: DataFrame, header: str, folder: str, n_files: int) -> None:
-    """Gather finished records in at most ``n_files`` files for each part, each under the header.
+    """Gather finished records in ``n_files`` files for each part, each under the header.
 
     The text writer has a suffix of its own, so these files are renamed. There is one for each
     ``ROWS_PER_FILE`` such records, however many tasks and files the table has.
     """
     spark, parts = lines.sparkSession, lines.columns[1:]
     dealt = lines.withColumn("file", F.pmod(F.xxhash64("line", F.spark_partition_id()), n_files))
-    headers = dealt.withColumn("line", F.lit(header)).distinct()
+    headers = lines.withColumn("line", F.lit(header)).distinct()
+    headers = headers.withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
     both = headers.withColumn("place", F.lit(0)).union(dealt.withColumn("place", F.lit(1)))
     ordered = both.repartition(*parts, "file").sortWithinPartitions(*parts, "file", "place")
     with files.temporary_folder(spark, folder) as drafts:
