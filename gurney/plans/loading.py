@@ -45,6 +45,7 @@ def write_star(tables: Star, store: Store) -> None:
         lambda: quarantine.set_aside_facts(facts.where(F.col("known").isNull()), store),
     )
     constraints.require_none(constraints.declared_violations(star_of(store)))
+    baseline.start_afresh(store)
     store.publish()
 
 
@@ -77,6 +78,7 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
     constraints.require_none(constraints.declared_violations(star_of(store)))
     if keep_repeats:
         constraints.require_equal("facts and quarantine", facts.count() + n_quarantined, n_staged)
+    baseline.start_afresh(store)
     store.publish()
 
 

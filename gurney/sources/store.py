@@ -60,6 +60,10 @@ class Store:
         self.marks: dict[str, Any] = state["marks"]
         self._new_marks: dict[str, Any] = {}
 
+    def names(self) -> list[str]:
+        """The tables that jobs have written or copied here."""
+        return list(self._tables)
+
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 

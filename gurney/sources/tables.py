@@ -87,11 +87,11 @@ def scratch_store(spark: SparkSession) -> Store:
 def working_copy(spark: SparkSession, folder: str, *names: str) -> Store:
     """A scratch store that starts out with the named tables, leaving the originals untouched.
 
-    It also knows the names and ids that the folder has used up, so a job does there what it would
-    do in the folder itself.
+    It also has all that earlier jobs left in the folder, such as aliases and used ids, so a job
+    does there what it would do in the folder itself.
     """
     source, store = Store(spark, folder), scratch_store(spark)
-    store.copy_from(source, *names, *filter(source.has, [ALIASES, DISPLACED]))
+    store.copy_from(source, *names, *source.names())
     store.mark(**source.marks)
     store.publish()
     return store
