@@ -28,18 +28,16 @@ from gurney.llm.columns import utf8_text
 from gurney.llm.execution import Rows, map_groups, map_rows, map_sorted, pools, settle
 from gurney.llm.log_bilinear import CONTEXT, Choices, Contexts, learn_together
 from gurney.llm.word_ranks import encode, rank_type
-from gurney.llm.word_tree import CHOICES, SMOOTHING, WordTree, paths
+from gurney.llm.word_tree import CHOICES, SMOOTHING, WordTree, divided, paths
 from gurney.session import scratch_folder, scratch_scope
 
-# Tokens in one step of training and of scoring, and the packed ranks that are shuffled together.
-TRAINING_BATCH = 1_024
-SCORING_BATCH = 32_768
+# Tokens in one step of training, and the packed ranks that are shuffled or scored together.
+BATCH_TOKENS = 1_024
 POOL_BYTES = 2**20
 # Changes are averaged in blocks of this many vectors, in steps of one part in ``RESOLUTION``.
 BLOCK_ROWS = 1_024
 RESOLUTION = 2**12
 
-_TAIL_CHOICE = np.dtype([("before", "i8", CONTEXT), ("made", "i4"), ("row", "i8"), ("learn", "?")])
 _TILE = "tile struct<shard: long, split: long>"
 
 
@@ -64,6 +62,13 @@ class _Layout(NamedTuple):
     tree: WordTree
     training: Training
 
+    @property
+    def tail_choice(self) -> np.dtype:
+        """A choice within its shard, with its context, its text, and whether to learn from it."""
+        made = np.min_scalar_type(self.training.shard_classes * CHOICES - 1)
+        before = "before", rank_type(self.tree), CONTEXT
+        return np.dtype([before, ("made", made), ("row", np.int64), ("learn", bool)])
+
     def masses(self, shard: int) -> np.ndarray:
         first = shard * self.training.shard_classes
         stop = min(first + self.training.shard_classes, self.tree.n_classes)
@@ -149,6 +154,13 @@ def _batches(n_rows: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
+def _predict(contexts: Contexts, before: np.ndarray) -> np.ndarray:
+    predicted = np.empty((len(before), contexts.weights.shape[1]), np.float32)
+    for batch in _batches(len(before), BATCH_TOKENS):
+        _, predicted[batch] = contexts.predict(before[batch])
+    return predicted
+
+
 def _train_head(lessons: DataFrame, layout: _Layout) -> Broadcast:
     """The weights of the contexts and of the head's choices."""
     training, context = layout.training, lessons.sparkSession.sparkContext
@@ -166,7 +178,7 @@ def _train_head(lessons: DataFrame, layout: _Layout) -> Broadcast:
             _, before, ranks = layout.unpack(pool)
             order = random.permutation(len(ranks))
             before, ranks = before.take(order, axis=0), ranks.take(order)
-            for batch in _batches(len(ranks), TRAINING_BATCH):
+            for batch in _batches(len(ranks), BATCH_TOKENS):
                 owners, made = layout.choices(ranks[batch], in_head=True)
                 learn_together(contexts, choices, before[batch], owners, made, random)
         return np.vstack([contexts.weights, choices.weights]) - np.vstack(head.value)
@@ -187,12 +199,13 @@ def _train_tail(choices: DataFrame, head: Broadcast, layout: _Layout) -> DataFra
 
     def improve(shard: int, rows: Rows, random: np.random.Generator) -> np.ndarray:
         contexts, own = Contexts(head.value[0]), layout.untrained(shard)
-        lessons = np.frombuffer(b"".join(packed for _, packed in rows), _TAIL_CHOICE)
-        before, made = lessons["before"][lessons["learn"]], lessons["made"][lessons["learn"]]
+        lessons = np.frombuffer(b"".join(packed for _, packed in rows), layout.tail_choice)
+        lessons = lessons.compress(lessons["learn"])
+        before, made = (lessons[name].astype(np.int64) for name in ("before", "made"))
         # The choices arrive in any order, so they are first put in one that their content decides.
         order = (np.c_[before, made] @ random.integers(2**63, size=CONTEXT + 1)).argsort()
         random.shuffle(order)
-        for batch in _batches(len(order), TRAINING_BATCH):
+        for batch in _batches(len(order), BATCH_TOKENS):
             _, predicted = contexts.predict(before.take(order[batch], axis=0))
             own.learn(predicted, made.take(order[batch]), random)
         return own.weights
@@ -244,12 +257,12 @@ def _tail_choices(encoded: DataFrame, layout: _Layout) -> DataFrame:
         for pool in pools(rows, POOL_BYTES):
             texts, before, ranks = layout.unpack(pool)
             owners, made = layout.choices(ranks, in_head=False)
-            numbers, draws, learn = np.array([row[:-1] for row in pool])[texts[owners]].T
-            shards, made = np.divmod(made, layout.training.shard_classes * CHOICES)
+            numbers, draws, learn = np.array([row[:-1] for row in pool]).T[:, texts[owners]]
+            shards, made = divided(made, layout.training.shard_classes * CHOICES)
             distinct, which = np.unique(shards, return_inverse=True)
             splits = draws % np.fromiter(map(n_splits, distinct.tolist()), np.int64)[which]
-            choices = np.empty(len(made), _TAIL_CHOICE)
-            for name, values in zip(_TAIL_CHOICE.names, (before[owners], made, numbers, learn)):
+            choices, contexts = np.empty(len(made), layout.tail_choice), before.take(owners, axis=0)
+            for name, values in zip(choices.dtype.names, (contexts, made, numbers, learn)):
                 choices[name] = values
             order = np.lexsort((splits, shards))
             starts = np.flatnonzero(np.diff(shards[order]) | np.diff(splits[order])) + 1
@@ -270,12 +283,13 @@ def _score_tail(choices: DataFrame, tail: DataFrame, head: Broadcast, layout: _L
                 if first is not None:
                     _apply(own.weights, first, change)
             asked = b"".join(packed for _, packed, first in rows if first is None)
-            asked = np.frombuffer(asked, _TAIL_CHOICE)
-            for batch in _batches(len(asked), SCORING_BATCH):
-                _, predicted = contexts.predict(asked["before"][batch])
-                logs = own.log_probabilities(predicted, asked["made"][batch])
-                numbers, which = np.unique(asked["row"][batch], return_inverse=True)
-                yield numbers, np.bincount(which, logs)
+            asked = np.frombuffer(asked, layout.tail_choice)
+            for batch in _batches(len(asked), POOL_BYTES // 4):
+                before, made = (asked[name][batch].astype(np.int64) for name in ("before", "made"))
+                logs = own.log_probabilities(_predict(contexts, before), np.arange(len(made)), made)
+                numbers = asked["row"][batch]
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                yield numbers[starts], np.add.reduceat(logs, starts)
 
     in_use = choices.select("tile", "tile.shard").distinct()
     vectors = in_use.join(tail, "shard").select("tile", F.col("change").alias("packed"), "first")
@@ -294,12 +308,9 @@ def _score_head(encoded: DataFrame, head: Broadcast, layout: _Layout) -> DataFra
         contexts, choices = Contexts(head.value[0]), Choices(head.value[1], layout.masses(0))
         for pool in pools(rows, POOL_BYTES):
             texts, before, ranks = layout.unpack(pool)
-            counts, in_head = tree.counts(ranks), np.zeros(len(pool))
-            for batch in _batches(len(ranks), SCORING_BATCH):
-                _, predicted = contexts.predict(before[batch])
-                owners, made = layout.choices(ranks[batch], in_head=True)
-                logs = choices.log_probabilities(predicted.take(owners, axis=0), made)
-                in_head += np.bincount(texts[batch][owners], logs, len(pool))
+            predicted, counts = _predict(contexts, before), tree.counts(ranks)
+            logs = choices.log_probabilities(predicted, *layout.choices(ranks, in_head=True))
+            in_head = np.bincount(texts, logs)
             n_known = np.bincount(texts[counts > 0], minlength=len(pool))
             base = np.bincount(texts, np.log10((counts + SMOOTHING) / total))
             for row, *figures in zip(pool, np.bincount(texts), n_known, base, in_head):

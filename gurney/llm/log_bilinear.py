@@ -121,19 +121,22 @@ class Choices(Vectors):
         vectors += steps.T @ predicted
         return by_prediction
 
-    def log_probabilities(self, predicted: np.ndarray, made: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each choice's probability, by one matrix product a class."""
-        classes = (made // CHOICES).astype(np.min_scalar_type(len(self._priors)))
-        order = classes.argsort(kind="stable")
-        edges = np.append(0, np.bincount(classes).cumsum()).tolist()
-        in_order, totals = predicted.take(order, axis=0), np.empty(len(made))
+    def log_probabilities(
+        self, predicted: np.ndarray, owners: np.ndarray, made: np.ndarray
+    ) -> np.ndarray:
+        """For each predicted vector, the natural log probability of all choices that it owns."""
+        classes, slots = divided(made, CHOICES)
+        order = classes.astype(np.min_scalar_type(len(self._priors))).argsort(kind="stable")
+        edges, owners = np.append(0, np.bincount(classes).cumsum()).tolist(), owners.take(order)
+        cells = slots.take(order) + CHOICES * np.arange(len(made))
+        chances = self._priors.take(made.take(order))
         by_class = self.weights.reshape(len(self._priors), CHOICES, -1).mT.copy()
         for (low, high), vectors, priors in zip(pairwise(edges), by_class, self._priors):
             for start in range(low, high, ROWS_AT_ONCE):
                 block = slice(start, min(start + ROWS_AT_ONCE, high))
-                totals[order[block]] = np.exp(in_order[block] @ vectors) @ priors
-        scores = np.einsum("ij,ij->i", predicted, self.weights.take(made, axis=0))
-        return scores + np.log(self._priors.take(made) / totals)
+                factors = np.exp(predicted.take(owners[block], axis=0).dot(vectors))
+                chances[block] *= factors.take(cells[block] - CHOICES * start) / factors.dot(priors)
+        return np.bincount(owners, np.log(chances), len(predicted))
 
     def _with_noise(self, made: np.ndarray, random: np.random.Generator) -> np.ndarray:
         classes = made // CHOICES

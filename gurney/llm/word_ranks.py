@@ -1,10 +1,14 @@
 """Turning texts into the frequency ranks of their tokens, for a vocabulary of any size.
 
-Each text is cut up once. Texts are pooled, and only a pool's distinct tokens are counted and then
-joined to the vocabulary, which stays a table and is never gathered in one place.
+Each text is cut up once. Texts are pooled, and a pool's distinct tokens are packed into *parcels*,
+one for each hash bucket. Parcels go to their bucket twice: to be counted, and to fetch their ranks.
+No token is hot, as a pool names it once, and the vocabulary is never gathered in one place.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise, repeat
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gurney.llm.execution import ROW_BYTES, settle
-from gurney.llm.word_tree import WordTree, divided
+from gurney.llm.execution import ROW_BYTES, Rows, map_sorted, settle
+from gurney.llm.word_tree import WordTree
 from gurney.operators.ordering import number_rows
+from gurney.session import shuffle_partitions
 
 # Tokens are lower-cased before this one is added, so none can be mistaken for it.
 END = "END"
 POOL_BYTES = 2**23
-# More different words than fit a text of 2 GB, the longest that Spark can hold.
-_MAX_CODES = 2**29
+# A task holds one bucket's words at a time.
+BUCKETS_PER_TASK = 4
+
+_PARCEL = pa.struct({"bucket": pa.int64(), "terms": pa.binary(), "counts": pa.binary()})
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def rank_type(tree: WordTree) -> np.dtype:
-    return np.min_scalar_type(tree.unknown)
+    """The narrowest integers that hold all ranks and one more."""
+    return np.min_scalar_type(tree.unknown + 1)
 
 
 def encode(texts: DataFrame) -> tuple[DataFrame, WordTree]:
@@ -36,35 +44,29 @@ def encode(texts: DataFrame) -> tuple[DataFrame, WordTree]:
     rows that are not ``held_out``, and equally frequent ones are ranked by their bytes.
     """
     pooled = settle(_pooled(texts).withColumn("pool", F.monotonically_increasing_id()))
-    counted = pooled.select(F.inline(F.arrays_zip("term", "n"))).where(F.col("n") > 0)
-    counts = settle(counted.groupBy("term").agg(F.sum("n").alias("n")))
+    parcels = pooled.select(F.inline("parcels"), "pool")
+    counts = settle(_counted(parcels))
     tree = WordTree(counts.groupBy("n").count().collect())
-    vocabulary = number_rows(counts, [F.desc("n"), "term"], "rank", after=-1).drop("n")
-
-    # No term is hot here, as each pool asks for it once. One number holds both rank and code.
-    asked = pooled.select("pool", F.posexplode("term").alias("code", "term"))
-    answers = asked.join(vocabulary.hint("shuffle_hash"), "term").groupBy("pool")
-    known = answers.agg(F.collect_list(F.col("rank") * _MAX_CODES + F.col("code")).alias("known"))
-    translatable = pooled.drop("term", "n").join(known, "pool", "left")
+    vocabulary = number_rows(counts, [F.desc("n"), "term"], "rank", after=-1)
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "ranks")))["ranks"]
+    ranked = _ranked(parcels, vocabulary, tree).groupBy("pool").agg(in_order.alias("ranks"))
 
     def translate(batches: Batches) -> Batches:
         for batch in batches:
-            for rows, codes, pairs in zip(batch["rows"], batch["codes"], batch["known"]):
-                codes = np.frombuffer(codes.as_buffer(), np.int32)
-                ranks = np.full(codes.max() + 1, tree.unknown, rank_type(tree))
-                if pairs.is_valid:
-                    found, places = divided(pairs.values.to_numpy(), _MAX_CODES)
-                    ranks[places] = found
+            for rows, codes, ranks in zip(batch["rows"], batch["codes"], batch["ranks"]):
+                by_code = np.frombuffer(b"".join(ranks.as_py()), rank_type(tree))
+                tokens = by_code.take(np.frombuffer(codes.as_buffer(), np.int32))
                 own = pa.RecordBatch.from_struct_array(rows.values)
-                by_text = np.split(ranks.take(codes), np.cumsum(own["n_tokens"])[:-1])
+                by_text = np.split(tokens, np.cumsum(own["n_tokens"])[:-1])
                 yield own.append_column("ranks", pa.array([text.tobytes() for text in by_text]))
 
     schema = pooled.select(F.inline("rows"), F.col("codes").alias("ranks")).schema
-    return translatable.mapInArrow(translate, schema), tree
+    return pooled.drop("parcels").join(ranked, "pool").mapInArrow(translate, schema), tree
 
 
 def _pooled(texts: DataFrame) -> DataFrame:
-    """A row for each pool: its ``rows``, distinct terms, and each token's index among those."""
+    """A row for each pool: its ``rows``, its ``parcels``, and each token's place in those."""
+    n_buckets = BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
 
     def describe(batches: Batches) -> Batches:
         pool, size = [], 0
@@ -72,26 +74,67 @@ def _pooled(texts: DataFrame) -> DataFrame:
             pool.append(batch)
             size += batch.nbytes + ROW_BYTES * batch.num_rows
             if size >= POOL_BYTES:
-                yield _described(pa.concat_batches(pool))
+                yield _described(pa.concat_batches(pool), n_buckets)
                 pool, size = [], 0
         if size:
-            yield _described(pa.concat_batches(pool))
+            yield _described(pa.concat_batches(pool), n_buckets)
 
     fields = texts.drop("content").withColumn("n_tokens", F.lit(0)).schema.simpleString()
-    schema = f"rows array<{fields}>, codes binary, term array<binary>, n array<long>"
-    return texts.mapInArrow(describe, schema)
+    parcels = "array<struct<bucket: long, terms: binary, counts: binary>>"
+    return texts.mapInArrow(describe, f"rows array<{fields}>, codes binary, parcels {parcels}")
 
 
-def _described(pool: pa.RecordBatch) -> pa.RecordBatch:
+def _described(pool: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     lowered = pc.ascii_lower(pool["content"].view(pa.string()))
     ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, END, " "))
     tokens = pc.ascii_split_whitespace(ended)
     coded, lengths = tokens.flatten().view(pa.binary()).dictionary_encode(), tokens.value_lengths()
-    codes, held_out = coded.indices.to_numpy(), pool["held_out"].to_numpy(zero_copy_only=False)
-    counts = np.bincount(codes[np.repeat(~held_out, lengths)], minlength=len(coded.dictionary))
+    terms = coded.dictionary.to_numpy(zero_copy_only=False)
+    buckets = np.fromiter(map(crc32, terms), np.uint32) % n_buckets
+    order, places = buckets.argsort(), np.empty(len(terms), np.int32)
+    places[order] = np.arange(len(terms))
+
+    codes, held_out = places.take(coded.indices), pool["held_out"].to_numpy(zero_copy_only=False)
+    counts = np.int32(np.bincount(codes[np.repeat(~held_out, lengths)], minlength=len(terms)))
+    parcels = [
+        (bucket, b" ".join(terms[order[low:high]]), counts[low:high].tobytes())
+        for bucket, (low, high) in enumerate(pairwise([0, *np.bincount(buckets).cumsum()]))
+        if low < high
+    ]
     rows = pool.drop_columns("content").append_column("n_tokens", lengths).to_struct_array()
-    rows, terms, counts = (
-        pa.ListArray.from_arrays([0, len(items)], items)
-        for items in (rows, coded.dictionary, counts)
-    )
-    return pa.record_batch({"rows": rows, "codes": [codes.tobytes()], "term": terms, "n": counts})
+    rows = pa.ListArray.from_arrays([0, len(rows)], rows)
+    parcels = pa.array([parcels], pa.list_(_PARCEL))
+    return pa.record_batch({"rows": rows, "codes": [codes.tobytes()], "parcels": parcels})
+
+
+def _counted(parcels: DataFrame) -> DataFrame:
+    """Each ``term`` that is learnt from, with its ``bucket`` and its ``n`` occurrences."""
+
+    def count(rows: Rows) -> Rows:
+        for bucket, of_bucket in groupby(rows, itemgetter(0)):
+            totals = {}
+            for _, terms, counts, _ in of_bucket:
+                for term, n in zip(terms.split(), np.frombuffer(counts, np.int32).tolist()):
+                    totals[term] = totals.get(term, 0) + n
+            yield from ((bucket, term, n) for term, n in totals.items() if n)
+
+    return map_sorted(parcels, count, "bucket long, term binary, n long")
+
+
+def _ranked(parcels: DataFrame, vocabulary: DataFrame, tree: WordTree) -> DataFrame:
+    """Each parcel's packed ``ranks``. A bucket's words reach its task ahead of its parcels."""
+
+    def look_up(rows: Rows) -> Rows:
+        for bucket, of_bucket in groupby(rows, itemgetter(0)):
+            known = {}
+            for _, words, ranks, terms, pool in of_bucket:
+                if pool is None:
+                    known = dict(zip(words, ranks))
+                else:
+                    found = map(known.get, terms.split(), repeat(tree.unknown))
+                    yield pool, bucket, np.fromiter(found, rank_type(tree)).tobytes()
+
+    entries = F.collect_list(F.struct("term", "rank")).alias("entries")
+    words = vocabulary.groupBy("bucket").agg(entries)["bucket", "entries.term", "entries.rank"]
+    both = words.unionByName(parcels.drop("counts"), allowMissingColumns=True)
+    return map_sorted(both, look_up, "pool long, bucket long, ranks binary", order=["pool"])

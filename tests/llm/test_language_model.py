@@ -23,11 +23,11 @@ SHARDED = Training(rounds=2, shard_classes=5, tile_tokens=700, own_contexts=509)
 def test_the_probabilities_of_all_words_add_up_to_one(n_rare):
     tree, random = WordTree([(1, n_rare), (900, 2)]), np.random.default_rng(0)
     masses, (owners, made) = tree.masses(np.arange(tree.n_classes)), paths(np.arange(n_rare + 3))
-    predicted = np.tile(np.float32([1, 0.5, -2, 1]), (len(made), 1))
+    predicted = np.tile(np.float32([1, 0.5, -2, 1]), (n_rare + 3, 1))
 
     def probabilities(spread):
         choices = Choices(random.normal(0, spread, (masses.size, 4)), masses)
-        return np.exp(np.bincount(owners, choices.log_probabilities(predicted, made)))
+        return np.exp(choices.log_probabilities(predicted, owners, made))
 
     smoothed = np.array([900, 900, *[1] * n_rare, 0]) + 0.1
     np.testing.assert_allclose(probabilities(0), smoothed / smoothed.sum(), rtol=1e-5)
@@ -46,7 +46,7 @@ def test_contrasting_with_noise_learns_what_the_earlier_word_foretells():
         before = random.integers(8, size=(256, 2))
         (seen, predicted), made = contexts.predict(before), (before[:, 0] + 3) % 8
         contexts.learn(before, seen, choices.learn(predicted, made, random))
-    assert np.exp(choices.log_probabilities(predicted, made)).min() > 0.8
+    assert np.exp(choices.log_probabilities(predicted, np.arange(256), made)).min() > 0.8
 
 
 def test_the_first_class_learns_the_same_by_matrix_products():
