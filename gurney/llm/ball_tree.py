@@ -1,8 +1,11 @@
 """Exact maximum inner-product search over sparse integer vectors, with a ball tree.
 
 The bound is that of Ram and Gray, "Maximum Inner-Product Search using Cone Trees" (KDD 2012): no
-vector within radius r of a centroid c has a greater product with q than q·c + r |q|. Bounds are
-floating-point numbers that are only ever rounded upwards. Products at the leaves are integers.
+vector within radius r of a centroid c has a greater product with q than q·c + r |q|. Among
+thousands of terms, most of that radius lies along those that a query lacks. So a node also has a
+radius within each *slice* of a few terms, and the same bound is added up over the query's slices.
+
+Bounds are floating-point numbers that are only ever rounded upwards. Leaves multiply integers.
 """
 
 import heapq
@@ -14,10 +17,11 @@ import numpy as np
 SLACK = 2.0**-24
 # The least share of a node that each of its children gets, which bounds the tree's depth.
 MIN_SIDE = 1 / 16
+SLICE_TERMS = 4
 
 
 class SparseRows(NamedTuple):
-    """Vectors with no negative coordinate, end to end. Each has at least one term."""
+    """Vectors with no negative coordinate, end to end. Each has some terms, in rising order."""
 
     sizes: np.ndarray
     terms: np.ndarray
@@ -57,13 +61,13 @@ class BallTree:
     def __init__(self, vectors: SparseRows, ids: np.ndarray, leaf_size: int) -> None:
         self.leaves: dict[int, tuple[np.ndarray, _ByTerm]] = {}
         self._children: dict[int, range] = {}
-        self._least_ids, centroids, radii = [], [], []
+        self._least_ids, centroids, radii, slice_radii = [], [], [], []
         n_terms, waiting = vectors.terms.max() + 1, [(vectors, ids)]
         while waiting:
             (rows, own_ids), node = waiting.pop(0), len(radii)
             ball = _Ball(rows, n_terms)
-            (terms,) = ball.centroid.nonzero()
-            centroids.append(([len(terms)], terms, ball.centroid[terms]))
+            centroids.append(_sparse(ball.centroid))
+            slice_radii.append(_sparse(ball.slice_radii()))
             radii.append(ball.radius)
             self._least_ids.append(int(own_ids.min()))
             if len(own_ids) <= leaf_size:
@@ -72,7 +76,10 @@ class BallTree:
                 first, left = node + len(waiting) + 1, ball.one_side(own_ids)
                 self._children[node] = range(first, first + 2)
                 waiting += [(rows.where(side), own_ids[side]) for side in (left, ~left)]
-        self._centroids = _ByTerm(SparseRows(*map(np.concatenate, zip(*centroids))))
+        self._centroids, self._slice_radii = (
+            _ByTerm(SparseRows(*map(np.concatenate, zip(*of_nodes))))
+            for of_nodes in (centroids, slice_radii)
+        )
         self._radii = np.array(radii)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, best: Best) -> int:
@@ -80,8 +87,10 @@ class BallTree:
 
         The node with the highest bound is opened first, until that bound could not enter ``best``.
         """
-        reach = self._centroids.products(terms, weights) + self._radii * np.linalg.norm(weights)
-        bounds = np.floor(reach * (1 + SLACK)).tolist()
+        slices, which = np.unique(terms // SLICE_TERMS, return_inverse=True)
+        by_slice = self._slice_radii.products(slices, np.sqrt(np.bincount(which, weights**2.0)))
+        reach = np.minimum(self._radii * np.linalg.norm(weights), by_slice)
+        bounds = np.floor((self._centroids.products(terms, weights) + reach) * (1 + SLACK)).tolist()
         queue, n_scored = [(-int(bounds[0]), self._least_ids[0], 0)], 0
         while queue and best.admits(-queue[0][0], queue[0][1]):
             *_, node = heapq.heappop(queue)
@@ -94,6 +103,11 @@ class BallTree:
         return n_scored
 
 
+def _sparse(dense: np.ndarray) -> SparseRows:
+    (terms,) = dense.nonzero()
+    return SparseRows(np.array([len(terms)]), terms, dense[terms])
+
+
 class _Ball:
     """The centroid of some vectors, and a radius that is certain to hold them all."""
 
@@ -105,6 +119,18 @@ class _Ball:
         self._distances = magnitudes * (1 + SLACK) - 2 * self._products(self.centroid)
         self.radius = np.sqrt(self._distances.max())
 
+    def slice_radii(self) -> np.ndarray:
+        """The like for each slice of terms. A vector with none of them is at its origin."""
+        sizes, terms, values = self._rows
+        slices = terms // SLICE_TERMS
+        is_start = np.diff(slices, prepend=-1) != 0
+        is_start[np.cumsum(sizes)[:-1]] = True
+        excess = values * (values * (1 + SLACK) - 2 * self.centroid.take(terms))
+        to_origin = np.bincount(np.arange(len(self.centroid)) // SLICE_TERMS, self.centroid**2)
+        beyond = np.zeros_like(to_origin)
+        np.maximum.at(beyond, slices[is_start], np.add.reduceat(excess, np.flatnonzero(is_start)))
+        return np.sqrt(to_origin * (1 + SLACK) + beyond)
+
     def one_side(self, ids: np.ndarray) -> np.ndarray:
         """Cut the line between two far-apart vectors where the sides' means differ most clearly."""
         first = self._vector(self._distances.argmax())

@@ -40,6 +40,12 @@ def test_no_bound_prunes_a_winner_even_among_ties_and_huge_values(seed):
     searched(matrix, random.integers(0, 4, 6), k=1 + seed, leaf_size=1 + seed % 3)
 
 
+def test_a_rare_term_is_found_without_opening_the_leaves_that_lack_it():
+    matrix = np.random.default_rng(0).integers(0, 3, (1_024, 400))
+    matrix[5:, :8] = 0
+    assert searched(matrix, np.int64(np.arange(400) < 8), k=3, leaf_size=8) < 0.05
+
+
 def test_other_topics_and_later_copies_are_pruned():
     random = np.random.default_rng(0)
     topics = np.kron(np.eye(16, dtype=int), np.ones((64, 10), int))
