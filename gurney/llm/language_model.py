@@ -29,16 +29,20 @@ from gurney.llm.execution import Rows, map_groups, map_rows, map_sorted, pools,
 from gurney.llm.log_bilinear import CONTEXT, Choices, Contexts, learn_together
 from gurney.llm.word_ranks import encode, rank_type
 from gurney.llm.word_tree import CHOICES, SMOOTHING, WordTree, divided, paths
+from gurney.operators.joins import attach
 from gurney.session import scratch_folder, scratch_scope
 
-# Tokens in one step of training, and the packed ranks that are shuffled or scored together.
+# Tokens in one step of training and of scoring, and the packed ranks that are shuffled together.
 BATCH_TOKENS = 1_024
+SCORED_TOKENS = 2**17
 POOL_BYTES = 2**20
 # Changes are averaged in blocks of this many vectors, in steps of one part in ``RESOLUTION``.
 BLOCK_ROWS = 1_024
 RESOLUTION = 2**12
 
 _TILE = "tile struct<shard: long, split: long>"
+# The split of the choices that are only scored.
+_HELD_OUT = -1
 
 
 class Training(NamedTuple):
@@ -64,10 +68,10 @@ class _Layout(NamedTuple):
 
     @property
     def tail_choice(self) -> np.dtype:
-        """A choice within its shard, with its context, its text, and whether to learn from it."""
+        """A choice within its shard, with its context and the ``row`` of its text."""
         made = np.min_scalar_type(self.training.shard_classes * CHOICES - 1)
         before = "before", rank_type(self.tree), CONTEXT
-        return np.dtype([before, ("made", made), ("row", np.int64), ("learn", bool)])
+        return np.dtype([before, ("made", made), ("row", np.int64)])
 
     def masses(self, shard: int) -> np.ndarray:
         first = shard * self.training.shard_classes
@@ -200,7 +204,6 @@ def _train_tail(choices: DataFrame, head: Broadcast, layout: _Layout) -> DataFra
     def improve(shard: int, rows: Rows, random: np.random.Generator) -> np.ndarray:
         contexts, own = Contexts(head.value[0]), layout.untrained(shard)
         lessons = np.frombuffer(b"".join(packed for _, packed in rows), layout.tail_choice)
-        lessons = lessons.compress(lessons["learn"])
         before, made = (lessons[name].astype(np.int64) for name in ("before", "made"))
         # The choices arrive in any order, so they are first put in one that their content decides.
         order = (np.c_[before, made] @ random.integers(2**63, size=CONTEXT + 1)).argsort()
@@ -210,7 +213,8 @@ def _train_tail(choices: DataFrame, head: Broadcast, layout: _Layout) -> DataFra
             own.learn(predicted, made.take(order[batch]), random)
         return own.weights
 
-    return _averaged(choices, improve, layout.training, order=[])
+    tiles = choices.where(F.col("tile.split") != _HELD_OUT).select("tile", "packed")
+    return _averaged(tiles, improve, layout.training, order=[])
 
 
 def _averaged(
@@ -250,27 +254,29 @@ def _apply(weights: np.ndarray, first: int, change: bytes) -> None:
 
 
 def _tail_choices(encoded: DataFrame, layout: _Layout) -> DataFrame:
-    """The choices that the texts make in the tail, ``packed`` by ``tile``."""
+    """The choices that texts make in the tail, ``packed`` by ``tile``, ``n`` to a row."""
 
     def deal(rows: Rows) -> Rows:
         n_splits = cache(layout.n_splits)
         for pool in pools(rows, POOL_BYTES):
             texts, before, ranks = layout.unpack(pool)
             owners, made = layout.choices(ranks, in_head=False)
-            numbers, draws, learn = np.array([row[:-1] for row in pool]).T[:, texts[owners]]
+            numbers, draws, held_out = np.array([row[:-1] for row in pool]).T[:, texts[owners]]
             shards, made = divided(made, layout.training.shard_classes * CHOICES)
             distinct, which = np.unique(shards, return_inverse=True)
             splits = draws % np.fromiter(map(n_splits, distinct.tolist()), np.int64)[which]
-            choices, contexts = np.empty(len(made), layout.tail_choice), before.take(owners, axis=0)
-            for name, values in zip(choices.dtype.names, (contexts, made, numbers, learn)):
-                choices[name] = values
+            splits[held_out == 1] = _HELD_OUT
+            choices = np.empty(len(made), layout.tail_choice)
+            choices["before"] = before.take(owners, axis=0)
+            choices["made"], choices["row"] = made, numbers
             order = np.lexsort((splits, shards))
             starts = np.flatnonzero(np.diff(shards[order]) | np.diff(splits[order])) + 1
-            for tile in filter(len, np.split(order, starts)):
-                yield (shards[tile[0]], splits[tile[0]]), choices.take(tile).tobytes()
+            for own in filter(len, np.split(order, starts)):
+                tile = shards[own[0]], splits[own[0]]
+                yield tile, numbers[own[0]], len(own), choices.take(own).tobytes()
 
-    texts = encoded.select("row", "draw", ~F.col("held_out"), "ranks")
-    return map_rows(texts, deal, f"{_TILE}, packed binary")
+    texts = encoded.select("row", "draw", "held_out", "ranks")
+    return map_rows(texts, deal, f"{_TILE}, first_row long, n long, packed binary")
 
 
 def _score_tail(choices: DataFrame, tail: DataFrame, head: Broadcast, layout: _Layout) -> DataFrame:
@@ -284,16 +290,22 @@ def _score_tail(choices: DataFrame, tail: DataFrame, head: Broadcast, layout: _L
                     _apply(own.weights, first, change)
             asked = b"".join(packed for _, packed, first in rows if first is None)
             asked = np.frombuffer(asked, layout.tail_choice)
-            for batch in _batches(len(asked), POOL_BYTES // 4):
+            for batch in _batches(len(asked), SCORED_TOKENS):
                 before, made = (asked[name][batch].astype(np.int64) for name in ("before", "made"))
                 logs = own.log_probabilities(_predict(contexts, before), np.arange(len(made)), made)
                 numbers = asked["row"][batch]
                 starts = np.flatnonzero(np.diff(numbers, prepend=-1))
                 yield numbers[starts], np.add.reduceat(logs, starts)
 
-    in_use = choices.select("tile", "tile.shard").distinct()
+    # Held-out texts may crowd any shard, so these tiles are cut by the choices that were made.
+    by_shard = choices.withColumn("shard", F.col("tile.shard"))
+    n_splits = F.ceil(F.sum("n") / layout.training.tile_tokens).alias("n_splits")
+    sized = attach(by_shard, settle(by_shard.groupBy("shard").agg(n_splits)), "shard")
+    split = F.pmod(F.xxhash64("first_row"), F.col("n_splits")).alias("split")
+    dealt = sized.select(F.struct("shard", split).alias("tile"), "packed")
+    in_use = dealt.select("tile", "tile.shard").distinct()
     vectors = in_use.join(tail, "shard").select("tile", F.col("change").alias("packed"), "first")
-    tiles = choices.unionByName(vectors, allowMissingColumns=True)
+    tiles = dealt.unionByName(vectors, allowMissingColumns=True)
     sums = map_groups(tiles, score, "row array<long>, in_tail array<double>")
     by_row = sums.select(F.inline(F.arrays_zip("row", "in_tail"))).groupBy("row")
     return by_row.agg(F.sum("in_tail").alias("in_tail"))
@@ -308,9 +320,11 @@ def _score_head(encoded: DataFrame, head: Broadcast, layout: _Layout) -> DataFra
         contexts, choices = Contexts(head.value[0]), Choices(head.value[1], layout.masses(0))
         for pool in pools(rows, POOL_BYTES):
             texts, before, ranks = layout.unpack(pool)
-            predicted, counts = _predict(contexts, before), tree.counts(ranks)
-            logs = choices.log_probabilities(predicted, *layout.choices(ranks, in_head=True))
-            in_head = np.bincount(texts, logs)
+            counts, in_head = tree.counts(ranks), np.zeros(len(pool))
+            for batch in _batches(len(ranks), SCORED_TOKENS):
+                made = layout.choices(ranks[batch], in_head=True)
+                logs = choices.log_probabilities(_predict(contexts, before[batch]), *made)
+                in_head += np.bincount(texts[batch], logs, len(pool))
             n_known = np.bincount(texts[counts > 0], minlength=len(pool))
             base = np.bincount(texts, np.log10((counts + SMOOTHING) / total))
             for row, *figures in zip(pool, np.bincount(texts), n_known, base, in_head):
