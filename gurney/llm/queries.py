@@ -46,7 +46,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur twice, and what is left.
 
     A passage of fifty words is often shorter than that, and stays. ``n_repeated`` counts the bytes
-    in repeated strings of half the length, and ``has_repeat`` marks the documents with any.
+    in repeated strings of half the length, and ``repeat_words`` the most words in one run of them.
+    ``has_repeat`` marks the documents where those are over fifty.
     """
     cleaned = remove_repeats(read_corpus_table(spark, folder), min_bytes=400, audit_bytes=200)
     n_removed = F.col("n_bytes") - F.length("kept")
@@ -56,7 +57,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.col("n_repeated") > 0).alias("has_repeat"),
+        (F.col("repeat_words") > 50).alias("has_repeat"),
+        "repeat_words",
         "n_repeated",
         share(n_removed, F.col("n_bytes")).alias("removed_share"),
     )

@@ -51,9 +51,10 @@ def remove_repeats(
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive
     ends, and the ``kept`` bytes; a span may end inside a character. ``n_repeated`` counts the bytes
-    in repeated strings of ``audit_bytes``, by default the removed ones. A shorter length takes a
-    second search, and shows the repetition that stays. Null, empty and short texts lose nothing.
-    Repeated rows are repeats of each other, and ids play no part.
+    in repeated strings of ``audit_bytes``, by default the removed ones, and ``repeat_words`` the
+    most words in one run of them. A shorter length takes a second search, and shows the repetition
+    that stays. Null, empty and short texts lose nothing. Repeated rows are repeats of each other,
+    and ids play no part.
     """
     windows = min_bytes, min_bytes if audit_bytes is None else audit_bytes
     if min(windows) < 1:
@@ -70,7 +71,7 @@ def remove_repeats(
     return map_rows(
         texts.join(by_text, "key", "left").select("key.doc_id", "content", "ranges"),
         partial(_cut_out, windows),
-        f"doc_id long, n_bytes long, {spans}, kept binary, n_repeated long",
+        f"doc_id long, n_bytes long, {spans}, kept binary, n_repeated long, repeat_words long",
     )
 
 
@@ -181,8 +182,9 @@ def _cut_out(windows: tuple[int, int], rows: Rows) -> Rows:
         size = len(content)
         kept, unrepeated = map(partial(_uncovered, size), windows, unique or ([], []))
         remainder = b"".join(content[low:high] for low, high in kept)
-        n_repeated = size - sum(high - low for low, high in unrepeated)
-        yield doc_id, size, _outside(kept, 0, size), remainder, n_repeated
+        runs = [content[low:high] for low, high in _outside(unrepeated, 0, size)]
+        most_words = max((len(run.split()) for run in runs), default=0)
+        yield doc_id, size, _outside(kept, 0, size), remainder, sum(map(len, runs)), most_words
 
 
 def _uncovered(size: int, window: int, unique: list[Range]) -> list[Range]:

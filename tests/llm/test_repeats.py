@@ -85,13 +85,13 @@ def test_a_passage_that_a_third_of_the_texts_share_is_found_in_each(spark):
 
 
 def test_an_audit_counts_shorter_repeats_and_removes_none_of_them(spark):
-    texts = ["abcdefgh-12345", "ABCDEFGH+12345", "abcdefgh", "123", "1234", None]
+    texts = ["abcdefgh-1 2 3", "ABCDEFGH+1 2 3", "abcdefgh", "1 2", "1 2 ", None]
     audited = remove_repeats(documents(spark, texts), min_bytes=8, audit_bytes=4)
-    assert in_id_order(audited, "kept", "n_repeated") == [
-        (b"-12345", 13),
-        (b"ABCDEFGH+12345", 5),
-        (b"", 8),
-        (b"123", 0),
-        (b"1234", 4),
-        (b"", 0),
+    assert in_id_order(audited, "kept", "n_repeated", "repeat_words") == [
+        (b"-1 2 3", 13, 3),
+        (b"ABCDEFGH+1 2 3", 5, 3),
+        (b"", 8, 1),
+        (b"1 2", 0, 0),
+        (b"1 2 ", 4, 2),
+        (b"", 0, 0),
     ]
