@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Long rows compress to about a byte each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # One refresh generates more classes than the default 100, and would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
