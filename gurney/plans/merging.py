@@ -49,7 +49,7 @@ def split(decisions: DataFrame, store: Store) -> DataFrame:
     """Undo the ``merge_decisions`` that are revoked, leaving what the others alone would give.
 
     An alias that no chain of decisions accounts for was made some other way, and stays. A decision
-    that has not been merged yet is left for ``merge_linked``, like which this returns the facts.
+    that has not been merged yet is ignored. Returns the facts like ``merge_linked``.
     """
     everyone = _all_installations(store)
     placed = _with_survivors(decisions, everyone)
