@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gurney.sources import files
+from gurney.sources import csv_records, files
 
 CRLF = "\r\n"
-# Where fields hold line breaks, one task must read a whole file. So files are kept moderate.
+# A task reads each written file back whole, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "mode": "FAILFAST"}
@@ -50,20 +50,14 @@ def read_written(spark: SparkSession, paths: list[str], schema: StructType) -> D
 def read_foreign(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files that come from elsewhere. A wrong header or a broken line is an error.
 
-    A large file is shared among many tasks, unless a first look at all lines finds a quoted field
-    that spans some. Then no task can tell where a record starts, and each file is read whole.
+    A large file is always shared among many tasks. Spark's reader can do that only if every line
+    is a record, so a first look at all lines decides whether ``csv_records`` must find them.
     """
-    line = F.col("value")
-    open_quote = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    bare_header = line.endswith(",".join(schema.names))
-    lines = spark.read.text(path, lineSep="\n")
-    spans_lines, has_crlf, has_lf = lines.agg(
-        *map(F.bool_or, (open_quote, line.endswith("\r"), bare_header))
-    ).first()
-    # Unless it is told the line end, the reader turns a CRLF within a field into LF.
-    line_end = CRLF if spans_lines and has_crlf and not has_lf else None
-    options = {**_DIALECT, "multiLine": bool(spans_lines), "lineSep": line_end}
-    return spark.read.csv(path, schema, enforceSchema=False, **options)
+    if not csv_records.has_line_breaks(spark, path):
+        return spark.read.csv(path, schema, enforceSchema=False, **_DIALECT)
+    options = {name: _DIALECT[name] for name in ("escape", "mode")}
+    fields = F.from_csv("record", schema.toDDL(), options).alias("fields")
+    return csv_records.read_records(spark, path, schema).select(fields).select("fields.*")
 
 
 def _write(rows: DataFrame, folder: str, parts: dict[str, Column]) -> None:
