@@ -5,6 +5,9 @@ more holds only its latest fact for each date and metric. Nothing is lost on the
 installation keeps its whole row in ``installation_aliases``, a fact that moves keeps its
 ``original_id``, and one that loses its place goes to ``displaced_facts``. So merging and splitting
 are the same job, which sorts all of those into the clusters that some links form.
+
+Only the months in which a fact moves, goes or comes back are written again. So folding in a name
+that was first misspelled last week rewrites one month, however long its survivor's history is.
 """
 
 from collections.abc import Collection
@@ -103,58 +106,91 @@ def _regroup(everyone: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     retired = attach(placed.where(~survives), heirs, "survivor_id")
     aliases = retired.select(*identity, *heirs.columns, *attributes)
 
-    facts = _all_facts(store)
-    held, displaced = _sorted_into_clusters(facts, placed)
-    held, n_displaced, n_facts, aliases, _ = concurrently(
+    facts, aliases, _ = concurrently(
         store.spark,
-        partial(months.write_loaded, store, held, hide=["merged_id", "action"]),
-        lambda: store.replace(DISPLACED, displaced).count(),
-        facts.count,
+        partial(_refile, _members(placed), store),
         partial(store.replace, ALIASES, aliases),
         partial(store.replace, "dim_installation", standing),
     )
-    constraints.require_equal("held and displaced facts", held.count() + n_displaced, n_facts)
-    in_use = held.select("installation_id").distinct()
+    in_use = facts.select("installation_id").distinct()
     n_retired = in_use.join(aliases, "installation_id").count()
     constraints.require_equal("retired ids in use", n_retired, 0)
     store.publish()
-    return held.withColumn("original_id", own_id())
+    return facts.withColumn("original_id", own_id())
+
 
+def _members(placed: DataFrame) -> DataFrame:
+    """The installations that are in a cluster, marked ``is_pooled``, or have just left one."""
+    is_pooled, was_retired = F.col("is_pooled"), F.col("installation_id") != F.col("merged_id")
+    clusters = placed.groupBy("survivor_id").agg((F.count("*") > 1).alias("is_pooled"))
+    members = attach(placed, clusters, "survivor_id").where(is_pooled | was_retired)
+    return materialize(members.select("installation_id", "survivor_id", "merged_id", is_pooled))
 
-def _all_facts(store: Store) -> DataFrame:
-    """The held and the displaced facts, each under its own installation's id."""
-    held = under_own_ids(store.read_in_full(months.FACTS)).withColumn("was_held", F.lit(True))
+
+def _refile(members: DataFrame, store: Store) -> DataFrame:
+    """File the members' facts under their survivors, and return the whole new fact table."""
+    held, displaced = _sorted_into_clusters(_all_facts(store), members)
+    refiled = held.where("NOT (installation_id <=> held_under)").select("date")
+    evicted = displaced.where("held_under IS NOT NULL").select("date")
+    touched, with_repeats = concurrently(
+        store.spark,
+        partial(months.months_touched, store, refiled.union(evicted)),
+        partial(months.months_of, held.where("held_under IS NULL AND NOT is_pooled")),
+    )
+    parts = months.parts_for(touched)
+    as_kept = {"merged_id": F.col("installation_id"), "action": F.lit("kept")}
+    stored = store.read_in_full(months.FACTS, parts).withColumns(as_kept)
+    untouched = store.read_in_full(months.FACTS, set(store.parts(months.FACTS)) - parts)
+
+    owners = members.select(F.col("installation_id").alias("owner"), "is_pooled")
+    tagged = attach(stored.withColumn("owner", own_id()), owners, "owner", "left")
+    others = tagged.where(F.col("is_pooled").isNull()).select(stored.columns)
+    own = held.where(months.month().cast("string").isin(touched)).select(stored.columns)
+    before = _all_facts(store, parts).drop("held_under")
+    written, n_displaced, n_before = concurrently(
+        store.spark,
+        partial(months.write_months, store, touched, others.union(own), with_repeats, as_kept),
+        lambda: store.replace(DISPLACED, displaced.select(before.columns)).count(),
+        before.count,
+    )
+    constraints.require_equal("held and displaced facts", written.count() + n_displaced, n_before)
+    return written.unionByName(untouched.withColumns(as_kept))
+
+
+def _all_facts(store: Store, parts: Collection[str] | None = None) -> DataFrame:
+    """The displaced facts and the held ones, or those of some parts, under their own ids.
+
+    ``held_under`` is the id under which the star holds a fact, and null for a displaced one.
+    """
+    stored = store.read_in_full(months.FACTS, parts)
+    held = under_own_ids(stored.withColumn("held_under", F.col("installation_id")))
     if not store.has(DISPLACED):
         return held
-    return held.unionByName(store.read_in_full(DISPLACED).withColumn("was_held", F.lit(False)))
+    return held.unionByName(store.read_in_full(DISPLACED), allowMissingColumns=True)
 
 
-def _sorted_into_clusters(facts: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The facts that the new clusters hold, and those that they displace.
+def _sorted_into_clusters(facts: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that the star is to hold, as it will file them, and those that it displaces.
 
-    Only the installations that are or were in a cluster are looked up, and only the facts of those
-    that are in one now are shuffled.
+    Only the members' facts and those displaced so far are judged. No others are shuffled.
     """
     own, survivor, earlier = map(F.col, ("installation_id", "survivor_id", "merged_id"))
-    clusters = placed.groupBy(survivor).agg((F.count("*") > 1).alias("is_pooled"))
-    members = attach(placed, clusters, "survivor_id").where(F.col("is_pooled") | (own != earlier))
-    members = materialize(members.select(own, survivor, earlier, "is_pooled"))
+    tagged = attach(facts, members, "installation_id", "left")
     if_alone = {"survivor_id": own, "merged_id": own, "is_pooled": F.lit(False)}
-    tagged = attach(facts, members, "installation_id", "left").withColumns(
-        {name: F.coalesce(name, value) for name, value in if_alone.items()}
+    at_stake = materialize(
+        tagged.where("is_pooled IS NOT NULL OR held_under IS NULL").withColumns(
+            {name: F.coalesce(name, value) for name, value in if_alone.items()}
+        )
     )
-    pooled = materialize(tagged.where("is_pooled"))
-    latest = pooled.groupBy(survivor, "date", "metric").agg(F.max("fact_id").alias("fact_id"))
-    held = tagged.where(~F.col("is_pooled")).unionByName(pooled.join(latest, "fact_id", "semi"))
-
-    action = F.when(~F.col("was_held"), "restored").when(survivor != earlier, "moved")
+    by_grain = at_stake.where("is_pooled").groupBy(survivor, "date", "metric")
+    latest = by_grain.agg(F.max("fact_id").alias("fact_id"))
+    marks = latest.select("fact_id", F.lit(True).alias("is_latest"))
+    judged = materialize(at_stake.join(marks, "fact_id", "left"))
+    is_held = ~F.col("is_pooled") | F.col("is_latest").isNotNull()
+    action = F.when(F.col("held_under").isNull(), "restored").when(survivor != earlier, "moved")
     filed = {
         "original_id": F.nullif(own, survivor),
         "installation_id": survivor,
         "action": action.otherwise("kept"),
     }
-    columns = facts.drop("was_held").columns
-    return (
-        held.withColumns(filed).select(*columns, "original_id", earlier, "action"),
-        pooled.join(latest, "fact_id", "anti").select(columns),
-    )
+    return judged.where(is_held).withColumns(filed), judged.where(~is_held)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from gurney.plans import maintenance, merging
+from gurney.plans import loading, maintenance, merging
 from gurney.plans.refresh import refresh
 from gurney.schemas import PATIENTS
 from gurney.sources.store import Store
@@ -98,3 +98,58 @@ def test_figures_loaded_while_merged_go_back_to_the_name_that_reported_them(spar
         (5, day(2), 52),
     ]
     assert rows_of(star.read("dim_installation"))[3] == (*INSTALLATIONS[3], 1)
+
+
+JUNE, JULY, AUGUST = "2025-06-01", "2025-07-01", "2025-08-01"
+
+
+@pytest.fixture
+def three_months(spark, tmp_path) -> Store:
+    """Installation 1 reports in each month, and its respelling 5 only in July."""
+    facts = numbered(
+        series(1, PATIENTS, {0: 10, 30: 11, 60: 12}),
+        series(2, PATIENTS, {0: 20, 30: 21}),
+        series(5, PATIENTS, {30: 51, 31: 52}),
+    )
+    tables = {"dim_region": [], "dim_installation": INSTALLATIONS, "fact_ed_daily": facts}
+    return Store(spark, write_tables(tmp_path, **tables))
+
+
+def folders_by_part(store: Store) -> dict[str, list[str]]:
+    return {part: store.locations("fact_ed_daily", [part]) for part in store.parts("fact_ed_daily")}
+
+
+def test_a_merge_rewrites_only_the_months_that_change_and_they_stay_compacted(three_months):
+    maintenance.compact_facts(three_months)
+    before = folders_by_part(three_months)
+    facts = merging.merge_respelled(three_months)
+    assert rows_of(facts, "fact_id", "installation_id", "merged_id", "action") == [
+        (1, 1, 1, "kept"),
+        (3, 1, 1, "kept"),
+        (4, 2, 2, "kept"),
+        (5, 2, 2, "kept"),
+        (6, 1, 5, "moved"),
+        (7, 1, 5, "moved"),
+    ]
+    merged = folders_by_part(three_months)
+    assert merged.keys() == {JUNE, JULY, AUGUST}
+    assert [part for part in merged if merged[part] != before[part]] == [JULY]
+
+    merging.merge_respelled(three_months)
+    maintenance.compact_facts(three_months)
+    assert folders_by_part(three_months) == merged
+
+
+def test_repeats_that_a_split_brings_back_are_left_for_the_next_compaction(spark, three_months):
+    again = [staged("Pavilon 1", date=str(day(31)), value="53"), staged("Pavillon 2", value="22")]
+    loading.append_facts(table(spark, "raw_installation", again), three_months)
+    assert merging.merge_respelled(three_months).count() == 7
+    maintenance.compact_facts(three_months)
+    before = folders_by_part(three_months)
+
+    facts = merging.free([5], three_months)
+    assert rows_of(facts.where("installation_id = 5"), "value") == [(51,), (52,), (53,)]
+    split = folders_by_part(three_months)
+    assert [part for part in split if split[part] != before.get(part)] == [f"{JULY}-loaded"]
+    compacted = maintenance.compact_facts(three_months)
+    assert [value for (value,) in rows_of(compacted, "value")] == [10, 11, 12, 21, 22, 51, 53]
