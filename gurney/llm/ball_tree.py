@@ -36,23 +36,28 @@ class SparseRows(NamedTuple):
 
 
 class Best:
-    """The ``k`` highest positive scores so far with their ids. Ties go to the smaller id."""
+    """The ``k`` highest scores so far with their ids. Ties go to the smaller id.
 
-    def __init__(self, k: int) -> None:
+    A vector enters only if it beats the ``bar``, a score and an id. That is the last of the ``k``
+    once there are so many. By default any positive score beats it until then.
+    """
+
+    def __init__(self, k: int, bar: tuple[int, int] | None = None) -> None:
         self.k = k
+        self._bar_score, self._bar_id = bar or (0, np.iinfo(np.int64).min)
         self.scores = self.ids = np.empty(0, np.int64)
 
     def admits(self, score: int, vector_id: int) -> bool:
-        if len(self.ids) < self.k:
-            return score > 0
-        return (score, self.ids[-1]) > (self.scores[-1], vector_id)
+        return (score, self._bar_id) > (self._bar_score, vector_id)
 
     def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        hopeful = scores >= (self.scores[-1] if len(self.ids) == self.k else 1)
+        hopeful = scores + (ids < self._bar_id) > self._bar_score
         if hopeful.any():
             scores, ids = np.append(self.scores, scores[hopeful]), np.append(self.ids, ids[hopeful])
             order = np.lexsort((ids, -scores))[: self.k]
             self.scores, self.ids = scores[order], ids[order]
+            if len(order) == self.k:
+                self._bar_score, self._bar_id = int(self.scores[-1]), int(self.ids[-1])
 
 
 class BallTree:

@@ -5,11 +5,15 @@ frequencies. Only the queries' terms can add to it, so documents are reduced to
 then builds ``ball_tree``s over its documents and searches them for every query. Texts are never
 shuffled, and a task hands on only its best few documents for each query.
 
+Tasks search in *waves*, each eight times as large as the last. A query's k-th best document of the
+earlier waves is a bar that prunes the trees of the next. So a wave hands on about 7 k documents for
+each query, however many tasks it has, unless the corpus is ordered from worse matches to better.
+
 Queries are taken in blocks of bounded size, and each block costs one scan of the corpus.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +38,7 @@ from gurney.operators.ordering import running_totals
 from gurney.session import scratch_folder, scratch_scope
 
 POOL_BYTES = 2**21
+WAVE_GROWTH = 8
 # Stands for a null id within tasks, so that it sorts last.
 _NO_ID = 2**63 - 1
 _BYTES_PER_HIT = 16
@@ -101,25 +106,44 @@ def _search_block(texts: DataFrame, queries: list[tuple], ranking: Ranking) -> D
         for query, content in queries
         if (terms := dict.fromkeys(alphanumeric_terms(content)))
     }
-    counted = settle(_counted(texts, list(numbers)))
-    n_docs, n_terms = counted.agg(F.count("*"), F.sum("n_terms")).first()
+    wave = F.length(F.conv(F.spark_partition_id().cast("string"), 10, WAVE_GROWTH))
+    counted = settle(_counted(texts, list(numbers)).withColumn("wave", wave))
+    n_docs, n_terms, n_waves = counted.agg(F.count("*"), F.sum("n_terms"), F.max("wave")).first()
     matching = counted.where(F.length("frequencies") > 0)
     holders = count_numbers(matching.select("frequencies"), _held_terms, len(numbers))
     weights = np.floor(1000 * np.log((2.0 * n_docs + 2) / (2 * holders + 1))).astype(np.int64)
     shared = texts.sparkSession.sparkContext.broadcast((wanted, weights))
 
-    def search_trees(rows: Rows) -> Rows:
+    def search_trees(bars: dict[int, tuple[int, int]], rows: Rows) -> Rows:
         own_terms, all_weights = shared.value
-        leaders = {query: Best(ranking.k) for query in own_terms}
+        leaders = {query: Best(ranking.k, bars.get(query)) for query in own_terms}
         for pool in pools(rows, ranking.tree_bytes):
             tree = _plant(pool, n_docs, n_terms, ranking)
             for query, terms in own_terms.items():
                 tree.search(terms, all_weights[terms], leaders[query])
         return ((query, best.ids, best.scores) for query, best in leaders.items() if best.ids.size)
 
-    listed = map_rows(matching, search_trees, "query long, doc_id array<long>, score array<long>")
-    hits = listed.select("query", F.inline(F.arrays_zip("doc_id", "score")))
-    return best_of_each(hits, "query", [F.desc("score"), "doc_id"], ranking.k)
+    order, ranked = [F.desc("score"), "doc_id"], None
+    for number in range(1, (n_waves or 1) + 1):
+        own = matching.where(F.col("wave") == number).drop("wave")
+        if ranked is None:
+            hits = _hits(own, partial(search_trees, {}))
+        else:
+            hits = _hits(own, partial(search_trees, _bars(ranked, ranking.k)))
+            hits = hits.union(ranked.select(hits.columns))
+        ranked = settle(best_of_each(hits, "query", order, ranking.k))
+    return ranked
+
+
+def _hits(documents: DataFrame, search_trees: Callable[[Rows], Rows]) -> DataFrame:
+    listed = map_rows(documents, search_trees, "query long, doc_id array<long>, score array<long>")
+    return listed.select("query", F.inline(F.arrays_zip("doc_id", "score")))
+
+
+def _bars(ranked: DataFrame, k: int) -> dict[int, tuple[int, int]]:
+    """The score and id to beat, for each query of a block that has its ``k`` documents."""
+    last = ranked.where(F.col("rank") == k).select("query", "score", "doc_id")
+    return {query: (score, doc_id) for query, score, doc_id in last.collect()}
 
 
 def _counted(texts: DataFrame, vocabulary: list[bytes]) -> DataFrame:

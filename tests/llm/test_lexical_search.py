@@ -6,13 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gurney.llm import lexical_search
 from gurney.llm.ball_tree import BallTree, Best, SparseRows
 from gurney.llm.lexical_search import search
 from gurney.llm.queries import RANKING
 from tests.building import table
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, odd_documents, odd_rows, prose
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_TEXTS,
+    documents,
+    odd_documents,
+    odd_rows,
+    prose,
+    rows_made_by,
+)
 
 
 def queries_of(spark, rows):
@@ -75,3 +84,22 @@ def test_a_term_that_weighs_nothing_finds_nothing_and_neither_do_empty_tables(sp
     for tables in ((docs, queries), (docs.limit(0), queries), (docs, queries.limit(0))):
         found = search(*tables)
         assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()
+
+
+def test_a_bar_admits_only_higher_scores_and_ties_with_smaller_ids():
+    best = Best(5, bar=(7, 20))
+    best.offer(np.array([6, 7, 7, 7, 8]), np.array([1, 19, 20, 21, 99]))
+    assert list(zip(best.scores, best.ids)) == [(8, 99), (7, 19)]
+    assert best.admits(7, 19) and not best.admits(7, 20)
+
+
+def test_later_waves_hand_on_only_what_beats_the_earlier_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    texts = [prose(7, 30) if at % 3 == 0 else prose(at, 10 + at % 50) for at in range(2_100)]
+    queries = list(enumerate([*(prose(at, 9) for at in range(10)), texts[-1].split()[0], "absent"]))
+    docs, k = documents(session, texts).repartition(70, "doc_id"), 5
+    with rows_made_by(lexical_search, "_hits") as sizes:
+        found = search(docs, queries_of(session, queries), RANKING._replace(k=k, leaf_size=8))
+    assert rows_of(found) == brute_force.ranking(list(enumerate(texts)), queries, k)
+    assert len(sizes) == 3 and sum(sizes) < 70 * k * len(queries) / 3
