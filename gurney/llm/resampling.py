@@ -6,7 +6,8 @@ logarithm of how much likelier it is under the target's model. Adding Gumbel noi
 and taking the highest draws without replacement, in proportion to that ratio.
 
 Each text is scanned once, by ``prefix_crc``. Its features' buckets are stored, and both the counts
-and the weights are read from those. Logarithms are whole thousandths, so sums are exact.
+and the weights are read from those. Logarithms are whole thousandths, so sums are exact. A
+histogram of all scores shows how far down the draw reaches, and only those documents are sorted.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from gurney.operators.ordering import number_rows
 # Every task holds a count or a gain for each bucket, at eight bytes each.
 MAX_BUCKETS = 2**22
 POOL_BYTES = 2**20
+BANDS_PER_DOUBLING = 64
 _PER_UNIT = 1000
 
 
@@ -69,10 +71,11 @@ def weigh_and_draw(
     scored = settle(weighed.withColumns({"score": score, "row": F.monotonically_increasing_id()}))
 
     is_long = F.col("n_words") >= settings.min_words
-    n_drawn = settings.percent * scored.where(is_long).count() // 100
+    n_drawn, lowest_band = _size_of_draw(scored.where(is_long), settings.percent)
+    contends = is_long & (_band() >= lowest_band)
     order = [F.desc("score"), F.asc_nulls_last("key.doc_id"), "key.text_hash", "row"]
-    ranked = number_rows(scored.where(is_long), order, "rank")
-    everything = ranked.unionByName(scored.where(~is_long), allowMissingColumns=True)
+    ranked = number_rows(scored.where(contends), order, "rank")
+    everything = ranked.unionByName(scored.where(~contends), allowMissingColumns=True)
     rank = F.when(F.col("rank") <= n_drawn, F.col("rank")).alias("rank")
     return everything.select("key", "key.doc_id", "n_words", "n_features", "weight", "score", rank)
 
@@ -133,6 +136,23 @@ def _weighed(hashed: DataFrame, gains: np.ndarray, settings: Resampling) -> Data
     return map_rows(hashed, add_up, f"key {KEY_TYPE}, n_words long, n_features long, weight long")
 
 
+def _size_of_draw(eligible: DataFrame, percent: int) -> tuple[int, int]:
+    """How many documents are drawn, and the lowest band of scores that the draw reaches into."""
+    sizes = dict(eligible.groupBy(_band()).count().collect())
+    n_drawn = missing = percent * sum(sizes.values()) // 100
+    for band in sorted(sizes, reverse=True):
+        missing -= sizes[band]
+        if missing <= 0:
+            return n_drawn, band
+    return 0, 0
+
+
+def _band() -> Column:
+    """A number that never falls as the ``score`` rises. All longs lie in some 8,000 bands."""
+    magnitude = F.log2(F.abs(F.col("score").cast("double")) + 1)
+    return F.floor(F.signum("score") * BANDS_PER_DOUBLING * magnitude)
+
+
 def _gumbel_noise(doc_id: Column, seed: int) -> Column:
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id.cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2**32

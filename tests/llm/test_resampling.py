@@ -7,12 +7,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from gurney.llm import resampling
 from gurney.llm.prefix_crc import PrefixCrcs, Shifter
 from gurney.llm.resampling import Resampling, resample, weigh_and_draw
 from tests.building import table
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, odd_rows, prose, rows_made_by
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -75,3 +76,14 @@ def test_the_draw_has_the_targets_proportions_and_not_the_corpuss(spark):
     settings = Resampling(max_words=1, n_buckets=9, min_words=1, percent=1)
     drawn = Counter(row.text for row in resample(docs, target, settings).collect())
     assert drawn.total() == 1_000 and drawn["rare"] == pytest.approx(700, abs=45)
+
+
+@pytest.mark.parametrize("percent", [0, 10, 90])
+def test_little_more_than_the_draw_is_sorted(spark, percent):
+    texts = [prose(at, 20 + at % 40) for at in range(1_000)]
+    settings = Resampling(max_words=1, percent=percent)
+    with rows_made_by(resampling, "number_rows") as sizes:
+        found = weigh_and_draw(documents(spark, texts), target_of(spark, *texts[:300]), settings)
+    draw = brute_force.importance_draw([*enumerate(texts)], texts[:300], *settings)
+    assert rows_of(found, *COLUMNS) == draw and sum(sizes) < 10 * percent + 20
+    assert min(row[3] for row in draw) < 0 < max(row[3] for row in draw)
