@@ -66,19 +66,34 @@ def nearest_neighbours(
     non-finite component. Shorter vectors are padded with zeros. Rows with the same id are separate
     rows that can find each other. Without queries the result is empty. Other columns are ignored.
     """
+    vectors = settle(_numbered(_usable(embeddings, is_query)))
+    return _search(vectors, search, queries_are_indexed=True)
+
+
+def nearest_to(queries: DataFrame, embeddings: DataFrame, search: Search = Search()) -> DataFrame:
+    """The same for the rows of a second table, such as a benchmark's embeddings against a corpus's.
+
+    Queries do not find each other, and an id may occur in both tables without meaning anything. If
+    either table has no usable row, the result is empty.
+    """
+    both = _usable(queries, F.lit(True)).union(_usable(embeddings, F.lit(False)))
+    return _search(settle(_numbered(both)), search, queries_are_indexed=False)
+
+
+def _search(vectors: DataFrame, search: Search, queries_are_indexed: bool) -> DataFrame:
     if min(search[:-1]) <= 0 or search.recall > 1:
         raise ValueError("All sizes must be positive, and the recall in (0, 1].")
-    vectors = settle(_usable(embeddings, is_query))
     queries = vectors.where("is_query").drop("is_query")
-    indexed = settle(_without_surplus_copies(vectors.drop("is_query"), search.k + 1))
-    n_indexed, dimensions = indexed.agg(F.count("*"), F.max(F.size("vector"))).first()
+    candidates = vectors if queries_are_indexed else vectors.where("NOT is_query")
+    indexed = settle(_without_surplus_copies(candidates.drop("is_query"), search.k + 1))
+    n_indexed, (dimensions,) = indexed.count(), vectors.agg(F.max(F.size("vector"))).first()
 
     n_bits = (max(n_indexed - 1, 0) // search.bucket_size).bit_length()
     tables = CrossPolytope(dimensions or 1, search.n_tables, n_bits, search.seed)
     n_probes = _fitted_probes(queries, indexed, tables, search)
     found = settle(_look_up(queries, indexed, tables, n_probes, search))
 
-    answered = found.where(F.col("rank") == min(search.k, n_indexed - 1))
+    answered = found.where(F.col("rank") == min(search.k, n_indexed - queries_are_indexed))
     short = settle(queries.join(answered.select(F.col("query").alias("row")), "row", "anti"))
     if not short.isEmpty():
         one_bucket = CrossPolytope(dimensions, n_tables=1, n_bits=0)
@@ -93,13 +108,16 @@ def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
     is_single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     return embeddings.where(usable).select(
-        F.monotonically_increasing_id().alias("row"),
         F.col("vec_id").cast("long"),
         (vector if is_single else vector.cast("array<double>")).alias("vector"),
         is_query.alias("is_query"),
     )
 
 
+def _numbered(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.monotonically_increasing_id().alias("row"), "*")
+
+
 def _without_surplus_copies(vectors: DataFrame, n_kept: int) -> DataFrame:
     hashed = vectors.withColumn("digest", F.xxhash64("vector"))
     return top_per_group(hashed, ["digest", "vector"], ["vec_id", "row"], n_kept)[vectors.columns]

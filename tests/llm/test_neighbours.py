@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gurney.llm import neighbours
 from gurney.llm.cross_polytope import CrossPolytope, hadamard
-from gurney.llm.neighbours import Search, nearest_neighbours
+from gurney.llm.neighbours import Search, nearest_neighbours, nearest_to
 from tests.building import table
 from tests.comparing import rows_of
 from tests.llm import brute_force
@@ -95,3 +95,21 @@ def test_without_a_query_or_a_candidate_nothing_is_found(spark, n_rows, asking):
     embeddings = table(spark, EMBEDDINGS, enumerate(unit_vectors(0, n_rows).tolist()))
     found = nearest_neighbours(embeddings, F.lit(asking))
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()
+
+
+def test_queries_from_a_second_table_find_only_the_corpus(spark):
+    corpus, asked = unit_vectors(0, 800), np.repeat(unit_vectors(1, 20), 2, axis=0)
+    tables = (table(spark, EMBEDDINGS, enumerate(rows.tolist())) for rows in (asked, corpus))
+    found, cosines = rows_of(nearest_to(*tables, Search(k=5))), asked @ corpus.T
+    assert [hit[:2] for hit in found] == [(at, rank) for at in range(40) for rank in range(1, 6)]
+    assert [hit[3] for hit in found] == pytest.approx([cosines[hit[::2]] for hit in found])
+    assert np.mean([other in cosines[at].argsort()[-5:] for at, _, other, _ in found]) >= 0.9
+
+
+def test_a_second_table_may_share_ids_be_wider_or_be_empty(spark):
+    corpus = table(spark, EMBEDDINGS, [(1, [1.0]), (2, [-2.0]), (3, None)])
+    wide = [(1, [3.0, *[0.0] * 38, 4.0]), (None, [1.0]), (2, [0.0])]
+    asked = table(spark, "vec_id int, embedding array<float>", wide)
+    assert rows_of(nearest_to(asked, corpus)) == [(1, 1, 1, 0.6), (1, 2, 2, -0.6)]
+    assert nearest_to(asked, corpus.limit(0)).isEmpty()
+    assert nearest_to(asked.limit(0), corpus).isEmpty()
