@@ -166,14 +166,98 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, Search(k=5))
 
 
+# DuckDB's statement of the exact answer, against which the search's recall is measured.
+EXACT_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+), pairs AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_cosine_similarity(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM pairs QUALIFY rank <= 5
+"""
+
+
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match each benchmark item best, by BM25."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     return search(read_corpus_table(spark, folder), benchmark, RANKING)
 
 
+_EACH_TERM = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+))"""
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH frequencies AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_EACH_TERM} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM frequencies GROUP BY doc_id
+), weights AS (
+    SELECT term,
+           floor(1000 * ln((FROM lengths SELECT 2 * count(*) + 2) / (2 * count(*) + 1)))::INT AS w
+    FROM frequencies GROUP BY term
+), asked AS (
+    SELECT DISTINCT query, item_id, {_EACH_TERM} AS term
+    FROM (SELECT row_number() OVER () AS query, item_id, text FROM benchmark)
+), scores AS (
+    SELECT query, item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 20 * m::BIGINT)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN frequencies USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeness to the benchmark, and its rank in a tenth drawn by that likeness."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     drawn = weigh_and_draw(read_corpus_table(spark, folder), benchmark, RESAMPLING)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+# DuckDB has no CRC-32, so the statement computes each word's bit by bit.
+IMPORTANCE_SAMPLE_SQL = f"""
+WITH words AS (
+    SELECT doc_id, false AS is_target, {_EACH_TERM} AS word FROM documents
+    UNION ALL SELECT NULL, true, {_EACH_TERM} FROM benchmark
+), spelled AS (
+    SELECT word,
+           [get_bit(encode(word)::BIT, xor(i, 7)::INT) FOR i IN range(8 * strlen(word))] AS bits
+    FROM (SELECT DISTINCT word FROM words)
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        bits::BIGINT[], lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295
+    )) % 10000 AS bucket
+    FROM spelled
+), features AS (FROM words JOIN hashed USING (word)), counts AS (
+    SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM counts
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT AS h,
+           weight + floor(-1000 * ln(-ln((h::DOUBLE + 0.5) / 4294967296)))::BIGINT AS score
+    FROM (SELECT doc_id FROM documents) LEFT JOIN features USING (doc_id)
+    LEFT JOIN gains USING (bucket) GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
