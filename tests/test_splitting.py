@@ -13,6 +13,7 @@ from tests.building import day, numbered, series, staged, stopping_at_publish, t
 from tests.comparing import published, rows_of
 
 TABLES = ("dim_installation", "fact_ed_daily", ALIASES, DISPLACED)
+JUNE, JULY, AUGUST = "2025-06-01", "2025-07-01", "2025-08-01"
 INSTALLATIONS = [
     (1, "Pavillon 1", "01", 10),
     (2, "Pavillon 2", "01", None),
@@ -100,7 +101,19 @@ def test_figures_loaded_while_merged_go_back_to_the_name_that_reported_them(spar
     assert rows_of(star.read("dim_installation"))[3] == (*INSTALLATIONS[3], 1)
 
 
-JUNE, JULY, AUGUST = "2025-06-01", "2025-07-01", "2025-08-01"
+def test_two_merged_names_that_report_together_both_get_their_figures_back(spark, star):
+    merged_by(star, (1, 5, None))
+    figures = zip(["Pavillon 1", "Pavilon 1"] * 2, (4, 4, 5, 5), (14, 3, 2, 55))
+    week = [staged(name, date=str(day(at)), value=str(value)) for name, at, value in figures]
+    for _ in range(2):
+        refresh(table(spark, "raw_installation", week), star)
+    assert rows_of(star.read(DISPLACED), "installation_id", "value") == [(1, 2), (5, 3)]
+    held = rows_of(star.read("fact_ed_daily").where(f"date > '{day(3)}'"), "date", "fact_id")
+    displaced = rows_of(star.read(DISPLACED), "date", "fact_id")
+    assert all(winner > rival for winner, rival in zip(held, displaced, strict=True))
+
+    facts = merging.free([5], star).where(f"date > '{day(3)}'")
+    assert rows_of(facts, "installation_id", "value") == [(1, 2), (1, 14), (5, 3), (5, 55)]
 
 
 @pytest.fixture
