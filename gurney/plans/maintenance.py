@@ -26,7 +26,7 @@ def migrate_total_flag(store: Store) -> int:
 def compact_facts(store: Store) -> DataFrame:
     """Keep only the current fact of each grain. Returns them with what each one stood for."""
     sole_version = {"n_versions": F.lit(1), "conflicting": F.lit(False)}
-    compacted = rewrite_months(store, figures.compact, sole_version)
+    compacted = rewrite_months(store, lambda rows, deal: figures.compact(deal(rows)), sole_version)
     store.publish()
     return compacted
 
