@@ -78,3 +78,13 @@ def test_task_sizes_are_put_back_after_a_failure(spark, folder):
         assert shuffle_partitions(spark) == 11
         raise RuntimeError("stopped for the test")
     assert spark.conf.getAll == before
+
+
+def test_facts_that_no_batch_touches_are_written_once(spark, folder):
+    store = working_copy(spark, folder, *STAR_TABLES)
+    refresh_in_batches(read_table(spark, folder, "staging_batches"), store)
+    of_last_batch = [location for location in store.locations(FACTS) if "/v3-" in location]
+    rewritten = store.read_folders(FACTS, of_last_batch).where("installation_id = 3")
+    assert rows_of(rewritten, "date", "value") == [(day(3), 81), (day(36), 82)]
+    result = star.incremental_refresh_sequence(spark, folder)
+    assert_matches_sql(result, star.INCREMENTAL_REFRESH_SEQUENCE_SQL, folder)
