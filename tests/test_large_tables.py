@@ -88,3 +88,23 @@ def test_facts_that_no_batch_touches_are_written_once(spark, folder):
     assert rows_of(rewritten, "date", "value") == [(day(3), 81), (day(36), 82)]
     result = star.incremental_refresh_sequence(spark, folder)
     assert_matches_sql(result, star.INCREMENTAL_REFRESH_SEQUENCE_SQL, folder)
+
+
+def checked_run(name: str, session, folder: str) -> tuple[str, list[tuple[list[str], str, int]]]:
+    """Check a query against its SQL. Returns its plan, and each write's columns, plan and tasks."""
+
+    def describe(rows):
+        return rows.columns, plan_of(rows), shuffle_partitions(rows.sparkSession)
+
+    with writes_recorded(describe) as written:
+        result = QUERIES[name](session, folder)
+    plan = plan_of(result)
+    assert_matches_sql(result, sql_of(name), folder)
+    return plan, written
+
+
+def test_a_refresh_and_a_replay_shuffle_once_to_number_and_once_to_merge(spark, folder):
+    _, written = checked_run("quarantine_replay", spark, folder)
+    steps = [{"_row", "metric"}, {"action", "fact_id"}]
+    plans = [plan for columns, plan, _ in written if any(step <= {*columns} for step in steps)]
+    assert [plan.count("partitioning(") for plan in plans] == [1] * 4
