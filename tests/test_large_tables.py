@@ -108,3 +108,8 @@ def test_a_refresh_and_a_replay_shuffle_once_to_number_and_once_to_merge(spark,
     steps = [{"_row", "metric"}, {"action", "fact_id"}]
     plans = [plan for columns, plan, _ in written if any(step <= {*columns} for step in steps)]
     assert [plan.count("partitioning(") for plan in plans] == [1] * 4
+
+
+def test_refreshed_facts_get_their_names_without_a_sort(cluster_like, folder):
+    plan, _ = checked_run("weekly_refresh", cluster_like, folder)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
