@@ -361,7 +361,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = refresh(_raw(spark, data_dir), store).where(F.col("fact_id") > taken.last_fact)
     names = store.read("dim_installation").select("installation_id", "installation_name")
     new_names = names.where(F.col("installation_id") > taken.last_installation)
-    new_facts = names.join(facts, "installation_id").select(
+    new_facts = hashed(names).join(facts, "installation_id").select(
         F.lit("fact_ed_daily").alias("table_name"), *names.columns, "fact_id", "date", "metric"
     )
     return new_facts.unionByName(

@@ -113,3 +113,10 @@ def test_a_refresh_and_a_replay_shuffle_once_to_number_and_once_to_merge(spark,
 def test_refreshed_facts_get_their_names_without_a_sort(cluster_like, folder):
     plan, _ = checked_run("weekly_refresh", cluster_like, folder)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_new_ids_are_the_same_however_rows_are_dealt(cluster_like, folder, monkeypatch, crowded):
+    monkeypatch.setattr(sizing, "is_crowded", lambda *_: crowded)
+    plan, _ = checked_run("surrogate_keys", cluster_like, folder)
+    assert "Sort" not in plan
