@@ -15,12 +15,15 @@ PIECES_PER_TASK = 8
 MAX_REGION_BYTES = 2**20
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", by_hash: bool = False
+) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key, by any inner or left join.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. A larger one
     has to be shuffled, which would send all rows of a hot key to one task. Those rows are salted
-    into pieces instead, and the key's lookup rows are repeated for each piece.
+    into pieces instead, and the key's lookup rows are repeated for each piece. A lookup that is far
+    smaller than the rows can be joined ``by_hash``, which spares sorting them.
     """
     if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(lookup, key, how)
@@ -31,6 +34,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     salted = rows.join(hot, key, "left").select(*rows.columns, salt.alias("_salt"))
     salts = F.explode(F.sequence(F.lit(0), pieces - 1))
     repeated = lookup.join(hot, key, "left").select(*lookup.columns, salts.alias("_salt"))
+    if by_hash:
+        repeated = repeated.hint("shuffle_hash")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions.text import is_total_name
-from gurney.operators import constraints, names
+from gurney.operators import constraints, names, sizing
 from gurney.operators.components import component_roots
 from gurney.operators.joins import attach
 from gurney.plans import months
@@ -106,12 +106,14 @@ def _regroup(everyone: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     retired = attach(placed.where(~survives), heirs, "survivor_id")
     aliases = retired.select(*identity, *heirs.columns, *attributes)
 
-    facts, aliases, _ = concurrently(
-        store.spark,
-        partial(_refile, _members(placed), store),
-        partial(store.replace, ALIASES, aliases),
-        partial(store.replace, "dim_installation", standing),
-    )
+    members = _members(placed)
+    with sizing.tasks_sized_for(store.read(months.FACTS)):
+        facts, aliases, _ = concurrently(
+            store.spark,
+            partial(_refile, members, store),
+            partial(store.replace, ALIASES, aliases),
+            partial(store.replace, "dim_installation", standing),
+        )
     in_use = facts.select("installation_id").distinct()
     n_retired = in_use.join(aliases, "installation_id").count()
     constraints.require_equal("retired ids in use", n_retired, 0)

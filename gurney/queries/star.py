@@ -498,7 +498,7 @@ FROM filed LEFT JOIN dim_installation USING (installation_id) WHERE is_out IS NO
 def _with_names(regrouped: DataFrame, store: Store) -> DataFrame:
     names = store.read("dim_installation").select("installation_id", "installation_name")
     figure = ("date", "metric", "value", "is_region_total")
-    named = attach(regrouped, names, "installation_id", "left")
+    named = attach(regrouped, names, "installation_id", "left", by_hash=True)
     return named.select("fact_id", *names.columns, "merged_id", "original_id", *figure, "action")
 
 

@@ -120,3 +120,9 @@ def test_new_ids_are_the_same_however_rows_are_dealt(cluster_like, folder, monke
     monkeypatch.setattr(sizing, "is_crowded", lambda *_: crowded)
     plan, _ = checked_run("surrogate_keys", cluster_like, folder)
     assert "Sort" not in plan
+
+
+def test_a_split_sizes_its_tasks_by_the_facts(cluster_like, folder):
+    plan, written = checked_run("name_split", cluster_like, folder)
+    assert min(tasks for columns, _, tasks in written if "fact_id" in columns) > 3
+    assert "Sort" not in plan
