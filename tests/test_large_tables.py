@@ -126,3 +126,15 @@ def test_a_split_sizes_its_tasks_by_the_facts(cluster_like, folder):
     plan, written = checked_run("name_split", cluster_like, folder)
     assert min(tasks for columns, _, tasks in written if "fact_id" in columns) > 3
     assert "Sort" not in plan
+
+
+@pytest.mark.parametrize("n_copies, n_shuffles", [(2, 1), (50, 2)])
+def test_compaction_shuffles_only_repeated_days(spark, tmp_path, n_copies, n_shuffles):
+    facts = numbered(series(1, PATIENTS, range(40)), series(2, PATIENTS, [5]) * n_copies)
+    folder = write_tables(tmp_path, fact_ed_daily=facts)
+    with writes_recorded() as written:
+        assert_matches_sql(star.fact_compaction(spark, folder), star.FACT_COMPACTION_SQL, folder)
+    copied, grouped = (rows for rows in written if "fact_id" in rows.columns)
+    assert plan_of(copied).count("partitioning(") == 0
+    assert plan_of(grouped).count("partitioning(") == n_shuffles
+    assert rows_of(grouped, "n_versions") == [(n_copies,)]
