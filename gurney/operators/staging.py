@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gurney.functions.text import flag_number, integer, is_total_name, padded_code, real_date
 from gurney.operators.joins import attach
+from gurney.operators.sizing import is_crowded, tasks_sized_for
 from gurney.schemas import OCCUPANCY
+from gurney.session import materialize
 
 _CONVERSIONS = {
     "region_code": padded_code,
@@ -78,8 +80,19 @@ def newest_figures(rows: DataFrame) -> DataFrame:
 
 
 def revisions(raw_installation: DataFrame) -> DataFrame:
-    """Figures that a later report ``changed``, ``filled`` in or ``withdrawn``."""
+    """Figures that a later report ``changed``, ``filled`` in or ``withdrawn``.
+
+    They are few, and are computed at once so that the tasks can be sized for all of staging.
+    """
     figure = ("installation", "date", "metric")
+    with tasks_sized_for(raw_installation) as (n_rows,):
+        if not is_crowded(raw_installation, figure, n_rows):
+            # One shuffle then serves both the grouping and the comparison.
+            raw_installation = raw_installation.repartitionByRange(*figure)
+        return materialize(_revised(raw_installation, figure))
+
+
+def _revised(raw_installation: DataFrame, figure: Sequence[str]) -> DataFrame:
     published = (
         raw_installation.groupBy(*figure, "extraction_date")
         .agg(F.max(integer("value")).alias("new_value"))

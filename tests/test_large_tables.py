@@ -138,3 +138,8 @@ def test_compaction_shuffles_only_repeated_days(spark, tmp_path, n_copies, n_shu
     assert plan_of(copied).count("partitioning(") == 0
     assert plan_of(grouped).count("partitioning(") == n_shuffles
     assert rows_of(grouped, "n_versions") == [(n_copies,)]
+
+
+def test_revisions_are_found_in_tasks_sized_by_the_staged_rows(spark, folder):
+    _, [(_, plan, tasks)] = checked_run("report_revisions", spark, folder)
+    assert "Window" in plan and tasks == 11
