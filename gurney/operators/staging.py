@@ -21,6 +21,7 @@ _CONVERSIONS = {
 }
 # Staged numbers have at most nine digits, so they lie strictly within this bound of zero.
 _NUMBER_BOUND = 10**9
+_FLAG_BOUND = 2
 
 
 def typed(raw: DataFrame, checked: Sequence[str] = ()) -> DataFrame:
@@ -61,14 +62,15 @@ def newest(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> Data
     """Per key, the ``extraction_date`` and ``numbers`` of the typed row with the newest report.
 
     Ties go to the greatest numbers in the order given, nulls last. That order is folded into one
-    number because Spark aggregates numbers by hashing, whereas a struct would need a sort.
+    number because Spark aggregates numbers by hashing, whereas a struct would need a sort. A date, a
+    number and the total flag fit 64 bits; only a second number calls for the far slower decimals.
     """
     precedence = F.unix_date("extraction_date").cast("bigint")
-    for place, name in enumerate(numbers):
-        if place > 0:
+    bounds = [_FLAG_BOUND if name == "is_region_total" else _NUMBER_BOUND for name in numbers]
+    for place, (name, bound) in enumerate(zip(numbers, bounds)):
+        if bound == _NUMBER_BOUND and bound in bounds[:place]:
             precedence = precedence.cast("decimal(27,0)")
-        digit = F.coalesce(F.col(name) + _NUMBER_BOUND, F.lit(0))
-        precedence = precedence * (2 * _NUMBER_BOUND) + digit
+        precedence = precedence * (2 * bound) + F.coalesce(F.col(name) + bound, F.lit(0))
     winners = [F.max_by(name, "_precedence").alias(name) for name in numbers]
     ranked = rows.withColumn("_precedence", precedence)
     return ranked.groupBy(*keys).agg(F.max("extraction_date").alias("extraction_date"), *winners)

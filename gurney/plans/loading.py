@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions.text import real_date
-from gurney.operators import constraints, staging, star
+from gurney.operators import constraints, sizing, staging, star
 from gurney.operators.joins import attach
 from gurney.plans import baseline, months, quarantine
 from gurney.plans.aliases import under_surviving_names
@@ -72,8 +72,15 @@ def load_star(raw: DataFrame, store: Store, keep_repeats: bool = True) -> None:
     )
 
     rows = staging.dated_rows(raw)
-    facts = star.build_facts(rows if keep_repeats else staging.newest_figures(rows), installations)
-    facts = months.write_loaded(store, facts)
+    with sizing.tasks_sized_for(raw):
+        figures = rows
+        if not keep_repeats:
+            figure = ["date", "installation", "metric"]
+            crowded = sizing.is_crowded(raw, figure, n_staged)
+            figures = sizing.reduced_in_ranges(
+                lambda deal: staging.newest_figures(deal(rows)), figure, crowded
+            )
+        facts = months.write_loaded(store, star.build_facts(figures, installations))
 
     constraints.require_none(constraints.declared_violations(star_of(store)))
     if keep_repeats:

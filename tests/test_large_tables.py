@@ -143,3 +143,21 @@ def test_compaction_shuffles_only_repeated_days(spark, tmp_path, n_copies, n_shu
 def test_revisions_are_found_in_tasks_sized_by_the_staged_rows(spark, folder):
     _, [(_, plan, tasks)] = checked_run("report_revisions", spark, folder)
     assert "Window" in plan and tasks == 11
+
+
+def test_the_newest_figure_is_chosen_without_decimals_even_at_the_extremes(spark):
+    offers = {
+        "date": [("9999-12-31", None, "False"), ("9999-12-30", "999999999", "True")],
+        "flag": [("9999-12-31", "999999999", "True"), ("9999-12-31", "999999999", "False")],
+        "null": [("0001-01-01", "-999999999", "False"), ("0001-01-01", None, "True")],
+        "value": [("2025-06-09", "1", "False"), ("2025-06-09", "0", "True")],
+    }
+    rows = [
+        staged(name, extraction_date=reported, value=value, is_region_total=flag)
+        for name, rivals in offers.items()
+        for reported, value, flag in rivals
+    ]
+    newest = staging.newest_figures(staging.dated_rows(table(spark, "raw_installation", rows)))
+    assert "decimal" not in plan_of(newest)
+    winners = [(None, 0), (-999999999, 0), (1, 0), (999999999, 1)]
+    assert rows_of(newest, "value", "is_region_total") == winners
