@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gurney.operators import reports
+from gurney.operators import reports, sizing
 from gurney.session import concurrently, materialize, shuffle_partitions
 from gurney.sources import extracts
 from gurney.sources.store import Store, parts_of
@@ -95,7 +95,8 @@ def archive_staging(staged: Mapping[str, DataFrame], store: Store) -> None:
     def write(table: str) -> None:
         extracts.write_extracts(store, table, extracts.gathered_by_date(staged[table]))
 
-    concurrently(store.spark, *(partial(write, table) for table in staged))
+    with sizing.tasks_sized_for(*staged.values()):
+        concurrently(store.spark, *(partial(write, table) for table in staged))
     store.publish()
 
 

@@ -29,8 +29,12 @@ def report_label() -> Column:
 
 
 def gathered_by_date(text: DataFrame) -> DataFrame:
-    """Keep each report date's rows in few tasks, yet split a date on which most networks report."""
-    spread = F.xxhash64("date", "metric", F.spark_partition_id())
+    """Keep each report date's rows in few tasks, yet split a date on which most networks report.
+
+    The rows of a line stay together, since they compress to little more than one of them.
+    """
+    line = text.drop("date", "metric", "value").columns
+    spread = F.xxhash64(*line, F.spark_partition_id())
     return text.repartitionByRange(shuffle_partitions(text.sparkSession), "extraction_date", spread)
 
 

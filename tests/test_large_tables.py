@@ -161,3 +161,11 @@ def test_the_newest_figure_is_chosen_without_decimals_even_at_the_extremes(spark
     assert "decimal" not in plan_of(newest)
     winners = [(None, 0), (-999999999, 0), (1, 0), (999999999, 1)]
     assert rows_of(newest, "value", "is_region_total") == winners
+
+
+def test_an_archive_sizes_its_tasks_and_keeps_the_rows_of_a_line_together(spark, folder):
+    _, written = checked_run("snapshot_csv_sink", spark, folder)
+    assert {tasks for *_, tasks in written} == {11}
+    rows = extracts.gathered_by_date(read_table(spark, folder, "raw_installation"))
+    placed = set(rows.select("installation", "extraction_date", F.spark_partition_id()).collect())
+    assert len(placed) == len({line[:2] for line in placed})
