@@ -169,3 +169,8 @@ def test_an_archive_sizes_its_tasks_and_keeps_the_rows_of_a_line_together(spark,
     rows = extracts.gathered_by_date(read_table(spark, folder, "raw_installation"))
     placed = set(rows.select("installation", "extraction_date", F.spark_partition_id()).collect())
     assert len(placed) == len({line[:2] for line in placed})
+
+
+def test_a_handover_sizes_its_tasks_by_the_staged_rows(spark, folder):
+    _, written = checked_run("csv_handover", spark, folder)
+    assert {tasks for *_, tasks in written} == {11}
