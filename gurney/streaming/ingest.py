@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gurney.functions.text import padded_code
-from gurney.operators import reports, staging
+from gurney.operators import reports, sizing, staging
 from gurney.operators.joins import attach, join_null_safe
 from gurney.session import concurrently, materialize
 from gurney.sources import extracts, pdf
@@ -100,12 +100,18 @@ def deduplicate_staging(raw: DataFrame, store: Store, every: str | None = None)
     normalized = raw.withColumns({"region_code": padded_code("region_code"), **blank_to_null})
 
     def apply(batch: DataFrame) -> None:
-        new, part = batch.distinct(), extracts.report_label()
-        if store.has("raw_installation"):
+        part, leading = extracts.report_label(), ["extraction_date", "installation"]
+        order = [*leading, *batch.drop(*leading).columns]
+        with sizing.tasks_sized_for(batch) as (n_rows,):
+            crowded = sizing.is_crowded(batch, order, n_rows)
+            new = sizing.reduced_in_ranges(lambda deal: deal(batch).distinct(), order, crowded)
+            if not store.has("raw_installation"):
+                store.append_parts("raw_installation", new, part)
+                return
             new = materialize(new)
             seen = store.read("raw_installation", [*parts_of(new, part), UNPARTITIONED])
             new = join_null_safe(new, seen, new.columns, "left_anti")
-        store.append_parts("raw_installation", new.hint("rebalance", "extraction_date"), part)
+            store.append_parts("raw_installation", new.hint("rebalance", "extraction_date"), part)
 
     run_stream("raw_installation", normalized, store, apply, every=every)
 

@@ -174,3 +174,8 @@ def test_an_archive_sizes_its_tasks_and_keeps_the_rows_of_a_line_together(spark,
 def test_a_handover_sizes_its_tasks_by_the_staged_rows(spark, folder):
     _, written = checked_run("csv_handover", spark, folder)
     assert {tasks for *_, tasks in written} == {11}
+
+
+def test_a_backlog_of_staging_is_deduplicated_and_filed_in_one_shuffle(spark, folder):
+    _, [(_, plan, tasks)] = checked_run("stream_staging_dedup", spark, folder)
+    assert plan.count("partitioning(") == 1 and tasks == 11
