@@ -196,10 +196,10 @@ def _history(spark: SparkSession, index: str, installation_id: int, save_in: str
     _deliver(history.look_up(Store(spark, index), installation_id), "history", save_in)
 
 
-def _export(spark: SparkSession, star: str, output: str) -> None:
+def _export(spark: SparkSession, star: str, output: str, plain: bool) -> None:
     """Export the star as CSV, and say where the current files are."""
     store = Store(spark, output)
-    star_csv.export_star(read_star(spark, star), store)
+    star_csv.export_star(read_star(spark, star), store, plain)
     _show_locations(store, *STAR_TABLES)
 
 
@@ -330,6 +330,7 @@ OPTIONS = {
     },
     "since": {"type": date.fromisoformat, "help": "use only reports of this date or later"},
     "ignore_flag_case": {"action": "store_true", "help": "take TRUE for a total line, like True"},
+    "plain": {"action": "store_true", "help": "do not gzip tables too long for a spreadsheet"},
     "dimensions": {"help": "store of the star's dimensions; default: the output"},
     "every": {"help": "keep running, at an interval such as '5 minutes'"},
     "save_in": {"help": "store to publish the result in, which suits a large one"},
