@@ -91,6 +91,38 @@ def test_facts_that_no_batch_touches_are_written_once(spark, folder):
     assert_matches_sql(result, star.INCREMENTAL_REFRESH_SEQUENCE_SQL, folder)
 
 
+def test_later_batches_do_not_read_the_facts_that_were_filed_apart(spark, tmp_path, monkeypatch):
+    """The batches bring repeats and a null, then a month without facts, then no usable row."""
+    batches = [
+        (day(186), *staged("New", value="72")),
+        *[(day(193), *staged("A", date=str(day(1)), value=None))] * 2,
+        (day(193), *staged("New", value="9", extraction_date=str(day(3)))),
+        (day(200), *staged("A", date=str(day(150)), extraction_date=str(day(160)))),
+        (day(207), *staged("A", date=None)),
+    ]
+    folder = write_tables(
+        tmp_path,
+        dim_region=[("01", "Rive-Est")],
+        dim_installation=[(1, "A", "01", 10)],
+        fact_ed_daily=numbered(series(1, PATIENTS, range(40)), series(1, PATIENTS, {1: None})),
+        staging_batches=batches,
+    )
+    sized, tasks_sized_for = [], sizing.tasks_sized_for
+
+    def recording(rows, *others):
+        if "fact_id" in rows.columns:
+            sized.append(rows.count())
+        return tasks_sized_for(rows, *others)
+
+    monkeypatch.setattr(sizing, "tasks_sized_for", recording)
+    with writes_recorded() as written:
+        result = star.incremental_refresh_sequence(spark, folder)
+    assert_matches_sql(result, star.INCREMENTAL_REFRESH_SEQUENCE_SQL, folder)
+    assert sized == [41, 2, 0, 0]
+    (sifted,) = (rows for rows in written if "ending" in rows.columns)
+    assert spark.read.parquet(*(file for file in sifted.inputFiles() if FACTS in file)).count() == 2
+
+
 def checked_run(name: str, session, folder: str) -> tuple[str, list[tuple[list[str], str, int]]]:
     """Check a query against its SQL. Returns its plan, and each write's columns, plan and tasks."""
 
