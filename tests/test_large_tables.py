@@ -163,6 +163,29 @@ def test_a_replay_accounts_for_nulls_repeats_and_odd_rows(spark, awkward_dir, mo
     checked_run("quarantine_replay", spark, awkward_dir)
 
 
+def test_a_first_refresh_merges_from_one_sifting_and_joins_only_day_sets(spark, folder):
+    given = set(read_table(spark, folder, FACTS).inputFiles())
+    with writes_recorded() as written:
+        assert_matches_sql(star.weekly_refresh(spark, folder), star.WEEKLY_REFRESH_SQL, folder)
+    (merged,) = (rows for rows in written if {"action", "fact_id"} <= {*rows.columns})
+    assert given.isdisjoint(merged.inputFiles())
+    (changed,) = (plan_of(rows) for rows in written if "days" in rows.columns)
+    assert changed.index("Join") < changed.index("HashAggregate(keys=[installation#")
+
+
+def test_a_first_refresh_notices_a_crowded_grain_among_nulls_and_repeats(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        dim_region=[],
+        dim_installation=[(1, "A", None, None)],
+        fact_ed_daily=numbered(series(1, PATIENTS, range(40)), series(1, PATIENTS, {9: None}) * 50),
+        raw_installation=[*[staged("A", value=None)] * 2, staged("B"), staged(None, date=None)],
+    )
+    _, written = checked_run("weekly_refresh", spark, folder)
+    (merged,) = (plan for columns, plan, _ in written if {"action", "fact_id"} <= {*columns})
+    assert merged.count("partitioning(") == 2
+
+
 def test_refreshed_facts_get_their_names_without_a_sort(cluster_like, folder):
     plan, _ = checked_run("weekly_refresh", cluster_like, folder)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
